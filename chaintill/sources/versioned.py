@@ -1,0 +1,128 @@
+"""Results that are replaced or updated, kept as numbered Parquet folders.
+
+Overwriting a folder leaves readers with nothing while the job runs, and for good if it fails.
+Here each write goes to a new folder, which counts once Spark has put `_SUCCESS` into it.
+"""
+
+import re
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chaintill import storage
+from chaintill.operators.dedupe import absent_from
+from chaintill.session import run_together
+
+# After this many versions of changes, the next update writes the whole table again.
+MAX_PENDING_CHANGES = 16
+
+_FOLDER_NAME = re.compile(r"v(\d{10})_(full|changes)_(-?\d+|none)")
+
+
+class _Version(NamedTuple):
+    path: str
+    mark: int | None
+
+
+class VersionedTable:
+    """A table made of its latest full version and the changed rows written since.
+
+    A version may carry a `mark` that says how much input it covers, such as a batch number or
+    the highest purchase id. Mark and rows appear together, so a job can tell after any failure
+    whether it has applied that input.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self._schema = None
+
+    def exists(self) -> bool:
+        return bool(self._current())
+
+    def mark(self) -> int | None:
+        current = self._current()
+        return current[-1].mark if current else None
+
+    def covers(self, mark: int) -> bool:
+        reached = self.mark()
+        return reached is not None and mark <= reached
+
+    def read(self) -> DataFrame:
+        """The current rows; later writes don't show in the result."""
+        current = self._current()
+        if not current:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        full = self._load(current[:1])
+        if len(current) == 1:
+            return full
+        values = F.struct(*[name for name in full.columns if name not in self.key])
+        # Folder names begin with the version number, so the greatest path is the newest.
+        newest = F.max_by(values, "_metadata.file_path").alias("newest")
+        changes = self._load(current[1:]).select("*", "_metadata").groupBy(*self.key).agg(newest)
+        return self._overlay(full, changes.select(*self.key, "newest.*"))
+
+    def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
+        """Make `rows` the whole table and return them as written."""
+        self._write(rows, "full", mark)
+        return self.read()
+
+    def upsert(self, rows: DataFrame, mark: int) -> None:
+        """Add or replace rows by key, at a cost that follows the change rather than the table."""
+        versions = len(self._current())
+        if versions == 0:
+            self._write(rows, "full", mark)
+            return
+        self._write(rows, "changes", mark)
+        if versions >= MAX_PENDING_CHANGES:
+            self._write(self.read(), "full", mark)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return absent_from(rows, changes, self.key).unionByName(changes).select(*rows.columns)
+
+    def _load(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        rows = reader.parquet(*[version.path for version in versions])
+        self._schema = rows.schema
+        return rows
+
+    def _folders(self) -> list[re.Match]:
+        names = storage.list_names(self.spark, self.path)
+        return [match for name in names if (match := _FOLDER_NAME.fullmatch(name))]
+
+    def _current(self) -> list[_Version]:
+        """The finished versions from the latest full one on."""
+        current = []
+        for folder in reversed(self._folders()):
+            _, kind, mark = folder.groups()
+            path = f"{self.path}/{folder.group()}"
+            if storage.exists(self.spark, f"{path}/_SUCCESS"):
+                current.insert(0, _Version(path, None if mark == "none" else int(mark)))
+                if kind == "full":
+                    break
+        return current
+
+    def _write(self, rows: DataFrame, kind: str, mark: int | None) -> None:
+        number = max((int(folder.group(1)) for folder in self._folders()), default=0) + 1
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/v{number:010d}_{kind}_{'none' if mark is None else mark}")
+        self._schema = rows.schema
+
+
+def publish(folder: str, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace each named result in its own subfolder, and return them as written."""
+    spark = next(iter(results.values())).sparkSession
+    writes = [
+        partial(VersionedTable(spark, f"{folder}/{name}").replace, rows)
+        for name, rows in results.items()
+    ]
+    return dict(zip(results, run_together(spark, *writes)))
+
+
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The latest version of a result that `publish` wrote."""
+    return VersionedTable(spark, f"{folder}/{name}").read()
