@@ -6,23 +6,37 @@ from pyspark.sql import functions as F
 ADDRESS_DIGITS = 40
 WORD_DIGITS = 64
 
+_ALL = 2**30
 
-def digits(text: Column | str) -> Column:
-    """The text after an optional 0x, in its own case. Blanks are not trimmed."""
-    prefixed = F.substring(text, 1, 2).isin("0x", "0X")
-    return F.substr(text, F.when(prefixed, 3).otherwise(1))
 
+def _prefix_length(text: Column | str) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.startswith("0x") | text.startswith("0X"), 2).otherwise(0)
+
+
+def part(text: Column | str, skipped: Column | int, count: int = _ALL) -> Column:
+    """`count` bytes of a text after the first `skipped`.
+
+    A substring of text decodes every character up to its end, while one of bytes is a plain copy.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.substring(text.cast("binary"), skipped + 1, count).cast("string")
 
-def is_hex(text: Column | str, width: int | None = None) -> Column:
-    """Whether the text is hex digits only, and `width` of them if given. False for null."""
-    return are_digits(digits(text), width)
 
+def digits(text: Column | str, skipped: int = 0, count: int = _ALL) -> Column:
+    """The text after an optional 0x, or a part of it, in its own case. Blanks are not trimmed."""
+    return part(text, _prefix_length(text) + skipped, count)
 
-def are_digits(bare: Column, width: int | None = None) -> Column:
-    """As `is_hex`, for text that may not carry a 0x."""
+
+def digit_count(text: Column | str) -> Column:
+    return F.octet_length(text) - _prefix_length(text)
+
+
+def is_hex(text: Column | str, width: int | None = None) -> Column:
+    """Whether the text is hex digits only, and `width` of them if given. False for null."""
     # unhex gives null at the first stray character and is several times faster than a regex.
-    valid = F.unhex(bare).isNotNull()
-    return valid if width is None else (F.octet_length(bare) == width) & valid
+    valid = F.unhex(digits(text)).isNotNull()
+    return valid if width is None else (digit_count(text) == width) & valid
 
 
 def canonical(text: Column | str) -> Column:
@@ -32,7 +46,7 @@ def canonical(text: Column | str) -> Column:
 
 def canonical_payload(data: Column | str) -> Column:
     """As `canonical`, except that a payload that is null or has no digits is the empty string."""
-    return F.when(digits(data) != "", canonical(data)).otherwise("")
+    return F.when(digit_count(data) > 0, canonical(data)).otherwise("")
 
 
 def canonical_topics(topics: Column | str) -> Column:
@@ -47,7 +61,9 @@ def are_topics(topics: Column | str) -> Column:
 def equals(text: Column, value: str) -> Column:
     """Whether the text is some spelling of a constant hex value."""
     bare = value.lower().removeprefix("0x")
-    return F.lower(text).isin(f"0x{bare}", bare)
+    # Decoding the digits is cheaper than folding their case.
+    respelled = (F.unhex(digits(text)) == F.lit(bytes.fromhex(bare))) & (digit_count(text) == len(bare))
+    return (text == f"0x{bare}") | respelled
 
 
 def from_bytes(value: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chaintill.functions.hexadecimal import ADDRESS_DIGITS, WORD_DIGITS
+from chaintill.functions.hexadecimal import ADDRESS_DIGITS, WORD_DIGITS, digits, part
 from chaintill.functions.money import WEI, WEI_LIMIT, wei
 
 _NUMBER_PARSER = "org.apache.commons.lang3.math.NumberUtils"
@@ -14,12 +14,16 @@ def _spell(number: int) -> str:
 
 
 def _tail(word: Column, count: int) -> Column:
-    return F.substring(word, WORD_DIGITS - count + 1, count)
+    return part(word, WORD_DIGITS - count)
 
 
-def word_at(payload_digits: Column, index: Column | int) -> Column:
-    """The payload's word at an index from 0; shorter than a word if the payload ends early."""
-    return F.substring(payload_digits, index * WORD_DIGITS + 1, WORD_DIGITS)
+def word_at(payload: Column | str, index: int) -> Column:
+    """A hex payload's word at an index from 0; shorter than a word if the payload ends early."""
+    return digits(payload, index * WORD_DIGITS, WORD_DIGITS)
+
+
+def is_word(text: Column) -> Column:
+    return (F.octet_length(text) == WORD_DIGITS) & F.unhex(text).isNotNull()
 
 
 def is_below(word: Column, bound: int) -> Column:
@@ -30,14 +34,14 @@ def is_below(word: Column, bound: int) -> Column:
 
 
 def to_long(word: Column) -> Column:
-    """A word that is known to be below 2^60."""
-    return F.conv(_tail(word, 15), 16, 10).cast("bigint")
+    """A word that is known to be below 2^40."""
+    return F.conv(_tail(word, 10), 16, 10).cast("bigint")
 
 
 def to_wei(word: Column) -> Column:
     """A word as an exact 38-digit number; null if it is wider."""
     low = F.conv(_tail(word, 16), 16, 10).cast(WEI)
-    high = F.conv(F.substring(word, 33, 16), 16, 10).cast(WEI)
+    high = F.conv(part(word, 32, 16), 16, 10).cast(WEI)
     return F.when(word < _spell(2**64), low).when(
         is_below(word, WEI_LIMIT), high * wei(2**64) + low
     )

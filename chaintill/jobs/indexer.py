@@ -5,6 +5,7 @@ so repeating a pass after any failure ends in the same warehouse.
 """
 
 import logging
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,13 +33,16 @@ class RejectedLogsError(ValueError):
 
 @dataclass(frozen=True)
 class PassSummary:
-    """What a pass saw, repeats and faulty logs included, and what it added."""
+    """What a pass saw, repeats and faulty logs included, what it added and how long it took."""
 
     logs_seen: int = 0
     logs_rejected: int = 0
     raw_logs_inserted: int = 0
     purchases_inserted: int = 0
+    first_block: int | None = None
     last_block: int | None = None
+    fetch_seconds: float | None = None
+    write_seconds: float | None = None
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ def first_purchases(
 def assign_ids(rows: DataFrame, stored: DataFrame, ordering: Ordering) -> DataFrame:
     """Give rows consecutive ids in the order of `ordering`, after the highest stored id."""
     highest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = ordering.running(rows, position=Sum(F.lit(1)))
+    numbered = ordering.running(rows, {"position": Sum(F.lit(1))})
     return numbered.withColumn("id", F.col("position") + highest).drop("position")
 
 
@@ -113,9 +117,9 @@ class LogBatch:
     def __init__(self, judged: DataFrame, before: Sequence[Column] = ()):
         self.judged = judged
         self.before = before
-        self.seen, self.rejected, self.storable, self.last_block = judged.agg(
-            F.count("*"), F.count("reason"), F.count_if("storable"), F.max("block_number")
-        ).first()
+        counts = [F.count("*"), F.count("reason"), F.count_if("storable")]
+        totals = judged.agg(*counts, F.min("block_number"), F.max("block_number")).first()
+        self.seen, self.rejected, self.storable, self.first_block, self.last_block = totals
         self.ordering = Ordering.fit(
             as_raw_logs(judged.where("storable")), [], CHAIN_ORDER, self.storable
         )
@@ -133,17 +137,21 @@ class LogBatch:
         return quarantine_rejected(self.judged, table) if self.rejected else 0
 
     def store_raw_logs(self, table: AppendTable) -> int:
-        return self._insert(table, first_raw_logs(self.judged, self.before), self.storable)
+        return table.append(self.new_raw_logs(table)) if self.storable else 0
 
     def store_purchases(self, table: AppendTable) -> int:
-        decodable = self.seen - self.rejected
-        return self._insert(table, first_purchases(self.judged, self.before), decodable)
+        return table.append(self.new_purchases(table)) if self.seen > self.rejected else 0
 
-    def _insert(self, table: AppendTable, rows: DataFrame, count: int) -> int:
-        if not count:
-            return 0
-        new = assign_ids(table.absent(rows, LOG_KEY, count), table.read(), self.ordering)
-        return table.append(new.withColumn("indexed_at", times.now()))
+    def new_raw_logs(self, table: AppendTable) -> DataFrame:
+        return self._new_rows(table, first_raw_logs(self.judged, self.before))
+
+    def new_purchases(self, table: AppendTable) -> DataFrame:
+        return self._new_rows(table, first_purchases(self.judged, self.before))
+
+    def _new_rows(self, table: AppendTable, rows: DataFrame) -> DataFrame:
+        """The rows that the table lacks, with their ids and the time of indexing."""
+        new = assign_ids(table.absent(rows, LOG_KEY, self.storable), table.read(), self.ordering)
+        return new.withColumn("indexed_at", times.now()).select(*table.schema.names)
 
 
 def store_logs(
@@ -153,7 +161,9 @@ def store_logs(
 
     With `strict`, a single rejected log fails the pass before anything is written.
     """
+    started = time.monotonic()
     with LogBatch.cached(judged, before) as batch:
+        fetched = time.monotonic()
         if strict:
             require_clean(judged)
         _, purchases, raw_logs = run_together(
@@ -162,7 +172,16 @@ def store_logs(
             lambda: batch.store_purchases(warehouse.purchases),
             lambda: batch.store_raw_logs(warehouse.raw_logs),
         )
-    summary = PassSummary(batch.seen, batch.rejected, raw_logs, purchases, batch.last_block)
+    summary = PassSummary(
+        logs_seen=batch.seen,
+        logs_rejected=batch.rejected,
+        raw_logs_inserted=raw_logs,
+        purchases_inserted=purchases,
+        first_block=batch.first_block,
+        last_block=batch.last_block,
+        fetch_seconds=fetched - started,
+        write_seconds=time.monotonic() - fetched if batch.seen else None,
+    )
     log.info("Indexed into %s: %s", warehouse.folder, summary)
     return summary
 

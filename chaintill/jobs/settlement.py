@@ -24,8 +24,7 @@ def settle(spark: SparkSession, input_folder: str, output_folder: str) -> DataFr
         judged = scratch.keep(ledger.judge_calls(calls, products, owners))
         accepted = judged.where(ledger.is_accepted("purchase"))
         rejected = judged.where(F.col("status") != "accepted").drop("paid_wei", "kept_wei")
-        balances = ledger.with_balances(judged, ledger.call_ordering(judged))
-        withdrawals = balances.where(ledger.is_accepted("withdraw"))
+        withdrawals = ledger.balances(judged, ledger.call_ordering(judged)).where("withdraws")
         written = publish(
             output_folder,
             {
@@ -34,7 +33,7 @@ def settle(spark: SparkSession, input_folder: str, output_folder: str) -> DataFr
                 ),
                 "rejected_calls": rejected.withColumnRenamed("status", "reason"),
                 "withdrawals": withdrawals.select(
-                    "contract_address", "sender", *ledger.CALL_ORDER, "withdrawn_wei"
+                    "contract_address", *ledger.CALL_ORDER, "withdrawn_wei"
                 ),
                 "contract_totals": ledger.closing_balances(judged).drop("emptied", "last_block"),
             },

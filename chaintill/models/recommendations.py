@@ -77,7 +77,7 @@ def _suggest_by_joins(baskets: DataFrame, model: DataFrame, products: DataFrame,
 
 def first_unbought(baskets: DataFrame, products: DataFrame, order: list[str], count: int) -> DataFrame:
     """The first `count` products in one order for everybody that each buyer hasn't bought."""
-    placed = Ordering.fit(products, [], order).running(products, place=Sum(F.lit(1)))
+    placed = Ordering.fit(products, [], order).running(products, {"place": Sum(F.lit(1))})
     places = F.sequence(F.lit(1), F.size("basket") + count).cast("array<bigint>")
     candidates = baskets.withColumn("place", F.explode(places)).join(placed, "place")
     return _top(candidates.where(~F.array_contains("basket", F.col("product_id"))), ["place"], count)

@@ -99,11 +99,11 @@ def decode_events(events: DataFrame, logs: DataFrame) -> DataFrame:
     )
     arguments = matched.withColumn("payload", hx.digits("data")).select("*", F.inline("inputs"))
     located = F.when(F.col("is_indexed"), hx.digits(F.get("topics", F.col("slot") + 1))).otherwise(
-        words.word_at(F.col("payload"), F.col("slot"))
+        F.substring("payload", F.col("slot") * hx.WORD_DIGITS + 1, hx.WORD_DIGITS)
     )
     word = F.col("word")
     value = (
-        F.when(~hx.are_digits(word, hx.WORD_DIGITS), None)
+        F.when(~words.is_word(word), None)
         .when(F.col("arg_type") == "address", words.to_address(word))
         .when(F.col("is_number"), words.to_decimal_text(word))
         .when(F.col("arg_type") == "bool", (word != "0" * hx.WORD_DIGITS).cast("string"))

@@ -12,6 +12,10 @@ from chaintill.schemas import RANGE_BLOCKS
 # Stored tables are partitioned into folders of this many blocks.
 BUCKET_BLOCKS = 100_000
 
+# Ranges may each cost a request, so a task gets few enough of them to be cheap to repeat.
+_RANGES_PER_TASK = 400
+_MAX_RANGE_TASKS = 5000
+
 
 def block_bucket() -> Column:
     return floor_div(F.col("block_number"), BUCKET_BLOCKS)
@@ -93,7 +97,8 @@ def block_ranges(
     if size < 1:
         raise ValueError("A range must hold at least one block")
     head = start - 1 if head is None else head
-    return spark.range(start, max(start, head + 1), size).select(
+    tasks = max(len(range(start, head + 1, size)) // _RANGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return spark.range(start, max(start, head + 1), size, min(tasks, _MAX_RANGE_TASKS)).select(
         F.col("id").alias("from_block"),
         F.least(F.col("id") + (size - 1), F.lit(head)).alias("to_block"),
     )
@@ -133,7 +138,7 @@ def block_gaps(blocks: DataFrame, logs: DataFrame) -> DataFrame:
     )
     fetched_number = F.when(F.col("fetched"), F.col("block_number"))
     placed = Ordering.fit(mentions, [], ["block_number"]).running(
-        numbers, fetched_before=Latest(fetched_number, before=True)
+        numbers, {"fetched_before": Latest(fetched_number, before=True)}
     )
     holes = (
         placed.withColumn("from_block", F.col("fetched_before") + 1)

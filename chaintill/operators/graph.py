@@ -1,8 +1,8 @@
-"""Graph algorithms over a table of links (`source`, `target`), as repeated joins.
+"""Graph algorithms over a table of links between addresses (`source`, `target`).
 
-Each iteration writes its result to the shared folder. That keeps plans short, survives the loss
-of any executor, and gives the next iteration's joins a measured size. Sums and minima are taken
-per task before they are shuffled, so a hub with a third of all links is one row per task.
+Iterations write their results to the shared folder. That keeps plans short, survives the loss of
+any executor, and gives the next joins a measured size. Sums and minima are taken per task before
+they are shuffled, so a hub with a third of all links is one row per task.
 """
 
 from functools import reduce
@@ -11,18 +11,21 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chaintill.functions.linking import local_leaders
 from chaintill.storage import Scratch
 
-# Iterations that share one plan before their result is written.
-_ITERATIONS_PER_WRITE = 5
+_ENDS = ("source", "target")
+# PageRank iterations that share one plan before their result is written.
+_ITERATIONS_PER_WRITE = 4
 
 
-def _keep(scratch: Scratch, rows: DataFrame, *measures: Column) -> tuple:
+def _keep(scratch: Scratch, rows: DataFrame, *measures: Column, name: str | None = None) -> tuple:
     """The rows as written, followed by measures of them that the write takes on its way."""
     observation = Observation()
     named = [measure.alias(f"measure_{at}") for at, measure in enumerate(measures)]
-    kept = scratch.keep(rows.observe(observation, *named))
-    return (kept, *[observation.get[f"measure_{at}"] for at in range(len(measures))])
+    kept = scratch.keep(rows.observe(observation, *named), name)
+    measured = observation.get
+    return (kept, *[measured[f"measure_{at}"] for at in range(len(measures))])
 
 
 def _follow(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -31,6 +34,13 @@ def _follow(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return along.drop("source").withColumnRenamed("target", "node")
 
 
+def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    """The links with both ends replaced by way of a table of old and new names."""
+    for end in _ENDS:
+        links = links.join(names.toDF(end, "new"), end).drop(end).withColumnRenamed("new", end)
+    return links
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that the source nodes reach, its `hops` and its smallest nearest `origin`.
 
@@ -39,51 +49,45 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     scratch = Scratch(links.sparkSession, "search")
     links = scratch.keep(links.where("source != target").distinct())
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached = frontier = scratch.keep(start.distinct())
-    for hops in count(1):
-        arrivals = _follow(links, frontier).groupBy("node")
-        arrivals = arrivals.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-        frontier, found = _keep(scratch, arrivals.join(reached, "node", "left_anti"), F.count("*"))
+    frontier = scratch.keep(start.distinct(), "reached/0")
+    levels = scratch.spark.read.schema(frontier.schema).option("recursiveFileLookup", True)
+    nearest = [(F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin")]
+    for level in count(1):
+        reached = levels.parquet(scratch / "reached")
+        arrivals = _follow(links, frontier).groupBy("node").agg(*nearest)
+        new = arrivals.join(reached, "node", "left_anti")
+        frontier, found = _keep(scratch, new, F.count("*"), name=f"reached/{level}")
         if not found:
             return reached
-        reached = reached.union(frontier)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, named by one of the component's nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): every node merges into the neighbour with the lowest hash, under a new hash
-    each time. The graph shrinks geometrically whatever its depth, and the merges are then
-    replayed backwards.
+    analysis", 2020): nodes draw a number and merge into the lowest one nearby, again and again,
+    so the graph shrinks geometrically whatever its depth. Nearby here means connected by the
+    links of one task, which saves most iterations. The merges are then replayed backwards.
     """
     scratch = Scratch(links.sparkSession, "components")
     merges = []
     for salt in count():
-        ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-        links, left = _keep(scratch, links.where("source != target").select(*ends).distinct(), F.count("*"))
+        undirected = links.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
+        links, left = _keep(scratch, undirected.where("source != target").distinct(), F.count("*"))
         if not left:
             break
-        source, target = [
-            F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        offers = links.select(
-            F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("offer")
-        )
-        merge = scratch.keep(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
-        merges.append(merge)
-        for end in ("source", "target"):
-            moved = links.join(merge.withColumnRenamed("node", end), end)
-            links = moved.withColumn(end, F.col("component")).drop("component")
-
-    components = links.toDF("node", "component")
+        drawn = links.withColumns({f"{end}_draw": F.xxhash64(F.lit(salt), end) for end in _ENDS})
+        offers = drawn.mapInArrow(local_leaders, "node string, draw bigint, leader string")
+        leader = F.min(F.struct("draw", "leader"))["leader"]
+        merges.append(scratch.keep(offers.groupBy("node").agg(leader.alias("component"))))
+        links = _renamed(links, merges[-1])
+
+    components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return scratch.keep(components)
+        onward = merge.join(components.toDF("component", "final"), "component", "left")
+        final = F.coalesce("final", "component").alias("component")
+        components = scratch.keep(onward.select("node", final))
+    return components
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -95,31 +99,46 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     and they thin out as they end. The top-ups then follow from the walks' total weights.
     """
     scratch = Scratch(links.sparkSession, "rank")
-    links = links.where("source != target").distinct()
-    ends = links.select(F.col("source").alias("node"), F.lit(1).alias("out")).union(
-        links.select("target", F.lit(0))
-    )
-    nodes, size = _keep(scratch, ends.groupBy("node").agg(F.sum("out").alias("out")), F.count("*"))
-    shares = nodes.where("out > 0").select(F.col("node").alias("source"), (damping / F.col("out")).alias("share"))
-    links = scratch.keep(links.join(shares, "source"))
+    links = scratch.keep(links.where("source != target").distinct())
+    ends = links.select(F.posexplode(F.array(*_ENDS)).alias("end", "name"))
+    fanouts = ends.groupBy("name").agg(F.count_if(F.col("end") == 0).alias("fanout"))
+    # Numbers join faster than addresses. Once written, a lost task can't deal them differently.
+    numbered = fanouts.withColumn("node", F.monotonically_increasing_id())
+    nodes, size = _keep(scratch, numbered, F.count("*"))
+    shares = nodes.select("name", F.try_divide(F.lit(damping), "fanout")).toDF("source", "share")
+    links = scratch.keep(_renamed(links.join(shares, "source"), nodes.select("name", "node")))
+    walks, totals = _walks(scratch, links, nodes, iterations)
+
+    # Newest first. Each top-up is what brings the scores of its iteration to a sum of 1.
+    top_ups = []
+    for _ in range(iterations + 1):
+        passed_on = sum(top_up * total for top_up, total in zip(top_ups, totals))
+        top_ups.insert(0, (1 - passed_on) / max(size, 1))
+    score = F.sum(F.col("weight") * F.lit(top_ups)[F.col("length")]).alias("score")
+    scores = walks.groupBy("node").agg(score)
+    return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")
 
+
+def _walks(
+    scratch: Scratch, links: DataFrame, nodes: DataFrame, longest: int
+) -> tuple[DataFrame, list[float]]:
+    """The `weight` of the walks of each `length` into each node, and its total from length 1 on.
+
+    A walk weighs the product of the `share` of its links.
+    """
     walks = [nodes.select("node", F.lit(0).alias("length"), F.lit(1.0).alias("weight"))]
-    totals = [float(size)]
-    for done in range(0, iterations, _ITERATIONS_PER_WRITE):
-        lengths = range(done + 1, min(done + _ITERATIONS_PER_WRITE, iterations) + 1)
+    extended = [
+        (F.max("length") + 1).alias("length"),
+        F.sum(F.col("weight") * F.col("share")).alias("weight"),
+    ]
+    totals = []
+    for done in range(0, longest, _ITERATIONS_PER_WRITE):
+        lengths = range(done + 1, min(done + _ITERATIONS_PER_WRITE, longest) + 1)
         steps = [walks[-1].where(F.col("length") == done)]
-        for length in lengths:
-            weight = F.sum(F.col("weight") * F.col("share")).alias("weight")
-            steps.append(_follow(links, steps[-1]).groupBy("node").agg(F.lit(length).alias("length"), weight))
+        for _ in lengths:
+            steps.append(_follow(links, steps[-1]).groupBy("node").agg(*extended))
         sums = [F.sum(F.when(F.col("length") == length, F.col("weight"))) for length in lengths]
         longer, *weights = _keep(scratch, reduce(DataFrame.union, steps[1:]), *sums)
         walks.append(longer)
         totals += [weight or 0.0 for weight in weights]
-
-    # Newest first. Each top-up is what brings the scores of its iteration to a sum of 1.
-    top_ups = []
-    for _ in range(iterations + 1):
-        passed_on = sum(top_up * total for top_up, total in zip(top_ups, totals[1:]))
-        top_ups.insert(0, (1 - passed_on) / max(size, 1))
-    score = F.sum(F.col("weight") * F.lit(top_ups)[F.col("length")]).alias("score")
-    return reduce(DataFrame.union, walks).groupBy("node").agg(score)
+    return reduce(DataFrame.union, walks), totals

@@ -189,30 +189,34 @@ def call_ordering(calls: DataFrame) -> Ordering:
 
 def running_totals(calls: DataFrame, products: DataFrame) -> DataFrame:
     """A store's two counters as they stood after each of its accepted purchases."""
+    accepted = accepted_purchases(calls, products, "contract_address", *CALL_ORDER)
     history = call_ordering(calls).running(
-        accepted_purchases(calls, products, "contract_address", *CALL_ORDER),
-        total_purchases=Sum(F.lit(1)),
-        total_revenue_wei=Sum(F.col("value_wei")),
+        accepted.select("contract_address", *CALL_ORDER, "value_wei"),
+        {"total_purchases": Sum(F.lit(1)), "total_revenue_wei": Sum(F.col("value_wei"))},
     )
     return history.select(
         "transaction_hash", "contract_address", "block_number", "total_purchases", "total_revenue_wei"
     )
 
 
-def with_balances(judged: DataFrame, ordering: Ordering) -> DataFrame:
-    """Add to each judged call the `withdrawn_wei` that it took and the `balance_wei` after it.
+def balances(judged: DataFrame, ordering: Ordering) -> DataFrame:
+    """Each judged call with what it added, the `withdrawn_wei` it took and the `balance_wei` after.
 
     A withdrawal leaves nothing, so all that a store had kept by its latest withdrawal has been
     paid out, and its balance is what it has kept since.
     """
-    withdraws = is_accepted("withdraw")
-    kept = ordering.running(judged, kept_so_far=Sum(F.col("kept_wei")))
-    paid_out = ordering.running(
-        kept, paid_out=Latest(F.when(withdraws, F.col("kept_so_far")), before=True)
+    moves = judged.select(
+        "contract_address", *CALL_ORDER, "kept_wei", is_accepted("withdraw").alias("withdraws")
+    )
+    withdraws = F.col("withdraws")
+    history = ordering.running(
+        moves,
+        {"kept_so_far": Sum(F.col("kept_wei"))},
+        {"paid_out": Latest(F.when(withdraws, F.col("kept_so_far")), before=True)},
     )
     held = F.col("kept_so_far") - F.coalesce("paid_out", wei(0))
-    return paid_out.select(
-        *judged.columns,
+    return history.select(
+        *moves.columns,
         F.when(withdraws, held).otherwise(wei(0)).alias("withdrawn_wei"),
         F.when(withdraws, wei(0)).otherwise(held).alias("balance_wei"),
     )

@@ -1,5 +1,7 @@
 """Selecting, checking, normalising and decoding logs. No operator here shuffles."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,16 @@ UNDECODABLE = ("few_topics", "short_data", "out_of_range")
 _INT_LIMIT = 2**31
 
 
+# These expressions take hundreds of calls into the JVM to build, and a stream needs them in
+# every batch.
+@cache
 def _purchase_words() -> tuple[Column, ...]:
     """A purchase log's buyer and product (topics) and amount, quantity and time (payload)."""
-    payload = hx.digits("data")
     indexed = [hx.digits(F.get("topics", position)) for position in (1, 2)]
-    return (*indexed, *[words.word_at(payload, position) for position in range(3)])
+    return (*indexed, *[words.word_at("data", position) for position in range(3)])
 
 
+@cache
 def _checks() -> dict[str, Column]:
     """What a purchase log must satisfy, by the name of the fault. Each relies on those before."""
     _, product, amount, quantity, seconds = _purchase_words()
@@ -31,7 +36,7 @@ def _checks() -> dict[str, Column]:
         "bad_key": F.col("block_number").isNotNull() & has_key(),
         "bad_hex": hx.are_topics("topics") & (F.col("data").isNull() | hx.is_hex("data")),
         "few_topics": F.size("topics") >= 3,
-        "short_data": F.col("data").isNotNull() & (F.octet_length(seconds) == hx.WORD_DIGITS),
+        "short_data": F.col("data").isNotNull() & (hx.digit_count("data") >= 3 * hx.WORD_DIGITS),
         "out_of_range": words.is_below(product, _INT_LIMIT)
         & words.is_below(amount, WEI_LIMIT)
         & words.is_below(quantity, _INT_LIMIT)
@@ -39,16 +44,31 @@ def _checks() -> dict[str, Column]:
     }
 
 
+@cache
+def _purchase_columns() -> dict[str, Column]:
+    buyer, product, amount, quantity, seconds = _purchase_words()
+    return {
+        "transaction_hash": hx.canonical("transaction_hash"),
+        "buyer_address": words.to_address(buyer),
+        "product_id": words.to_long(product),
+        "price_wei": words.to_wei(amount),
+        "quantity": words.to_long(quantity).cast("int"),
+        "event_timestamp": times.after(times.EPOCH, words.to_long(seconds)),
+    }
+
+
 def _first_fault(checks: dict[str, Column]) -> Column:
     faults = [fault for fault in UNSTORABLE + UNDECODABLE if fault in checks]
     return F.coalesce(*[F.when(~checks[fault], fault) for fault in faults])
 
 
+@cache
 def has_key() -> Column:
     """Whether a log has a well-formed transaction hash and a position in its block."""
     return F.col("log_index").isNotNull() & hx.is_hex("transaction_hash", hx.WORD_DIGITS)
 
 
+@cache
 def has_topic(topic: str = PURCHASE_TOPIC) -> Column:
     return hx.equals(F.get("topics", 0), topic)
 
@@ -99,18 +119,10 @@ def as_purchases(logs: DataFrame, checksum: bool = True) -> DataFrame:
     `price_wei` is the whole amount sent, not a unit price. Without `checksum` the buyer stays in
     lower case and no row leaves the JVM.
     """
-    buyer, product, amount, quantity, seconds = _purchase_words()
-    address = words.to_address(buyer)
-    return logs.withColumns(
-        {
-            "transaction_hash": hx.canonical("transaction_hash"),
-            "buyer_address": checksum_address(address) if checksum else address,
-            "product_id": words.to_long(product),
-            "price_wei": words.to_wei(amount),
-            "quantity": words.to_long(quantity).cast("int"),
-            "event_timestamp": times.after(times.EPOCH, words.to_long(seconds)),
-        }
-    )
+    columns = _purchase_columns()
+    if checksum:
+        columns = {**columns, "buyer_address": checksum_address(columns["buyer_address"])}
+    return logs.withColumns(columns)
 
 
 def decode_purchases(logs: DataFrame, checksum: bool = True) -> DataFrame:
@@ -138,12 +150,12 @@ def render_bytes(logs: DataFrame) -> DataFrame:
 
 def decode_words(logs: DataFrame) -> DataFrame:
     """A row per whole word of each hex payload, as decimal text and, if it fits, as a number."""
-    # Offsets into bytes cost nothing, while offsets into text rescan a long payload per word.
+    # The payload becomes bytes once, so that a long one isn't copied again for each word.
     payloads = logs.where(hx.is_hex("data")).select(
         "transaction_hash", "log_index", hx.digits("data").cast("binary").alias("payload")
     )
     count = (F.length("payload") / hx.WORD_DIGITS).cast("int")
-    word = words.word_at(F.col("payload"), F.col("word_index")).cast("string")
+    word = hx.part("payload", F.col("word_index") * hx.WORD_DIGITS, hx.WORD_DIGITS)
     fits = F.octet_length("value_text") < len(str(WEI_LIMIT))
     return (
         payloads.withColumn("word_index", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))

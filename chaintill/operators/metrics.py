@@ -99,19 +99,16 @@ def lag_incidents(samples: DataFrame) -> DataFrame:
     """
     series = [*PROCESS, "labels"]
     lags = samples.where((F.col("metric") == LAG_BLOCKS) & is_finite("value"))
-    ordering = Ordering.fit(lags, series, ["ts"])
     ts, red = F.col("ts"), F.col("value") >= RED_LAG
-    paired = ordering.running(
-        once(lags, *series, "ts", "value"),
-        previous_ts=Latest(ts, before=True),
-        was_red=Latest(red, before=True),
-    )
     silence = times.micros_between(F.col("previous_ts"), ts)
     follows_red = (F.col("was_red") & (silence <= STALE_SECONDS * times.MICROS)).eqNullSafe(True)
-    # An incident's rows are its red samples and the one sample that shows its recovery.
-    members = ordering.running(
-        paired.where(red | follows_red), started_at=Latest(F.when(~follows_red, ts))
+    history = Ordering.fit(lags, series, ["ts"]).running(
+        once(lags, *series, "ts", "value"),
+        {"previous_ts": Latest(ts, before=True), "was_red": Latest(red, before=True)},
+        {"started_at": Latest(F.when(~follows_red, ts))},
     )
+    # An incident's rows are its red samples and the one sample that shows its recovery.
+    members = history.where(red | follows_red)
     return members.groupBy(*series, "started_at").agg(
         F.max(F.when(red, ts)).alias("ended_at"),
         F.count_if(red).alias("sample_count"),

@@ -6,17 +6,25 @@ per key and slice carries the totals of the earlier slices forward. The cuts use
 the order, so even one block of one contract is split, and they never affect a result.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from chaintill.storage import Scratch
+
+# The session setting for how many rows of one key are always fine to sort in one task.
 ROWS_PER_SLICE = "spark.chaintill.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 50_000
-# Bounds the cuts that are collected and placed in the plan. Beyond it, slices grow instead.
-MAX_CUTS = 16_000
+DEFAULT_ROWS_PER_SLICE = 200_000
+# These bound the rows that are collected and placed in the plan. Beyond that, slices grow.
+MIN_SAMPLE = 200
+MAX_SAMPLE = 16_000
+# Slices are dealt to tasks by hash, so it takes several each to even the tasks out.
+_SLICES_PER_TASK = 6
 
 
 @dataclass(frozen=True)
@@ -72,50 +80,63 @@ class Ordering:
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
     ) -> "Ordering":
-        """Choose cuts that spread `rows` evenly; none if they fit into one slice.
+        """Choose cuts from a sample of `rows`; none if every key fits into one task's share.
 
         Any rows of a similar spread will do, so pass them from before the joins and shuffles,
         and pass their `count` if it is already known.
         """
-        per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
+        settings = rows.sparkSession.conf
+        per_slice = int(settings.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
         count = rows.count() if count is None else count
         if count <= per_slice:
             return cls(keys, order)
-        wanted = min(MAX_CUTS, max(count // per_slice, 64))
+        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        slices = max(count // per_slice, tasks * _SLICES_PER_TASK)
+        wanted = min(max(slices, MIN_SAMPLE), MAX_SAMPLE, count)
         columns = [*keys, *order]
-        cuts = (
+        sample = (
             rows.select(*columns)
-            .sample(min(1.0, wanted / count), seed=0)
+            .sample(wanted / count, seed=0)
             .orderBy(*columns)
             .limit(2 * wanted)
-            .select(F.to_json(F.struct(*columns)))
+            .select(F.to_json(F.struct(*columns)), *keys)
+            .collect()
         )
-        return cls(keys, order, list(dict.fromkeys(cut for (cut,) in cuts.collect())))
+        heaviest = max(Counter(row[1:] for row in sample).values(), default=0) * count / wanted
+        if keys and heaviest <= max(per_slice, count / tasks):
+            return cls(keys, order)
+        cuts = [row[0] for row in sample[:: max(1, wanted // slices)]]
+        return cls(keys, order, list(dict.fromkeys(cuts)))
 
-    def running(self, rows: DataFrame, **measures: Sum | Latest) -> DataFrame:
-        """Add a column per measure, accumulated over each key's rows in order."""
+    def running(self, rows: DataFrame, *steps: Mapping[str, Sum | Latest]) -> DataFrame:
+        """Add a column per measure, accumulated over each key's rows in order.
+
+        Each step names some measures, and may use the columns of the steps before it.
+        """
         if not self.cuts:
             whole = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy(*self.order)
-            return rows.withColumns({name: m.inside(whole) for name, m in measures.items()})
-
-        sliced = self._with_slice(rows)
+            for measures in steps:
+                rows = rows.withColumns({name: m.inside(whole) for name, m in measures.items()})
+            return rows
+        # The rows are read for the carried totals and again for the result.
+        sliced = Scratch(rows.sparkSession, "slices").keep(self._with_slice(rows))
+        return reduce(self._across_slices, steps, sliced).drop("_slice")
+
+    def _across_slices(self, sliced: DataFrame, measures: Mapping[str, Sum | Latest]) -> DataFrame:
         part = [*self.keys, "_slice"]
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         earlier = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy("_slice")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        summaries = sliced.groupBy(*part).agg(
-            *[m.summary(position).alias(name) for name, m in measures.items()]
-        )
-        carried = summaries.select(
-            *part,
-            *[m.carry(name).over(earlier).alias(f"_carried_{name}") for name, m in measures.items()],
-        )
+        summaries = [m.summary(position).alias(name) for name, m in measures.items()]
+        carries = [m.carry(name).over(earlier).alias(f"_{name}") for name, m in measures.items()]
+        carried = sliced.groupBy(*part).agg(*summaries).select(*part, *carries)
         inside = Window.partitionBy(*part).orderBy(*self.order)
-        totals = [
-            m.combine(F.col(f"_carried_{name}"), m.inside(inside)).alias(name)
-            for name, m in measures.items()
-        ]
-        return sliced.join(carried, part, "left").select(*rows.columns, *totals)
+        totals = [m.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, m in measures.items()]
+        return (
+            sliced.withColumns({name: m.inside(inside) for name, m in measures.items()})
+            .join(carried, part, "left")
+            .select(*sliced.columns, *totals)
+        )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by binary search over the cuts, one projection per level."""

@@ -59,9 +59,11 @@ def ingest_counters(polls: DataFrame, range_blocks: int = RANGE_BLOCKS) -> DataF
     reached = F.when(F.col("error").isNull(), _to_block(range_blocks)).alias("reached")
     history = Ordering.fit(polls, ["run_id"], ["ts"]).running(
         once(polls, *POLL_KEY, "events_seen", "next_block", reached),
-        events_total=Sum(F.col("events_seen")),
-        blocks_total=Sum(F.col("reached") - F.col("next_block") + 1),
-        current_block=Latest(F.col("reached")),
+        {
+            "events_total": Sum(F.col("events_seen")),
+            "blocks_total": Sum(F.col("reached") - F.col("next_block") + 1),
+            "current_block": Latest(F.col("reached")),
+        },
     )
     return history.select(*POLL_KEY, "events_total", "blocks_total", "current_block")
 

@@ -140,10 +140,11 @@ def histogram_quantile(
     interpolated inside its bucket, is the highest finite bound if it lies beyond them all, and is
     null if nothing was observed.
     """
-    bound = F.regexp_extract("labels", _BOUND_LABEL, 1).try_cast("double").alias("bound")
+    bound = F.regexp_extract("labels", _BOUND_LABEL, 1).try_cast("double")
     at_point = [*histogram, "stretch", "point"]
     counts = (
-        _increases(buckets.select("*", bound).where("bound > 0"), histogram, ["labels", "bound"], seconds, grid)
+        _increases(buckets.where(bound > 0), histogram, ["labels"], seconds, grid)
+        .withColumn("bound", bound)
         .groupBy(*at_point, "bound")
         .agg(F.sum("increase").alias("count"))
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintill.functions.money import wei_to_eth
 from chaintill.functions import hexadecimal as hx
+from chaintill.functions.money import wei_to_eth
 from chaintill.jobs import indexer, setup
 from chaintill.jobs.indexer import Export, LogBatch
 from chaintill.jobs.reporting import refresh_report
@@ -15,6 +15,7 @@ from chaintill.schemas import CHAIN_ORDER, LOG_KEY, PURCHASE_VALUES, RAW_LOG_VAL
 from chaintill.session import run_together
 from chaintill.sources.tables import read_table, read_tables
 from chaintill.sources.warehouse import Warehouse
+from chaintill.storage import Scratch
 
 
 def index_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,13 +123,14 @@ def store_sales_from_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, folder: str, report: reports.Report) -> DataFrame:
-    output = Warehouse.scratch(spark).folder
-    _, purchases = run_together(
-        spark,
-        lambda: refresh_report(report, read_table(spark, folder, "purchases"), output),
-        lambda: append_purchases(spark, folder),
-    )
-    return refresh_report(report, purchases, output)
+    stored, scratch = Warehouse(spark, folder).purchases, Scratch(spark, "refresh")
+
+    def new_purchases() -> DataFrame:
+        with LogBatch.cached(Export.read(spark, folder).judged()) as batch:
+            return scratch.keep(batch.new_purchases(stored))
+
+    _, new = run_together(spark, lambda: refresh_report(report, stored.read(), scratch.path), new_purchases)
+    return refresh_report(report, stored.read().select(*new.columns).union(new), scratch.path)
 
 
 def refresh_daily_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def contract_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's balance after every call, with what the call added or took."""
     calls, products = _priced_calls(spark, folder)
     judged = ledger.judge_calls(calls, products, read_table(spark, folder, "contract_owners"))
-    return ledger.with_balances(judged, ledger.call_ordering(calls)).select(
+    return ledger.balances(judged, ledger.call_ordering(calls)).select(
         "transaction_hash", "contract_address", "kept_wei", "withdrawn_wei", "balance_wei"
     )
 

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Only ASCII hex is ever case-folded, and ICU's tables take seconds to load in each JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording the Python line behind every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

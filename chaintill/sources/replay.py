@@ -13,7 +13,8 @@ from chaintill.session import overridden, run_together
 
 BATCHES = 3
 # Every state partition writes files in every batch, so a short history gets few of them.
-_ROWS_PER_STATE_PARTITION = 25_000
+_ROWS_PER_STATE_PARTITION = 50_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
@@ -59,12 +60,16 @@ def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> Non
     checkpoints, and they never see a batch that has only half arrived.
     """
     spark = replays[0].spark
-    setting = "spark.sql.shuffle.partitions"
     needed = sum(replay.row_count for replay in replays) // _ROWS_PER_STATE_PARTITION + 2
+    settings = {
+        _PARTITIONS: min(needed, int(spark.conf.get(_PARTITIONS))),
+        # The next batch follows at once and evicts old state itself.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
     streams = [replay.stream() for replay in replays]
     while any(replay.has_more for replay in replays):
         for replay in replays:
             replay.deliver()
-        with overridden(spark, {setting: min(needed, int(spark.conf.get(setting)))}):
+        with overridden(spark, settings):
             queries = [start(*streams, poll_seconds=None) for start in jobs]
         run_together(spark, *[query.awaitTermination for query in queries])

@@ -1,15 +1,13 @@
-"""Reading logs from a node over JSON-RPC, as a table or as a stream.
+"""Reading logs from a node over JSON-RPC.
 
 The block ranges are rows of a DataFrame, so Spark spreads the requests over its executors and
 repeats those of a lost task.
 """
 
-import uuid
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chaintill.operators.blocks import block_ranges
@@ -47,52 +45,3 @@ def scan_node(
     """`fetch_logs` from `from_block` through `to_block`, by default the node's head."""
     head = node.head() if to_block is None else to_block
     return fetch_logs(block_ranges(spark, from_block, head, range_blocks), node, topic, addresses)
-
-
-def stream_block_ranges(
-    spark: SparkSession, node: Node, from_block: int = 0, range_blocks: int = RANGE_BLOCKS
-) -> DataFrame:
-    """A stream of the block ranges that a node adds, each with the `chain_head` of its batch.
-
-    The stream's offset is the next unread block, so a checkpoint overrides `from_block`.
-    """
-    source_name = f"block_ranges_{uuid.uuid4().hex}"
-    tasks = spark.sparkContext.defaultParallelism
-
-    # A data source's options are text only, so these classes close over the node instead.
-    class Reader(DataSourceStreamReader):
-        def __init__(self):
-            self.next_block = from_block
-
-        def initialOffset(self) -> dict:
-            return {"next_block": from_block}
-
-        def latestOffset(self) -> dict:
-            head = node.head()
-            if head is not None:
-                self.next_block = max(self.next_block, head + 1)
-            return {"next_block": self.next_block}
-
-        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-            starts = range(start["next_block"], end["next_block"], range_blocks)
-            share = len(starts) // tasks + 1
-            shares = [starts[at : at + share] for at in range(0, max(len(starts), 1), share)]
-            return [InputPartition((firsts, end["next_block"] - 1)) for firsts in shares]
-
-        def read(self, partition: InputPartition):
-            firsts, head = partition.value
-            return ((first, min(first + range_blocks - 1, head), head) for first in firsts)
-
-    class BlockRanges(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return source_name
-
-        def schema(self) -> str:
-            return "from_block bigint, to_block bigint, chain_head bigint"
-
-        def streamReader(self, schema) -> Reader:
-            return Reader()
-
-    spark.dataSource.register(BlockRanges)
-    return spark.readStream.format(source_name).load()

@@ -12,6 +12,8 @@ from chaintill.schemas import TABLES
 
 # The keys of at most this many rows, some 20 MB, may be broadcast.
 MAX_BROADCAST_KEYS = 200_000
+# Below this size, shuffling a table's keys costs less than avoiding it.
+LARGE_TABLE_BYTES = 64 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -84,7 +86,7 @@ class AppendTable:
         """The rows whose `key` isn't stored. Without a key, whole rows are compared.
 
         `count` is an upper bound on the number of rows. The keys of a small batch are broadcast
-        to the table's files, so that a stream doesn't shuffle all stored keys in every batch.
+        to a large table's files, so that a stream doesn't shuffle all stored keys every time.
         Any other batch is joined in the ordinary way.
         """
         if not self.exists():
@@ -92,7 +94,8 @@ class AppendTable:
         stored = self.read()
         if key is None:
             return absent_from(rows, stored, self.schema.names, nullable=True)
-        if count is not None and count <= MAX_BROADCAST_KEYS:
+        few = count is not None and count <= MAX_BROADCAST_KEYS
+        if few and storage.size_in_bytes(self.spark, self.path) > LARGE_TABLE_BYTES:
             stored = stored.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
         return absent_from(rows, stored, key)
 

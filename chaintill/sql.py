@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintill.operators.reports import RECENT_PURCHASES, REPORTS, purchase_lines
+from chaintill.operators.reports import RECENT_PURCHASES, REPORTS, with_product_name
 from chaintill.sources.warehouse import Warehouse
 
 DEFAULT_STATEMENT = "SELECT * FROM get_recent_purchases()"
@@ -13,6 +13,9 @@ _WEI_TO_ETH = """
     RETURN CAST(CAST(amount AS STRING) || 'E-18' AS DECIMAL(38, 18))
 """
 
+_NEWEST_FIRST = "ORDER BY event_timestamp DESC, id DESC"
+_MINUTE = "(event_timestamp - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE"
+
 # A SQL function can't pass its argument to LIMIT, so it filters on a rank instead. Spark keeps
 # only the branch that fits the call. It runs a small rank filter as a top-k in each task. For a
 # large one, counts per minute first rule out the purchases that are too old to be ranked.
@@ -24,38 +27,26 @@ _GET_RECENT_PURCHASES = f"""
         purchase_id BIGINT, buyer STRING, product STRING, qty INT, price_eth DECIMAL(38, 18),
         purchase_time TIMESTAMP_NTZ
     )
-    RETURN SELECT * FROM (
-        SELECT * FROM purchase_lines WHERE limit_count IS NULL
+    RETURN SELECT id, buyer_address, product_name, quantity, wei_to_eth(price_wei), event_timestamp
+    FROM (
+        SELECT * FROM listed_purchases WHERE limit_count IS NULL
         UNION ALL
         SELECT * EXCEPT (age) FROM (
-            SELECT *, row_number() OVER (ORDER BY purchase_time DESC, purchase_id DESC) AS age
-            FROM purchase_lines
+            SELECT *, row_number() OVER ({_NEWEST_FIRST}) AS age FROM listed_purchases
         )
         WHERE limit_count <= 1000
           AND age <= if(limit_count < 0, raise_error('The limit must not be negative'), limit_count)
         UNION ALL
         SELECT * EXCEPT (minute, newer, age) FROM (
-            SELECT *, newer + row_number() OVER (
-                PARTITION BY minute, newer ORDER BY purchase_time DESC, purchase_id DESC
-            ) AS age
-            FROM purchase_lines
-            JOIN purchase_minutes
-              ON minute = (purchase_time - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE
+            SELECT *, newer + row_number() OVER (PARTITION BY newer {_NEWEST_FIRST}) AS age
+            FROM listed_purchases JOIN (
+                SELECT minute, sum(lines) OVER (ORDER BY minute DESC) - lines AS newer
+                FROM (SELECT {_MINUTE} AS minute, count(*) AS lines FROM listed_purchases GROUP BY 1)
+            ) ON minute = {_MINUTE}
         )
         WHERE limit_count > 1000 AND newer < limit_count AND age <= limit_count
     )
-    ORDER BY purchase_time DESC, purchase_id DESC
-"""
-
-_PURCHASE_MINUTES = """
-    CREATE OR REPLACE TEMPORARY VIEW purchase_minutes AS
-    SELECT minute, sum(lines) OVER (ORDER BY minute DESC) - lines AS newer
-    FROM (
-        SELECT (purchase_time - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE AS minute,
-               count(*) AS lines
-        FROM purchase_lines
-        GROUP BY minute
-    )
+    {_NEWEST_FIRST}
 """
 
 
@@ -66,8 +57,8 @@ def register_wei_to_eth(spark: SparkSession) -> None:
 
 def register_recent_purchases(purchases: DataFrame, products: DataFrame) -> None:
     """Make `get_recent_purchases(limit_count)` usable as a table. A null limit lists all."""
-    purchase_lines(purchases, products).createOrReplaceTempView("purchase_lines")
-    purchases.sparkSession.sql(_PURCHASE_MINUTES)
+    with_product_name(purchases, products).createOrReplaceTempView("listed_purchases")
+    register_wei_to_eth(purchases.sparkSession)
     purchases.sparkSession.sql(_GET_RECENT_PURCHASES)
 
 
@@ -83,7 +74,6 @@ def register(warehouse: Warehouse) -> None:
         rows.createOrReplaceTempView(name)
     for name, report in REPORTS.items():
         report.listed(tables["purchases"], tables["products"]).createOrReplaceTempView(name)
-    register_wei_to_eth(warehouse.spark)
     register_recent_purchases(tables["purchases"], tables["products"])
 
 

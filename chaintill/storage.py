@@ -24,6 +24,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, location = _locate(spark, folder)
     files.mkdirs(location)
@@ -88,12 +93,12 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._files.delete(self._location, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Write `rows` and read them back: a cut in their lineage that outlives any executor.
 
         Unlike `checkpoint()`, the copy is columnar and has a measured size to plan joins by.
         """
-        path = self / uuid.uuid4().hex
+        path = self / (name or uuid.uuid4().hex)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -4,64 +4,33 @@ Each batch goes through the batch indexer, whose writes can be repeated. The sto
 the only state, so a key stays taken for ever and no log is too late.
 """
 
-import json
-import time
+import logging
 from collections.abc import Callable
-from dataclasses import asdict
-from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chaintill import storage
 from chaintill.functions import times
 from chaintill.jobs.indexer import Export, PassSummary, store_logs
 from chaintill.operators.logs import filter_logs, judge_logs
 from chaintill.schemas import RANGE_BLOCKS
 from chaintill.session import run_together
-from chaintill.sources import rpc
 from chaintill.sources.node import Node
+from chaintill.sources.rpc import scan_node
 from chaintill.sources.warehouse import Warehouse
+from chaintill.storage import Scratch
+from chaintill.streaming.progress import ProgressLog
 from chaintill.streaming.sinks import POLL_SECONDS, writer
 
-PROGRESS = """
-    batch_id bigint, ts timestamp_ntz, seconds double, logs_seen bigint, logs_rejected bigint,
-    raw_logs_inserted bigint, purchases_inserted bigint, current_block bigint, chain_head bigint,
-    lag_blocks bigint
-"""
+log = logging.getLogger(__name__)
 
 # Nodes refuse longer address lists. More contracts than this are picked out after the fetch.
 MAX_FILTER_ADDRESSES = 1000
 
 
-def read_progress(warehouse: Warehouse) -> DataFrame:
-    """One row per batch that a stream stored: what it saw and added, its position and its lag."""
-    return warehouse.spark.read.schema(PROGRESS).json(f"{warehouse.folder}/progress")
-
-
-def _record_progress(
-    warehouse: Warehouse,
-    batch_id: int,
-    started: float,
-    summary: PassSummary,
-    position: int | None,
-    head: int | None,
-) -> None:
-    now = datetime.now(UTC).replace(tzinfo=None)
-    progress = {
-        **asdict(summary),
-        "batch_id": batch_id,
-        "ts": now.isoformat(),
-        "seconds": time.monotonic() - started,
-        "current_block": position,
-        "chain_head": head,
-        "lag_blocks": None if position is None or head is None else head - position,
-    }
-    path = f"{warehouse.folder}/progress/{now:%Y%m%dT%H%M%S%f}.json"
-    storage.write_text(warehouse.spark, path, json.dumps(progress))
-
-
 def index_stream(
     logs: DataFrame,
     read_blocks: Callable[[], DataFrame],
@@ -70,42 +39,67 @@ def index_stream(
     poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Index a stream of logs. `read_blocks` is called for every batch, to see the newest blocks."""
+    progress = ProgressLog(warehouse)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
+    def store(batch: DataFrame, _: int) -> None:
         export = Export(batch, read_blocks(), contracts)
-        summary, head = run_together(
-            warehouse.spark, lambda: store_logs(warehouse, export.judged()), export.head
+        with progress.turn() as turn:
+            turn.summary, turn.chain_head = run_together(
+                warehouse.spark, lambda: store_logs(warehouse, export.judged()), export.head
+            )
+            turn.next_block, turn.current_block = turn.summary.first_block, turn.summary.last_block
+
+    return writer(logs, f"{warehouse.folder}/_checkpoint", poll_seconds).foreachBatch(store).start()
+
+
+class NodeFollower:
+    """Indexes a node's new blocks as they appear, beginning where the warehouse stopped."""
+
+    def __init__(
+        self, node: Node, contracts: DataFrame, warehouse: Warehouse, range_blocks: int = RANGE_BLOCKS
+    ):
+        self.node = node
+        self.contracts = contracts
+        self.warehouse = warehouse
+        self.range_blocks = range_blocks
+        self.progress = ProgressLog(warehouse)
+        self.next_block = warehouse.resume_block()
+        some = [address for (address,) in contracts.distinct().take(MAX_FILTER_ADDRESSES + 1)]
+        self._addresses = some if len(some) <= MAX_FILTER_ADDRESSES else None
+
+    def poll(self) -> None:
+        """Index up to the node's head. However far that is, its ranges are fetched in parallel."""
+        with self.progress.turn() as turn:
+            turn.next_block, turn.current_block = self.next_block, self.next_block - 1
+            turn.chain_head = head = self.node.head()
+            if head is not None and head >= self.next_block:
+                turn.summary = self._index_until(head)
+                turn.current_block, self.next_block = head, head + 1
+
+    def follow(self, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
+        """Poll on Spark's trigger. A poll that fails is recorded, and the next one repeats it."""
+
+        def poll(*_) -> None:
+            try:
+                self.poll()
+            except (OSError, PySparkException, Py4JJavaError) as error:
+                log.warning("The poll from block %d failed: %s", self.next_block, error)
+
+        spark = self.warehouse.spark
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return writer(ticks, Scratch(spark, "ticks").path, poll_seconds).foreachBatch(poll).start()
+
+    def _index_until(self, head: int) -> PassSummary:
+        fetched = scan_node(
+            self.warehouse.spark,
+            self.node,
+            self.next_block,
+            head,
+            addresses=self._addresses,
+            range_blocks=self.range_blocks,
         )
-        _record_progress(warehouse, batch_id, started, summary, summary.last_block, head)
-
-    checkpoint = f"{warehouse.folder}/_checkpoints/logs"
-    return writer(logs, checkpoint, poll_seconds).foreachBatch(store).start()
-
-
-def follow_node(
-    node: Node,
-    contracts: DataFrame,
-    warehouse: Warehouse,
-    poll_seconds: float | None = POLL_SECONDS,
-    range_blocks: int = RANGE_BLOCKS,
-) -> StreamingQuery:
-    """Index a node's new blocks as they appear, beginning where the warehouse stopped."""
-    few = contracts.distinct().limit(MAX_FILTER_ADDRESSES + 1).collect()
-    addresses = [row.contract_address for row in few] if len(few) <= MAX_FILTER_ADDRESSES else None
-
-    def store(ranges: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        first, head = ranges.agg(F.min("from_block"), F.max("chain_head")).first()
-        if first is None:
-            return
-        fetched = rpc.fetch_logs(ranges, node, addresses=addresses).withColumns(
+        logs = filter_logs(fetched, self.contracts).withColumns(
             {"block_timestamp": times.from_epoch(F.col("block_epoch")), "received_at": times.now()}
         )
-        with warehouse.indexing_from(first):
-            summary = store_logs(warehouse, judge_logs(filter_logs(fetched, contracts)))
-        _record_progress(warehouse, batch_id, started, summary, head, node.head())
-
-    ranges = rpc.stream_block_ranges(warehouse.spark, node, warehouse.resume_block(), range_blocks)
-    checkpoint = f"{warehouse.folder}/_checkpoints/node"
-    return writer(ranges, checkpoint, poll_seconds).foreachBatch(store).start()
+        with self.warehouse.indexing_from(self.next_block):
+            return store_logs(self.warehouse, judge_logs(logs))
