@@ -18,7 +18,9 @@ def _as_matrix(baskets: pa.ListArray, products: np.ndarray) -> np.ndarray:
     """A row per basket and a column per sorted product, 1 where the basket holds it."""
     matrix = np.zeros((len(baskets), len(products)))
     rows = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
-    matrix[rows, np.searchsorted(products, baskets.flatten().to_numpy())] = 1
+    bought = baskets.flatten().to_numpy()
+    known = np.isin(bought, products)
+    matrix[rows[known], np.searchsorted(products, bought[known])] = 1
     return matrix
 
 

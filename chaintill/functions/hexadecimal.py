@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 ADDRESS_DIGITS = 40
 WORD_DIGITS = 64
 
+# A length that takes the rest of any text.
 _ALL = 2**30
 
 
@@ -62,8 +63,8 @@ def equals(text: Column, value: str) -> Column:
     """Whether the text is some spelling of a constant hex value."""
     bare = value.lower().removeprefix("0x")
     # Decoding the digits is cheaper than folding their case.
-    respelled = (F.unhex(digits(text)) == F.lit(bytes.fromhex(bare))) & (digit_count(text) == len(bare))
-    return (text == f"0x{bare}") | respelled
+    same_bytes = F.unhex(digits(text)) == F.lit(bytes.fromhex(bare))
+    return (text == f"0x{bare}") | (same_bytes & (digit_count(text) == len(bare)))
 
 
 def from_bytes(value: Column | str) -> Column:

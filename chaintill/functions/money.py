@@ -14,6 +14,11 @@ def wei(amount: int) -> Column:
     return F.lit(str(amount)).cast(WEI)
 
 
+def negated(amount: Column) -> Column:
+    """An amount with its sign turned. Spark's unary minus keeps only 34 of the 38 digits."""
+    return wei(0) - amount
+
+
 def total_wei(amount: Column | str) -> Column:
     """The exact sum of a group's amounts, 0 over nothing."""
     return F.coalesce(F.sum(amount), wei(0))

@@ -1,4 +1,4 @@
-"""The indexer health dashboard: from saved scrapes to one table per panel."""
+"""The indexer health dashboard: from saved scrapes or recorded polls to one table per panel."""
 
 from datetime import datetime, timedelta
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from chaintill.functions.times import moment
 from chaintill.operators import metrics
+from chaintill.operators.polls import metric_samples
 from chaintill.operators.timeseries import Grid, value_of
 from chaintill.sources.scrapes import SampleStore
 from chaintill.sources.versioned import publish
+from chaintill.storage import Scratch
 
 _TARGET = ["target"]
 _STATS = {
@@ -25,9 +27,8 @@ def panels(samples: DataFrame, now: datetime) -> dict[str, DataFrame]:
     """The dashboard's tables: `stats` for its single-value panels, and its three charts."""
     start = now - metrics.DASHBOARD_SPAN
     looks_back = timedelta(seconds=max(metrics.LATENCY_SECONDS, metrics.STALE_SECONDS))
-    recent = samples.where(
-        F.col("metric").startswith("indexer_") & F.col("ts").between(moment(start - looks_back), moment(now))
-    )
+    needed = F.col("ts").between(moment(start - looks_back), moment(now))
+    recent = samples.where(F.col("metric").startswith("indexer_") & needed)
     stats = (
         metrics.latest_values(recent, [*_TARGET, "metric", "labels"], now)
         .withColumn("value", F.when(F.col("labels") == "", F.col("value")))
@@ -35,14 +36,13 @@ def panels(samples: DataFrame, now: datetime) -> dict[str, DataFrame]:
         .agg(*[value_of(metric).alias(name) for name, metric in _STATS.items()])
         .withColumn("lag_severity", metrics.lag_severity(F.col("lag_blocks")))
     )
-    charts = {
-        "event_rate": metrics.event_rate,
-        "latency": metrics.latency_p95,
-        "block_progress": metrics.block_progress,
+    shown, grid = F.col("ts").between(moment(start), moment(now)), Grid(origin=now)
+    return {
+        "stats": stats,
+        "event_rate": metrics.event_rate(recent, _TARGET, grid).where(shown),
+        "latency": metrics.latency_p95(recent, _TARGET, grid).where(shown),
+        "block_progress": metrics.block_progress(recent, _TARGET, grid).where(shown),
     }
-    shown = F.col("ts").between(moment(start), moment(now))
-    grid = Grid(origin=now)
-    return {"stats": stats} | {name: chart(recent, _TARGET, grid).where(shown) for name, chart in charts.items()}
 
 
 def overview(tables: dict[str, DataFrame], now: datetime) -> DataFrame:
@@ -69,7 +69,9 @@ def overview(tables: dict[str, DataFrame], now: datetime) -> DataFrame:
     )
 
 
-def build_dashboard(scrapes: DataFrame, output_folder: str, now: datetime | None = None) -> DataFrame:
+def build_dashboard(
+    scrapes: DataFrame, output_folder: str, now: datetime | None = None
+) -> DataFrame:
     """Load the scrapes, publish the panels as of `now`, and return their overview.
 
     `now` defaults to the time of the latest scrape. Samples of earlier runs stay in use.
@@ -77,4 +79,14 @@ def build_dashboard(scrapes: DataFrame, output_folder: str, now: datetime | None
     store = SampleStore(scrapes.sparkSession, output_folder)
     store.load(scrapes)
     now = now or metrics.newest_time(scrapes)
-    return overview(publish(output_folder, panels(store.samples.read(), now)), now)
+    return overview(publish(output_folder, **panels(store.samples.read(), now)), now)
+
+
+def build_dashboard_from_polls(
+    polls: DataFrame, output_folder: str, now: datetime | None = None
+) -> DataFrame:
+    """The same for indexers that nothing scrapes, such as this library's, from their polls."""
+    samples = metric_samples(polls).withColumn("target", F.col("instance"))
+    now = now or metrics.newest_time(polls)
+    with Scratch(polls.sparkSession, "samples") as scratch:
+        return overview(publish(output_folder, **panels(scratch.keep(samples), now)), now)

@@ -1,190 +1,21 @@
-"""The indexer: store each purchase log once, raw and decoded, and set faulty ones aside.
+"""The batch indexer: store each purchase log once, raw and decoded, and set faulty ones aside.
 
-Parquet has no transaction across tables. Instead every write adds only what its own table lacks,
-so repeating a pass after any failure ends in the same warehouse.
+The input folder holds `chain_logs`, `chain_blocks` and `contract_manifests`. Every job here can
+be run again after a failure, and adds nothing if it had finished.
 """
 
-import logging
-import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintill.functions import times
-from chaintill.operators import blocks as chain
-from chaintill.operators.dedupe import first_per_key
-from chaintill.operators.logs import as_purchases, as_raw_logs, filter_logs, judge_logs
-from chaintill.operators.ordered import Ordering, Sum
-from chaintill.schemas import CHAIN_ORDER, LOG_KEY, PURCHASE_VALUES, RANGE_BLOCKS, RAW_LOG_VALUES
+from chaintill.jobs.storing import PassSummary, store_logs
+from chaintill.operators.blocks import attach_block_time, count_per_range, range_start
+from chaintill.operators.logs import judge_logs
+from chaintill.schemas import RANGE_BLOCKS
 from chaintill.session import run_together
-from chaintill.sources.manifests import watched_contracts
-from chaintill.sources.tables import AppendTable, read_tables
+from chaintill.sources.chain import Chain
+from chaintill.sources.tables import read_table
 from chaintill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-class RejectedLogsError(ValueError):
-    """A strict pass met logs that it would have had to quarantine."""
-
-
-@dataclass(frozen=True)
-class PassSummary:
-    """What a pass saw, repeats and faulty logs included, what it added and how long it took."""
-
-    logs_seen: int = 0
-    logs_rejected: int = 0
-    raw_logs_inserted: int = 0
-    purchases_inserted: int = 0
-    first_block: int | None = None
-    last_block: int | None = None
-    fetch_seconds: float | None = None
-    write_seconds: float | None = None
-
-
-@dataclass(frozen=True)
-class Export:
-    """What a node exported, with the contracts to watch in it."""
-
-    logs: DataFrame
-    blocks: DataFrame
-    contracts: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Export":
-        names = ("chain_logs", "chain_blocks", "contract_manifests")
-        logs, blocks, manifests = read_tables(spark, folder, *names)
-        return cls(logs, blocks, watched_contracts(manifests))
-
-    def head(self) -> int | None:
-        return chain.block_span(self.blocks)[1]
-
-    def watched(self, from_block: int | None = None, to_block: int | None = None) -> DataFrame:
-        """The watched contracts' purchase logs in an inclusive block range."""
-        return filter_logs(self.logs, self.contracts, from_block, to_block)
-
-    def judged(self, from_block: int | None = None, to_block: int | None = None) -> DataFrame:
-        """Those logs with their block time and their verdict."""
-        blocks = chain.in_blocks(self.blocks, from_block, to_block)
-        return judge_logs(chain.attach_block_time(self.watched(from_block, to_block), blocks))
-
-
-def first_raw_logs(judged: DataFrame, before: Sequence[Column] = ()) -> DataFrame:
-    """Each key's first storable delivery: by `before`, then arrival, then its own values."""
-    candidates = as_raw_logs(judged.where("storable"))
-    return first_per_key(candidates, LOG_KEY, [*before, "received_at", *RAW_LOG_VALUES])
-
-
-def first_purchases(
-    judged: DataFrame, before: Sequence[Column] = (), also: Sequence[Column] = ()
-) -> DataFrame:
-    """Each key's first decodable delivery, decoded, with the columns `also` carried along."""
-    candidates = as_purchases(judged.where(F.col("reason").isNull()))
-    return first_per_key(candidates, LOG_KEY, [*before, "received_at", *PURCHASE_VALUES, *also])
-
-
-def assign_ids(rows: DataFrame, stored: DataFrame, ordering: Ordering) -> DataFrame:
-    """Give rows consecutive ids in the order of `ordering`, after the highest stored id."""
-    highest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = ordering.running(rows, {"position": Sum(F.lit(1))})
-    return numbered.withColumn("id", F.col("position") + highest).drop("position")
-
-
-def require_clean(judged: DataFrame) -> None:
-    if reasons := judged.groupBy("reason").count().dropna().orderBy("reason").collect():
-        raise RejectedLogsError(f"Rejected logs by reason: {dict(reasons)}")
-
-
-def quarantine_rejected(judged: DataFrame, quarantine: AppendTable, strict: bool = False) -> int:
-    """Keep each rejected log whole, with its reason, so that it can be tried again.
-
-    A judged log either has a reason or is accepted, so none falls between the two. Returns the
-    number of logs added; with `strict`, any rejected log is an error instead.
-    """
-    if strict:
-        require_clean(judged)
-    rejected = judged.where(F.col("reason").isNotNull())
-    # Rejects are rare, and would otherwise leave a tiny file per task.
-    return quarantine.append(quarantine.absent(rejected).hint("rebalance"))
-
-
-class LogBatch:
-    """Judged logs, cached and counted once for all the tables that they feed."""
-
-    def __init__(self, judged: DataFrame, before: Sequence[Column] = ()):
-        self.judged = judged
-        self.before = before
-        counts = [F.count("*"), F.count("reason"), F.count_if("storable")]
-        totals = judged.agg(*counts, F.min("block_number"), F.max("block_number")).first()
-        self.seen, self.rejected, self.storable, self.first_block, self.last_block = totals
-        self.ordering = Ordering.fit(
-            as_raw_logs(judged.where("storable")), [], CHAIN_ORDER, self.storable
-        )
-
-    @classmethod
-    @contextmanager
-    def cached(cls, judged: DataFrame, before: Sequence[Column] = ()) -> Iterator["LogBatch"]:
-        judged.persist()
-        try:
-            yield cls(judged, before)
-        finally:
-            judged.unpersist()
-
-    def store_rejected(self, table: AppendTable) -> int:
-        return quarantine_rejected(self.judged, table) if self.rejected else 0
-
-    def store_raw_logs(self, table: AppendTable) -> int:
-        return table.append(self.new_raw_logs(table)) if self.storable else 0
-
-    def store_purchases(self, table: AppendTable) -> int:
-        return table.append(self.new_purchases(table)) if self.seen > self.rejected else 0
-
-    def new_raw_logs(self, table: AppendTable) -> DataFrame:
-        return self._new_rows(table, first_raw_logs(self.judged, self.before))
-
-    def new_purchases(self, table: AppendTable) -> DataFrame:
-        return self._new_rows(table, first_purchases(self.judged, self.before))
-
-    def _new_rows(self, table: AppendTable, rows: DataFrame) -> DataFrame:
-        """The rows that the table lacks, with their ids and the time of indexing."""
-        new = assign_ids(table.absent(rows, LOG_KEY, self.storable), table.read(), self.ordering)
-        return new.withColumn("indexed_at", times.now()).select(*table.schema.names)
-
-
-def store_logs(
-    warehouse: Warehouse, judged: DataFrame, strict: bool = False, before: Sequence[Column] = ()
-) -> PassSummary:
-    """Write judged logs to the warehouse. A stored key always wins over a new delivery.
-
-    With `strict`, a single rejected log fails the pass before anything is written.
-    """
-    started = time.monotonic()
-    with LogBatch.cached(judged, before) as batch:
-        fetched = time.monotonic()
-        if strict:
-            require_clean(judged)
-        _, purchases, raw_logs = run_together(
-            warehouse.spark,
-            lambda: batch.store_rejected(warehouse.quarantine),
-            lambda: batch.store_purchases(warehouse.purchases),
-            lambda: batch.store_raw_logs(warehouse.raw_logs),
-        )
-    summary = PassSummary(
-        logs_seen=batch.seen,
-        logs_rejected=batch.rejected,
-        raw_logs_inserted=raw_logs,
-        purchases_inserted=purchases,
-        first_block=batch.first_block,
-        last_block=batch.last_block,
-        fetch_seconds=fetched - started,
-        write_seconds=time.monotonic() - fetched if batch.seen else None,
-    )
-    log.info("Indexed into %s: %s", warehouse.folder, summary)
-    return summary
-
 
 def index(
     spark: SparkSession,
@@ -194,58 +25,63 @@ def index(
     to_block: int | None = None,
     strict: bool = False,
 ) -> PassSummary:
-    """Index an export, or an inclusive block range of it, into a warehouse."""
+    """Index all logs, or those of an inclusive block range, into a warehouse."""
     warehouse = Warehouse(spark, warehouse_folder)
-    judged = Export.read(spark, input_folder).judged(from_block, to_block)
+    judged = Chain.read(spark, input_folder).judged(from_block, to_block)
     with warehouse.indexing_from(from_block or 0, to_head=to_block is None):
         return store_logs(warehouse, judged, strict)
 
 
 def resume(spark: SparkSession, input_folder: str, warehouse_folder: str) -> PassSummary:
-    """Index from where the warehouse stopped up to the export's newest block."""
-    export, warehouse = Export.read(spark, input_folder), Warehouse(spark, warehouse_folder)
-    start, head = run_together(spark, warehouse.resume_block, export.head)
-    return _catch_up(export, warehouse, start, head)
+    """Index from where the warehouse stopped up to the newest block."""
+    chain, warehouse = Chain.read(spark, input_folder), Warehouse(spark, warehouse_folder)
+    start, head = run_together(spark, warehouse.resume_block, chain.head)
+    if head is None or start > head:
+        return PassSummary()
+    with warehouse.indexing_from(start):
+        return store_logs(warehouse, chain.judged(start, head))
 
 
 def backfill(
-    spark: SparkSession, input_folder: str, warehouse_folder: str, size: int = RANGE_BLOCKS
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_folder: str,
+    range_blocks: int = RANGE_BLOCKS,
+    ranges_per_pass: int | None = None,
 ) -> DataFrame:
-    """Catch up in ranges of `size` blocks, and return the logs found and rows added per range.
+    """Catch up in block ranges, and return the logs found and purchases added per range.
 
-    All ranges run at once. A key that several of them deliver goes to the earliest, just as if
-    they had run one after another.
+    The ranges run at once. A key that several of them deliver goes to the earliest, just as if
+    they had run one after another. With `ranges_per_pass`, the work is stored after that many
+    ranges at a time, so that an interrupted backfill repeats only its last pass.
     """
-    if size < 1:
-        raise ValueError("A range must hold at least one block")
-    export, warehouse = Export.read(spark, input_folder), Warehouse(spark, warehouse_folder)
-    start, head, (highest_id,) = run_together(
-        spark,
-        warehouse.resume_block,
-        export.head,
-        warehouse.purchases.read().agg(F.coalesce(F.max("id"), F.lit(0))).first,
+    if range_blocks < 1 or (ranges_per_pass is not None and ranges_per_pass < 1):
+        raise ValueError("A range must hold at least one block, and a pass at least one range")
+    chain, warehouse = Chain.read(spark, input_folder), Warehouse(spark, warehouse_folder)
+    start, head, highest_id = run_together(
+        spark, warehouse.resume_block, chain.head, lambda: warehouse.purchases.highest("id")
     )
-    _catch_up(export, warehouse, start, head, before=[chain.range_start(start, size)])
+    if head is not None and start <= head:
+        pass_blocks = range_blocks * ranges_per_pass if ranges_per_pass else head - start + 1
+        earliest_range = [range_start(start, range_blocks)]
+        with warehouse.indexing_from(start):
+            for first in range(start, head + 1, pass_blocks):
+                warehouse.note_unfinished(first)
+                judged = chain.judged(first, min(first + pass_blocks - 1, head))
+                store_logs(warehouse, judged, priority=earliest_range)
     inserted = warehouse.purchases.read().where(F.col("id") > highest_id)
-    return chain.count_per_range(
-        start, head, size, events_found=export.watched(), rows_inserted=inserted
+    return count_per_range(
+        start, head, range_blocks, events_found=chain.watched(), rows_inserted=inserted
     )
 
 
-def _catch_up(
-    export: Export, warehouse: Warehouse, start: int, head: int | None, before: Sequence[Column] = ()
-) -> PassSummary:
-    if head is None or start > head:
-        return PassSummary()
-    with warehouse.indexing_from(start):
-        return store_logs(warehouse, export.judged(start, head), before=before)
-
-
-def retry_quarantine(warehouse: Warehouse, blocks: DataFrame) -> PassSummary:
-    """Index the quarantined logs that only waited for a block which `blocks` now holds.
+def retry_quarantine(spark: SparkSession, input_folder: str, warehouse_folder: str) -> PassSummary:
+    """Index the quarantined logs whose missing block has since been fetched.
 
     The quarantine is a history and keeps its rows.
     """
+    warehouse = Warehouse(spark, warehouse_folder)
+    blocks = read_table(spark, input_folder, "chain_blocks")
     waiting = warehouse.quarantine.read().where(F.col("reason") == "missing_block")
-    timed = chain.attach_block_time(waiting.drop("reason", "storable"), blocks)
+    timed = attach_block_time(waiting.drop("reason", "storable"), blocks)
     return store_logs(warehouse, judge_logs(timed.where(F.col("block_timestamp").isNotNull())))

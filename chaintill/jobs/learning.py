@@ -1,9 +1,9 @@
 """Training jobs. Each publishes its `model`, and its `evaluation` on data that it didn't see."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintill.functions.times import moment
@@ -11,6 +11,7 @@ from chaintill.models import demand, recommendations, repeat_buyers, segments, w
 from chaintill.operators.products import baskets
 from chaintill.operators.reports import buyer_activity
 from chaintill.session import run_together
+from chaintill.sources.tables import read_tables
 from chaintill.sources.versioned import VersionedTable
 from chaintill.storage import Scratch
 
@@ -27,8 +28,10 @@ def _report(evaluation: DataFrame, folder: str) -> None:
         log.info("Evaluated the model in %s: %s", folder, saved.first().asDict())
 
 
-def segment_buyers(purchases: DataFrame, output_folder: str) -> DataFrame:
-    """Learn four segments of buyers and give each buyer theirs."""
+def segment_buyers(purchases: DataFrame, cutoff: datetime | None, output_folder: str) -> DataFrame:
+    """Learn four segments from the purchases before `cutoff`, or from all, and place each buyer."""
+    if cutoff is not None:
+        purchases = purchases.where(F.col("event_timestamp") < moment(cutoff))
     activity = Scratch(purchases.sparkSession, "segments").keep(buyer_activity(purchases))
     model = _save(segments.fit(activity), output_folder, "model")
     return segments.assign(activity, model).select("buyer_address", "purchase_count", "segment")
@@ -81,5 +84,33 @@ def recommend_products(
             lambda: scratch.keep(recommendations.suggest_popular(history, products)),
             lambda: scratch.keep(baskets(purchases.where(~is_earlier), products)),
         )
-        _report(recommendations.evaluate(history, later, model=suggestions, popular=popular), output_folder)
+        hit_rates = recommendations.evaluate(history, later, model=suggestions, popular=popular)
+        _report(hit_rates, output_folder)
     return suggestions
+
+
+# Each model's job and the tables that it reads.
+MODELS = {
+    "segments": (segment_buyers, ["purchases"]),
+    "repeat-buyers": (score_repeat_buyers, ["purchases"]),
+    "demand": (forecast_demand, ["purchases"]),
+    "write-time": (predict_write_times, ["indexer_polls"]),
+    "recommendations": (recommend_products, ["purchases", "products"]),
+}
+
+
+def train(
+    spark: SparkSession,
+    model: str,
+    input_folder: str,
+    output_folder: str,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Train and save one model, and return its predictions.
+
+    It learns from the rows before `cutoff`, by default the start of the current hour, and is
+    evaluated on the later ones.
+    """
+    job, tables = MODELS[model]
+    this_hour = datetime.now(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+    return job(*read_tables(spark, input_folder, *tables), cutoff or this_hour, output_folder)

@@ -1,11 +1,12 @@
 """Publishing the four sales reports for BI tools, in full or by adding new purchases."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintill.operators.reports import REPORTS, Report, control_totals, merge_report
+from chaintill.session import run_together
 from chaintill.sources.tables import read_tables
 from chaintill.sources.versioned import VersionedTable, publish
 
@@ -17,24 +18,32 @@ class ReportsDisagreeError(ValueError):
 def publish_reports(spark: SparkSession, warehouse_folder: str, output_folder: str) -> DataFrame:
     """Replace each report in its own subfolder and return control totals of what was written."""
     purchases, products = read_tables(spark, warehouse_folder, "purchases", "products")
-    written = publish(
-        output_folder, {name: report.rows(purchases, products) for name, report in REPORTS.items()}
-    )
-    per_report = [control_totals(REPORTS[name], rows) for name, rows in written.items()]
-    totals = spark.createDataFrame(reduce(DataFrame.union, per_report).toArrow())
-    require_agreement(totals)
-    return totals
+    reports = {name: report.rows(purchases, products) for name, report in REPORTS.items()}
+    return checked_totals(publish(output_folder, **reports))
 
 
-def require_agreement(totals: DataFrame) -> None:
-    """Fail unless the reports that count every purchase have the same control totals."""
+def refresh_reports(spark: SparkSession, warehouse_folder: str, output_folder: str) -> DataFrame:
+    """Add the newly indexed purchases to each stored report and return their control totals."""
+    purchases, products = read_tables(spark, warehouse_folder, "purchases", "products")
+    refreshes = [
+        partial(refresh_report, report, purchases, output_folder, products)
+        for report in REPORTS.values()
+    ]
+    return checked_totals(dict(zip(REPORTS, run_together(spark, *refreshes))))
+
+
+def checked_totals(reports: dict[str, DataFrame]) -> DataFrame:
+    """A row of control totals per report. Those that count every purchase must agree."""
+    per_report = [control_totals(REPORTS[name], rows) for name, rows in reports.items()]
+    totals = reduce(DataFrame.union, per_report).toArrow()
     sums = {
-        row.report: (row.purchase_count, row.item_count, row.revenue_eth)
-        for row in totals.collect()
-        if not REPORTS[row.report].needs_catalog
+        row["report"]: (row["purchase_count"], row["item_count"], row["revenue_eth"])
+        for row in totals.to_pylist()
+        if not REPORTS[row["report"]].needs_catalog
     }
     if len(set(sums.values())) > 1:
         raise ReportsDisagreeError(f"Purchases, items and revenue differ: {sums}")
+    return per_report[0].sparkSession.createDataFrame(totals)
 
 
 def refresh_report(
@@ -45,19 +54,19 @@ def refresh_report(
     The report remembers the highest purchase id that it covers. Only later purchases are read,
     and only the rows that they touch are written, so a repeated run changes nothing. `outcome`
     says what this run did to each row: inserted, updated or unchanged.
+
+    A stored row keeps its last outcome, and as `as_of_id` the highest id of the run behind it.
     """
     table = VersionedTable(purchases.sparkSession, f"{output_folder}/{report.name}", [report.key])
     covered = table.mark()
-    if covered is None:
-        highest = purchases.agg(F.max("id")).first()[0]
-        stored = table.replace(report.rows(purchases, products), highest)
-        return stored.withColumn("outcome", F.lit("inserted"))
-
-    appended = purchases.where(F.col("id") > covered)
+    appended = purchases if covered is None else purchases.where(F.col("id") > covered)
     highest = appended.agg(F.max("id")).first()[0]
-    if highest is None:
-        return table.read().withColumn("outcome", F.lit("unchanged"))
-    changes = merge_report(report, table.read(), report.rows(appended, products))
-    table.upsert(changes.drop("outcome"), highest)
-    outcomes = changes.select(report.key, "outcome")
-    return table.read().join(outcomes, report.key, "left").fillna("unchanged", "outcome")
+    addition, this_run = report.rows(appended, products), F.lit(highest).cast("bigint")
+    if covered is None:
+        first_rows = addition.withColumns({"outcome": F.lit("inserted"), "as_of_id": this_run})
+        table.replace(first_rows, highest)
+    elif highest is not None:
+        changes = merge_report(report, table.read(), addition)
+        table.upsert(changes.withColumn("as_of_id", this_run), highest)
+    outcome = F.when(F.col("as_of_id") == this_run, F.col("outcome")).otherwise("unchanged")
+    return table.read().withColumn("outcome", outcome).drop("as_of_id")

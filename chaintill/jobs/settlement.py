@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintill.functions.money import negated
 from chaintill.operators import ledger
+from chaintill.session import run_together
 from chaintill.sources.tables import read_tables
 from chaintill.sources.versioned import publish
 from chaintill.storage import Scratch
@@ -14,42 +16,47 @@ class MoneyNotConservedError(ValueError):
 
 
 def settle(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Publish `settled_purchases`, `rejected_calls`, `withdrawals` and `contract_totals`.
+    """Settle all calls to the stores, and return each contract's totals.
 
-    Returns the totals as written.
+    Publishes `settled_purchases`, `rejected_calls`, `withdrawals` and `contract_totals`.
     """
     names = ("contract_calls", "products", "contract_owners")
     calls, products, owners = read_tables(spark, input_folder, *names)
     with Scratch(spark, "ledger") as scratch:
-        judged = scratch.keep(ledger.judge_calls(calls, products, owners))
+        judged, ordering, store_count = run_together(
+            spark,
+            lambda: scratch.keep(ledger.judge_calls(calls, products, owners)),
+            lambda: ledger.call_ordering(calls),
+            owners.count,
+        )
         accepted = judged.where(ledger.is_accepted("purchase"))
         rejected = judged.where(F.col("status") != "accepted").drop("paid_wei", "kept_wei")
-        withdrawals = ledger.balances(judged, ledger.call_ordering(judged)).where("withdraws")
+        withdrawals = ledger.balances(judged, ordering).where("withdraws")
+        totals = ledger.closing_balances(judged, store_count)
         written = publish(
             output_folder,
-            {
-                "settled_purchases": ledger.settlements(
-                    accepted.withColumnRenamed("kept_wei", "expected_wei")
-                ),
-                "rejected_calls": rejected.withColumnRenamed("status", "reason"),
-                "withdrawals": withdrawals.select(
-                    "contract_address", *ledger.CALL_ORDER, "withdrawn_wei"
-                ),
-                "contract_totals": ledger.closing_balances(judged).drop("emptied", "last_block"),
-            },
+            settled_purchases=ledger.settlements(
+                accepted.withColumnRenamed("kept_wei", "expected_wei")
+            ),
+            rejected_calls=rejected.withColumnRenamed("status", "reason"),
+            withdrawals=withdrawals.select("contract_address", *ledger.CALL_ORDER, "withdrawn_wei"),
+            contract_totals=totals.drop("emptied", "last_block"),
         )
-    require_conservation(written["settled_purchases"], written["withdrawals"], written["contract_totals"])
+    require_conservation(
+        written["settled_purchases"], written["withdrawals"], written["contract_totals"]
+    )
     return written["contract_totals"]
 
 
 def require_conservation(settled: DataFrame, withdrawals: DataFrame, totals: DataFrame) -> None:
     """Fail unless each contract's itemised refunds and withdrawals leave exactly its balance."""
-    unexplained = (F.col("total_revenue_wei") - F.col("balance_wei")).alias("wei")
-    entries = (
-        totals.select("contract_address", unexplained)
-        .union(settled.select("contract_address", -F.col("refund_wei")))
-        .union(withdrawals.select("contract_address", -F.col("withdrawn_wei")))
+    paid_out = (F.col("total_revenue_wei") - F.col("balance_wei")).alias("wei")
+    unexplained = (
+        totals.select("contract_address", paid_out)
+        .union(settled.select("contract_address", negated(F.col("refund_wei"))))
+        .union(withdrawals.select("contract_address", negated(F.col("withdrawn_wei"))))
+        .groupBy("contract_address")
+        .agg(F.sum("wei").alias("wei"))
     )
-    off = entries.groupBy("contract_address").agg(F.sum("wei").alias("wei")).where("wei != 0").first()
-    if off:
+    if off := unexplained.where("wei != 0").first():
         raise MoneyNotConservedError(f"{off.contract_address} is off by {off.wei} wei")

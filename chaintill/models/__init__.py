@@ -1 +1 @@
-"""Models learned from purchases and polls: fitted with Spark, saved as tables, applied as columns."""
+"""Models of purchases and polls: fitted with Spark, saved as tables, applied as columns."""

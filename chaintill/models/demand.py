@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintill.functions import times
@@ -50,7 +50,9 @@ def fit(purchases: DataFrame, cutoff: datetime) -> DataFrame:
     return fitted.where(in_last_week).drop("hour").fillna(0.0)
 
 
-def forecast(purchases: DataFrame, model: DataFrame, start: datetime, hours: int = WEEK_HOURS) -> DataFrame:
+def forecast(
+    purchases: DataFrame, model: DataFrame, start: datetime, hours: int = WEEK_HOURS
+) -> DataFrame:
     """The forecast for each hour from `start`, beside the purchases that it really had."""
     actual = hourly_counts(purchases, start, start + hours * _HOUR)
     return actual.join(model, _SLOT).select(
@@ -64,7 +66,9 @@ def forecast(purchases: DataFrame, model: DataFrame, start: datetime, hours: int
 def evaluate(forecasts: DataFrame) -> DataFrame:
     """One row with the root mean squared error of the model and of the flat forecast."""
 
-    def error(column: str):
+    def error(column: str) -> Column:
         return F.sqrt(F.avg((F.col(column) - F.col("actual_purchases")) ** 2))
 
-    return forecasts.agg(error("forecast_purchases").alias("rmse"), error("flat_forecast").alias("flat_rmse"))
+    return forecasts.agg(
+        error("forecast_purchases").alias("rmse"), error("flat_forecast").alias("flat_rmse")
+    )

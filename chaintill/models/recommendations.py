@@ -19,6 +19,7 @@ SUGGESTIONS = 3
 MAX_MATRIX_PRODUCTS = 1000
 # Similarities are whole millionths, so a score is the same in whatever order it is summed.
 _SIMILARITY_SCALE = 1_000_000
+_PAIR = ("product_a", "product_b")
 _SUGGESTION = "buyer_address string, suggestion_rank int, product_id bigint"
 
 
@@ -47,18 +48,24 @@ def suggest(
     A small catalog is scored as a matrix product inside each task. A larger one is scored by
     joins, with the same result.
     """
+    # A saved model may name products that have since left the catalog.
+    for side in _PAIR:
+        model = model.join(products, F.col(side) == F.col("product_id"), "left_semi")
     listed = products.select("product_id").limit(max_matrix_products + 1).collect()
     if len(listed) > max_matrix_products:
         return _suggest_by_joins(baskets, model, products, count)
     ids = np.sort(np.array([row.product_id for row in listed], np.int64))
     pairs = model.toArrow()
-    first, second = [np.searchsorted(ids, pairs[name].to_numpy()) for name in ("product_a", "product_b")]
+    first, second = [np.searchsorted(ids, pairs[name].to_numpy()) for name in _PAIR]
     weights = np.zeros((len(ids), len(ids)))
     weights[first, second] = weights[second, first] = pairs["similarity"].to_numpy()
-    return baskets.mapInArrow(partial(best_unbought, products=ids, weights=weights, count=count), _SUGGESTION)
+    best = partial(best_unbought, products=ids, weights=weights, count=count)
+    return baskets.mapInArrow(best, _SUGGESTION)
 
 
-def _suggest_by_joins(baskets: DataFrame, model: DataFrame, products: DataFrame, count: int) -> DataFrame:
+def _suggest_by_joins(
+    baskets: DataFrame, model: DataFrame, products: DataFrame, count: int
+) -> DataFrame:
     both_ways = model.union(model.select("product_b", "product_a", "similarity"))
     related = (
         baskets.withColumn("bought", F.explode("basket"))
@@ -75,12 +82,15 @@ def _suggest_by_joins(baskets: DataFrame, model: DataFrame, products: DataFrame,
     return _top(scores, [F.desc("score"), "product_id"], count)
 
 
-def first_unbought(baskets: DataFrame, products: DataFrame, order: list[str], count: int) -> DataFrame:
+def first_unbought(
+    baskets: DataFrame, products: DataFrame, order: list[str], count: int
+) -> DataFrame:
     """The first `count` products in one order for everybody that each buyer hasn't bought."""
     placed = Ordering.fit(products, [], order).running(products, {"place": Sum(F.lit(1))})
     places = F.sequence(F.lit(1), F.size("basket") + count).cast("array<bigint>")
     candidates = baskets.withColumn("place", F.explode(places)).join(placed, "place")
-    return _top(candidates.where(~F.array_contains("basket", F.col("product_id"))), ["place"], count)
+    unbought = candidates.where(~F.array_contains("basket", F.col("product_id")))
+    return _top(unbought, ["place"], count)
 
 
 def _top(candidates: DataFrame, order: list, count: int) -> DataFrame:
@@ -104,7 +114,8 @@ def evaluate(baskets: DataFrame, later_baskets: DataFrame, **methods: DataFrame)
     testable = baskets.join(later_baskets.toDF("buyer_address", "later"), "buyer_address")
     outcomes = testable.select("buyer_address", novelties).where(F.size("novelties") > 0)
     for name, suggestions in methods.items():
-        per_buyer = suggestions.groupBy("buyer_address").agg(F.collect_list("product_id").alias(name))
+        suggested = F.collect_list("product_id").alias(name)
+        per_buyer = suggestions.groupBy("buyer_address").agg(suggested)
         outcomes = outcomes.join(per_buyer, "buyer_address")
     hit_rates = [
         F.avg(F.arrays_overlap("novelties", name).cast("double")).alias(f"{name}_hit_rate")

@@ -53,7 +53,8 @@ def fit(purchases: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) ->
         with training_rows(labelled, count) as rows:
             learned = LogisticRegression(regParam=0.01, tol=1e-4).fit(rows)
         # Tasks finish in any order, which stirs the last digits of the sums behind these.
-        intercept, weights = round(learned.intercept, 6), learned.coefficients.toArray().round(6).tolist()
+        intercept = round(learned.intercept, 6)
+        weights = learned.coefficients.toArray().round(6).tolist()
     return purchases.sparkSession.range(1).select(
         F.lit(intercept).alias("intercept"), F.lit(weights).alias("weights")
     )

@@ -34,11 +34,12 @@ def fit(writes: DataFrame) -> DataFrame:
     try:
         error = F.abs(seconds - _line(*_least_squares(writes, seconds)))
         mean, usual_error = writes.agg(F.avg(seconds), F.avg(error)).first()
-        line = _least_squares(writes, F.when(error <= 4 * (usual_error or 0.0), seconds))
+        usual_seconds = F.when(error <= 4 * (usual_error or 0.0), seconds)
+        fixed, per_event = _least_squares(writes, usual_seconds)
     finally:
         writes.unpersist()
-    names = ("fixed_seconds", "seconds_per_event", "mean_seconds")
-    values = [F.lit(round(value, 9)).alias(name) for name, value in zip(names, (*line, mean or 0.0))]
+    model = {"fixed_seconds": fixed, "seconds_per_event": per_event, "mean_seconds": mean or 0.0}
+    values = [F.lit(round(value, 9)).alias(name) for name, value in model.items()]
     return writes.sparkSession.range(1).select(*values)
 
 

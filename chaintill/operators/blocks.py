@@ -97,7 +97,8 @@ def block_ranges(
     if size < 1:
         raise ValueError("A range must hold at least one block")
     head = start - 1 if head is None else head
-    tasks = max(len(range(start, head + 1, size)) // _RANGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    count = len(range(start, head + 1, size))
+    tasks = max(count // _RANGES_PER_TASK, min(count, spark.sparkContext.defaultParallelism), 1)
     return spark.range(start, max(start, head + 1), size, min(tasks, _MAX_RANGE_TASKS)).select(
         F.col("id").alias("from_block"),
         F.least(F.col("id") + (size - 1), F.lit(head)).alias("to_block"),

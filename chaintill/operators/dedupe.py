@@ -23,14 +23,3 @@ def first_per_key(
     """
     winners = rows.groupBy(*key).agg(F.min(F.struct(*precedence)).alias("winner"))
     return winners.select(*key, "winner.*")
-
-
-def absent_from(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], nullable: bool = False
-) -> DataFrame:
-    """The rows whose key `stored` lacks. In a `nullable` key, null equals null."""
-    if not nullable:
-        return rows.join(stored.select(*key), list(key), "left_anti")
-    taken = stored.select([F.col(name).alias(f"stored_{name}") for name in key])
-    same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
-    return rows.join(taken, same_key, "left_anti")

@@ -12,6 +12,7 @@ from chaintill.functions import hexadecimal as hx
 from chaintill.functions import times, words
 from chaintill.functions.money import total_wei, wei
 from chaintill.operators.dedupe import once
+from chaintill.operators.joins import as_lookup
 from chaintill.operators.ordered import Latest, Ordering, Sum
 from chaintill.schemas import PURCHASE_TOPIC
 
@@ -95,6 +96,12 @@ def accepted_purchases(calls: DataFrame, products: DataFrame, *carried: str) ->
     return accepted.withColumn("expected_wei", _amount_due())
 
 
+def accepted_with_repeats(calls: DataFrame, products: DataFrame) -> DataFrame:
+    """The same calls unchanged and without a shuffle, for results that repeats can't alter."""
+    purchases = _with_price(calls.where(F.col("method") == "purchase"), products)
+    return purchases.where(_purchase_status() == "accepted")
+
+
 def authorize_withdrawals(calls: DataFrame, owners: DataFrame) -> DataFrame:
     """Each withdrawal with its `status`: accepted, not_owner or unknown_contract."""
     parties = ["contract_address", "sender"]
@@ -146,12 +153,13 @@ def purchase_events(calls: DataFrame, products: DataFrame) -> DataFrame:
         & (F.col("block_timestamp") >= times.moment(times.EPOCH))
     )
     indexed = [words.pad(hx.digits("sender")), words.from_long("product_id")]
-    payload = [words.from_wei(F.col("value_wei")), words.from_long("quantity"), words.from_long(seconds)]
+    topics = F.array(F.lit(PURCHASE_TOPIC), *[F.concat(F.lit("0x"), word) for word in indexed])
+    payload = [words.from_wei(F.col("value_wei")), *map(words.from_long, ["quantity", seconds])]
     return accepted_purchases(encodable, products, *carried).select(
         "transaction_hash",
         "block_number",
         F.col("contract_address").alias("address"),
-        F.array(F.lit(PURCHASE_TOPIC), *[F.concat(F.lit("0x"), w) for w in indexed]).alias("topics"),
+        topics.alias("topics"),
         F.concat(F.lit("0x"), *payload).alias("data"),
     )
 
@@ -190,13 +198,9 @@ def call_ordering(calls: DataFrame) -> Ordering:
 def running_totals(calls: DataFrame, products: DataFrame) -> DataFrame:
     """A store's two counters as they stood after each of its accepted purchases."""
     accepted = accepted_purchases(calls, products, "contract_address", *CALL_ORDER)
-    history = call_ordering(calls).running(
-        accepted.select("contract_address", *CALL_ORDER, "value_wei"),
-        {"total_purchases": Sum(F.lit(1)), "total_revenue_wei": Sum(F.col("value_wei"))},
-    )
-    return history.select(
-        "transaction_hash", "contract_address", "block_number", "total_purchases", "total_revenue_wei"
-    )
+    counters = {"total_purchases": Sum(F.lit(1)), "total_revenue_wei": Sum(F.col("value_wei"))}
+    history = call_ordering(calls).running(accepted, counters)
+    return history.select("transaction_hash", "contract_address", "block_number", *counters)
 
 
 def balances(judged: DataFrame, ordering: Ordering) -> DataFrame:
@@ -222,11 +226,12 @@ def balances(judged: DataFrame, ordering: Ordering) -> DataFrame:
     )
 
 
-def closing_balances(judged: DataFrame) -> DataFrame:
+def closing_balances(judged: DataFrame, store_count: int | None = None) -> DataFrame:
     """Each contract's counters, withdrawals and balance after all the judged calls.
 
     Only a contract's last withdrawal decides how its money ends up, so no calls are sorted.
-    `emptied` tells whether it had one.
+    `emptied` tells whether it had one. Only a store with an owner can, so `store_count`, the
+    number of rows in the table of owners, bounds the last withdrawals.
     """
     position = F.struct(*CALL_ORDER)
     last_withdrawals = (
@@ -236,7 +241,7 @@ def closing_balances(judged: DataFrame) -> DataFrame:
     )
     paid_out = F.coalesce(position < F.col("last_withdrawal"), F.lit(False))
     return (
-        judged.join(last_withdrawals.repartition("last_withdrawal"), "contract_address", "left")
+        judged.join(as_lookup(last_withdrawals, store_count), "contract_address", "left")
         .groupBy("contract_address")
         .agg(
             F.count_if(is_accepted("purchase")).alias("total_purchases"),

@@ -156,9 +156,10 @@ def decode_words(logs: DataFrame) -> DataFrame:
     )
     count = (F.length("payload") / hx.WORD_DIGITS).cast("int")
     word = hx.part("payload", F.col("word_index") * hx.WORD_DIGITS, hx.WORD_DIGITS)
+    indexes = F.when(count > 0, F.sequence(F.lit(0), count - 1))
     fits = F.octet_length("value_text") < len(str(WEI_LIMIT))
     return (
-        payloads.withColumn("word_index", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+        payloads.withColumn("word_index", F.explode(indexes))
         .withColumn("word", word)
         .withColumn("value_text", words.to_decimal_text(F.col("word")))
         .withColumn("value_number", F.when(fits, F.col("value_text").cast(WEI)))

@@ -49,7 +49,11 @@ def lookup_purchases(
 
 
 def _narrow(
-    rows: DataFrame, clock: str, blocks: BlockRange | None, time: TimeRange | None, key: LogKey | None
+    rows: DataFrame,
+    clock: str,
+    blocks: BlockRange | None,
+    time: TimeRange | None,
+    key: LogKey | None,
 ) -> DataFrame:
     if blocks is not None:
         rows = in_blocks(rows, *blocks)
@@ -58,5 +62,6 @@ def _narrow(
         rows = rows.where((F.col(clock) >= moment(start)) & (F.col(clock) < moment(end)))
     if key is not None:
         transaction, position = key
-        rows = rows.where((F.col("transaction_hash") == transaction) & (F.col("log_index") == position))
+        rows = rows.where(F.col("transaction_hash") == transaction)
+        rows = rows.where(F.col("log_index") == position)
     return rows

@@ -36,7 +36,11 @@ PROCESS = ("job", "instance")
 
 def lag_severity(lag: Column) -> Column:
     """The colour of a lag; null for null."""
-    return F.when(lag >= RED_LAG, "red").when(lag >= YELLOW_LAG, "yellow").when(lag.isNotNull(), "green")
+    return (
+        F.when(lag >= RED_LAG, "red")
+        .when(lag >= YELLOW_LAG, "yellow")
+        .when(lag.isNotNull(), "green")
+    )
 
 
 def latest_values(samples: DataFrame, series: Sequence[str], now: datetime) -> DataFrame:
@@ -58,23 +62,28 @@ def latest_metrics(samples: DataFrame, now: datetime) -> DataFrame:
     """Each indexer's latest head, lag and totals, with the `severity` of the lag."""
     shown = samples.where(F.col("metric").isin(CHAIN_HEAD, LAG_BLOCKS, EVENTS_TOTAL, BLOCKS_TOTAL))
     severity = F.when(F.col("metric") == LAG_BLOCKS, lag_severity(F.col("value")))
-    return latest_values(shown, ["metric", *PROCESS, "labels"], now).withColumn("severity", severity)
+    latest = latest_values(shown, ["metric", *PROCESS, "labels"], now)
+    return latest.withColumn("severity", severity)
 
 
-def event_rate(samples: DataFrame, process: Sequence[str] = PROCESS, grid: Grid = Grid()) -> DataFrame:
+def event_rate(
+    samples: DataFrame, process: Sequence[str] = PROCESS, grid: Grid = Grid()
+) -> DataFrame:
     """The events that each indexer handled in the minute up to each grid time."""
     counters = samples.where(F.col("metric") == EVENTS_TOTAL)
     increases = timeseries.counter_increase(counters, [*process, "labels"], 60, grid)
     return increases.withColumnRenamed("increase", "events_per_minute")
 
 
-def latency_p95(samples: DataFrame, process: Sequence[str] = PROCESS, grid: Grid = Grid()) -> DataFrame:
+def latency_p95(
+    samples: DataFrame, process: Sequence[str] = PROCESS, grid: Grid = Grid()
+) -> DataFrame:
     """The sliding five-minute 95th percentile of each indexer's `fetch` and `write` stage."""
     fetch, write = f"{FETCH_SECONDS}_bucket", f"{WRITE_SECONDS}_bucket"
     stage = F.when(F.col("metric") == fetch, "fetch").otherwise("write")
     buckets = samples.where(F.col("metric").isin(fetch, write)).withColumn("stage", stage)
-    quantiles = timeseries.histogram_quantile(buckets, [*process, "stage"], 0.95, LATENCY_SECONDS, grid)
-    return quantiles.withColumnRenamed("quantile", "p95_seconds")
+    p95 = timeseries.histogram_quantile(buckets, [*process, "stage"], 0.95, LATENCY_SECONDS, grid)
+    return p95.withColumnRenamed("quantile", "p95_seconds")
 
 
 def block_progress(

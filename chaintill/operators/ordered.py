@@ -1,30 +1,29 @@
 """Running totals that don't gather a key's rows in one task.
 
 A plain window sorts all the rows of a contract, or of the whole table, on one core. Here the sort
-order is cut into slices at sampled rows. Windows run inside each slice, and a table with one row
-per key and slice carries the totals of the earlier slices forward. The cuts use every column of
-the order, so even one block of one contract is split, and they never affect a result.
+order is cut into slices at sampled rows, and each slice gets a task of its own. Windows run inside
+the slices, and the totals of a key's earlier slices are carried forward. The cuts use every column
+of the order, so even one block of one contract is split. They never affect a result.
+
+`repartitionByRange` can't do this job: it draws new cuts for each branch of a plan, so the carried
+totals would not fit the slices unless all rows were first written out.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chaintill.storage import Scratch
-
-# The session setting for how many rows of one key are always fine to sort in one task.
-ROWS_PER_SLICE = "spark.chaintill.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 200_000
-# These bound the rows that are collected and placed in the plan. Beyond that, slices grow.
-MIN_SAMPLE = 200
-MAX_SAMPLE = 16_000
-# Slices are dealt to tasks by hash, so it takes several each to even the tasks out.
-_SLICES_PER_TASK = 6
+# The session setting for how many rows are too few to be worth cutting.
+MIN_SLICE_ROWS = "spark.chaintill.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = 10_000
+_MAX_SLICE_ROWS = 2_000_000
+# These bound what is collected, placed in the plan and broadcast. Beyond them, slices grow.
+MAX_SLICES = 16_384
+MAX_SAMPLE = 250_000
+_SAMPLE_PER_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -33,18 +32,18 @@ class Sum:
 
     value: Column
 
-    def inside(self, rows: WindowSpec) -> Column:
+    def in_slice(self, rows: WindowSpec) -> Column:
         so_far = rows.rowsBetween(Window.unboundedPreceding, 0)
         return F.coalesce(F.sum(self.value).over(so_far), F.lit(0))
 
-    def summary(self, position: Column) -> Column:
+    def of_slice(self, position: Column) -> Column:
         return F.sum(self.value)
 
-    def carry(self, summary: str) -> Column:
-        return F.sum(summary)
+    def of_slices(self, per_slice: str) -> Column:
+        return F.sum(per_slice)
 
-    def combine(self, carried: Column, inside: Column) -> Column:
-        return F.coalesce(carried, F.lit(0)) + inside
+    def combine(self, carried: Column, in_slice: Column) -> Column:
+        return F.coalesce(carried, F.lit(0)) + in_slice
 
 
 @dataclass(frozen=True)
@@ -54,23 +53,36 @@ class Latest:
     value: Column
     before: bool = False
 
-    def inside(self, rows: WindowSpec) -> Column:
+    def in_slice(self, rows: WindowSpec) -> Column:
         so_far = rows.rowsBetween(Window.unboundedPreceding, -1 if self.before else 0)
         return F.last(self.value, ignorenulls=True).over(so_far)
 
-    def summary(self, position: Column) -> Column:
+    def of_slice(self, position: Column) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), position))
 
-    def carry(self, summary: str) -> Column:
-        return F.last(summary, ignorenulls=True)
+    def of_slices(self, per_slice: str) -> Column:
+        return F.last(per_slice, ignorenulls=True)
+
+    def combine(self, carried: Column, in_slice: Column) -> Column:
+        return F.coalesce(in_slice, carried)
+
 
-    def combine(self, carried: Column, inside: Column) -> Column:
-        return F.coalesce(inside, carried)
+Measures = Mapping[str, Sum | Latest]
+
+
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """One slice per shuffle partition, unless that would make them too small or too large."""
+    fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _MAX_SLICE_ROWS + 1)
+    return min(wanted, rows // fewest_rows + 1, MAX_SLICES)
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by `keys` and sorted by `order`, which are never null and together unique."""
+    """Rows grouped by `keys` and sorted by `order`, which are never null and together unique.
+
+    Each of the `cuts` is the last row of a slice, as a JSON object of those columns.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -80,62 +92,81 @@ class Ordering:
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
     ) -> "Ordering":
-        """Choose cuts from a sample of `rows`; none if every key fits into one task's share.
+        """Choose cuts from a sample of `rows`.
 
         Any rows of a similar spread will do, so pass them from before the joins and shuffles,
         and pass their `count` if it is already known.
         """
-        settings = rows.sparkSession.conf
-        per_slice = int(settings.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
         count = rows.count() if count is None else count
-        if count <= per_slice:
+        slices = _slice_count(rows.sparkSession, count)
+        if slices == 1:
             return cls(keys, order)
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        slices = max(count // per_slice, tasks * _SLICES_PER_TASK)
-        wanted = min(max(slices, MIN_SAMPLE), MAX_SAMPLE, count)
         columns = [*keys, *order]
+        wanted = min(slices * _SAMPLE_PER_SLICE, MAX_SAMPLE, count)
         sample = (
             rows.select(*columns)
             .sample(wanted / count, seed=0)
             .orderBy(*columns)
             .limit(2 * wanted)
-            .select(F.to_json(F.struct(*columns)), *keys)
+            .select(F.to_json(F.struct(*columns)).alias("json"))
             .collect()
         )
-        heaviest = max(Counter(row[1:] for row in sample).values(), default=0) * count / wanted
-        if keys and heaviest <= max(per_slice, count / tasks):
-            return cls(keys, order)
-        cuts = [row[0] for row in sample[:: max(1, wanted // slices)]]
-        return cls(keys, order, list(dict.fromkeys(cuts)))
+        cuts = [sample[len(sample) * at // slices].json for at in range(1, slices) if sample]
+        return cls(keys, order, tuple(dict.fromkeys(cuts)))
 
-    def running(self, rows: DataFrame, *steps: Mapping[str, Sum | Latest]) -> DataFrame:
+    def running(self, rows: DataFrame, *steps: Measures) -> DataFrame:
         """Add a column per measure, accumulated over each key's rows in order.
 
-        Each step names some measures, and may use the columns of the steps before it.
+        Each step names some measures, and may use the columns of the steps before it. `rows` are
+        read more than once, so they must not be random.
         """
         if not self.cuts:
-            whole = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy(*self.order)
+            whole = Window.partitionBy(*self._key_columns()).orderBy(*self.order)
             for measures in steps:
-                rows = rows.withColumns({name: m.inside(whole) for name, m in measures.items()})
+                rows = rows.withColumns({name: m.in_slice(whole) for name, m in measures.items()})
             return rows
-        # The rows are read for the carried totals and again for the result.
-        sliced = Scratch(rows.sparkSession, "slices").keep(self._with_slice(rows))
-        return reduce(self._across_slices, steps, sliced).drop("_slice")
+        sliced = self._with_slice(rows)
+        result = sliced.repartitionById(len(self.cuts) + 1, "_slice")
+        for step, measures in enumerate(steps):
+            # The first step's totals can be taken before the rows move to their slices.
+            carried = self._carried(result if step else sliced, measures)
+            result = self._accumulated(result, carried, measures)
+        return result.drop("_slice")
 
-    def _across_slices(self, sliced: DataFrame, measures: Mapping[str, Sum | Latest]) -> DataFrame:
-        part = [*self.keys, "_slice"]
+    def _key_columns(self) -> Sequence[Column | str]:
+        return self.keys or [F.lit(0)]
+
+    def _part(self) -> Column:
+        """A key's part of a slice."""
+        return F.struct(*self.keys, "_slice")
+
+    def _carried(self, sliced: DataFrame, measures: Measures) -> DataFrame:
+        """The totals that a key brings into each of its slices after the first.
+
+        Only one key can run across a cut, so there are no more rows than cuts.
+        """
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        earlier = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy("_slice")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        summaries = [m.summary(position).alias(name) for name, m in measures.items()]
-        carries = [m.carry(name).over(earlier).alias(f"_{name}") for name, m in measures.items()]
-        carried = sliced.groupBy(*part).agg(*summaries).select(*part, *carries)
-        inside = Window.partitionBy(*part).orderBy(*self.order)
-        totals = [m.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, m in measures.items()]
+        in_order = Window.partitionBy(*self._key_columns()).orderBy("_slice")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        totals = [m.of_slices(name).over(earlier).alias(name) for name, m in measures.items()]
+        return (
+            sliced.groupBy(*self.keys, "_slice")
+            .agg(*[m.of_slice(position).alias(name) for name, m in measures.items()])
+            .withColumns({"_carried": F.struct(*totals), "_nth": F.row_number().over(in_order)})
+            .where("_nth > 1")
+            .select(self._part().alias("_part"), "_carried")
+        )
+
+    def _accumulated(self, sliced: DataFrame, carried: DataFrame, measures: Measures) -> DataFrame:
+        inside = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        totals = {
+            name: m.combine(F.col("_carried")[name], F.col(name)) for name, m in measures.items()
+        }
         return (
-            sliced.withColumns({name: m.inside(inside) for name, m in measures.items()})
-            .join(carried, part, "left")
-            .select(*sliced.columns, *totals)
+            sliced.withColumns({name: m.in_slice(inside) for name, m in measures.items()})
+            .join(F.broadcast(carried), self._part() == F.col("_part"), "left")
+            .withColumns(totals)
+            .drop("_part", "_carried")
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
@@ -143,12 +174,13 @@ class Ordering:
         columns = [*self.keys, *self.order]
         cut_list = ArrayType(rows.select(*columns).schema)
         depth = len(self.cuts).bit_length()
+        # Repeating the last cut fills the search tree up to a power of two.
         cuts = [*self.cuts, *[self.cuts[-1]] * (2**depth - 1 - len(self.cuts))]
         rows = rows.withColumn("_slice", F.lit(0))
         for level in range(depth):
             stride = 2 ** (depth - level)
-            tested = ",".join(cuts[stride // 2 - 1 :: stride])
-            cut = F.from_json(F.lit(f"[{tested}]"), cut_list)[F.col("_slice")]
-            beyond = (F.struct(*columns) > cut).cast("int")
+            middles = ",".join(cuts[stride // 2 - 1 :: stride])
+            middle = F.from_json(F.lit(f"[{middles}]"), cut_list)[F.col("_slice")]
+            beyond = F.when(F.struct(*columns) > middle, 1).otherwise(0)
             rows = rows.withColumn("_slice", F.col("_slice") * 2 + beyond)
-        return rows
+        return rows.withColumn("_slice", F.least("_slice", F.lit(len(self.cuts))))

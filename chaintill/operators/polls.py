@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintill.functions import times
-from chaintill.functions.numeric import is_finite
+from chaintill.functions.numeric import floor_div, is_finite
+from chaintill.operators import metrics
 from chaintill.operators.dedupe import once
-from chaintill.operators.metrics import lag_severity
 from chaintill.operators.ordered import Latest, Ordering, Sum
 from chaintill.schemas import RANGE_BLOCKS
 
 POLL_KEY = ["run_id", "ts"]
+# The two timed stages of a poll, and the histogram under which an indexer exposes each.
+STAGES = {"fetch": metrics.FETCH_SECONDS, "write": metrics.WRITE_SECONDS}
 
 # The upper bounds, in seconds, that Prometheus client libraries give a histogram by default.
 LATENCY_BOUNDS = (
@@ -30,6 +32,11 @@ def _to_block(range_blocks: int) -> Column:
     return F.when(_lag() >= 0, F.col("next_block") + F.least(_lag(), F.lit(range_blocks - 1)))
 
 
+def _reached(range_blocks: int) -> Column:
+    """The last block that a poll stored; null if it failed or had nothing to read."""
+    return F.when(F.col("error").isNull(), _to_block(range_blocks)).alias("reached")
+
+
 def indexer_lag(polls: DataFrame, range_blocks: int = RANGE_BLOCKS) -> DataFrame:
     """Each answered poll's lag and its colour, the end of its range and what remains after it."""
     answered = once(polls.dropna(subset="chain_head"), *POLL_KEY, "chain_head", "next_block")
@@ -38,7 +45,7 @@ def indexer_lag(polls: DataFrame, range_blocks: int = RANGE_BLOCKS) -> DataFrame
         _lag().alias("lag_blocks"),
         _to_block(range_blocks).alias("to_block"),
         (F.col("chain_head") - _to_block(range_blocks)).alias("remaining_blocks"),
-        lag_severity(_lag()).alias("severity"),
+        metrics.lag_severity(_lag()).alias("severity"),
     )
 
 
@@ -56,9 +63,8 @@ def ingest_counters(polls: DataFrame, range_blocks: int = RANGE_BLOCKS) -> DataF
 
     Events count attempts, so those of a failed poll are included. Its blocks are not.
     """
-    reached = F.when(F.col("error").isNull(), _to_block(range_blocks)).alias("reached")
     history = Ordering.fit(polls, ["run_id"], ["ts"]).running(
-        once(polls, *POLL_KEY, "events_seen", "next_block", reached),
+        once(polls, *POLL_KEY, "events_seen", "next_block", _reached(range_blocks)),
         {
             "events_total": Sum(F.col("events_seen")),
             "blocks_total": Sum(F.col("reached") - F.col("next_block") + 1),
@@ -70,17 +76,19 @@ def ingest_counters(polls: DataFrame, range_blocks: int = RANGE_BLOCKS) -> DataF
 
 def stage_durations(polls: DataFrame) -> DataFrame:
     """One row per poll and `stage`, fetch or write, that took a finite number of `seconds`."""
-    timed = once(
-        polls, *POLL_KEY, F.col("fetch_seconds").alias("fetch"), F.col("write_seconds").alias("write")
-    )
-    return timed.unpivot(POLL_KEY, ["fetch", "write"], "stage", "seconds").where(is_finite("seconds"))
+    timed = once(polls, *POLL_KEY, *[F.col(f"{stage}_seconds").alias(stage) for stage in STAGES])
+    return timed.unpivot(POLL_KEY, list(STAGES), "stage", "seconds").where(is_finite("seconds"))
+
+
+def _bound_text(bound: float) -> str:
+    return "+Inf" if bound == math.inf else str(bound)
 
 
 def latency_histogram(polls: DataFrame) -> DataFrame:
     """The cumulative latency histogram of each run and stage, one row per bound `le`."""
     buckets = [
         F.struct(
-            F.lit("+Inf" if bound == math.inf else str(bound)).alias("le"),
+            F.lit(_bound_text(bound)).alias("le"),
             F.count_if(F.col("seconds") <= bound).alias("bucket_count"),
         )
         for bound in LATENCY_BOUNDS
@@ -111,17 +119,89 @@ def latency_percentiles(polls: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
+def _counter_steps() -> dict[tuple[str, str], Column]:
+    """What some polls add to each counter, by its metric and labels."""
+    steps = {
+        (metrics.EVENTS_TOTAL, ""): F.sum("events_seen"),
+        (metrics.BLOCKS_TOTAL, ""): F.sum(F.col("reached") - F.col("next_block") + 1),
+    }
+    for stage, histogram in STAGES.items():
+        steps[f"{histogram}_sum", ""] = F.sum(stage)
+        steps[f"{histogram}_count", ""] = F.count(stage)
+        for bound in LATENCY_BOUNDS:
+            within = F.count_if(F.col(stage) <= bound)
+            steps[f"{histogram}_bucket", f'le="{_bound_text(bound)}"'] = within
+    return steps
+
+
+def _gauge_readings() -> dict[tuple[str, str], Column]:
+    """The value that some polls leave in each gauge; null if they don't set it."""
+    readings = {
+        metrics.CHAIN_HEAD: F.col("chain_head"),
+        metrics.LAG_BLOCKS: _lag(),
+        metrics.CURRENT_BLOCK: F.col("reached"),
+    }
+    return {
+        (metric, ""): F.max_by(value, F.when(value.isNotNull(), F.col("ts")))
+        for metric, value in readings.items()
+    }
+
+
+def metric_samples(
+    polls: DataFrame, step_seconds: int = 15, range_blocks: int = RANGE_BLOCKS
+) -> DataFrame:
+    """Each run's counters, gauges and histograms as samples, after its last poll of every step.
+
+    These are the samples that scraping the indexer would give, so the dashboard also works for an
+    indexer that only records its polls. A gauge has no samples until it is first set.
+    """
+    seconds = {stage: F.col(f"{stage}_seconds") for stage in STAGES}
+    durations = [F.when(is_finite(value), value).alias(stage) for stage, value in seconds.items()]
+    positions = ["chain_head", "next_block", _reached(range_blocks)]
+    distinct = once(polls, *POLL_KEY, "instance", "events_seen", *positions, *durations)
+
+    counters, gauges = _counter_steps(), _gauge_readings()
+    column_of = {series: f"series_{at}" for at, series in enumerate(counters | gauges)}
+    step = floor_div(times.epoch_seconds(F.col("ts")), step_seconds)
+    steps = distinct.groupBy("run_id", "instance", step).agg(
+        F.max("ts").alias("ts"),
+        *[value.alias(column_of[series]) for series, value in (counters | gauges).items()],
+    )
+    history = Ordering.fit(polls, ["run_id"], ["ts"]).running(
+        steps,
+        {
+            column: Sum(F.col(column)) if series in counters else Latest(F.col(column))
+            for series, column in column_of.items()
+        },
+    )
+    samples = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(labels).alias("labels"),
+            F.col(column).cast("double").alias("value"),
+        )
+        for (metric, labels), column in column_of.items()
+    ]
+    return (
+        history.select(*POLL_KEY, "instance", F.inline(F.array(*samples)))
+        .dropna(subset="value")
+        .withColumn("job", F.lit("indexer"))
+        .select("run_id", "metric", *metrics.PROCESS, "labels", "ts", "value")
+    )
+
+
 def status_board(polls: DataFrame) -> DataFrame:
     """Each instance's newest answered poll and its worst lag, from a table or a stream."""
     newest = F.max(F.struct("ts", "run_id", "chain_head", "next_block")).alias("newest")
-    board = polls.dropna(subset="chain_head").groupBy("instance").agg(newest, F.max(_lag()).alias("worst"))
+    answered = polls.dropna(subset="chain_head")
+    board = answered.groupBy("instance").agg(newest, F.max(_lag()).alias("worst"))
     return board.select("instance", "newest.*", "worst").select(
         "instance",
         *POLL_KEY,
         "chain_head",
         "next_block",
         _lag().alias("lag_blocks"),
-        lag_severity(_lag()).alias("severity"),
+        metrics.lag_severity(_lag()).alias("severity"),
         F.col("worst").alias("max_lag_blocks"),
     )
 

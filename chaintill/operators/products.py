@@ -18,16 +18,18 @@ def top_buyers(purchases: DataFrame, products: DataFrame, count: int = 3) -> Dat
     Spark turns the rank filter into a top-k inside every task, so a product's buyers never meet
     in one sort. For the same reason its total is joined on afterwards rather than windowed.
     """
-    spend = purchases.groupBy("product_id", "buyer_address").agg(F.sum("price_wei").alias("spent_wei"))
+    paid = F.sum("price_wei")
+    spend = purchases.groupBy("product_id", "buyer_address").agg(paid.alias("spent_wei"))
     biggest_first = Window.partitionBy("product_id").orderBy(F.desc("spent_wei"), "buyer_address")
     top = spend.withColumn("buyer_rank", F.row_number().over(biggest_first))
-    totals = purchases.groupBy("product_id").agg(F.sum("price_wei").alias("revenue"))
+    totals = purchases.groupBy("product_id").agg(paid.alias("revenue"))
     share = F.try_divide(F.col("spent_wei").cast("double"), F.col("revenue").cast("double"))
     return (
         top.where(F.col("buyer_rank") <= count)
         .join(with_product_name(totals, products), "product_id")
+        .select("product_id", "buyer_rank", "product_name", "buyer_address", "spent_wei", "revenue")
         .withColumn("revenue_share", share)
-        .select("product_id", "buyer_rank", "product_name", "buyer_address", "spent_wei", "revenue_share")
+        .drop("revenue")
     )
 
 
@@ -42,12 +44,13 @@ def revenue_trend(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .select("product_id", "revenue", F.posexplode("days").alias("days_since_sale", "sale_date"))
     )
     revenue = F.when(F.col("days_since_sale") == 0, F.col("revenue")).otherwise(wei(0))
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     return days.select(
         "product_id",
         "sale_date",
         revenue.alias("revenue_wei"),
         F.sum(revenue).over(by_day.rowsBetween(-6, 0)).alias("trailing_7d_wei"),
-        F.sum(revenue).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_wei"),
+        F.sum(revenue).over(so_far).alias("cumulative_wei"),
     )
 
 
@@ -69,15 +72,16 @@ def shared_buyers(buyer_baskets: DataFrame) -> DataFrame:
 
 
 def product_pairs(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """The pairs of products that share buyers. A `lift` above 1 is more than chance would give."""
+    """The pairs of products that share buyers. A `lift` above 1 is more than by chance."""
     bought = baskets(purchases, products)
     together = shared_buyers(bought)
     alone = together.where("product_a = product_b").select("product_a", "shared_buyers")
     everyone = bought.agg(F.count("*").cast("double")).scalar()
-    lift = F.col("shared_buyers") * everyone / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    by_chance = F.col("buyers_a").cast("double") * F.col("buyers_b") / everyone
     return (
         together.where("product_a < product_b")
         .join(alone.toDF("product_a", "buyers_a"), "product_a")
         .join(alone.toDF("product_b", "buyers_b"), "product_b")
-        .select("product_a", "product_b", "shared_buyers", "buyers_a", "buyers_b", lift.alias("lift"))
+        .select("product_a", "product_b", "shared_buyers", "buyers_a", "buyers_b")
+        .withColumn("lift", F.col("shared_buyers") / by_chance)
     )

@@ -32,7 +32,8 @@ def sale_hour() -> Column:
 
 def with_product_name(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add `product_name`, dropping the rows whose product the catalog doesn't list."""
-    return rows.join(products.select("product_id", F.col("name").alias("product_name")), "product_id")
+    names = products.select("product_id", F.col("name").alias("product_name"))
+    return rows.join(names, "product_id")
 
 
 def daily_sales(purchases: DataFrame) -> DataFrame:
@@ -153,7 +154,8 @@ def control_totals(report: Report, rows: DataFrame) -> DataFrame:
     """One row with a report's size and its summed purchases, items and revenue."""
     names = ("purchase_count", "item_count", "revenue_eth")
     sums = [
-        F.coalesce(F.sum(column), F.lit(0)).alias(name) for column, name in zip(report.totals, names)
+        F.coalesce(F.sum(column), F.lit(0)).alias(name)
+        for column, name in zip(report.totals, names)
     ]
     return rows.agg(F.lit(report.name).alias("report"), F.count("*").alias("row_count"), *sums)
 
@@ -171,13 +173,23 @@ def revenue_by_product(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def store_sales(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchases, buyers, items and revenue per `contract_address` and listed product."""
+    count, *amounts = _totals("purchase_count", "total_quantity", "total_revenue")
+    buyers = F.count_distinct("buyer_address").alias("buyer_count")
+    totals = purchases.groupBy("contract_address", "product_id").agg(count, buyers, *amounts)
+    named = with_product_name(totals, products)
+    return named.select("contract_address", "product_id", "product_name", *totals.columns[2:])
+
+
 def purchases_per_hour(purchases: DataFrame) -> DataFrame:
     """The number of purchases in each hour that had any, newest first."""
-    return purchases.groupBy(sale_hour()).agg(F.count("*").alias("tx_count")).orderBy(F.desc("hour"))
+    counts = purchases.groupBy(sale_hour()).agg(F.count("*").alias("tx_count"))
+    return counts.orderBy(F.desc("hour"))
 
 
 def latest_hours(purchases: DataFrame, hours: int = LATEST_HOURS) -> DataFrame:
-    """The latest hours with purchases. Empty hours are skipped, so they may span a longer time."""
+    """The latest hours with purchases. Empty ones are skipped, so the span may be longer."""
     return purchases_per_hour(purchases).limit(hours)
 
 
@@ -202,4 +214,5 @@ def recent_purchases(
             raise ValueError("The limit must not be negative")
         listed = purchases.join(products, "product_id", "left_semi")
         purchases = listed.orderBy(F.desc("event_timestamp"), F.desc("id")).limit(limit)
-    return purchase_lines(purchases, products).orderBy(F.desc("purchase_time"), F.desc("purchase_id"))
+    lines = purchase_lines(purchases, products)
+    return lines.orderBy(F.desc("purchase_time"), F.desc("purchase_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chaintill.functions.money import eth_to_wei, total_wei
 from chaintill.operators import graph
 from chaintill.operators.dedupe import once
+from chaintill.operators.joins import as_lookup
 from chaintill.operators.ledger import accepted_purchases
 
 
@@ -25,7 +26,8 @@ def wallet_balances(transfers: DataFrame, calls: DataFrame, products: DataFrame)
     moves = transfers_in_wei(transfers, "sender", "recipient").unpivot(
         "amount_wei", ["sender", "recipient"], "role", "address"
     )
-    spending = accepted_purchases(calls, products, "sender").select("expected_wei", F.lit("buyer"), "sender")
+    purchases = accepted_purchases(calls, products, "sender")
+    spending = purchases.select("expected_wei", F.lit("buyer"), "sender").toDF(*moves.columns)
     received, sent, spent = [
         total_wei(F.when(F.col("role") == role, F.col("amount_wei")))
         for role in ("recipient", "sender", "buyer")
@@ -46,7 +48,8 @@ def wallet_balances(transfers: DataFrame, calls: DataFrame, products: DataFrame)
 def funding_hops(transfers: DataFrame, owners: DataFrame) -> DataFrame:
     """The fewest payments between each wallet and a store's owner, and which owner that is."""
     sources = owners.select(F.lower("owner").alias("node"))
-    return graph.nearest_sources(_links(transfers), sources).toDF("address", "hops", "nearest_owner")
+    reached = graph.nearest_sources(_links(transfers), sources)
+    return reached.withColumnsRenamed({"node": "address", "origin": "nearest_owner"})
 
 
 def wallet_rank(transfers: DataFrame) -> DataFrame:
@@ -80,4 +83,4 @@ def wallet_clusters(transfers: DataFrame, owners: DataFrame, purchases: DataFram
         F.sum("spent").alias("cluster_spent_wei"),
     )
     members = wallets.select(F.col("node").alias("address"), "component")
-    return members.join(clusters.repartition("cluster_id"), "component").drop("component")
+    return members.join(as_lookup(clusters), "component").drop("component")

@@ -15,7 +15,8 @@ def _model_folder(spark: SparkSession) -> str:
 
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's segment, from 0 for the lightest buyers to 3 for the heaviest."""
-    return learning.segment_buyers(read_table(spark, folder, "purchases"), _model_folder(spark))
+    purchases = read_table(spark, folder, "purchases")
+    return learning.segment_buyers(purchases, cutoff=None, output_folder=_model_folder(spark))
 
 
 def repeat_buyer_model(

@@ -35,19 +35,25 @@ def eth_in_wei(amount: str) -> str:
 
 def small_number(word: str) -> str:
     """A word below 10^38 as a HUGEINT, else null."""
-    high, low = (f"TRY_CAST('0x' || substr({word}, {at}, 16) AS UBIGINT)::HUGEINT" for at in (33, 49))
+    high, low = [
+        f"TRY_CAST('0x' || substr({word}, {at}, 16) AS UBIGINT)::HUGEINT" for at in (33, 49)
+    ]
     return f"CASE WHEN {word} < '{10**38:064x}' THEN {high} * {2**64}::HUGEINT + {low} END"
 
 
 def severity(lag: str) -> str:
-    return f"CASE WHEN {lag} >= 10 THEN 'red' WHEN {lag} >= 5 THEN 'yellow' WHEN {lag} < 5 THEN 'green' END"
+    return f"""
+        CASE WHEN {lag} >= 10 THEN 'red' WHEN {lag} >= 5 THEN 'yellow'
+             WHEN {lag} < 5 THEN 'green' END
+    """
 
 
 def keccak(texts: str) -> str:
     """A subquery with the `digest` of each `message`, of under 135 bytes, that `texts` selects."""
 
     def turned(lane: str, bits: int) -> str:
-        return f"((({lane} & {2 ** (64 - bits) - 1}::UBIGINT) << {bits}) | ({lane} >> {(64 - bits) % 64}))"
+        low_bits = f"({lane} & {2 ** (64 - bits) - 1}::UBIGINT)"
+        return f"(({low_bits} << {bits}) | ({lane} >> {(64 - bits) % 64}))"
 
     def lane(at: int) -> str:
         low_first = " || ".join(f"substr(block, {16 * at + 15 - 2 * byte}, 2)" for byte in range(8))
@@ -58,7 +64,10 @@ def keccak(texts: str) -> str:
         value = f"xor(b{at}, (~b{row + (at + 1) % 5}) & b{row + (at + 2) % 5})"
         return value if at else f"xor({value}, ({IOTA.tolist()}::UBIGINT[])[step + 1])"
 
-    parities = [f"xor(xor(xor(xor(a{x}, a{x + 5}), a{x + 10}), a{x + 15}), a{x + 20}) AS c{x}" for x in range(5)]
+    parities = [
+        f"xor(xor(xor(xor(a{x}, a{x + 5}), a{x + 10}), a{x + 15}), a{x + 20}) AS c{x}"
+        for x in range(5)
+    ]
     effects = [f"xor(c{(x + 4) % 5}, {turned(f'c{(x + 1) % 5}', 1)}) AS d{x}" for x in range(5)]
     moved = [
         f"{turned(f'xor(a{source}, d{source % 5})', int(bits))} AS b{at}"
@@ -68,7 +77,8 @@ def keccak(texts: str) -> str:
     return f"""(
         WITH RECURSIVE sponge AS (
             SELECT message, 0 AS step, {", ".join(f"{lane(at)} AS a{at}" for at in range(25))}
-            FROM (SELECT DISTINCT message, rpad(hex(encode(message)) || '01', 270, '0') || '80' AS block
+            FROM (SELECT DISTINCT message,
+                rpad(hex(encode(message)) || '01', 270, '0') || '80' AS block
                   FROM ({texts}) AS texts (message))
             UNION ALL
             SELECT message, step + 1, {", ".join(map(mixed, range(25)))}
@@ -84,7 +94,8 @@ def checksums(addresses: str) -> str:
     """A subquery with the EIP-55 `checksum` of each `message` of 40 lower-case digits."""
     letters = "lambda i: CASE WHEN digest[i] >= '8' THEN upper(message[i]) ELSE message[i] END"
     return f"""(
-        SELECT message, '0x' || array_to_string(list_transform(range(1, 41), {letters}), '') AS checksum
+        SELECT message, '0x' || array_to_string(list_transform(range(1, 41), {letters}), '')
+                   AS checksum
         FROM {keccak(addresses)}
     )"""
 
@@ -92,7 +103,8 @@ def checksums(addresses: str) -> str:
 IS_PURCHASE_LOG = f"{spelled('topics[1]')} = '{PURCHASE_TOPIC}'"
 HAS_KEY = f"log_index IS NOT NULL AND {is_hex('transaction_hash', '{64}')}"
 IS_CLEAN_HEX = f"""
-    len(list_filter(topics, lambda t: NOT {is_hex("t", "{64}")})) = 0 AND (data IS NULL OR {is_hex("data")})
+    len(list_filter(topics, lambda t: NOT {is_hex("t", "{64}")})) = 0
+      AND (data IS NULL OR {is_hex("data")})
 """
 STORED_TOPICS = f"list_transform(topics, lambda t: {spelled('t')})"
 STORED_DATA = f"CASE WHEN {bare('data')} <> '' THEN {spelled('data')} ELSE '' END"
@@ -113,7 +125,8 @@ USABLE_MANIFESTS = f"""(
 
 WATCHED_LOGS = f"""(
     SELECT * FROM chain_logs
-    WHERE {IS_PURCHASE_LOG} AND {spelled("address")} IN (SELECT contract_address FROM {USABLE_MANIFESTS})
+    WHERE {IS_PURCHASE_LOG}
+      AND {spelled("address")} IN (SELECT contract_address FROM {USABLE_MANIFESTS})
 )"""
 
 
@@ -153,14 +166,16 @@ def decoded(logs: str) -> str:
 
 
 _TIMED_LOGS = f"""(
-    SELECT * FROM {WATCHED_LOGS} JOIN {BLOCK_TIMES} USING (block_number) WHERE block_timestamp IS NOT NULL
+    SELECT * FROM {WATCHED_LOGS} JOIN {BLOCK_TIMES} USING (block_number)
+    WHERE block_timestamp IS NOT NULL
 )"""
 
 DECODABLE = decoded(_TIMED_LOGS)
 
 STORABLE = f"""(
     SELECT {spelled("transaction_hash")} AS transaction_hash, log_index, block_number,
-           {spelled("address")} AS contract_address, {STORED_TOPICS} AS topics, {STORED_DATA} AS data,
+           {spelled("address")} AS contract_address, {STORED_TOPICS} AS topics,
+           {STORED_DATA} AS data,
            block_timestamp, received_at
     FROM {_TIMED_LOGS} WHERE {HAS_KEY} AND {IS_CLEAN_HEX}
 )"""
@@ -175,7 +190,8 @@ def first_delivery(rows: str, values: str, where: str = "true") -> str:
 
 
 ACCEPTED_PURCHASES = f"""(
-    SELECT DISTINCT * REPLACE (lower(contract_address) AS contract_address, lower(sender) AS sender),
+    SELECT DISTINCT * REPLACE (lower(contract_address) AS contract_address,
+        lower(sender) AS sender),
            (base_price_wei * quantity)::{WEI} AS due
     FROM contract_calls JOIN products USING (product_id)
     WHERE method = 'purchase' AND quantity > 0 AND value_wei >= base_price_wei * quantity

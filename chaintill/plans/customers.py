@@ -21,7 +21,7 @@ def buyer_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def active_buyers(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Estimated distinct buyers per day and per trailing week, from published daily sketches."""
     sketches = buyers.daily_buyer_sketches(read_table(spark, folder, "purchases"))
-    written = publish(output_folder or Scratch(spark, "sketches").path, {"buyer_sketches": sketches})
+    written = publish(output_folder or Scratch(spark, "sketches").path, buyer_sketches=sketches)
     weekly = buyers.active_buyers(written["buyer_sketches"], days=7)
     return weekly.withColumnRenamed("trailing_buyers", "weekly_buyers")
 

@@ -8,7 +8,8 @@ BUYER_COHORTS = """
                min(week) OVER (PARTITION BY buyer_address) AS cohort_week
         FROM purchases
     ),
-    sizes AS (SELECT cohort_week, count(DISTINCT buyer_address) AS cohort_size FROM placed GROUP BY ALL)
+    sizes AS (SELECT cohort_week, count(DISTINCT buyer_address) AS cohort_size
+        FROM placed GROUP BY ALL)
     SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_offset, cohort_size,
            count(DISTINCT buyer_address) AS active_buyers, sum(price_wei) AS revenue_wei,
            active_buyers / cohort_size AS retention
@@ -16,7 +17,8 @@ BUYER_COHORTS = """
 """
 
 BUYER_SESSIONS = """
-    SELECT buyer_address, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+    SELECT buyer_address, min(event_timestamp) AS session_start,
+           max(event_timestamp) AS session_end,
            count(*) AS purchase_count, count(DISTINCT product_id) AS product_count,
            sum(price_wei) AS spent_wei
     FROM (
@@ -43,12 +45,15 @@ TOP_BUYERS_PER_PRODUCT = """
 PRODUCT_PAIRS = """
     WITH bought AS (
         SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
-        FROM (SELECT DISTINCT buyer_address, product_id FROM purchases JOIN products USING (product_id))
+        FROM (SELECT DISTINCT buyer_address, product_id FROM purchases
+            JOIN products USING (product_id))
     )
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_buyers,
            a.buyers AS buyers_a, b.buyers AS buyers_b,
-           count(*) * (SELECT count(DISTINCT buyer_address) FROM bought) / (a.buyers * b.buyers) AS lift
-    FROM bought AS a JOIN bought AS b ON a.buyer_address = b.buyer_address AND a.product_id < b.product_id
+           count(*) * (SELECT count(DISTINCT buyer_address) FROM bought) / (a.buyers * b.buyers)
+               AS lift
+    FROM bought AS a
+    JOIN bought AS b ON a.buyer_address = b.buyer_address AND a.product_id < b.product_id
     GROUP BY a.product_id, b.product_id, a.buyers, b.buyers
 """
 
@@ -58,10 +63,12 @@ REVENUE_TREND = f"""
         FROM purchases JOIN products USING (product_id) GROUP BY ALL
     ),
     calendar AS (
-        SELECT product_id, unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY))::DATE AS sale_date
+        SELECT product_id, unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY))::DATE
+                   AS sale_date
         FROM sales GROUP BY product_id
     )
-    SELECT product_id, sale_date, coalesce(sum(wei) FILTER (sold_on = sale_date), 0)::{WEI} AS revenue_wei,
+    SELECT product_id, sale_date,
+           coalesce(sum(wei) FILTER (sold_on = sale_date), 0)::{WEI} AS revenue_wei,
            coalesce(sum(wei) FILTER (sold_on >= sale_date - 6), 0)::{WEI} AS trailing_7d_wei,
            sum(wei) AS cumulative_wei
     FROM calendar JOIN sales USING (product_id) WHERE sold_on <= sale_date GROUP BY ALL

@@ -1,18 +1,17 @@
 """Views of the raw log feed and of the contracts behind it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintill.jobs.indexer import Export, quarantine_rejected
+from chaintill.jobs.registry import build_registry
+from chaintill.jobs.storing import quarantine_rejected
 from chaintill.operators import abi, audit, blocks, logs
 from chaintill.schemas import LOG_KEY, PURCHASE_VALUES
 from chaintill.sources import manifests
+from chaintill.sources.chain import Chain
 from chaintill.sources.tables import read_table, read_tables
 from chaintill.sources.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
+from chaintill.storage import Scratch
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,23 +19,21 @@ def _logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    usable = manifests.usable_manifests(read_table(spark, folder, "contract_manifests"))
+    usable = manifests.usable_manifests(manifests.read_manifests(spark, folder))
     return abi.registered_events(abi.abi_entries(usable))
 
 
 def contract_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The ABI entries of each contract's newest manifest. Unusable files are logged by path."""
-    files = read_table(spark, folder, "contract_manifests")
-    for path, problem in manifests.unusable_manifests(files).toLocalIterator():
-        log.warning("Skipping the manifest %s: %s", path, problem)
-    return abi.abi_entries(manifests.usable_manifests(files)).drop("inputs")
+    """The ABI entries of each contract's newest manifest. Unusable files are reported."""
+    files = manifests.read_manifests(spark, folder)
+    return build_registry(files, Scratch(spark, "registry").path)
 
 
 def filter_logs(
     spark: SparkSession, folder: str, from_block: int | None = None, to_block: int | None = None
 ) -> DataFrame:
     """The purchase logs of the watched contracts, as they were delivered."""
-    watched = manifests.watched_contracts(read_table(spark, folder, "contract_manifests"))
+    watched = manifests.watched_contracts(manifests.read_manifests(spark, folder))
     return logs.filter_logs(_logs(spark, folder), watched, from_block, to_block)
 
 
@@ -54,7 +51,7 @@ def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_logs(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The watched purchase logs that can't be stored or decoded, as the quarantine holds them."""
     quarantine = Warehouse.scratch(spark).quarantine
-    judged = Export.read(spark, folder).judged()
+    judged = Chain.read(spark, folder).judged()
     quarantine_rejected(judged, quarantine, strict)
     return quarantine.read().select("block_number", *LOG_KEY, "received_at", "reason", "storable")
 
@@ -64,7 +61,9 @@ def normalize_logs(spark: SparkSession, folder: str) -> DataFrame:
     normal = logs.normalize_logs(_logs(spark, folder))
     timed = blocks.attach_block_time(normal, read_table(spark, folder, "chain_blocks"))
     topics = F.to_json("topics").alias("topics_json")
-    return timed.select("block_number", *LOG_KEY, "contract_address", topics, "data", "block_timestamp")
+    return timed.select(
+        "block_number", *LOG_KEY, "contract_address", topics, "data", "block_timestamp"
+    )
 
 
 def topics_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ def _in_decimal(words: str) -> str:
     base = f"{10**27}::HUGEINT"
     return f"""(
         WITH RECURSIVE reading AS (
-            SELECT DISTINCT word, 0 AS done, 0::HUGEINT AS high, 0::HUGEINT AS middle, 0::HUGEINT AS low
+            SELECT DISTINCT word, 0 AS done, 0::HUGEINT AS high, 0::HUGEINT AS middle,
+                   0::HUGEINT AS low
             FROM ({words}) WHERE regexp_full_match(word, '[0-9a-f]{{64}}')
             UNION ALL
             SELECT word, done + 8, high * 4294967296 + m // {base}, m % {base}, l % {base}
@@ -36,7 +37,8 @@ def _in_decimal(words: str) -> str:
                   FROM reading WHERE done < 64)
         )
         SELECT word, regexp_replace(
-            high::VARCHAR || lpad(middle::VARCHAR, 27, '0') || lpad(low::VARCHAR, 27, '0'), '^0+(.)', '\\1'
+            high::VARCHAR || lpad(middle::VARCHAR, 27, '0') || lpad(low::VARCHAR, 27, '0'),
+            '^0+(.)', '\\1'
         ) AS value_text
         FROM reading WHERE done = 64
     )"""
@@ -52,7 +54,8 @@ _ABI_ENTRIES = f"""(
     )
     SELECT contract_address, (position - 1)::INT AS entry_index, entry ->> 'type' AS entry_type,
            entry ->> 'name' AS entry_name,
-           entry_name || '(' || coalesce(array_to_string(entry ->> '$.inputs[*].type', ','), '') || ')'
+           entry_name || '(' || coalesce(array_to_string(entry ->> '$.inputs[*].type', ','),
+               '') || ')'
                AS signature,
            deployed_at, entry -> '$.inputs[*]' AS inputs
     FROM newest, unnest(body -> '$.abi[*]') WITH ORDINALITY AS listed (entry, position)
@@ -61,7 +64,8 @@ _ABI_ENTRIES = f"""(
 _EVENTS = f"""(
     WITH events AS MATERIALIZED (
         SELECT * FROM {_ABI_ENTRIES} WHERE entry_type = 'event' AND signature IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY contract_address, signature ORDER BY entry_index) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY contract_address, signature ORDER BY entry_index) = 1
     )
     SELECT events.*, '0x' || digest AS topic0
     FROM events JOIN {keccak("SELECT signature FROM events")} ON message = signature
@@ -91,7 +95,8 @@ QUARANTINE_LOGS = f"""
 
 NORMALIZE_LOGS = f"""
     SELECT block_number, {spelled("transaction_hash")} AS transaction_hash, log_index,
-           {spelled("address")} AS contract_address, to_json({STORED_TOPICS})::VARCHAR AS topics_json,
+           {spelled("address")} AS contract_address,
+           to_json({STORED_TOPICS})::VARCHAR AS topics_json,
            {STORED_DATA} AS data, block_timestamp
     FROM chain_logs LEFT JOIN {BLOCK_TIMES} USING (block_number)
     WHERE block_number IS NOT NULL AND {HAS_KEY} AND {is_hex("address", "{40}")} AND {IS_CLEAN_HEX}
@@ -109,7 +114,8 @@ DECODE_WORDS = f"""
     WITH words AS MATERIALIZED (
         SELECT {KEY}, (position - 1)::INT AS word_index, word
         FROM chain_logs,
-             unnest(regexp_extract_all({bare("data")}, '.{{64}}')) WITH ORDINALITY AS cut (word, position)
+             unnest(regexp_extract_all({bare("data")}, '.{{64}}')) WITH ORDINALITY
+                 AS cut (word, position)
         WHERE {is_hex("data")}
     )
     SELECT {KEY}, word_index, value_text, ({small_number("word")})::{WEI} AS value_number
@@ -117,7 +123,8 @@ DECODE_WORDS = f"""
 """
 
 CHECKSUM_ADDRESSES = f"""
-    WITH written AS (SELECT right(address, 40) AS digits FROM chain_logs WHERE {is_hex("address", "{40}")})
+    WITH written AS (SELECT right(address, 40) AS digits FROM chain_logs
+        WHERE {is_hex("address", "{40}")})
     SELECT '0x' || message AS address, checksum AS checksum_address, count(*) AS deliveries,
            count(*) FILTER (regexp_matches(digits, '[a-f]') AND regexp_matches(digits, '[A-F]')
                             AND '0x' || digits <> checksum) AS bad_checksums
@@ -144,7 +151,8 @@ DECODE_ABI_EVENTS = f"""
         SELECT contract_address, topic0, entry_name AS event_name, (position - 1)::INT AS arg_index,
                input ->> 'name' AS arg_name, input ->> 'type' AS arg_type,
                coalesce((input ->> 'indexed') = 'true', false) AS in_topics,
-               row_number() OVER (PARTITION BY contract_address, topic0, in_topics ORDER BY position) AS nth
+               row_number() OVER (PARTITION BY contract_address, topic0,
+                   in_topics ORDER BY position) AS nth
         FROM {_EVENTS}, unnest(inputs) WITH ORDINALITY AS listed (input, position)
     ),
     words AS MATERIALIZED (

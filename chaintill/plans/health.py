@@ -19,7 +19,8 @@ def _polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     """What the health dashboard shows for each indexer at the time of the latest scrape."""
-    return build_dashboard(read_table(spark, folder, "metric_scrapes"), Scratch(spark, "dashboard").path)
+    scrapes = read_table(spark, folder, "metric_scrapes")
+    return build_dashboard(scrapes, Scratch(spark, "dashboard").path)
 
 
 def scan_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,8 @@ def lag_severity(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's event counter, block counter and position after every poll."""
     return polls.ingest_counters(_polls(spark, folder))
+
+
+def poll_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters, gauges and histograms of each run as samples, rebuilt from its polls."""
+    return polls.metric_samples(_polls(spark, folder))

@@ -4,7 +4,8 @@ from chaintill.plans.common_sql import severity
 
 _SAMPLES = "(SELECT DISTINCT * FROM metric_samples WHERE isfinite(value))"
 _POLLS = """(
-    SELECT DISTINCT *, CASE WHEN next_block <= chain_head THEN least(next_block + 100, chain_head) END AS to_block
+    SELECT DISTINCT *, CASE WHEN next_block <= chain_head
+               THEN least(next_block + 100, chain_head) END AS to_block
     FROM indexer_polls
 )"""
 
@@ -14,7 +15,8 @@ def _seen_from_grid(seconds: int) -> str:
     return f"""(
         SELECT * FROM (
             SELECT *, epoch_us(ts) AS micros,
-                   (epoch_us(ts) // 15000000 + unnest(range(-1, {seconds // 15 + 2}))) * 15000000 AS t
+                   (epoch_us(ts) // 15000000 + unnest(range(-1, {seconds // 15 + 2}))) * 15000000
+                       AS t
             FROM {_SAMPLES}
         ) WHERE micros BETWEEN t - {seconds}000000 AND t
     )"""
@@ -23,17 +25,22 @@ def _seen_from_grid(seconds: int) -> str:
 def _increases(windows: str, series: str, seconds: int) -> str:
     return f"""(
         SELECT {series}, t, rise * (
-            span + CASE WHEN 10 * opening * steps >= 11 * span THEN span / steps / 2 ELSE opening END
-                 + CASE WHEN 10 * closing * steps >= 11 * span THEN span / steps / 2 ELSE closing END
+            span + CASE WHEN 10 * opening * steps >= 11 * span THEN span / steps / 2
+                ELSE opening END
+                 + CASE WHEN 10 * closing * steps >= 11 * span THEN span / steps / 2
+                     ELSE closing END
         ) / span AS increase
         FROM (
             SELECT {series}, t, count(*) - 1 AS steps, max(micros) - min(micros) AS span,
                    arg_min(value, micros) AS earliest,
-                   arg_max(value, micros) - earliest + coalesce(sum(prior) FILTER (prior > value), 0) AS rise,
+                   arg_max(value, micros) - earliest
+                       + coalesce(sum(prior) FILTER (prior > value), 0) AS rise,
                    least(min(micros) - t + {seconds}000000,
-                         CASE WHEN rise > 0 AND earliest >= 0 THEN span * earliest / rise END) AS opening,
+                         CASE WHEN rise > 0 AND earliest >= 0 THEN span * earliest / rise END)
+                             AS opening,
                    t - max(micros) AS closing
-            FROM (SELECT *, lag(value) OVER (PARTITION BY {series}, t ORDER BY micros) AS prior FROM {windows})
+            FROM (SELECT *, lag(value) OVER (PARTITION BY {series}, t ORDER BY micros) AS prior
+                FROM {windows})
             GROUP BY {series}, t HAVING count(*) > 1
         )
     )"""
@@ -47,7 +54,8 @@ def _event_rates(windows: str, process: str) -> str:
 def _p95(windows: str, process: str) -> str:
     buckets = f"""(
         SELECT *, CASE metric WHEN 'indexer_index_duration_seconds_bucket' THEN 'fetch'
-                              WHEN 'indexer_db_write_duration_seconds_bucket' THEN 'write' END AS stage,
+                              WHEN 'indexer_db_write_duration_seconds_bucket' THEN 'write' END
+                                  AS stage,
                TRY_CAST(regexp_extract(labels, '^le="([-+0-9.eE]+|\\+Inf)"$', 1) AS DOUBLE) AS bound
         FROM {windows} WHERE stage IS NOT NULL AND bound > 0
     )"""
@@ -56,7 +64,8 @@ def _p95(windows: str, process: str) -> str:
             WHEN rates[-1] = 0 THEN NULL
             WHEN hit = len(bounds) THEN bounds[-2]
             ELSE bounds[hit - 1]
-                 + (bounds[hit] - bounds[hit - 1]) * (goal - rates[hit - 1]) / (rates[hit] - rates[hit - 1])
+                 + (bounds[hit] - bounds[hit - 1]) * (goal - rates[hit - 1])
+                     / (rates[hit] - rates[hit - 1])
         END AS p95_seconds
         FROM (
             SELECT *, len(list_filter(rates, lambda rate: rate < goal * (1 - 1e-9))) + 1 AS hit
@@ -65,7 +74,8 @@ def _p95(windows: str, process: str) -> str:
                        [0.0] || list(rate ORDER BY bound) AS rates, 0.95 * max(rate) AS goal
                 FROM (
                     SELECT {process}, stage, t, bound,
-                           max(sum(increase)) OVER (PARTITION BY {process}, stage, t ORDER BY bound) AS rate
+                           max(sum(increase)) OVER (PARTITION BY {process}, stage, t ORDER BY bound)
+                               AS rate
                     FROM {_increases(buckets, f"{process}, stage, labels, bound", 300)}
                     GROUP BY {process}, stage, t, bound
                 )
@@ -88,7 +98,8 @@ SCAN_METRICS = f"""
            coalesce(array_to_string(list_transform(
                list_sort(list_zip(
                    list_transform(regexp_extract_all(line, '{_LABEL}', 1),
-                                  lambda name: if(name IN ('job', 'instance'), 'exported_' || name, name)),
+                                  lambda name: if(name IN ('job', 'instance'), 'exported_' || name,
+                                      name)),
                    regexp_extract_all(line, '{_LABEL}', 2))),
                lambda pair: pair[1] || '=' || pair[2]), ','), '') AS labels,
            job, coalesce(instance, target) AS instance,
@@ -113,7 +124,8 @@ DASHBOARD_PANELS = f"""
         FROM ({SCAN_METRICS}) WHERE isfinite(value)
     ),
     stats AS (
-        SELECT target, {_latest("chain_head")} AS chain_head, {_latest("current_block")} AS current_block,
+        SELECT target, {_latest("chain_head")} AS chain_head,
+               {_latest("current_block")} AS current_block,
                {_latest("lag_blocks")} AS lag_blocks, {severity("lag_blocks")} AS lag_severity,
                {_latest("events_indexed_total")} AS events_total,
                {_latest("blocks_processed_total")} AS blocks_total
@@ -160,15 +172,18 @@ BLOCK_PROGRESS = f"""
 """
 
 LAG_INCIDENTS = f"""
-    SELECT job, instance, labels, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS sample_count,
+    SELECT job, instance, labels, min(ts) AS started_at, max(ts) AS ended_at,
+           count(*) AS sample_count,
            max(value) AS peak_lag,
-           arg_max_null(CASE WHEN next_ts <= ts + INTERVAL 300 SECOND THEN next_ts END, ts) AS recovered_at
+           arg_max_null(CASE WHEN next_ts <= ts + INTERVAL 300 SECOND THEN next_ts END, ts)
+               AS recovered_at
     FROM (
         SELECT *, count(*) FILTER (continues IS NOT TRUE)
                       OVER (PARTITION BY job, instance, labels ORDER BY ts) AS incident
         FROM (
             SELECT *, lead(ts) OVER series AS next_ts,
-                   lag(value) OVER series >= 10 AND ts <= lag(ts) OVER series + INTERVAL 300 SECOND AS continues
+                   lag(value) OVER series >= 10
+                     AND ts <= lag(ts) OVER series + INTERVAL 300 SECOND AS continues
             FROM {_SAMPLES} WHERE metric = 'indexer_lag_blocks'
             WINDOW series AS (PARTITION BY job, instance, labels ORDER BY ts)
         )
@@ -176,12 +191,13 @@ LAG_INCIDENTS = f"""
     WHERE value >= 10 GROUP BY job, instance, labels, incident
 """
 
+_BOUNDS = "0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf".split()
+
 LATENCY_HISTOGRAM = f"""
     SELECT run_id, stage, le, count(*) FILTER (seconds <= le::DOUBLE) AS bucket_count,
            count(*) AS total_count, sum(seconds) AS total_seconds
     FROM (
-        SELECT *, unnest(string_split(
-            '0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf', ' ')) AS le
+        SELECT *, unnest({_BOUNDS}) AS le
         FROM (SELECT run_id, unnest(['fetch', 'write']) AS stage,
                      unnest([fetch_seconds, write_seconds]) AS seconds FROM {_POLLS})
     )
@@ -207,3 +223,37 @@ INGEST_COUNTERS = f"""
     FROM {_POLLS}
     WINDOW so_far AS (PARTITION BY run_id ORDER BY ts)
 """
+
+POLL_METRICS = f"""
+    WITH polls AS (
+        SELECT *, CASE WHEN error IS NULL THEN to_block END AS reached,
+               ts = max(ts) OVER (PARTITION BY run_id, instance, floor(epoch(ts) / 15)) AS sampled
+        FROM {_POLLS}
+    ),
+    timings AS (
+        SELECT run_id, ts, unnest(['index', 'db_write']) AS stage,
+               unnest([if(isfinite(fetch_seconds), fetch_seconds, NULL),
+                       if(isfinite(write_seconds), write_seconds, NULL)]) AS seconds
+        FROM polls
+    ),
+    readings (run_id, ts, name, labels, reading) AS (
+        SELECT run_id, ts, 'events_indexed_total', '', events_seen::DOUBLE FROM polls
+        UNION ALL SELECT run_id, ts, 'blocks_processed_total', '', reached - next_block + 1
+                  FROM polls
+        UNION ALL SELECT run_id, ts, 'chain_head', '', chain_head FROM polls
+        UNION ALL SELECT run_id, ts, 'lag_blocks', '', chain_head - next_block FROM polls
+        UNION ALL SELECT run_id, ts, 'current_block', '', reached FROM polls
+        UNION ALL SELECT run_id, ts, stage || '_duration_seconds_sum', '', seconds FROM timings
+        UNION ALL SELECT run_id, ts, stage || '_duration_seconds_count', '',
+                         (seconds IS NOT NULL)::INT FROM timings
+        UNION ALL SELECT run_id, ts, stage || '_duration_seconds_bucket', 'le="' || le || '"',
+                         (seconds <= le::DOUBLE)::INT FROM timings, unnest({_BOUNDS}) AS bounds (le)
+    )
+    SELECT run_id, 'indexer_' || name AS metric, 'indexer' AS job, instance, labels, ts,
+           CASE WHEN name IN ('chain_head', 'lag_blocks', 'current_block')
+                THEN arg_max(reading, ts) OVER so_far
+                ELSE coalesce(sum(reading) OVER so_far, 0) END AS value
+    FROM readings JOIN polls USING (run_id, ts)
+    WINDOW so_far AS (PARTITION BY run_id, name, labels ORDER BY ts)
+    QUALIFY sampled AND value IS NOT NULL
+"""

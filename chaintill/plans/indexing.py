@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintill.functions import hexadecimal as hx
-from chaintill.functions.money import wei_to_eth
 from chaintill.jobs import indexer, setup
-from chaintill.jobs.indexer import Export, LogBatch
 from chaintill.jobs.reporting import refresh_report
-from chaintill.operators import blocks, reports
-from chaintill.operators.dedupe import absent_from
+from chaintill.jobs.storing import LogBatch
+from chaintill.operators import blocks, deliveries, reports
+from chaintill.operators.joins import absent_from
 from chaintill.operators.ordered import Ordering
 from chaintill.schemas import CHAIN_ORDER, LOG_KEY, PURCHASE_VALUES, RAW_LOG_VALUES
 from chaintill.session import run_together
+from chaintill.sources.chain import Chain
 from chaintill.sources.tables import read_table, read_tables
 from chaintill.sources.warehouse import Warehouse
 from chaintill.storage import Scratch
@@ -43,7 +43,7 @@ def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def append_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     """All raw logs, with their ids, after the export's absent keys have been added."""
     warehouse = Warehouse.scratch(spark, folder, "raw_logs")
-    with LogBatch.cached(Export.read(spark, folder).judged()) as batch:
+    with LogBatch.cached(Chain.read(spark, folder).judged()) as batch:
         batch.store_raw_logs(warehouse.raw_logs)
     return warehouse.raw_logs.read().select(*LOG_KEY, *RAW_LOG_VALUES, "id")
 
@@ -51,14 +51,14 @@ def append_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
 def append_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """All purchases, with their ids, after the export's absent keys have been added."""
     warehouse = Warehouse.scratch(spark, folder, "purchases")
-    with LogBatch.cached(Export.read(spark, folder).judged()) as batch:
+    with LogBatch.cached(Chain.read(spark, folder).judged()) as batch:
         batch.store_purchases(warehouse.purchases)
     return warehouse.purchases.read().select(*LOG_KEY, *PURCHASE_VALUES, "id")
 
 
 def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of a merge: the export's purchases that the warehouse lacks, one per key."""
-    candidates = indexer.first_purchases(Export.read(spark, folder).judged())
+    candidates = deliveries.first_purchases(Chain.read(spark, folder).judged())
     new = absent_from(candidates, read_table(spark, folder, "purchases"), LOG_KEY)
     return new.select(*LOG_KEY, *PURCHASE_VALUES)
 
@@ -67,15 +67,14 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored purchase's id beside the gapless id that it would get in chain order."""
     purchases = read_table(spark, folder, "purchases").withColumnRenamed("id", "stored_id")
     ordering = Ordering.fit(purchases, [], [*CHAIN_ORDER, "stored_id"])
-    numbered = indexer.assign_ids(purchases, spark.range(0), ordering)
-    return numbered.select("stored_id", *CHAIN_ORDER, "id")
+    return deliveries.assign_ids(purchases, ordering).select("stored_id", *CHAIN_ORDER, "id")
 
 
 def batch_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The watched logs in each range from the export's first block to its last, to size work."""
-    export = Export.read(spark, folder)
-    first, head = blocks.block_span(export.blocks)
-    return blocks.count_per_range(first or 0, head, events_found=export.watched())
+    chain = Chain.read(spark, folder)
+    first, head = blocks.block_span(chain.blocks)
+    return blocks.count_per_range(first or 0, head, events_found=chain.watched())
 
 
 def chain_head(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,30 +106,23 @@ def seed_products(spark: SparkSession, folder: str) -> DataFrame:
 def store_sales_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store and listed product, straight from the export without a warehouse."""
     store = hx.canonical("address").alias("contract_address")
-    sales = (
-        indexer.first_purchases(Export.read(spark, folder).judged(), also=[store])
-        .groupBy("contract_address", "product_id")
-        .agg(
-            F.count("*").alias("purchase_count"),
-            F.count_distinct("buyer_address").alias("buyer_count"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("price_wei").alias("total_revenue_wei"),
-            wei_to_eth(F.sum("price_wei")).alias("total_revenue_eth"),
-        )
-    )
-    named = reports.with_product_name(sales, read_table(spark, folder, "products"))
-    return named.select("contract_address", "product_id", "product_name", *sales.columns[2:])
+    purchases = deliveries.first_purchases(Chain.read(spark, folder).judged(), carried=[store])
+    return reports.store_sales(purchases, read_table(spark, folder, "products"))
 
 
 def _refreshed(spark: SparkSession, folder: str, report: reports.Report) -> DataFrame:
+    """Store a report of the warehouse's purchases, then merge the export's new ones into it."""
     stored, scratch = Warehouse(spark, folder).purchases, Scratch(spark, "refresh")
 
     def new_purchases() -> DataFrame:
-        with LogBatch.cached(Export.read(spark, folder).judged()) as batch:
+        with LogBatch.cached(Chain.read(spark, folder).judged()) as batch:
             return scratch.keep(batch.new_purchases(stored))
 
-    _, new = run_together(spark, lambda: refresh_report(report, stored.read(), scratch.path), new_purchases)
-    return refresh_report(report, stored.read().select(*new.columns).union(new), scratch.path)
+    def refresh(purchases: DataFrame) -> DataFrame:
+        return refresh_report(report, purchases, scratch.path)
+
+    new, _ = run_together(spark, new_purchases, lambda: refresh(stored.read()))
+    return refresh(stored.read().select(*new.columns).union(new))
 
 
 def refresh_daily_sales(spark: SparkSession, folder: str) -> DataFrame:

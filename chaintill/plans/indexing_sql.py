@@ -14,14 +14,19 @@ from chaintill.plans.common_sql import (
     spelled,
 )
 
-_START = "(SELECT CASE WHEN max(block_number) > 0 THEN max(block_number) + 1 ELSE 0 END FROM raw_logs)"
+_START = "(SELECT if(max(block_number) > 0, max(block_number) + 1, 0) FROM raw_logs)"
 _HEAD = "(SELECT max(block_number) FROM chain_blocks)"
-_NEW_PURCHASES = f"(SELECT * FROM {first_delivery(DECODABLE, PURCHASE)} ANTI JOIN purchases USING ({KEY}))"
+_NEW_PURCHASES = f"""(
+    SELECT * FROM {first_delivery(DECODABLE, PURCHASE)} ANTI JOIN purchases USING ({KEY})
+)"""
 _OLD_AND_NEW = f"""(
     SELECT {PURCHASE}, false AS is_new FROM purchases
     UNION ALL SELECT {PURCHASE}, true FROM {_NEW_PURCHASES}
 )"""
-_OUTCOME = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END"
+_OUTCOME = """
+    CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated'
+         ELSE 'unchanged' END
+"""
 
 
 def _ranges(start: str) -> str:
@@ -75,12 +80,14 @@ NEW_ROWS_ONLY = f"SELECT * FROM {_NEW_PURCHASES}"
 
 ASSIGN_IDS = """
     SELECT id AS stored_id, block_number, log_index, transaction_hash,
-           row_number() OVER (ORDER BY block_number, log_index, transaction_hash, purchases.id) AS id
+           row_number() OVER (ORDER BY block_number, log_index, transaction_hash, purchases.id)
+               AS id
     FROM purchases
 """
 
 CHAIN_HEAD = f"""
-    SELECT max(block_number) AS chain_head, arg_max_null(block_timestamp, block_number) AS head_timestamp
+    SELECT max(block_number) AS chain_head,
+           arg_max_null(block_timestamp, block_number) AS head_timestamp
     FROM {BLOCK_TIMES}
 """
 
@@ -99,7 +106,8 @@ INIT_WAREHOUSE = f"""
     SELECT *, false AS is_new FROM products
     UNION ALL
     SELECT product_id, name, (milli_eth * 1000000000000000)::{WEI}, true
-    FROM (VALUES (1, 'Coffee', 1), (2, 'Sandwich', 5), (3, 'Pizza', 10), (4, 'Burger', 8), (5, 'Salad', 6))
+    FROM (VALUES (1, 'Coffee', 1), (2, 'Sandwich', 5), (3, 'Pizza', 10), (4, 'Burger', 8),
+        (5, 'Salad', 6))
          AS defaults (product_id, name, milli_eth)
     ANTI JOIN products USING (product_id)
 """

@@ -1,6 +1,15 @@
 """The results of the lookups, audits and repair, stated in DuckDB SQL."""
 
-from chaintill.plans.common_sql import ACCEPTED_PURCHASES, HAS_KEY, KEY, PURCHASE, RAW_LOG, bare, decoded, spelled
+from chaintill.plans.common_sql import (
+    ACCEPTED_PURCHASES,
+    HAS_KEY,
+    KEY,
+    PURCHASE,
+    RAW_LOG,
+    bare,
+    decoded,
+    spelled,
+)
 
 
 def _lookups(table: str, values: str, **conditions: str) -> str:
@@ -11,16 +20,23 @@ def _lookups(table: str, values: str, **conditions: str) -> str:
 
 
 def _values(table: str, buyer: str) -> str:
-    return f"({table}.block_number, {buyer}, {table}.product_id, {table}.price_wei, {table}.quantity, {table}.event_timestamp)"
+    return f"""(
+        {table}.block_number, {buyer}, {table}.product_id, {table}.price_wei, {table}.quantity,
+        {table}.event_timestamp
+    )"""
 
 
-_DECODED_RAW_LOGS = f"(SELECT written_hash AS transaction_hash, log_index, {PURCHASE} FROM {decoded('raw_logs')})"
+_DECODED_RAW_LOGS = f"""(
+    SELECT written_hash AS transaction_hash, log_index, {PURCHASE} FROM {decoded("raw_logs")}
+)"""
 
 LOOKUP_RAW_LOGS = _lookups(
     "raw_logs",
     RAW_LOG,
     blocks="block_number >= (SELECT max(block_number) - 100 FROM raw_logs)",
-    contract="lower(contract_address) = (SELECT lower(arg_min(contract_address, id)) FROM raw_logs)",
+    contract="""
+        lower(contract_address) = (SELECT lower(arg_min(contract_address, id)) FROM raw_logs)
+    """,
     time="block_timestamp >= '2025-04-08' AND block_timestamp < '2025-04-10'",
     key=f"({KEY}) = (SELECT arg_max(({KEY}), id) FROM raw_logs)",
 )
@@ -44,7 +60,8 @@ RECONCILE_CALLS_LOGS = f"""
                      AND calls.quantity = logs.quantity AND value_wei = price_wei) THEN 'matched'
         ELSE 'mismatch'
     END AS status
-    FROM (SELECT * REPLACE (lower(transaction_hash) AS transaction_hash) FROM {ACCEPTED_PURCHASES}) AS calls
+    FROM (SELECT * REPLACE (lower(transaction_hash) AS transaction_hash) FROM {ACCEPTED_PURCHASES})
+        AS calls
     FULL JOIN {decoded("chain_logs")} AS logs USING (transaction_hash)
     GROUP BY transaction_hash
 """
@@ -59,7 +76,8 @@ RECONCILE_WAREHOUSE = f"""
           <> {_values("purchases", "lower(purchases.buyer_address)")} THEN 'differs'
     END AS problem
     FROM raw_logs LEFT JOIN {_DECODED_RAW_LOGS} AS again USING ({KEY})
-    FULL JOIN (SELECT *, (SELECT min(block_number) FROM raw_logs) AS oldest FROM purchases) AS purchases
+    FULL JOIN (SELECT *, (SELECT min(block_number) FROM raw_logs) AS oldest FROM purchases)
+        AS purchases
     USING ({KEY})
     WHERE problem IS NOT NULL
 """
@@ -106,6 +124,7 @@ INGEST_FRESHNESS = """
            list_sort(list(delay))[(count(delay) + 1) // 2] AS p50_seconds,
            list_sort(list(delay))[(95 * count(delay) + 99) // 100] AS p95_seconds,
            max(delay) AS max_seconds
-    FROM (SELECT *, (epoch_us(indexed_at) - epoch_us(event_timestamp)) / 1e6 AS delay FROM purchases)
+    FROM (SELECT *, (epoch_us(indexed_at) - epoch_us(event_timestamp)) / 1e6 AS delay
+        FROM purchases)
     GROUP BY ALL
 """

@@ -4,10 +4,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintill.jobs.indexer import Export
-from chaintill.operators import polls as poll_operators
 from chaintill.operators import reports
+from chaintill.operators.polls import sliding_event_rate, status_board
 from chaintill.schemas import LOG_KEY, RAW_LOG_VALUES
+from chaintill.session import run_together
+from chaintill.sources.chain import Chain
 from chaintill.sources.replay import Replay, play
 from chaintill.sources.tables import read_table, read_tables
 from chaintill.sources.warehouse import Warehouse
@@ -16,7 +17,7 @@ from chaintill.streaming import boards
 from chaintill.streaming.balances import ContractBalances
 from chaintill.streaming.confirmations import CONFIRMATIONS, store_confirmations
 from chaintill.streaming.dedupe import UniqueLogs
-from chaintill.streaming.indexer import index_stream
+from chaintill.streaming.indexer import LogFollower
 from chaintill.streaming.sinks import current_rows
 
 _REPORTED = ["id", "buyer_address", "product_id", "price_wei", "quantity", "event_timestamp"]
@@ -24,13 +25,11 @@ _REPORTED = ["id", "buyer_address", "product_id", "price_wei", "quantity", "even
 
 def stream_index(spark: SparkSession, folder: str) -> DataFrame:
     """The raw logs that the streaming indexer stores, each with its purchase's amount if any."""
-    export, warehouse = Export.read(spark, folder), Warehouse.scratch(spark)
-    job = partial(
-        index_stream, read_blocks=lambda: export.blocks, contracts=export.contracts, warehouse=warehouse
-    )
-    play([job], Replay(export.logs, "received_at"))
-    amounts = warehouse.purchases.read().select(*LOG_KEY, "price_wei")
-    return warehouse.raw_logs.read().select(*LOG_KEY, *RAW_LOG_VALUES).join(amounts, LOG_KEY, "left")
+    chain, warehouse = Chain.read(spark, folder), Warehouse.scratch(spark)
+    indexer = LogFollower(lambda: chain.blocks, chain.contracts, warehouse)
+    play([indexer.follow], Replay(chain.logs, "received_at"))
+    raw_logs = warehouse.raw_logs.read().select(*LOG_KEY, *RAW_LOG_VALUES)
+    return raw_logs.join(warehouse.purchases.read().select(*LOG_KEY, "price_wei"), LOG_KEY, "left")
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +44,12 @@ def _live_reports(spark: SparkSession, folder: str, *wanted: reports.Report) ->
     needs_catalog = any(report.needs_catalog for report in wanted)
     products = read_table(spark, folder, "products") if needs_catalog else None
     output = Scratch(spark, "boards").path
-    jobs = [partial(boards.follow_report, folder=output, report=r, products=products) for r in wanted]
-    play(jobs, Replay(purchases, "id"))
-    return [current_rows(boards.board(spark, output, r.name), r.rows(purchases, products)) for r in wanted]
+    follow = partial(boards.follow_report, folder=output, products=products)
+    play([partial(follow, report=report) for report in wanted], Replay(purchases, "id"))
+    return [
+        current_rows(boards.board(spark, output, report.name), report.rows(purchases, products))
+        for report in wanted
+    ]
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,19 +83,20 @@ def stream_indexer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """The live board of each indexer's position and lag once all polls have arrived."""
     polls, output = read_table(spark, folder, "indexer_polls"), Scratch(spark, "boards").path
     play([partial(boards.follow_indexer_status, folder=output)], Replay(polls, "ts"))
-    return current_rows(boards.board(spark, output, "indexer_status"), poll_operators.status_board(polls))
+    return current_rows(boards.board(spark, output, "indexer_status"), status_board(polls))
 
 
 def stream_event_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each indexer's polls, failures and events per sliding minute once all polls have arrived."""
     polls, output = read_table(spark, folder, "indexer_polls"), Scratch(spark, "boards").path
     play([partial(boards.follow_event_rate, folder=output)], Replay(polls, "ts"))
-    return current_rows(boards.board(spark, output, "event_rate"), poll_operators.sliding_event_rate(polls))
+    return current_rows(boards.board(spark, output, "event_rate"), sliding_event_rate(polls))
 
 
 def stream_contract_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's live counters and balance once all calls have arrived."""
-    calls, products, owners = read_tables(spark, folder, "contract_calls", "products", "contract_owners")
+    names = ("contract_calls", "products", "contract_owners")
+    calls, products, owners = read_tables(spark, folder, *names)
     balances = ContractBalances(spark, Scratch(spark, "balances").path, products, owners)
     play([balances.follow], Replay(calls, "block_number"))
     return balances.read().drop("last_block")
@@ -103,9 +106,11 @@ def stream_call_log_match(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase calls whose log arrived within ten minutes, matched stream to stream."""
     calls, logs = read_tables(spark, folder, "contract_calls", "chain_logs")
     output = Scratch(spark, "confirmations").path
-    play(
-        [partial(store_confirmations, folder=output)],
-        Replay(calls.select("transaction_hash", "method", "value_wei", "block_timestamp"), "block_timestamp"),
-        Replay(logs.select(*LOG_KEY, "topics", "received_at"), "received_at"),
+    called = calls.select("transaction_hash", "method", "value_wei", "block_timestamp")
+    replays = run_together(
+        spark,
+        lambda: Replay(called, "block_timestamp"),
+        lambda: Replay(logs.select(*LOG_KEY, "topics", "received_at"), "received_at"),
     )
+    play([partial(store_confirmations, folder=output)], *replays)
     return spark.read.schema(CONFIRMATIONS).parquet(output)

@@ -28,7 +28,8 @@ STREAM_INDEX = f"""
 """
 
 _KEYED_LOGS = f"""(
-    SELECT * REPLACE ({spelled("transaction_hash")} AS transaction_hash) FROM chain_logs WHERE {HAS_KEY}
+    SELECT * REPLACE ({spelled("transaction_hash")} AS transaction_hash) FROM chain_logs
+    WHERE {HAS_KEY}
 )"""
 
 STREAM_DEDUP = f"SELECT * FROM {first_delivery(_KEYED_LOGS, 'received_at, block_number, data')}"
@@ -44,7 +45,8 @@ STREAM_INDEXER_LAG = f"""
 STREAM_EVENT_RATE = """
     SELECT instance, window_start, count(*) AS poll_count, count(error) AS failed_polls,
            coalesce(sum(events_seen), 0)::BIGINT AS events_per_minute
-    FROM (SELECT *, time_bucket(INTERVAL 15 SECOND, ts) - to_seconds(unnest([0, 15, 30, 45])) AS window_start
+    FROM (SELECT *, time_bucket(INTERVAL 15 SECOND, ts) - to_seconds(unnest([0, 15, 30, 45]))
+        AS window_start
           FROM (SELECT DISTINCT * FROM indexer_polls))
     GROUP BY ALL
 """

@@ -98,7 +98,8 @@ def wei_to_eth(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The day and the hour under which the reports count each purchase, for drilling down."""
-    return _purchases(spark, folder).select("id", "event_timestamp", reports.sale_date(), reports.sale_hour())
+    buckets = [reports.sale_date(), reports.sale_hour()]
+    return _purchases(spark, folder).select("id", "event_timestamp", *buckets)
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +110,8 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
 def sql_wei_to_eth(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase's amount in wei and in ETH, converted by the SQL function."""
     sql.register_wei_to_eth(spark)
-    return _purchases(spark, folder).selectExpr("id", "price_wei", "wei_to_eth(price_wei) AS price_eth")
+    statement = "SELECT id, price_wei, wei_to_eth(price_wei) AS price_eth FROM {purchases}"
+    return spark.sql(statement, purchases=_purchases(spark, folder))
 
 
 def sql_recent_purchases(spark: SparkSession, folder: str) -> DataFrame:

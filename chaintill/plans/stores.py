@@ -31,7 +31,8 @@ def price_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def settle_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The amount due, the amount paid and the refund of every accepted purchase."""
     calls, products = _priced_calls(spark, folder)
-    return ledger.settlements(ledger.accepted_purchases(calls, products, "contract_address", "sender"))
+    accepted = ledger.accepted_purchases(calls, products, "contract_address", "sender")
+    return ledger.settlements(accepted)
 
 
 def purchase_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,8 @@ def purchase_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def authorize_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     """For each withdrawal, whether the contract's owner sent it."""
-    return ledger.authorize_withdrawals(*read_tables(spark, folder, "contract_calls", "contract_owners"))
+    calls, owners = read_tables(spark, folder, "contract_calls", "contract_owners")
+    return ledger.authorize_withdrawals(calls, owners)
 
 
 def contract_totals(spark: SparkSession, folder: str) -> DataFrame:

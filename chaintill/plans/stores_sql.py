@@ -6,8 +6,10 @@ from chaintill.schemas import PURCHASE_TOPIC
 _IN_ORDER = "ORDER BY block_number, tx_index, transaction_hash"
 
 _CALLS = """(
-    SELECT DISTINCT * REPLACE (lower(contract_address) AS contract_address, lower(sender) AS sender),
-           lower(contract_address) IN (SELECT lower(contract_address) FROM contract_owners) AS is_known,
+    SELECT DISTINCT * REPLACE (lower(contract_address) AS contract_address,
+        lower(sender) AS sender),
+           lower(contract_address) IN (SELECT lower(contract_address) FROM contract_owners)
+               AS is_known,
            (lower(contract_address), lower(sender))
                IN (SELECT (lower(contract_address), lower(owner)) FROM contract_owners) AS by_owner
     FROM contract_calls
@@ -22,9 +24,11 @@ _BOOKED = f"""(
         FROM (
             SELECT calls.*, due, coalesce(due, 0)::{WEI} AS kept_wei,
                    coalesce(calls.method = 'withdraw' AND by_owner, false) AS empties,
-                   sum(empties::INT) OVER (PARTITION BY contract_address {_IN_ORDER}) - empties::INT AS period
+                   sum(empties::INT) OVER (PARTITION BY contract_address {_IN_ORDER}) - empties::INT
+                       AS period
             FROM {_CALLS} AS calls
-            LEFT JOIN (SELECT transaction_hash, due FROM {ACCEPTED_PURCHASES}) USING (transaction_hash)
+            LEFT JOIN (SELECT transaction_hash, due
+                FROM {ACCEPTED_PURCHASES}) USING (transaction_hash)
         )
     )
 )"""
@@ -34,7 +38,8 @@ CONTRACT_LEDGER = f"""
            coalesce(sum(value_wei) FILTER (due IS NOT NULL), 0)::{WEI} AS total_revenue_wei,
            count(*) FILTER (method IN ('purchase', 'withdraw') AND due IS NULL AND NOT empties)
                AS rejected_calls,
-           coalesce(sum(value_wei - due), 0)::{WEI} AS refunded_wei, sum(withdrawn_wei) AS withdrawn_wei,
+           coalesce(sum(value_wei - due), 0)::{WEI} AS refunded_wei,
+           sum(withdrawn_wei) AS withdrawn_wei,
            last(balance_wei {_IN_ORDER}) AS balance_wei
     FROM {_BOOKED} GROUP BY ALL
 """
@@ -67,17 +72,21 @@ SETTLE_PURCHASES = f"""
 
 PURCHASE_EVENTS = f"""
     SELECT transaction_hash, block_number, contract_address AS address,
-           ['{PURCHASE_TOPIC}', '0x' || lpad(sender[3:], 64, '0'), printf('0x%064x', product_id)] AS topics,
+           ['{PURCHASE_TOPIC}', '0x' || lpad(sender[3:], 64, '0'), printf('0x%064x', product_id)]
+               AS topics,
            '0x' || lpad(lower(hex(value_wei::HUGEINT)), 64, '0')
                 || printf('%064x%064x', quantity, epoch_us(block_timestamp) // 1000000) AS data
     FROM {ACCEPTED_PURCHASES}
-    WHERE product_id >= 0 AND value_wei >= 0 AND epoch_us(block_timestamp) >= 0 AND transaction_hash IN (
-        SELECT transaction_hash FROM contract_calls WHERE regexp_full_match(sender, '0x[0-9a-fA-F]{{40}}'))
+    WHERE product_id >= 0 AND value_wei >= 0 AND epoch_us(block_timestamp) >= 0
+      AND transaction_hash IN (
+        SELECT transaction_hash FROM contract_calls
+        WHERE regexp_full_match(sender, '0x[0-9a-fA-F]{{40}}'))
 """
 
 AUTHORIZE_WITHDRAWALS = f"""
     SELECT transaction_hash, contract_address, sender,
-           CASE WHEN by_owner THEN 'accepted' WHEN is_known THEN 'not_owner' ELSE 'unknown_contract' END
+           CASE WHEN by_owner THEN 'accepted' WHEN is_known THEN 'not_owner'
+               ELSE 'unknown_contract' END
                AS status
     FROM {_CALLS} WHERE method = 'withdraw'
 """
@@ -88,7 +97,8 @@ CONTRACT_TOTALS = f"""
 """
 
 RUNNING_TOTALS = f"""
-    SELECT transaction_hash, contract_address, block_number, count(*) OVER so_far AS total_purchases,
+    SELECT transaction_hash, contract_address, block_number,
+           count(*) OVER so_far AS total_purchases,
            sum(value_wei) OVER so_far AS total_revenue_wei
     FROM {ACCEPTED_PURCHASES}
     WINDOW so_far AS (PARTITION BY contract_address {_IN_ORDER})
@@ -97,7 +107,8 @@ RUNNING_TOTALS = f"""
 NET_REVENUE_DAILY = f"""
     SELECT contract_address, block_timestamp::DATE AS sale_date, count(due) AS accepted_calls,
            count(*) - count(due) AS rejected_calls, coalesce(sum(paid), 0)::{WEI} AS gross_wei,
-           coalesce(sum(paid - due), 0)::{WEI} AS refund_wei, coalesce(sum(due), 0)::{WEI} AS net_wei
+           coalesce(sum(paid - due), 0)::{WEI} AS refund_wei,
+           coalesce(sum(due), 0)::{WEI} AS net_wei
     FROM {_CALLS}
     LEFT JOIN (SELECT transaction_hash, due, value_wei AS paid FROM {ACCEPTED_PURCHASES})
     USING (transaction_hash)

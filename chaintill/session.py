@@ -8,7 +8,14 @@ from typing import Any
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Streams remember every key that they have seen, so their state must live on disk.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 DEFAULT_SETTINGS = {
+    STATE_STORE: STATE_ON_DISK,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A sum of wei that outgrows its type must fail rather than turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -49,6 +56,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended by the time this returns their results or raises the first error.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

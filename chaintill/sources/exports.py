@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintill.functions import times
 from chaintill.operators.blocks import in_blocks
 from chaintill.sources.manifests import STRICT_JSON
 from chaintill.sources.tables import AppendTable
+from chaintill.storage import Scratch
 
 LOG_LINE = """
     blockNumber string, transactionHash string, logIndex string, address string,
@@ -25,15 +27,20 @@ def _quantity(name: str, type_name: str) -> Column:
     return F.conv(digits, 16, 10).try_cast(type_name)
 
 
-def _read_lines(spark: SparkSession, path: str, schema: str, aside: AppendTable | None) -> DataFrame:
+def _read_lines(
+    spark: SparkSession, path: str, schema: str, aside: AppendTable | None
+) -> DataFrame:
     """The lines that fit `schema`. The others go `aside`, or fail the read if that is None."""
+    reader = spark.read.options(**STRICT_JSON)
     if aside is None:
-        return spark.read.schema(schema).options(mode="FAILFAST", **STRICT_JSON).json(path)
-    options = {"columnNameOfCorruptRecord": "line", **STRICT_JSON}
-    parsed = F.from_json("value", f"{schema}, line string", options)
-    # As a generator the parse runs once per line, and isn't copied into each filter on it.
-    lines = spark.read.text(path).select("_metadata.file_path", F.inline(F.array(parsed)))
-    aside.append_absent(lines.where(F.col("line").isNotNull()).select("file_path", "line"))
+        return reader.json(path, schema, mode="FAILFAST")
+    parsed = reader.json(path, f"{schema}, line string", columnNameOfCorruptRecord="line")
+    # Spark judges a line only by the fields that a query uses. Keeping the parse gives each line
+    # one verdict, and the text is read only once.
+    lines = Scratch(spark, "export").keep(parsed.select("*", "_metadata.file_path"))
+    unreadable = lines.where(F.col("line").isNotNull()).select("file_path", "line")
+    if not unreadable.isEmpty():
+        aside.append_absent(unreadable)
     return lines.where(F.col("line").isNull())
 
 
@@ -56,18 +63,35 @@ def read_log_export(
     return in_blocks(logs, from_block, to_block)
 
 
-def read_block_export(spark: SparkSession, path: str, aside: AppendTable | None = None) -> DataFrame:
+def read_block_export(
+    spark: SparkSession, path: str, aside: AppendTable | None = None
+) -> DataFrame:
     """Each exported block once, with its time in epoch seconds. Pending blocks have no number."""
     headers = _read_lines(spark, path, BLOCK_LINE, aside).select(
         _quantity("number", "bigint").alias("block_number"),
         _quantity("timestamp", "bigint").alias("block_epoch"),
     )
-    return headers.dropna().distinct()
+    return headers.groupBy("block_number").agg(F.min("block_epoch").alias("block_epoch")).dropna()
+
+
+def load_logs(
+    spark: SparkSession,
+    path: str,
+    folder: str,
+    from_block: int | None = None,
+    to_block: int | None = None,
+) -> int:
+    """Add an export's logs to a folder's `chain_logs` as received now, and return their number.
+
+    Each line is a delivery, so loading a file twice delivers its logs twice. The indexer still
+    stores each of them once.
+    """
+    logs = read_log_export(spark, path, from_block, to_block, unreadable_lines(spark, folder))
+    delivered = logs.withColumn("received_at", times.now())
+    return AppendTable(spark, folder, "chain_logs").append(delivered)
 
 
-def load_blocks(spark: SparkSession, path: str, folder: str) -> DataFrame:
-    """Add an export's new blocks to a folder's `chain_blocks`, and return that table."""
-    table = AppendTable(spark, folder, "chain_blocks")
+def load_blocks(spark: SparkSession, path: str, folder: str) -> int:
+    """Add an export's new blocks to a folder's `chain_blocks`, and return their number."""
     blocks = read_block_export(spark, path, unreadable_lines(spark, folder))
-    table.append_absent(blocks, ["block_number"])
-    return table.read()
+    return AppendTable(spark, folder, "chain_blocks").append_absent(blocks, ["block_number"])

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintill.functions import hexadecimal as hx
+from chaintill.sources.tables import read_table, table_path
+from chaintill.storage import exists
 
 # Fields are read as VARIANT first, so that one of the wrong type doesn't spoil the others.
 _ENVELOPE = """
@@ -22,10 +24,19 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON file under a folder as (`file_path`, `manifest`)."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = reader.text(folder, wholetext=True)
     return files.select(F.col("_metadata.file_path"), F.col("value").alias("manifest"))
 
 
+def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's manifests: its table `contract_manifests`, or else the files in `manifests/`."""
+    files = f"{folder}/manifests"
+    if not exists(spark, table_path(folder, "contract_manifests")) and exists(spark, files):
+        return read_manifest_files(spark, files)
+    return read_table(spark, folder, "contract_manifests")
+
+
 def parse_manifests(manifests: DataFrame) -> DataFrame:
     """Each file's contract, ABI and deployment time, and its `problem` if it is unusable."""
     # The JSON reader stops after one value. A field behind the manifest exposes trailing text.

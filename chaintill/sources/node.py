@@ -36,6 +36,8 @@ class NodeError(OSError):
 
 @dataclass(frozen=True)
 class HttpTransport:
+    """Posts each batch of requests to a node's HTTP endpoint."""
+
     url: str
     timeout_seconds: float = 30
 
@@ -52,6 +54,10 @@ def _number(quantity: str | None) -> int | None:
     return None if quantity is None else int(quantity, 16)
 
 
+def _range_filter(from_block: int, to_block: int) -> dict:
+    return {"fromBlock": hex(from_block), "toBlock": hex(to_block)}
+
+
 @dataclass(frozen=True)
 class Node:
     """A node behind a transport. Requests travel in batches, and failed ones are sent again."""
@@ -92,24 +98,26 @@ class Node:
                 return [results[number] for number in range(len(arguments))]
         raise NodeError(f"{method} failed {self.attempts} times: {problem}")
 
-    def fetch_logs(self, batches: Iterator[pa.RecordBatch], wanted: dict) -> Iterator[pa.RecordBatch]:
+    def fetch_logs(
+        self, batches: Iterator[pa.RecordBatch], wanted: dict
+    ) -> Iterator[pa.RecordBatch]:
         """The logs that match the filter `wanted` in each block range, with their block's time.
 
         Rows are only handed on once their request has succeeded, so a retry doubles none.
         """
         for batch in batches:
             for start in range(0, batch.num_rows, self.batch_size):
-                filters = [
-                    [{**wanted, "fromBlock": hex(span["from_block"]), "toBlock": hex(span["to_block"])}]
-                    for span in batch.slice(start, self.batch_size).to_pylist()
-                ]
+                ranges = batch.slice(start, self.batch_size).to_pylist()
+                filters = [[wanted | _range_filter(**blocks)] for blocks in ranges]
                 if logs := [log for found in self.call("eth_getLogs", filters) for log in found]:
                     yield self._with_block_times(logs)
 
     def _with_block_times(self, logs: list[dict]) -> pa.RecordBatch:
         blocks = list({log["blockNumber"] for log in logs})
         headers = self.call("eth_getBlockByNumber", [[block, False] for block in blocks])
-        epochs = {block: _number(found["timestamp"]) for block, found in zip(blocks, headers) if found}
+        epochs = {
+            block: _number(header["timestamp"]) for block, header in zip(blocks, headers) if header
+        }
         columns = [
             [_number(log["blockNumber"]) for log in logs],
             [log.get("transactionHash") for log in logs],

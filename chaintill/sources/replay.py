@@ -9,11 +9,13 @@ from pyspark.sql.types import TimestampNTZType
 
 from chaintill import storage
 from chaintill.functions import times
-from chaintill.session import overridden, run_together
+from chaintill.session import STATE_IN_MEMORY, STATE_ON_DISK, STATE_STORE, overridden, run_together
 
 BATCHES = 3
 # Every state partition writes files in every batch, so a short history gets few of them.
 _ROWS_PER_STATE_PARTITION = 50_000
+# The state of at most this many rows fits into the memory of any executor.
+_MAX_ROWS_IN_MEMORY = 1_000_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -31,9 +33,12 @@ class Replay:
         if rows.schema[order].dataType == TimestampNTZType():
             position = times.epoch_micros(position)
         shares = [(at + 1) / batches for at in range(batches)]
-        self.row_count, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
-        batch = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(self._scratch / "waiting")
+        batch_ends = F.percentile_approx(position, shares, accuracy=100)
+        self.row_count, ends = rows.agg(F.count("*"), batch_ends).first()
+        # A row without a position comes with the first batch.
+        passed = [F.when(position > end, 1).otherwise(0) for end in (ends or [])[:-1]]
+        batched = rows.withColumn("batch", sum(passed, F.lit(0)))
+        batched.write.partitionBy("batch").parquet(self._scratch / "waiting")
         written = storage.list_names(self.spark, self._scratch / "waiting")
         self._waiting = [at for at in range(batches) if f"batch={at}" in written]
         storage.make_folder(self.spark, self._scratch / "arrived")
@@ -60,9 +65,10 @@ def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> Non
     checkpoints, and they never see a batch that has only half arrived.
     """
     spark = replays[0].spark
-    needed = sum(replay.row_count for replay in replays) // _ROWS_PER_STATE_PARTITION + 2
+    rows = sum(replay.row_count for replay in replays)
     settings = {
-        _PARTITIONS: min(needed, int(spark.conf.get(_PARTITIONS))),
+        _PARTITIONS: min(rows // _ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(_PARTITIONS))),
+        STATE_STORE: STATE_IN_MEMORY if rows <= _MAX_ROWS_IN_MEMORY else STATE_ON_DISK,
         # The next batch follows at once and evicts old state itself.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }

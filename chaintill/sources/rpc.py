@@ -16,7 +16,10 @@ from chaintill.sources.node import FETCHED_LOGS, Node
 
 
 def fetch_logs(
-    ranges: DataFrame, node: Node, topic: str = PURCHASE_TOPIC, addresses: Sequence[str] | None = None
+    ranges: DataFrame,
+    node: Node,
+    topic: str = PURCHASE_TOPIC,
+    addresses: Sequence[str] | None = None,
 ) -> DataFrame:
     """The logs of one event in each block range, from `addresses` or else from any contract.
 

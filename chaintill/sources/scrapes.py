@@ -24,18 +24,23 @@ _SAMPLE_LINE = (
     rf"(?s)^{_BLANKS}([a-zA-Z_:][\w:]*+)(?:{_BLANKS}\{{({_LABELS})\}}{_BLANKS}|[ \t]++)"
     rf"({_NUMBER})(?:[ \t]++[+-]?+\d++)?+{_BLANKS}\z"
 )
-_TIDY_LABEL = rf'^(?!job=|instance=)\w++="[^"\\]*+"\z'
+# A single label that needs neither respelling nor renaming, as most are.
+_TIDY_LABEL = r'^(?!job=|instance=)\w++="[^"\\]*+"\z'
 
 
 def _sorted_labels(written: Column) -> Column:
     """Labels sorted by name. A line's own job and instance give way to the scrape's."""
 
-    def named(label: Column) -> Column:
-        name = F.regexp_replace(F.regexp_extract(label, r"^\w+", 0), r"^(job|instance)\z", "exported_$1")
-        return F.struct(name.alias("name"), F.substr(label, F.instr(label, '"')).alias("quoted"))
+    def taken_apart(label: Column) -> Column:
+        name = F.regexp_extract(label, r"^\w+", 0)
+        return F.struct(
+            F.regexp_replace(name, r"^(job|instance)\z", "exported_$1").alias("name"),
+            F.substr(label, F.instr(label, '"')).alias("quoted"),
+        )
 
-    labels = F.transform(F.regexp_extract_all(written, F.lit(f"(?s){_LABEL}"), 0), named)
-    spelled = F.transform(F.sort_array(labels), lambda pair: F.concat_ws("=", pair["name"], pair["quoted"]))
+    labels = F.regexp_extract_all(written, F.lit(f"(?s){_LABEL}"), 0)
+    in_order = F.sort_array(F.transform(labels, taken_apart))
+    spelled = F.transform(in_order, lambda label: F.concat_ws("=", label["name"], label["quoted"]))
     already_tidy = (written == "") | written.rlike(_TIDY_LABEL)
     return F.when(already_tidy, written).otherwise(F.array_join(spelled, ","))
 
@@ -89,12 +94,11 @@ class SampleStore:
         lines = parse_lines(scrapes).persist()
         malformed = lines.where(F.col("value").isNull())
         try:
-            return tuple(
-                run_together(
-                    self.spark,
-                    lambda: self.samples.append_absent(first_samples(lines), SAMPLE_KEY),
-                    lambda: self.malformed_lines.append_absent(malformed, [*SCRAPE_KEY, "line_number"]),
-                )
+            samples, set_aside = run_together(
+                self.spark,
+                lambda: self.samples.append_absent(first_samples(lines), SAMPLE_KEY),
+                lambda: self.malformed_lines.append_absent(malformed, [*SCRAPE_KEY, "line_number"]),
             )
+            return samples, set_aside
         finally:
             lines.unpersist()

@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chaintill import storage
-from chaintill.operators.dedupe import absent_from
+from chaintill.operators.joins import absent_from
 from chaintill.schemas import TABLES
 
-# The keys of at most this many rows, some 20 MB, may be broadcast.
-MAX_BROADCAST_KEYS = 200_000
-# Below this size, shuffling a table's keys costs less than avoiding it.
-LARGE_TABLE_BYTES = 64 * 2**20
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -74,30 +69,15 @@ class AppendTable:
         self._writer(counted).mode("append").parquet(self.path)
         return written.get["rows"]
 
-    def append_absent(
-        self, rows: DataFrame, key: Sequence[str] | None = None, count: int | None = None
-    ) -> int:
+    def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> int:
         """Add the rows that `absent` finds, so that a repeated or half-done write converges."""
-        return self.append(self.absent(rows, key, count))
-
-    def absent(
-        self, rows: DataFrame, key: Sequence[str] | None = None, count: int | None = None
-    ) -> DataFrame:
-        """The rows whose `key` isn't stored. Without a key, whole rows are compared.
+        return self.append(self.absent(rows, key))
 
-        `count` is an upper bound on the number of rows. The keys of a small batch are broadcast
-        to a large table's files, so that a stream doesn't shuffle all stored keys every time.
-        Any other batch is joined in the ordinary way.
-        """
+    def absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+        """The rows whose `key` isn't stored. Without a key, whole rows are compared."""
         if not self.exists():
             return rows
-        stored = self.read()
-        if key is None:
-            return absent_from(rows, stored, self.schema.names, nullable=True)
-        few = count is not None and count <= MAX_BROADCAST_KEYS
-        if few and storage.size_in_bytes(self.spark, self.path) > LARGE_TABLE_BYTES:
-            stored = stored.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
-        return absent_from(rows, stored, key)
+        return absent_from(rows, self.read(), key or self.schema.names, nullable=key is None)
 
     def _first_folder(self) -> str:
         return self.path

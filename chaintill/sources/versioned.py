@@ -1,29 +1,39 @@
 """Results that are replaced or updated, kept as numbered Parquet folders.
 
 Overwriting a folder leaves readers with nothing while the job runs, and for good if it fails.
-Here each write goes to a new folder, which counts once Spark has put `_SUCCESS` into it.
+Here each write goes to a new folder, which counts once Spark has put `_SUCCESS` into it:
+
+    daily_sales/v0000000007-full-1200      all rows, as of mark 1200
+    daily_sales/v0000000008-changes-1350   the rows that changed up to mark 1350
+    daily_sales/_latest                    the name of the newest full version, for other tools
 """
 
 import re
+from collections import deque
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chaintill import storage
-from chaintill.operators.dedupe import absent_from
+from chaintill.operators.joins import absent_from
 from chaintill.session import run_together
 
-# After this many versions of changes, the next update writes the whole table again.
+# After this many versions of changes, an update also writes the whole table again.
 MAX_PENDING_CHANGES = 16
+# A long-running writer keeps this many of its own versions, so that slow readers can finish.
+KEPT_VERSIONS = 100
 
-_FOLDER_NAME = re.compile(r"v(\d{10})_(full|changes)_(-?\d+|none)")
+_FOLDER_NAME = re.compile(r"v(\d{10})-(full|changes)(?:-(-?\d+))?")
 
 
 class _Version(NamedTuple):
     path: str
+    number: int
+    is_full: bool
     mark: int | None
 
 
@@ -39,7 +49,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._schema = None
+        self._written_schema: StructType | None = None
+        self._written: deque[storage.NewFolder] = deque()
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -54,17 +65,16 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; later writes don't show in the result."""
-        current = self._current()
-        if not current:
+        paths = [version.path for version in self._current()]
+        if not paths:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        full = self._load(current[:1])
-        if len(current) == 1:
+        schema = self._written_schema or self.spark.read.parquet(paths[0]).schema
+        full = self.spark.read.schema(schema).parquet(paths[0])
+        if len(paths) == 1:
             return full
-        values = F.struct(*[name for name in full.columns if name not in self.key])
-        # Folder names begin with the version number, so the greatest path is the newest.
-        newest = F.max_by(values, "_metadata.file_path").alias("newest")
-        changes = self._load(current[1:]).select("*", "_metadata").groupBy(*self.key).agg(newest)
-        return self._overlay(full, changes.select(*self.key, "newest.*"))
+        changes = self.spark.read.schema(schema).parquet(*paths[1:])
+        newest = changes if len(paths) == 2 else self._newest_per_key(changes)
+        return absent_from(full, changes, self.key).unionByName(newest).select(*schema.names)
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
@@ -74,46 +84,52 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, mark: int) -> None:
         """Add or replace rows by key, at a cost that follows the change rather than the table."""
         versions = len(self._current())
-        if versions == 0:
-            self._write(rows, "full", mark)
-            return
-        self._write(rows, "changes", mark)
+        self._write(rows, "changes" if versions else "full", mark)
         if versions >= MAX_PENDING_CHANGES:
             self._write(self.read(), "full", mark)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return absent_from(rows, changes, self.key).unionByName(changes).select(*rows.columns)
-
-    def _load(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*[version.path for version in versions])
-        self._schema = rows.schema
-        return rows
-
-    def _folders(self) -> list[re.Match]:
-        names = storage.list_names(self.spark, self.path)
-        return [match for name in names if (match := _FOLDER_NAME.fullmatch(name))]
+    def _newest_per_key(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in changes.columns if name not in self.key])
+        # Folder names begin with the version number, so the greatest path is the newest.
+        newest = F.max_by(values, "_metadata.file_path").alias("newest")
+        per_key = changes.select("*", "_metadata").groupBy(*self.key).agg(newest)
+        return per_key.select(*self.key, "newest.*")
+
+    def _versions(self) -> list[_Version]:
+        """All versions, finished or not, oldest first."""
+        versions = []
+        for name in storage.list_names(self.spark, self.path):
+            if match := _FOLDER_NAME.fullmatch(name):
+                number, kind, mark = match.groups()
+                mark = None if mark is None else int(mark)
+                versions.append(_Version(f"{self.path}/{name}", int(number), kind == "full", mark))
+        return versions
 
     def _current(self) -> list[_Version]:
         """The finished versions from the latest full one on."""
         current = []
-        for folder in reversed(self._folders()):
-            _, kind, mark = folder.groups()
-            path = f"{self.path}/{folder.group()}"
-            if storage.exists(self.spark, f"{path}/_SUCCESS"):
-                current.insert(0, _Version(path, None if mark == "none" else int(mark)))
-                if kind == "full":
+        for version in reversed(self._versions()):
+            if storage.exists(self.spark, f"{version.path}/_SUCCESS"):
+                current.insert(0, version)
+                if version.is_full:
                     break
         return current
 
     def _write(self, rows: DataFrame, kind: str, mark: int | None) -> None:
-        number = max((int(folder.group(1)) for folder in self._folders()), default=0) + 1
+        number = max((version.number for version in self._versions()), default=0) + 1
+        name = f"v{number:010d}-{kind}" + ("" if mark is None else f"-{mark}")
+        folder = storage.NewFolder(self.spark, f"{self.path}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/v{number:010d}_{kind}_{'none' if mark is None else mark}")
-        self._schema = rows.schema
+        writer.mode("append").parquet(folder.path)
+        if kind == "full":
+            storage.write_text(self.spark, f"{self.path}/_latest", name)
+        self._written_schema = rows.schema
+        self._written.append(folder)
+        if len(self._written) > KEPT_VERSIONS:
+            self._written.popleft().remove()
 
 
-def publish(folder: str, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def publish(folder: str, **results: DataFrame) -> dict[str, DataFrame]:
     """Replace each named result in its own subfolder, and return them as written."""
     spark = next(iter(results.values())).sparkSession
     writes = [

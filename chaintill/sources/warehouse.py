@@ -2,15 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from chaintill import storage
-from chaintill.operators.blocks import block_bucket, next_block
+from chaintill.operators.blocks import block_bucket, in_blocks
 from chaintill.session import run_together
 from chaintill.sources.tables import AppendTable, read_table
 
+TABLE_NAMES = ("raw_logs", "purchases", "products", "quarantine")
+
 
 class ChainTable(AppendTable):
     """A table of logs or purchases, laid out for the lookups that indexes serve in a database.
@@ -19,6 +22,31 @@ class ChainTable(AppendTable):
     and maximum prune blocks, times and ids further. A Bloom filter finds a transaction.
     """
 
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, reorg_blocks: int | None = None
+    ):
+        super().__init__(spark, folder, name)
+        self.reorg_blocks = reorg_blocks
+        self._highest: dict[str, int | None] = {}
+
+    def highest(self, column: str) -> int:
+        """The greatest stored value of a column, 0 if there are no rows.
+
+        Rows never leave, so the last answer rules out all older files by their statistics.
+        """
+        if self.exists():
+            rows, known = self.read(), self._highest.get(column)
+            candidates = rows if known is None else rows.where(F.col(column) >= known)
+            self._highest[column] = candidates.agg(F.max(column)).first()[0]
+        return self._highest.get(column) or 0
+
+    def rivals_of(self, first_block: int, last_block: int) -> DataFrame:
+        """The stored rows that could share a key with a log of these blocks."""
+        reach = self.reorg_blocks
+        if reach is None:
+            return self.read()
+        return in_blocks(self.read(), first_block - reach, last_block + reach)
+
     def _first_folder(self) -> str:
         return f"{self.path}/block_bucket=0"
 
@@ -27,19 +55,25 @@ class ChainTable(AppendTable):
             rows.withColumn("block_bucket", block_bucket())
             .sortWithinPartitions("block_bucket", "block_number")
             .write.partitionBy("block_bucket")
+            .option("parquet.enable.dictionary#transaction_hash", False)
             .option("parquet.bloom.filter.enabled#transaction_hash", True)
             .option("parquet.bloom.filter.adaptive.enabled", True)
         )
 
 
 class Warehouse:
-    """The tables in `folder`. Opening a warehouse writes nothing, and absent tables are empty."""
+    """The tables in `folder`. Opening a warehouse writes nothing, and absent tables are empty.
+
+    A new log's key is checked against all stored keys, because a reorganisation of the chain can
+    deliver it again from any block. If the chain never moves a log by more than `reorg_blocks`,
+    saying so limits that check to the folders near the new logs.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, reorg_blocks: int | None = None):
         self.spark = spark
         self.folder = folder
-        self.raw_logs = ChainTable(spark, folder, "raw_logs")
-        self.purchases = ChainTable(spark, folder, "purchases")
+        self.raw_logs = ChainTable(spark, folder, "raw_logs", reorg_blocks)
+        self.purchases = ChainTable(spark, folder, "purchases", reorg_blocks)
         self.products = AppendTable(spark, folder, "products")
         self.quarantine = AppendTable(spark, folder, "quarantine")
         self._unfinished_note = f"{folder}/unfinished_from_block"
@@ -48,30 +82,36 @@ class Warehouse:
     def scratch(cls, spark: SparkSession, source: str = "", *copied: str) -> "Warehouse":
         """A warehouse for a trial run, holding copies of the named tables of `source`."""
         warehouse = cls(spark, storage.Scratch(spark, "warehouse").path)
-        if copied:
-            warehouse.copy_from(source, *copied)
+        warehouse.copy_from(source, *copied)
         return warehouse
 
-    def copy_from(self, source: str, *names: str) -> None:
-        """Take over whole tables from another folder, in this warehouse's layout.
+    def table(self, name: str) -> AppendTable:
+        if name not in TABLE_NAMES:
+            raise KeyError(f"A warehouse has no table {name}")
+        return getattr(self, name)
 
-        Small files are merged on the way, so this also compacts what a stream has written.
-        """
-        tables = {name: getattr(self, name) for name in names}
-        if present := [name for name, table in tables.items() if table.exists()]:
+    def copy_from(self, source: str, *names: str) -> None:
+        """Take over whole tables from another folder, in this warehouse's layout."""
+        if present := [name for name in names if self.table(name).exists()]:
             raise FileExistsError(f"{self.folder} already has {', '.join(present)}")
 
-        def copier(name: str):
-            return lambda: tables[name].append(read_table(self.spark, source, name))
+        def copy(name: str) -> None:
+            self.table(name).append(read_table(self.spark, source, name))
 
-        run_together(self.spark, *map(copier, names))
+        run_together(self.spark, *[partial(copy, name) for name in names])
 
     def resume_block(self) -> int:
         """The block after the highest stored log, or the start of a pass that broke off."""
-        after_stored = self.raw_logs.read().agg(next_block(F.max("block_number"))).first()[0]
-        unfinished = self._unfinished_from()
+        highest = self.raw_logs.highest("block_number")
+        after_stored = highest + 1 if highest > 0 else 0
+        unfinished = self.unfinished_from()
         return after_stored if unfinished is None else min(after_stored, unfinished)
 
+    def unfinished_from(self) -> int | None:
+        """The first block of a pass that is running or broke off; None if there is none."""
+        note = storage.read_text(self.spark, self._unfinished_note)
+        return int(note) if note else None
+
     @contextmanager
     def indexing_from(self, from_block: int, to_head: bool = True) -> Iterator[None]:
         """Keep a note of a pass's first block until the pass has ended well.
@@ -80,15 +120,14 @@ class Warehouse:
         may lie beyond rows that never arrived, and only this note remembers them. The note of an
         earlier pass stays unless this one goes from there `to_head`.
         """
-        earlier = self._unfinished_from()
+        earlier = self.unfinished_from()
         lowest = from_block if earlier is None else min(earlier, from_block)
-        self._note_unfinished(lowest)
+        self.note_unfinished(lowest)
         yield
-        self._note_unfinished(None if to_head and from_block == lowest else earlier)
-
-    def _note_unfinished(self, block: int | None) -> None:
-        storage.write_text(self.spark, self._unfinished_note, "" if block is None else str(block))
+        self.note_unfinished(None if to_head and from_block == lowest else earlier)
 
-    def _unfinished_from(self) -> int | None:
-        note = storage.read_text(self.spark, self._unfinished_note)
-        return int(note) if note else None
+    def note_unfinished(self, block: int | None) -> None:
+        """Record that all blocks before `block` are done, or with None that all are."""
+        if block != self.unfinished_from():
+            note = "" if block is None else str(block)
+            storage.write_text(self.spark, self._unfinished_note, note)

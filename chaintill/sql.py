@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintill.operators.reports import RECENT_PURCHASES, REPORTS, with_product_name
-from chaintill.sources.warehouse import Warehouse
+from chaintill.sources.warehouse import TABLE_NAMES, Warehouse
 
 DEFAULT_STATEMENT = "SELECT * FROM get_recent_purchases()"
 
@@ -41,7 +41,9 @@ _GET_RECENT_PURCHASES = f"""
             SELECT *, newer + row_number() OVER (PARTITION BY newer {_NEWEST_FIRST}) AS age
             FROM listed_purchases JOIN (
                 SELECT minute, sum(lines) OVER (ORDER BY minute DESC) - lines AS newer
-                FROM (SELECT {_MINUTE} AS minute, count(*) AS lines FROM listed_purchases GROUP BY 1)
+                FROM (
+                    SELECT {_MINUTE} AS minute, count(*) AS lines FROM listed_purchases GROUP BY 1
+                )
             ) ON minute = {_MINUTE}
         )
         WHERE limit_count > 1000 AND newer < limit_count AND age <= limit_count
@@ -63,13 +65,11 @@ def register_recent_purchases(purchases: DataFrame, products: DataFrame) -> None
 
 
 def register(warehouse: Warehouse) -> None:
-    """Expose the three tables, the four reports and both functions to the session's SQL.
+    """Expose the tables, the four reports and both functions to the session's SQL.
 
     The views show the files stored by now; register again to see later ones.
     """
-    tables = {
-        name: getattr(warehouse, name).read() for name in ("raw_logs", "purchases", "products")
-    }
+    tables = {name: warehouse.table(name).read() for name in TABLE_NAMES}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     for name, report in REPORTS.items():

@@ -1,4 +1,7 @@
-"""Paths on any Hadoop file system, and scratch space in the cluster's shared folder."""
+"""Paths on any Hadoop file system, and scratch space in the cluster's shared folder.
+
+PySpark has no file system API, so this module reaches Hadoop's through the JVM gateway.
+"""
 
 import tempfile
 import uuid
@@ -67,31 +70,44 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    folder = "file:" + tempfile.mkdtemp(prefix="chaintill-")
-    context.setCheckpointDir(folder)
-    files, location = _locate(spark, folder)
-    files.deleteOnExit(location)
+    context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="chaintill-"))
     return context.getCheckpointDir()
 
 
-class Scratch:
-    """A new, private folder under the shared folder. It is removed when the application ends."""
+class NewFolder:
+    """A folder that this object created. The library removes nothing else."""
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-        self._files, self._location = _locate(spark, self.path)
+        self.path = path
+        self._files, self._location = _locate(spark, path)
+        if self._files.exists(self._location):
+            raise FileExistsError(path)
         self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)
+
+
+class Scratch(NewFolder):
+    """A private folder under the shared folder.
+
+    It is removed at the end of its `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+        self._files.deleteOnExit(self._location)
+
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._location, True)
+        self.remove()
 
     def keep(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Write `rows` and read them back: a cut in their lineage that outlives any executor.

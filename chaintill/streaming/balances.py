@@ -1,6 +1,6 @@
 """Each store's counters and balance, kept current from the stream of its calls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,7 +27,7 @@ def advance(state: DataFrame, movements: DataFrame) -> DataFrame:
         state.select("contract_address", F.struct("*").alias("before")), "contract_address", "left"
     )
 
-    def added(name: str):
+    def added(name: str) -> Column:
         return F.col(name) + F.coalesce(f"before.{name}", F.lit(0))
 
     taken = F.coalesce(F.when(F.col("emptied"), F.col("before.balance_wei")), wei(0))
@@ -55,6 +55,7 @@ class ContractBalances:
         self.folder = folder
         self.products = products
         self.owners = owners
+        self._store_count = owners.count()
         self.state = VersionedTable(spark, f"{folder}/state", ["contract_address"])
         self.late_calls = AppendTable(spark, folder, "late_calls", TABLES["contract_calls"])
 
@@ -63,22 +64,28 @@ class ContractBalances:
             return empty_table(self.spark, StructType.fromDDL(STATE))
         return self.state.read()
 
+    def follow(self, calls: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
+        batches = writer(calls, f"{self.folder}/_checkpoint", poll_seconds)
+        return batches.foreachBatch(self.apply).start()
+
     def apply(self, calls: DataFrame, batch_id: int) -> None:
+        """Add a batch to the state, unless an earlier attempt already has."""
         if self.state.covers(batch_id):
             return
         state = self.read()
         if self.state.exists():
-            passed = state.select(F.col("contract_address").alias("contract"), "last_block")
-            is_late = [
-                F.lower("contract_address") == F.col("contract"),
-                F.col("block_number") <= F.col("last_block"),
-            ]
-            late = calls.join(passed, is_late, "left_semi")
-            if not late.isEmpty():
-                self.late_calls.append_absent(late, ["transaction_hash"])
-                calls = calls.join(passed, is_late, "left_anti")
-        movements = closing_balances(judge_calls(calls, self.products, self.owners))
-        self.state.upsert(advance(state, movements), batch_id)
+            calls = self._without_late_calls(calls, state)
+        judged = judge_calls(calls, self.products, self.owners)
+        self.state.upsert(advance(state, closing_balances(judged, self._store_count)), batch_id)
 
-    def follow(self, calls: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
-        return writer(calls, f"{self.folder}/_checkpoint", poll_seconds).foreachBatch(self.apply).start()
+    def _without_late_calls(self, calls: DataFrame, state: DataFrame) -> DataFrame:
+        passed = state.select(F.col("contract_address").alias("contract"), "last_block")
+        is_late = [
+            F.lower("contract_address") == F.col("contract"),
+            F.col("block_number") <= F.col("last_block"),
+        ]
+        late = calls.join(passed, is_late, "left_semi")
+        if late.isEmpty():
+            return calls
+        self.late_calls.append_absent(late, ["transaction_hash"])
+        return calls.join(passed, is_late, "left_anti")

@@ -14,6 +14,7 @@ CONFIRMATIONS = """
     transaction_hash string, log_index int, block_timestamp timestamp_ntz, value_wei decimal(38,0)
 """
 CONFIRM_SECONDS = 600
+LATENESS = "1 hour"
 
 
 def _event_time(name: str) -> Column:
@@ -22,13 +23,16 @@ def _event_time(name: str) -> Column:
 
 
 def confirmations(
-    calls: DataFrame, logs: DataFrame, within_seconds: int = CONFIRM_SECONDS, lateness: str = "1 hour"
+    calls: DataFrame,
+    logs: DataFrame,
+    within_seconds: int = CONFIRM_SECONDS,
+    lateness: str = LATENESS,
 ) -> DataFrame:
     """Each purchase call and log position, once, whose log arrived `within_seconds` of the call.
 
     Either stream may be out of order by `lateness`. Older rows leave the state, which therefore
-    follows the rate of the streams and not their history. Repeats are removed before the join,
-    so that copies of a call and of its log don't multiply.
+    follows the rate of the streams and not their history. Repeated calls are removed before the
+    join, so that copies of a call and of its log don't multiply.
     """
     transaction = hx.canonical("transaction_hash")
     called = (
@@ -40,13 +44,14 @@ def confirmations(
     )
     logged = (
         logs.where(has_topic() & F.col("log_index").isNotNull())
-        .select(transaction.alias("logged"), "log_index", _event_time("received_at").alias("logged_at"))
+        .withColumns({"logged": transaction, "logged_at": _event_time("received_at")})
+        .select("logged", "log_index", "logged_at")
         .withWatermark("logged_at", lateness)
     )
     deadline = F.col("called_at") + F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
-    confirms = (transaction == F.col("logged")) & F.col("logged_at").between(F.col("called_at"), deadline)
+    in_time = F.col("logged_at").between(F.col("called_at"), deadline)
     return (
-        called.join(logged, confirms)
+        called.join(logged, (transaction == F.col("logged")) & in_time)
         .select(*LOG_KEY, "block_timestamp", "value_wei", "called_at")
         .dropDuplicates([*LOG_KEY, "called_at"])
         .drop("called_at")
@@ -54,8 +59,12 @@ def confirmations(
 
 
 def store_confirmations(
-    calls: DataFrame, logs: DataFrame, folder: str, poll_seconds: float | None = POLL_SECONDS
+    calls: DataFrame,
+    logs: DataFrame,
+    folder: str,
+    poll_seconds: float | None = POLL_SECONDS,
+    lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Append each confirmation to a Parquet folder, exactly once across restarts."""
-    appends = writer(confirmations(calls, logs), f"{folder}/_checkpoint", poll_seconds)
-    return appends.format("parquet").start(folder)
+    matches = confirmations(calls, logs, lateness=lateness)
+    return writer(matches, f"{folder}/_checkpoint", poll_seconds).format("parquet").start(folder)

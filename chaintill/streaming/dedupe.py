@@ -1,22 +1,35 @@
-"""Removing redelivered logs from a stream, however late they come."""
+"""Removing redelivered logs from a stream, however late they come.
+
+`dropDuplicates` would keep an arbitrary one of a batch's deliveries. Here the stream's state only
+counts the deliveries of each key. A key is new if all of them are in the current batch, and the
+batch then picks the first. The state holds no payloads, and no batch reads earlier output.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chaintill import storage
 from chaintill.functions import hexadecimal as hx
-from chaintill.operators.dedupe import first_per_key
 from chaintill.operators.logs import has_key
 from chaintill.schemas import LOG_KEY, TABLES
-from chaintill.session import run_together
 from chaintill.sources.tables import AppendTable
 from chaintill.streaming.sinks import POLL_SECONDS, writer
 
 
-def first_deliveries(logs: DataFrame) -> DataFrame:
-    """Each usable key's first delivery: by arrival, then block, then payload, nulls last."""
-    keyed = logs.where(has_key()).withColumn("transaction_hash", hx.canonical("transaction_hash"))
-    precedence = [
+def with_delivery_counts(logs: DataFrame) -> DataFrame:
+    """The logs, marked by whether they are `keyed`, and a row with the `total` of each key."""
+    transaction = F.when(F.col("keyed"), hx.canonical("transaction_hash"))
+    marked = logs.withColumn("keyed", has_key()).withColumn(
+        "transaction_hash", F.coalesce(transaction, "transaction_hash")
+    )
+    totals = marked.where("keyed").groupBy(*LOG_KEY).agg(F.count("*").alias("total"))
+    return marked.unionByName(totals.withColumn("keyed", F.lit(True)), allowMissingColumns=True)
+
+
+def first_deliveries(counted: DataFrame) -> DataFrame:
+    """The first delivery of each new key: by arrival, then block, then payload, nulls last."""
+    precedence = F.struct(
         "received_at",
         F.isnull("block_number"),
         "block_number",
@@ -24,16 +37,22 @@ def first_deliveries(logs: DataFrame) -> DataFrame:
         "data",
         "address",
         "topics",
-    ]
-    return first_per_key(keyed, LOG_KEY, precedence).select(*logs.columns)
+    )
+    is_delivery = F.col("total").isNull()
+    return (
+        counted.where("keyed")
+        .groupBy(*LOG_KEY)
+        .agg(
+            F.min(F.when(is_delivery, precedence)).alias("first"),
+            (F.count_if(is_delivery) == F.max("total")).alias("is_new"),
+        )
+        .where("is_new")
+        .select(*LOG_KEY, "first.*")
+    )
 
 
 class UniqueLogs:
-    """A folder with each log once in `chain_logs`, and those without a usable key in `keyless_logs`.
-
-    Spark's own streaming deduplication keeps an arbitrary row of a batch, and can only bound its
-    state by forgetting keys. Here the output is the memory of keys, so it outlives any restart.
-    """
+    """A folder with each log once in `chain_logs`, and those without a key in `keyless_logs`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,14 +60,25 @@ class UniqueLogs:
         self.logs = AppendTable(spark, folder, "chain_logs")
         self.keyless_logs = AppendTable(spark, folder, "keyless_logs", TABLES["chain_logs"])
 
-    def add(self, logs: DataFrame) -> None:
-        count = logs.count()
-        run_together(
-            self.spark,
-            lambda: self.logs.append_absent(first_deliveries(logs), LOG_KEY, count),
-            lambda: self.keyless_logs.append_absent(logs.where(~has_key())),
-        )
-
     def follow(self, logs: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
-        batches = writer(logs, f"{self.folder}/_checkpoint", poll_seconds)
-        return batches.foreachBatch(lambda batch, _: self.add(batch)).start()
+        batches = writer(with_delivery_counts(logs), f"{self.folder}/_checkpoint", poll_seconds)
+        return batches.outputMode("update").foreachBatch(self._add).start()
+
+    def _add(self, counted: DataFrame, batch_id: int) -> None:
+        counted.persist()
+        try:
+            new, keyless = first_deliveries(counted), counted.where("NOT keyed")
+            if self._was_begun_before(batch_id):
+                new, keyless = self.logs.absent(new, LOG_KEY), self.keyless_logs.absent(keyless)
+            self.logs.append(new)
+            self.keyless_logs.append(keyless)
+        finally:
+            counted.unpersist()
+
+    def _was_begun_before(self, batch_id: int) -> bool:
+        """Note that a batch begins. One that is run again may have written some of its rows."""
+        note = f"{self.folder}/_last_batch"
+        if storage.read_text(self.spark, note) == str(batch_id):
+            return True
+        storage.write_text(self.spark, note, str(batch_id))
+        return False

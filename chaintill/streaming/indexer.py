@@ -1,7 +1,7 @@
 """The indexer as a stream: over arriving logs, or following a node.
 
-Each batch goes through the batch indexer, whose writes can be repeated. The stored tables are
-the only state, so a key stays taken for ever and no log is too late.
+Each batch is stored as the batch indexer would store it, by writes that can be repeated. The
+stored tables are the only state, so a key stays taken for ever and no log is too late.
 """
 
 import logging
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintill.functions import times
-from chaintill.jobs.indexer import Export, PassSummary, store_logs
+from chaintill.jobs.storing import PassSummary, store_logs
+from chaintill.operators.blocks import block_span, in_blocks
 from chaintill.operators.logs import filter_logs, judge_logs
 from chaintill.schemas import RANGE_BLOCKS
 from chaintill.session import run_together
+from chaintill.sources.chain import Chain
 from chaintill.sources.node import Node
 from chaintill.sources.rpc import scan_node
 from chaintill.sources.warehouse import Warehouse
@@ -31,32 +33,50 @@ log = logging.getLogger(__name__)
 MAX_FILTER_ADDRESSES = 1000
 
 
-def index_stream(
-    logs: DataFrame,
-    read_blocks: Callable[[], DataFrame],
-    contracts: DataFrame,
-    warehouse: Warehouse,
-    poll_seconds: float | None = POLL_SECONDS,
-) -> StreamingQuery:
-    """Index a stream of logs. `read_blocks` is called for every batch, to see the newest blocks."""
-    progress = ProgressLog(warehouse)
-
-    def store(batch: DataFrame, _: int) -> None:
-        export = Export(batch, read_blocks(), contracts)
-        with progress.turn() as turn:
-            turn.summary, turn.chain_head = run_together(
-                warehouse.spark, lambda: store_logs(warehouse, export.judged()), export.head
-            )
-            turn.next_block, turn.current_block = turn.summary.first_block, turn.summary.last_block
+class LogFollower:
+    """Indexes a stream of logs. `read_blocks` is called for every batch, to see new blocks."""
 
-    return writer(logs, f"{warehouse.folder}/_checkpoint", poll_seconds).foreachBatch(store).start()
+    def __init__(
+        self, read_blocks: Callable[[], DataFrame], contracts: DataFrame, warehouse: Warehouse
+    ):
+        self.read_blocks = read_blocks
+        self.contracts = contracts
+        self.warehouse = warehouse
+        self.progress = ProgressLog(warehouse)
+        self.next_block = warehouse.resume_block()
+        self._head: int | None = None
+
+    def follow(self, logs: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
+        batches = writer(logs, f"{self.warehouse.folder}/_checkpoint", poll_seconds)
+        return batches.foreachBatch(lambda batch, _: self.store(batch)).start()
+
+    def store(self, logs: DataFrame) -> None:
+        """Store one batch and record the turn. Late logs never move the position back."""
+        with self.progress.turn(self.next_block) as turn:
+            blocks = self.read_blocks()
+            # Only the blocks that the batch can name are read, and those from the last head on.
+            span, (_, self._head) = run_together(
+                self.warehouse.spark,
+                lambda: block_span(logs),
+                lambda: block_span(in_blocks(blocks, self._head)),
+            )
+            turn.chain_head = self._head
+            chain = Chain(logs, in_blocks(blocks, *span), self.contracts)
+            turn.summary = store_logs(self.warehouse, chain.judged())
+            if turn.summary.last_block is not None:
+                self.next_block = max(self.next_block, turn.summary.last_block + 1)
+            turn.current_block = self.next_block - 1
 
 
 class NodeFollower:
     """Indexes a node's new blocks as they appear, beginning where the warehouse stopped."""
 
     def __init__(
-        self, node: Node, contracts: DataFrame, warehouse: Warehouse, range_blocks: int = RANGE_BLOCKS
+        self,
+        node: Node,
+        contracts: DataFrame,
+        warehouse: Warehouse,
+        range_blocks: int = RANGE_BLOCKS,
     ):
         self.node = node
         self.contracts = contracts
@@ -67,28 +87,32 @@ class NodeFollower:
         some = [address for (address,) in contracts.distinct().take(MAX_FILTER_ADDRESSES + 1)]
         self._addresses = some if len(some) <= MAX_FILTER_ADDRESSES else None
 
-    def poll(self) -> None:
-        """Index up to the node's head. However far that is, its ranges are fetched in parallel."""
-        with self.progress.turn() as turn:
-            turn.next_block, turn.current_block = self.next_block, self.next_block - 1
-            turn.chain_head = head = self.node.head()
-            if head is not None and head >= self.next_block:
-                turn.summary = self._index_until(head)
-                turn.current_block, self.next_block = head, head + 1
-
     def follow(self, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
-        """Poll on Spark's trigger. A poll that fails is recorded, and the next one repeats it."""
+        """Poll on Spark's trigger. A poll that fails is recorded, and the next one repeats it.
+
+        With `poll_seconds` of None there is no next poll, so a failure ends the query.
+        """
 
         def poll(*_) -> None:
             try:
                 self.poll()
             except (OSError, PySparkException, Py4JJavaError) as error:
+                if poll_seconds is None:
+                    raise
                 log.warning("The poll from block %d failed: %s", self.next_block, error)
 
         spark = self.warehouse.spark
         ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
         return writer(ticks, Scratch(spark, "ticks").path, poll_seconds).foreachBatch(poll).start()
 
+    def poll(self) -> None:
+        """Index up to the node's head. However far that is, its ranges are fetched in parallel."""
+        with self.progress.turn(self.next_block) as turn:
+            turn.chain_head = head = self.node.head()
+            if head is not None and head >= self.next_block:
+                turn.summary = self._index_until(head)
+                turn.current_block, self.next_block = head, head + 1
+
     def _index_until(self, head: int) -> PassSummary:
         fetched = scan_node(
             self.warehouse.spark,

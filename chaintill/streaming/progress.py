@@ -15,13 +15,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from chaintill import storage
-from chaintill.jobs.indexer import PassSummary
+from chaintill.jobs.storing import PassSummary
 from chaintill.schemas import TABLES
 from chaintill.sources.warehouse import Warehouse
 
 PROGRESS = f"""{TABLES["indexer_polls"]},
-    logs_rejected bigint, raw_logs_inserted bigint, purchases_inserted bigint,
-    current_block bigint, lag_blocks bigint
+    logs_accepted bigint, logs_rejected bigint, raw_logs_inserted bigint,
+    purchases_inserted bigint, current_block bigint, lag_blocks bigint
 """
 
 
@@ -29,9 +29,9 @@ PROGRESS = f"""{TABLES["indexer_polls"]},
 class Turn:
     """What a turn has found out so far. `current_block` is the position that it leaves."""
 
-    next_block: int | None = None
+    next_block: int
+    current_block: int
     chain_head: int | None = None
-    current_block: int | None = None
     summary: PassSummary = field(default_factory=PassSummary)
 
 
@@ -49,9 +49,9 @@ class ProgressLog:
         return self.spark.read.schema(PROGRESS).json(self.folder)
 
     @contextmanager
-    def turn(self) -> Iterator[Turn]:
-        """Record a turn when it ends, with its error if it fails."""
-        turn, error = Turn(), None
+    def turn(self, next_block: int) -> Iterator[Turn]:
+        """Record a turn that starts from `next_block` when it ends, with its error if it fails."""
+        turn, error = Turn(next_block, current_block=next_block - 1), None
         started = datetime.now(UTC).replace(tzinfo=None)
         try:
             yield turn
@@ -62,7 +62,6 @@ class ProgressLog:
             self._write(turn, started, error)
 
     def _write(self, turn: Turn, started: datetime, error: str | None) -> None:
-        known = turn.chain_head is not None and turn.current_block is not None
         record = {
             "run_id": self.run_id,
             "instance": self.instance,
@@ -70,7 +69,7 @@ class ProgressLog:
             "chain_head": turn.chain_head,
             "next_block": turn.next_block,
             "current_block": turn.current_block,
-            "lag_blocks": turn.chain_head - turn.current_block if known else None,
+            "lag_blocks": None if turn.chain_head is None else turn.chain_head - turn.current_block,
             "events_seen": turn.summary.logs_seen,
             "error": error,
             **asdict(turn.summary),

@@ -7,7 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chaintill.session import build_session
+from chaintill.operators.ordered import MIN_SLICE_ROWS
+from chaintill.session import build_session, overridden
+
+# On tiny tables the JVM's optimising compiler costs more time than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_NO_DERBY_LOG = "-Dderby.stream.error.method=java.io.OutputStream.nullOutputStream"
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} {_NO_DERBY_LOG}",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -42,6 +48,13 @@ def sample_folder(data_root: Path) -> str:
     return str(odd if odd.is_dir() else data_root / "sf0.01")
 
 
+@pytest.fixture
+def tiny_slices(spark: SparkSession) -> Iterator[None]:
+    """Cut even a handful of rows into slices, as a large table would be."""
+    with overridden(spark, {MIN_SLICE_ROWS: 3}):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path: Path) -> str:
     """An empty folder for a test's own tables."""

@@ -1,53 +1,50 @@
-"""Every ready-made query with an exact result, against the DuckDB SQL that states it."""
+"""Every ready-made query with an exact result, against the DuckDB SQL that states it.
 
-import inspect
+Each is compared on the sample tables and on the awkward ones. The comparisons mostly wait for
+Spark to plan, so they run side by side, each in a session of its own.
+"""
+
+import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from chaintill.plans import (
-    customers,
-    customers_sql,
-    feed,
-    feed_sql,
-    funding,
-    funding_sql,
-    health,
-    health_sql,
-    indexing,
-    indexing_sql,
-    quality,
-    quality_sql,
-    replays,
-    replays_sql,
-    sales,
-    sales_sql,
-    stores,
-    stores_sql,
-)
+from chaintill.plans import backtests, customers, health
+from chaintill.plans.catalog import all_plans
+from tests import awkward
+from tests.builders import add_files
 from tests.crosscheck import assert_matches_sql
 
-STATEMENTS = {
-    customers: customers_sql,
-    feed: feed_sql,
-    funding: funding_sql,
-    health: health_sql,
-    indexing: indexing_sql,
-    quality: quality_sql,
-    replays: replays_sql,
-    sales: sales_sql,
-    stores: stores_sql,
-}
-# Estimates have no single right answer. Their own tests check them against error bounds.
+# Estimates and models have no single right answer. Their own tests measure their errors.
 ESTIMATES = {customers.active_buyers, health.latency_percentiles}
+EXACT = {
+    name: plan
+    for name, plan in all_plans().items()
+    if plan not in ESTIMATES and plan.__module__ != backtests.__name__
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The running comparison of each selected test."""
+    folders = {
+        "sample": sample_folder,
+        "awkward": add_files(str(tmp_path_factory.mktemp("awkward")), **awkward.TABLES),
+    }
+
+    def compare(name: str, tables: str) -> None:
+        plan, folder = EXACT[name], folders[tables]
+        statement = getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper())
+        assert_matches_sql(plan(spark.newSession(), folder), folder, statement)
 
-CASES = [
-    pytest.param(plan, getattr(statements, name.upper()), id=name)
-    for module, statements in STATEMENTS.items()
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_") and plan not in ESTIMATES
-]
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("plan", "statement"), CASES)
-def test_plan_matches_its_sql(spark, sample_folder, plan, statement):
-    assert_matches_sql(plan(spark, sample_folder), sample_folder, statement)
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_plan_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
