@@ -71,6 +71,8 @@ def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> Non
         STATE_STORE: STATE_IN_MEMORY if rows <= _MAX_ROWS_IN_MEMORY else STATE_ON_DISK,
         # The next batch follows at once and evicts old state itself.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        # The checkpoint is read back within minutes, so a checksum file beside each is wasted.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
     }
     streams = [replay.stream() for replay in replays]
     while any(replay.has_more for replay in replays):

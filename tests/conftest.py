@@ -26,6 +26,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Fewer tasks and no checksum files, since each local file costs a subprocess.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
