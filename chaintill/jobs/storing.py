@@ -74,16 +74,17 @@ def _storable_positions(judged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LogBatch:
-    """Judged logs, cached and measured once for all the tables that they feed.
+    """Judged logs, written to scratch space once for all the tables that they feed.
 
-    Of a key's deliveries, the one that is lowest by the columns `priority` wins, and only then
-    the earliest. The block span is that of the storable logs.
+    All tables then see the same logs, even if an executor is lost and a node would now answer
+    differently. Of a key's deliveries, the one that is lowest by the columns `priority` wins, and
+    only then the earliest. The block span is that of the storable logs.
     """
 
     judged: DataFrame
     priority: Sequence[Column]
     chain_order: Ordering
-    seen: int
+    count: int
     accepted: int
     rejected: int
     storable: int
@@ -92,22 +93,19 @@ class LogBatch:
 
     @classmethod
     @contextmanager
-    def cached(cls, judged: DataFrame, priority: Sequence[Column] = ()) -> Iterator["LogBatch"]:
+    def staged(cls, judged: DataFrame, priority: Sequence[Column] = ()) -> Iterator["LogBatch"]:
         storable_block = F.when(F.col("storable"), F.col("block_number"))
-        judged.persist()
-        try:
-            sizes = judged.agg(
-                F.count("*").alias("seen"),
-                F.count_if(F.col("reason").isNull()).alias("accepted"),
-                F.count("reason").alias("rejected"),
-                F.count_if("storable").alias("storable"),
-                F.min(storable_block).alias("first_block"),
-                F.max(storable_block).alias("last_block"),
-            ).first()
-            order = Ordering.fit(_storable_positions(judged), [], CHAIN_ORDER, sizes.storable)
-            yield cls(judged, priority, order, **sizes.asDict())
-        finally:
-            judged.unpersist()
+        with storage.Scratch(judged.sparkSession, "logs") as scratch:
+            judged, sizes = scratch.keep_measured(
+                judged,
+                accepted=F.count_if(F.col("reason").isNull()),
+                rejected=F.count("reason"),
+                storable=F.count_if("storable"),
+                first_block=F.min(storable_block),
+                last_block=F.max(storable_block),
+            )
+            order = Ordering.fit(_storable_positions(judged), [], CHAIN_ORDER, sizes["storable"])
+            yield cls(judged, priority, order, **sizes)
 
     def store_rejected(self, table: AppendTable) -> int:
         return quarantine_rejected(self.judged, table) if self.rejected else 0
@@ -152,10 +150,10 @@ def store_logs(
     With `strict`, a single rejected log fails the pass before anything is written.
     """
     started = time.monotonic()
-    with LogBatch.cached(judged, priority) as batch:
+    with LogBatch.staged(judged, priority) as batch:
         fetched = time.monotonic()
         if strict:
-            require_clean(judged)
+            require_clean(batch.judged)
         purchases, raw_logs, _ = run_together(
             warehouse.spark,
             lambda: batch.store_purchases(warehouse.purchases),
@@ -163,14 +161,14 @@ def store_logs(
             lambda: batch.store_rejected(warehouse.quarantine),
         )
     summary = PassSummary(
-        logs_seen=batch.seen,
+        logs_seen=batch.count,
         logs_accepted=batch.accepted,
         logs_rejected=batch.rejected,
         raw_logs_inserted=raw_logs,
         purchases_inserted=purchases,
         last_block=batch.last_block,
         fetch_seconds=fetched - started,
-        write_seconds=time.monotonic() - fetched if batch.seen else None,
+        write_seconds=time.monotonic() - fetched if batch.count else None,
     )
     log.info("Indexed into %s: %s", warehouse.folder, summary)
     return summary

@@ -31,23 +31,36 @@ def hourly_counts(purchases: DataFrame, start: datetime, end: datetime) -> DataF
 def fit(purchases: DataFrame, cutoff: datetime) -> DataFrame:
     """The `expected` purchases in each hour of the week, from the history before `cutoff`.
 
-    `cutoff` is on the hour. The two rhythms are learned apart, which takes far less history than
-    168 separate means. The level is that of the last week, so that growth carries over. `flat`
-    is the mean of all history, the forecast to beat.
+    The two rhythms are learned apart, which takes far less history than 168 separate means. The
+    level is that of the last week, so that growth carries over. `flat` is the mean of all
+    history, the forecast to beat.
     """
+    if cutoff != cutoff.replace(minute=0, second=0, microsecond=0):
+        raise ValueError("The cutoff must be on the hour")
     earlier = purchases.where(F.col("event_timestamp") < times.moment(cutoff))
     first = earlier.agg(times.hour_of(F.min("event_timestamp"))).first()[0] or cutoff
     week_ago = cutoff - WEEK_HOURS * _HOUR
     known = F.when(F.col("hour") >= times.moment(first), F.col("purchases"))
-    history = hourly_counts(earlier, min(first, week_ago), cutoff)
-    flat = F.avg(known).over(Window.partitionBy())
-    in_last_week = F.col("hour") >= times.moment(week_ago)
-    expected = F.avg(F.when(in_last_week, known)).over(Window.partitionBy())
+    slots = (
+        hourly_counts(earlier, min(first, week_ago), cutoff)
+        .groupBy(*_SLOT)
+        .agg(
+            F.sum(known).alias("purchases"),
+            F.count(known).alias("hours"),
+            F.max_by(known, "hour").alias("last_week"),
+        )
+    )
+
+    def hourly_mean(*season: str) -> Column:
+        """The mean over the slots that share a season. There are only 168 slots in all."""
+        alike = Window.partitionBy(*season)
+        return F.try_divide(F.sum("purchases").over(alike), F.sum("hours").over(alike))
+
+    expected = F.avg("last_week").over(Window.partitionBy())
     for season in _SLOT:
-        rhythm = F.try_divide(F.avg(known).over(Window.partitionBy(season)), flat)
-        expected *= F.coalesce(rhythm, F.lit(1.0))
-    fitted = history.select("hour", *_SLOT, expected.alias("expected"), flat.alias("flat"))
-    return fitted.where(in_last_week).drop("hour").fillna(0.0)
+        expected *= F.coalesce(F.try_divide(hourly_mean(season), hourly_mean()), F.lit(1.0))
+    fitted = slots.select(*_SLOT, expected.alias("expected"), hourly_mean().alias("flat"))
+    return fitted.fillna(0.0)
 
 
 def forecast(

@@ -8,7 +8,7 @@ they are shuffled, so a hub with a third of all links is one row per task.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintill.functions.linking import local_leaders
@@ -19,15 +19,6 @@ _ENDS = ("source", "target")
 _ITERATIONS_PER_WRITE = 4
 
 
-def _keep(scratch: Scratch, rows: DataFrame, *measures: Column, name: str | None = None) -> tuple:
-    """The rows as written, followed by measures of them that the write takes on its way."""
-    observation = Observation()
-    named = [measure.alias(f"measure_{at}") for at, measure in enumerate(measures)]
-    kept = scratch.keep(rows.observe(observation, *named), name)
-    measured = observation.get
-    return (kept, *[measured[f"measure_{at}"] for at in range(len(measures))])
-
-
 def _follow(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pass each node's other columns along its links, to the `node` at their far end."""
     along = links.join(nodes.withColumnRenamed("node", "source"), "source")
@@ -56,8 +47,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         reached = levels.parquet(scratch / "reached")
         arrivals = _follow(links, frontier).groupBy("node").agg(*nearest)
         new = arrivals.join(reached, "node", "left_anti")
-        frontier, found = _keep(scratch, new, F.count("*"), name=f"reached/{level}")
-        if not found:
+        frontier, measured = scratch.keep_measured(new, f"reached/{level}")
+        if not measured["count"]:
             return reached
 
 
@@ -73,8 +64,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     for salt in count():
         undirected = links.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
-        links, left = _keep(scratch, undirected.where("source != target").distinct(), F.count("*"))
-        if not left:
+        links, measured = scratch.keep_measured(undirected.where("source != target").distinct())
+        if not measured["count"]:
             break
         drawn = links.withColumns({f"{end}_draw": F.xxhash64(F.lit(salt), end) for end in _ENDS})
         offers = drawn.mapInArrow(local_leaders, "node string, draw bigint, leader string")
@@ -104,7 +95,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     fanouts = ends.groupBy("name").agg(F.count_if(F.col("end") == 0).alias("fanout"))
     # Numbers join faster than addresses. Once written, a lost task can't deal them differently.
     numbered = fanouts.withColumn("node", F.monotonically_increasing_id())
-    nodes, size = _keep(scratch, numbered, F.count("*"))
+    nodes, measured = scratch.keep_measured(numbered)
     shares = nodes.select("name", F.try_divide(F.lit(damping), "fanout")).toDF("source", "share")
     links = scratch.keep(_renamed(links.join(shares, "source"), nodes.select("name", "node")))
     walks, totals = _walks(scratch, links, nodes, iterations)
@@ -113,7 +104,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     top_ups = []
     for _ in range(iterations + 1):
         passed_on = sum(top_up * total for top_up, total in zip(top_ups, totals))
-        top_ups.insert(0, (1 - passed_on) / max(size, 1))
+        top_ups.insert(0, (1 - passed_on) / max(measured["count"], 1))
     score = F.sum(F.col("weight") * F.lit(top_ups)[F.col("length")]).alias("score")
     scores = walks.groupBy("node").agg(score)
     return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")
@@ -137,8 +128,11 @@ def _walks(
         steps = [walks[-1].where(F.col("length") == done)]
         for _ in lengths:
             steps.append(_follow(links, steps[-1]).groupBy("node").agg(*extended))
-        sums = [F.sum(F.when(F.col("length") == length, F.col("weight"))) for length in lengths]
-        longer, *weights = _keep(scratch, reduce(DataFrame.union, steps[1:]), *sums)
+        sums = {
+            f"length_{length}": F.sum(F.when(F.col("length") == length, F.col("weight")))
+            for length in lengths
+        }
+        longer, measured = scratch.keep_measured(reduce(DataFrame.union, steps[1:]), **sums)
         walks.append(longer)
-        totals += [weight or 0.0 for weight in weights]
+        totals += [measured[name] or 0.0 for name in sums]
     return reduce(DataFrame.union, walks), totals

@@ -43,7 +43,7 @@ def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def append_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     """All raw logs, with their ids, after the export's absent keys have been added."""
     warehouse = Warehouse.scratch(spark, folder, "raw_logs")
-    with LogBatch.cached(Chain.read(spark, folder).judged()) as batch:
+    with LogBatch.staged(Chain.read(spark, folder).judged()) as batch:
         batch.store_raw_logs(warehouse.raw_logs)
     return warehouse.raw_logs.read().select(*LOG_KEY, *RAW_LOG_VALUES, "id")
 
@@ -51,7 +51,7 @@ def append_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
 def append_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """All purchases, with their ids, after the export's absent keys have been added."""
     warehouse = Warehouse.scratch(spark, folder, "purchases")
-    with LogBatch.cached(Chain.read(spark, folder).judged()) as batch:
+    with LogBatch.staged(Chain.read(spark, folder).judged()) as batch:
         batch.store_purchases(warehouse.purchases)
     return warehouse.purchases.read().select(*LOG_KEY, *PURCHASE_VALUES, "id")
 
@@ -115,7 +115,7 @@ def _refreshed(spark: SparkSession, folder: str, report: reports.Report) -> Data
     stored, scratch = Warehouse(spark, folder).purchases, Scratch(spark, "refresh")
 
     def new_purchases() -> DataFrame:
-        with LogBatch.cached(Chain.read(spark, folder).judged()) as batch:
+        with LogBatch.staged(Chain.read(spark, folder).judged()) as batch:
             return scratch.keep(batch.new_purchases(stored))
 
     def refresh(purchases: DataFrame) -> DataFrame:

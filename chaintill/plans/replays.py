@@ -35,7 +35,8 @@ def stream_index(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The first delivery of each log in the whole feed."""
     unique = UniqueLogs(spark, Scratch(spark, "unique").path)
-    play([unique.follow], Replay(read_table(spark, folder, "chain_logs"), "received_at"))
+    logs = read_table(spark, folder, "chain_logs")
+    play([unique.follow, unique.follow_keyless], Replay(logs, "received_at"))
     return unique.logs.read().select(*LOG_KEY, "received_at", "block_number", "data")
 
 

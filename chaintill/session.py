@@ -16,6 +16,8 @@ STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStat
 DEFAULT_SETTINGS = {
     STATE_STORE: STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for a progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A sum of wei that outgrows its type must fail rather than turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -1,5 +1,7 @@
 """Logs and block headers that were saved from a node's JSON-RPC interface, one per line."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from chaintill.sources.manifests import STRICT_JSON
 from chaintill.sources.tables import AppendTable
 from chaintill.storage import Scratch
 
+log = logging.getLogger(__name__)
+
 LOG_LINE = """
     blockNumber string, transactionHash string, logIndex string, address string,
     topics array<string>, data string
@@ -28,20 +32,23 @@ def _quantity(name: str, type_name: str) -> Column:
 
 
 def _read_lines(
-    spark: SparkSession, path: str, schema: str, aside: AppendTable | None
+    spark: SparkSession, path: str, schema: str, columns: list[Column], aside: AppendTable | None
 ) -> DataFrame:
-    """The lines that fit `schema`. The others go `aside`, or fail the read if that is None."""
+    """`columns` of the lines that fit `schema`. The others go `aside`, or else fail the read."""
     reader = spark.read.options(**STRICT_JSON)
     if aside is None:
-        return reader.json(path, schema, mode="FAILFAST")
+        return reader.json(path, schema, mode="FAILFAST").select(*columns)
     parsed = reader.json(path, f"{schema}, line string", columnNameOfCorruptRecord="line")
     # Spark judges a line only by the fields that a query uses. Keeping the parse gives each line
     # one verdict, and the text is read only once.
-    lines = Scratch(spark, "export").keep(parsed.select("*", "_metadata.file_path"))
-    unreadable = lines.where(F.col("line").isNotNull()).select("file_path", "line")
-    if not unreadable.isEmpty():
-        aside.append_absent(unreadable)
-    return lines.where(F.col("line").isNull())
+    source = F.when(F.col("line").isNotNull(), F.col("_metadata.file_path")).alias("file_path")
+    lines, counts = Scratch(spark, "export").keep_measured(
+        parsed.select(*columns, "line", source), unreadable=F.count("line")
+    )
+    if counts["unreadable"]:
+        log.warning("%d lines of %s are set aside in %s", counts["unreadable"], path, aside.path)
+        aside.append_absent(lines.select("file_path", "line").dropna())
+    return lines.where(F.col("line").isNull()).drop("file_path", "line")
 
 
 def read_log_export(
@@ -52,26 +59,25 @@ def read_log_export(
     aside: AppendTable | None = None,
 ) -> DataFrame:
     """The exported logs of an inclusive block range, with their text exactly as it was saved."""
-    logs = _read_lines(spark, path, LOG_LINE, aside).select(
+    columns = [
         _quantity("blockNumber", "bigint").alias("block_number"),
         F.col("transactionHash").alias("transaction_hash"),
         _quantity("logIndex", "int").alias("log_index"),
-        "address",
-        "topics",
-        "data",
-    )
-    return in_blocks(logs, from_block, to_block)
+        *map(F.col, ("address", "topics", "data")),
+    ]
+    return in_blocks(_read_lines(spark, path, LOG_LINE, columns, aside), from_block, to_block)
 
 
 def read_block_export(
     spark: SparkSession, path: str, aside: AppendTable | None = None
 ) -> DataFrame:
     """Each exported block once, with its time in epoch seconds. Pending blocks have no number."""
-    headers = _read_lines(spark, path, BLOCK_LINE, aside).select(
+    columns = [
         _quantity("number", "bigint").alias("block_number"),
         _quantity("timestamp", "bigint").alias("block_epoch"),
-    )
-    return headers.groupBy("block_number").agg(F.min("block_epoch").alias("block_epoch")).dropna()
+    ]
+    headers = _read_lines(spark, path, BLOCK_LINE, columns, aside).dropna()
+    return headers.groupBy("block_number").agg(F.min("block_epoch").alias("block_epoch"))
 
 
 def load_logs(

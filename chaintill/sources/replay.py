@@ -14,8 +14,8 @@ from chaintill.session import STATE_IN_MEMORY, STATE_ON_DISK, STATE_STORE, overr
 BATCHES = 3
 # Every state partition writes files in every batch, so a short history gets few of them.
 _ROWS_PER_STATE_PARTITION = 50_000
-# The state of at most this many rows fits into the memory of any executor.
-_MAX_ROWS_IN_MEMORY = 1_000_000
+# The state of this many rows per partition, some 100 MB, is faster to keep in memory.
+_MAX_ROWS_IN_MEMORY = 400_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -66,9 +66,10 @@ def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> Non
     """
     spark = replays[0].spark
     rows = sum(replay.row_count for replay in replays)
+    partitions = min(rows // _ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(_PARTITIONS)))
     settings = {
-        _PARTITIONS: min(rows // _ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(_PARTITIONS))),
-        STATE_STORE: STATE_IN_MEMORY if rows <= _MAX_ROWS_IN_MEMORY else STATE_ON_DISK,
+        _PARTITIONS: partitions,
+        STATE_STORE: STATE_IN_MEMORY if rows <= partitions * _MAX_ROWS_IN_MEMORY else STATE_ON_DISK,
         # The next batch follows at once and evicts old state itself.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
         # The checkpoint is read back within minutes, so a checksum file beside each is wasted.

@@ -45,39 +45,51 @@ def _sorted_labels(written: Column) -> Column:
     return F.when(already_tidy, written).otherwise(F.array_join(spelled, ","))
 
 
-def parse_lines(scrapes: DataFrame) -> DataFrame:
-    """Each line that is neither blank nor a comment. A malformed one has a null `value`."""
-    lines = scrapes.dropDuplicates(SCRAPE_KEY).select(
-        *SCRAPE_KEY,
-        "job",
-        F.coalesce("instance", "target").alias("instance"),
-        F.posexplode(F.split("body", "\n")).alias("line_number", "line"),
-    )
-    opening = F.substring(F.ltrim("line", F.lit(" \t")), 1, 1)
+def _fields(line: Column) -> Column:
+    """A sample's metric, labels and value; a malformed line alone; null for a blank or comment."""
+    opening = F.substring(F.ltrim(line, F.lit(" \t")), 1, 1)
     # No line holds a line feed, so one can separate the three fields that a single match finds.
-    fields = F.split(F.regexp_replace("line", _SAMPLE_LINE, "$1\n$2\n$3"), "\n")
-    return (
-        lines.where(~opening.isin("", "#"))
-        .withColumn("fields", fields)
-        .withColumns(
-            {
-                "line_number": F.col("line_number") + 1,
-                "line": F.when(F.size("fields") == 1, F.col("line")),
-                "metric": F.get("fields", 0),
-                "labels": _sorted_labels(F.get("fields", 1)),
-                "value": F.get("fields", 2).cast("double"),
-            }
-        )
-        .drop("fields")
+    fields = F.split(F.regexp_replace(line, _SAMPLE_LINE, "$1\n$2\n$3"), "\n")
+    return F.when(~line.startswith("#") & ~opening.isin("", "#"), fields)
+
+
+def _sample(fields: Column, position: Column) -> Column:
+    sample = F.struct(
+        fields[0].alias("metric"),
+        _sorted_labels(fields[1]).alias("labels"),
+        position.alias("position"),
+        fields[2].cast("double").alias("value"),
     )
+    return F.when(F.size(fields) == 3, sample)
+
 
+def _malformed(fields: Column, position: Column) -> Column:
+    line = F.struct((position + 1).alias("line_number"), fields[0].alias("line"))
+    return F.when(F.size(fields) == 1, line)
 
-def first_samples(lines: DataFrame) -> DataFrame:
-    """One sample per series and scrape; of several lines the first counts."""
+
+def _opens_its_series(sample: Column, at: Column) -> Column:
+    before = F.get("samples", at - 1)
+    return (at == 0) | (sample.labels != before.labels) | (sample.metric != before.metric)
+
+
+def parse_scrapes(scrapes: DataFrame) -> DataFrame:
+    """Each scrape once, with lists of its `samples` and of its `malformed` lines.
+
+    Of several lines for one series the first counts. That is settled inside the scrape's own
+    row, which costs far less than grouping all samples.
+    """
     return (
-        lines.where(F.col("value").isNotNull())
-        .groupBy(*SAMPLE_KEY, "job", "instance")
-        .agg(F.min_by("value", "line_number").alias("value"))
+        scrapes.dropDuplicates(SCRAPE_KEY)
+        .withColumn("lines", F.transform(F.split("body", "\n"), _fields))
+        .withColumn("samples", F.sort_array(F.array_compact(F.transform("lines", _sample))))
+        .select(
+            *SCRAPE_KEY,
+            "job",
+            F.coalesce("instance", "target").alias("instance"),
+            F.filter("samples", _opens_its_series).alias("samples"),
+            F.array_compact(F.transform("lines", _malformed)).alias("malformed"),
+        )
     )
 
 
@@ -91,14 +103,15 @@ class SampleStore:
 
     def load(self, scrapes: DataFrame) -> tuple[int, int]:
         """Add what the store lacks. Returns the numbers of new samples and of malformed lines."""
-        lines = parse_lines(scrapes).persist()
-        malformed = lines.where(F.col("value").isNull())
+        parsed = parse_scrapes(scrapes).persist()
+        samples = parsed.select(*SCRAPE_KEY, "job", "instance", F.inline("samples"))
+        malformed = parsed.select(*SCRAPE_KEY, F.inline("malformed"))
         try:
-            samples, set_aside = run_together(
+            added, set_aside = run_together(
                 self.spark,
-                lambda: self.samples.append_absent(first_samples(lines), SAMPLE_KEY),
+                lambda: self.samples.append_absent(samples, SAMPLE_KEY),
                 lambda: self.malformed_lines.append_absent(malformed, [*SCRAPE_KEY, "line_number"]),
             )
-            return samples, set_aside
+            return added, set_aside
         finally:
-            lines.unpersist()
+            parsed.unpersist()

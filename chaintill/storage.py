@@ -5,8 +5,10 @@ PySpark has no file system API, so this module reaches Hadoop's through the JVM
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -119,6 +121,14 @@ class Scratch(NewFolder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_measured(
+        self, rows: DataFrame, name: str | None = None, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """As `keep`, with the `count` of the rows and other aggregates taken during the write."""
+        observation = Observation()
+        named = [value.alias(label) for label, value in {"count": F.count("*"), **measures}.items()]
+        return self.keep(rows.observe(observation, *named), name), observation.get
+
     def move(self, source: str, target: str) -> None:
         """Rename something inside this folder."""
         _, old = _locate(self.spark, self / source)

@@ -12,19 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from chaintill import storage
 from chaintill.functions import hexadecimal as hx
 from chaintill.operators.logs import has_key
-from chaintill.schemas import LOG_KEY, TABLES
-from chaintill.sources.tables import AppendTable
+from chaintill.schemas import LOG_KEY
+from chaintill.sources.tables import AppendTable, table_path
 from chaintill.streaming.sinks import POLL_SECONDS, writer
 
 
 def with_delivery_counts(logs: DataFrame) -> DataFrame:
-    """The logs, marked by whether they are `keyed`, and a row with the `total` of each key."""
-    transaction = F.when(F.col("keyed"), hx.canonical("transaction_hash"))
-    marked = logs.withColumn("keyed", has_key()).withColumn(
-        "transaction_hash", F.coalesce(transaction, "transaction_hash")
-    )
-    totals = marked.where("keyed").groupBy(*LOG_KEY).agg(F.count("*").alias("total"))
-    return marked.unionByName(totals.withColumn("keyed", F.lit(True)), allowMissingColumns=True)
+    """The logs that have a key, and for each key one more row with its `total` deliveries."""
+    keyed = logs.where(has_key()).withColumn("transaction_hash", hx.canonical("transaction_hash"))
+    totals = keyed.groupBy(*LOG_KEY).agg(F.count("*").alias("total"))
+    return keyed.unionByName(totals, allowMissingColumns=True)
 
 
 def first_deliveries(counted: DataFrame) -> DataFrame:
@@ -40,8 +37,7 @@ def first_deliveries(counted: DataFrame) -> DataFrame:
     )
     is_delivery = F.col("total").isNull()
     return (
-        counted.where("keyed")
-        .groupBy(*LOG_KEY)
+        counted.groupBy(*LOG_KEY)
         .agg(
             F.min(F.when(is_delivery, precedence)).alias("first"),
             (F.count_if(is_delivery) == F.max("total")).alias("is_new"),
@@ -52,28 +48,32 @@ def first_deliveries(counted: DataFrame) -> DataFrame:
 
 
 class UniqueLogs:
-    """A folder with each log once in `chain_logs`, and those without a key in `keyless_logs`."""
+    """A folder with each log once in `chain_logs`, and those without a key in `keyless_logs`.
+
+    Each of the two is filled by a query of its own, from the same stream of logs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.logs = AppendTable(spark, folder, "chain_logs")
-        self.keyless_logs = AppendTable(spark, folder, "keyless_logs", TABLES["chain_logs"])
 
     def follow(self, logs: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
-        batches = writer(with_delivery_counts(logs), f"{self.folder}/_checkpoint", poll_seconds)
+        counted = with_delivery_counts(logs)
+        batches = writer(counted, f"{self.folder}/_checkpoint/keyed", poll_seconds)
         return batches.outputMode("update").foreachBatch(self._add).start()
 
+    def follow_keyless(
+        self, logs: DataFrame, poll_seconds: float | None = POLL_SECONDS
+    ) -> StreamingQuery:
+        batches = writer(logs.where(~has_key()), f"{self.folder}/_checkpoint/keyless", poll_seconds)
+        return batches.format("parquet").start(table_path(self.folder, "keyless_logs"))
+
     def _add(self, counted: DataFrame, batch_id: int) -> None:
-        counted.persist()
-        try:
-            new, keyless = first_deliveries(counted), counted.where("NOT keyed")
-            if self._was_begun_before(batch_id):
-                new, keyless = self.logs.absent(new, LOG_KEY), self.keyless_logs.absent(keyless)
-            self.logs.append(new)
-            self.keyless_logs.append(keyless)
-        finally:
-            counted.unpersist()
+        if self._was_begun_before(batch_id):
+            self.logs.append_absent(first_deliveries(counted), LOG_KEY)
+        else:
+            self.logs.append(first_deliveries(counted))
 
     def _was_begun_before(self, batch_id: int) -> bool:
         """Note that a batch begins. One that is run again may have written some of its rows."""

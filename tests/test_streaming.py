@@ -112,24 +112,27 @@ def test_following_a_node_outlasts_an_outage(spark, contracts, folder):
 
 
 def test_each_key_is_passed_on_once_across_a_restart_and_a_failure(spark, folder):
-    def run(broken: bool = False) -> UniqueLogs:
+    def run(fails_after_writing: bool = False) -> UniqueLogs:
         unique = UniqueLogs(spark, f"{folder}/unique")
-        if broken:
-            unique.keyless_logs.append = outage
-        unique.follow(stream_table(spark, folder, "chain_logs"), None).awaitTermination()
+        if fails_after_writing:
+            append = unique.logs.append
+            unique.logs.append = lambda rows: outage(append(rows))
+        for follow in (unique.follow_keyless, unique.follow):
+            follow(stream_table(spark, folder, "chain_logs"), None).awaitTermination()
         return unique
 
-    tied = [log(1, block_number=None, data="0"), log(1, data=None), log(1, data="b"), log(1, data="a")]
+    tied = [log(1, block_number=None, data="0"), *[log(1, data=data) for data in (None, "b", "a")]]
     add_files(folder, chain_logs=[*tied, log(2, transaction_hash="0xAB")])
     run()
     a_year_on = log(1, transaction_hash=tx(1).upper(), received_at=at(365 * DAY))
     add_files(folder, chain_logs=[a_year_on, log(3, data="c"), log(4, log_index=None)])
     with pytest.raises(StreamingQueryException, match="made-up outage"):
-        run(broken=True)
+        run(fails_after_writing=True)
     unique = run()
 
     assert values(unique.logs.read(), "transaction_hash", "data") == [(tx(1), "a"), (tx(3), "c")]
-    assert values(unique.keyless_logs.read(), "transaction_hash") == [tx(4), "0xAB"]
+    keyless = spark.read.parquet(f"{unique.folder}/keyless_logs.parquet")
+    assert values(keyless, "transaction_hash") == [tx(4), "0xAB"]
 
 
 def test_a_late_purchase_corrects_its_day_and_a_replay_counts_nothing_twice(spark, folder):
