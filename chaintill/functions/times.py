@@ -35,6 +35,10 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(moment(EPOCH), time)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))
+
+
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970, rounded down."""
     return floor_div(epoch_micros(time), MICROS)

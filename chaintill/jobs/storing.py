@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintill import storage
-from chaintill.functions import hexadecimal as hx
 from chaintill.functions import times
-from chaintill.operators.deliveries import assign_ids, first_purchases, first_raw_logs
+from chaintill.operators.deliveries import assign_ids, first_deliveries
 from chaintill.operators.joins import MAX_BROADCAST_ROWS, absent_from
+from chaintill.operators.logs import as_candidates, is_accepted
 from chaintill.operators.ordered import Ordering
-from chaintill.schemas import CHAIN_ORDER, LOG_KEY
+from chaintill.schemas import CHAIN_ORDER, LOG_KEY, PURCHASE_VALUES, RAW_LOG_VALUES
 from chaintill.session import run_together
 from chaintill.sources.tables import AppendTable
 from chaintill.sources.warehouse import ChainTable, Warehouse
@@ -62,26 +62,21 @@ def quarantine_rejected(judged: DataFrame, quarantine: AppendTable, strict: bool
     """
     if strict:
         require_clean(judged)
-    rejected = judged.where(F.col("reason").isNotNull())
+    rejected = judged.where(~is_accepted())
     # Rejects are rare, and would otherwise leave a tiny file per task.
     return quarantine.append(quarantine.absent(rejected).hint("rebalance"))
 
 
-def _storable_positions(judged: DataFrame) -> DataFrame:
-    transaction = hx.canonical("transaction_hash").alias("transaction_hash")
-    return judged.where("storable").select("block_number", "log_index", transaction)
-
-
 @dataclass(frozen=True)
 class LogBatch:
-    """Judged logs, written to scratch space once for all the tables that they feed.
+    """Judged logs, decoded and written to scratch space once for all the tables that they feed.
 
     All tables then see the same logs, even if an executor is lost and a node would now answer
     differently. Of a key's deliveries, the one that is lowest by the columns `priority` wins, and
     only then the earliest. The block span is that of the storable logs.
     """
 
-    judged: DataFrame
+    candidates: DataFrame
     priority: Sequence[Column]
     chain_order: Ordering
     count: int
@@ -96,19 +91,22 @@ class LogBatch:
     def staged(cls, judged: DataFrame, priority: Sequence[Column] = ()) -> Iterator["LogBatch"]:
         storable_block = F.when(F.col("storable"), F.col("block_number"))
         with storage.Scratch(judged.sparkSession, "logs") as scratch:
-            judged, sizes = scratch.keep_measured(
-                judged,
-                accepted=F.count_if(F.col("reason").isNull()),
+            candidates, sizes = scratch.keep_measured(
+                as_candidates(judged),
+                accepted=F.count_if(is_accepted()),
                 rejected=F.count("reason"),
                 storable=F.count_if("storable"),
                 first_block=F.min(storable_block),
                 last_block=F.max(storable_block),
             )
-            order = Ordering.fit(_storable_positions(judged), [], CHAIN_ORDER, sizes["storable"])
-            yield cls(judged, priority, order, **sizes)
+            order = Ordering.fit(candidates.where("storable"), [], CHAIN_ORDER, sizes["storable"])
+            yield cls(candidates, priority, order, **sizes)
 
     def store_rejected(self, table: AppendTable) -> int:
-        return quarantine_rejected(self.judged, table) if self.rejected else 0
+        as_delivered = self.candidates.select(
+            "delivered.*", "block_number", "log_index", "received_at", "reason", "storable"
+        )
+        return quarantine_rejected(as_delivered, table) if self.rejected else 0
 
     def store_raw_logs(self, table: ChainTable) -> int:
         return table.append(self.new_raw_logs(table)) if self.storable else 0
@@ -117,13 +115,14 @@ class LogBatch:
         return table.append(self.new_purchases(table)) if self.accepted else 0
 
     def new_raw_logs(self, table: ChainTable) -> DataFrame:
-        return self._new_rows(first_raw_logs(self.judged, self.priority), table)
+        return self._new_rows(table, F.col("storable"), RAW_LOG_VALUES)
 
     def new_purchases(self, table: ChainTable) -> DataFrame:
-        return self._new_rows(first_purchases(self.judged, self.priority), table)
+        return self._new_rows(table, is_accepted(), PURCHASE_VALUES)
 
-    def _new_rows(self, rows: DataFrame, table: ChainTable) -> DataFrame:
-        """The rows that the table lacks, with their ids and the time of indexing."""
+    def _new_rows(self, table: ChainTable, qualifies: Column, values: Sequence[str]) -> DataFrame:
+        """The first delivery of each key that the table lacks, with its id and time of indexing."""
+        rows = first_deliveries(self.candidates.where(qualifies), values, self.priority)
         if self.storable and table.exists():
             rows = absent_from(rows, self._taken_keys(table), LOG_KEY)
         numbered = assign_ids(rows, self.chain_order, after=table.highest("id"))
@@ -138,7 +137,8 @@ class LogBatch:
         stored = table.rivals_of(self.first_block, self.last_block).select(*LOG_KEY)
         is_small = self.storable <= MAX_BROADCAST_ROWS
         if is_small and storage.size_in_bytes(table.spark, table.path) > LARGE_TABLE_BYTES:
-            return stored.join(F.broadcast(_storable_positions(self.judged)), LOG_KEY, "left_semi")
+            own_keys = self.candidates.where("storable").select(*LOG_KEY)
+            return stored.join(F.broadcast(own_keys), LOG_KEY, "left_semi")
         return stored
 
 
@@ -153,7 +153,7 @@ def store_logs(
     with LogBatch.staged(judged, priority) as batch:
         fetched = time.monotonic()
         if strict:
-            require_clean(batch.judged)
+            require_clean(batch.candidates)
         purchases, raw_logs, _ = run_together(
             warehouse.spark,
             lambda: batch.store_purchases(warehouse.purchases),

@@ -7,6 +7,9 @@ from chaintill.functions.numeric import is_finite
 from chaintill.operators.dedupe import once
 from chaintill.operators.polls import POLL_KEY
 
+# A longer write is a fault of the clock, and could swamp the sums of a fit.
+_LONGEST_WRITE_SECONDS = 86_400
+
 
 def successful_writes(polls: DataFrame) -> DataFrame:
     """Each poll that wrote events without an error, with their number and the time it took."""
@@ -30,7 +33,8 @@ def fit(writes: DataFrame) -> DataFrame:
     writes that are off by more than four times the mean error are left out of the second.
     """
     seconds = F.col("write_seconds")
-    writes = writes.select("events_seen", "write_seconds").persist()
+    plausible = writes.where(seconds.between(0, _LONGEST_WRITE_SECONDS))
+    writes = plausible.select("events_seen", "write_seconds").persist()
     try:
         error = F.abs(seconds - _line(*_least_squares(writes, seconds)))
         mean, usual_error = writes.agg(F.avg(seconds), F.avg(error)).first()

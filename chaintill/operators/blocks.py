@@ -18,7 +18,7 @@ _MAX_RANGE_TASKS = 5000
 
 
 def block_bucket() -> Column:
-    return floor_div(F.col("block_number"), BUCKET_BLOCKS)
+    return floor_div(F.col("block_number"), BUCKET_BLOCKS).alias("block_bucket")
 
 
 def in_blocks(

@@ -6,24 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintill.operators.dedupe import first_per_key
-from chaintill.operators.logs import as_purchases, as_raw_logs
+from chaintill.operators.logs import as_purchases, is_accepted
 from chaintill.operators.ordered import Ordering, Sum
-from chaintill.schemas import LOG_KEY, PURCHASE_VALUES, RAW_LOG_VALUES
+from chaintill.schemas import LOG_KEY, PURCHASE_VALUES
 
 
-def first_raw_logs(judged: DataFrame, priority: Sequence[Column] = ()) -> DataFrame:
-    """Each key's first storable delivery: by `priority`, then arrival, then its own values."""
-    candidates = as_raw_logs(judged.where("storable"))
-    return first_per_key(candidates, LOG_KEY, [*priority, "received_at", *RAW_LOG_VALUES])
+def first_deliveries(
+    deliveries: DataFrame, values: Sequence[Column | str], priority: Sequence[Column] = ()
+) -> DataFrame:
+    """The `values` of each key's first delivery: by `priority`, then arrival, then those values."""
+    return first_per_key(deliveries, LOG_KEY, [*priority, "received_at", *values])
 
 
-def first_purchases(
-    judged: DataFrame, priority: Sequence[Column] = (), carried: Sequence[Column] = ()
-) -> DataFrame:
-    """Each key's first decodable delivery by the same rule, decoded, with the `carried` columns."""
-    candidates = as_purchases(judged.where(F.col("reason").isNull()))
-    precedence = [*priority, "received_at", *PURCHASE_VALUES, *carried]
-    return first_per_key(candidates, LOG_KEY, precedence)
+def first_purchases(judged: DataFrame, *carried: Column) -> DataFrame:
+    """Each key's first accepted delivery, decoded, with the `carried` columns."""
+    decoded = as_purchases(judged.where(is_accepted()))
+    return first_deliveries(decoded, [*PURCHASE_VALUES, *carried])
 
 
 def assign_ids(rows: DataFrame, ordering: Ordering, after: int = 0) -> DataFrame:

@@ -48,7 +48,6 @@ def _checks() -> dict[str, Column]:
 def _purchase_columns() -> dict[str, Column]:
     buyer, product, amount, quantity, seconds = _purchase_words()
     return {
-        "transaction_hash": hx.canonical("transaction_hash"),
         "buyer_address": words.to_address(buyer),
         "product_id": words.to_long(product),
         "price_wei": words.to_wei(amount),
@@ -57,6 +56,16 @@ def _purchase_columns() -> dict[str, Column]:
     }
 
 
+@cache
+def _raw_columns() -> dict[str, Column]:
+    return {
+        "transaction_hash": hx.canonical("transaction_hash"),
+        "contract_address": hx.canonical("address"),
+        "topics": hx.canonical_topics("topics"),
+        "data": hx.canonical_payload("data"),
+    }
+
+
 def _first_fault(checks: dict[str, Column]) -> Column:
     faults = [fault for fault in UNSTORABLE + UNDECODABLE if fault in checks]
     return F.coalesce(*[F.when(~checks[fault], fault) for fault in faults])
@@ -88,7 +97,8 @@ def filter_logs(
     """The logs of one event that `contracts` emitted in an inclusive block range, unchanged."""
     events = in_blocks(logs, from_block, to_block).where(has_topic(topic))
     watched = contracts.select(F.col("contract_address").alias("watched"))
-    return events.join(watched, hx.canonical("address") == F.col("watched"), "left_semi")
+    is_watched = _raw_columns()["contract_address"] == F.col("watched")
+    return events.join(watched, is_watched, "left_semi")
 
 
 def judge_logs(logs: DataFrame) -> DataFrame:
@@ -101,16 +111,14 @@ def judge_logs(logs: DataFrame) -> DataFrame:
     return logs.withColumn("reason", _first_fault(checks)).withColumn("storable", storable)
 
 
+def is_accepted() -> Column:
+    """Whether a judged log has no fault."""
+    return F.col("reason").isNull()
+
+
 def as_raw_logs(logs: DataFrame) -> DataFrame:
     """Respell logs as they are stored: all hex in lower case with 0x. Other columns stay."""
-    return logs.withColumnRenamed("address", "contract_address").withColumns(
-        {
-            "transaction_hash": hx.canonical("transaction_hash"),
-            "contract_address": hx.canonical("contract_address"),
-            "topics": hx.canonical_topics("topics"),
-            "data": hx.canonical_payload("data"),
-        }
-    )
+    return logs.withColumns(_raw_columns()).drop("address")
 
 
 def as_purchases(logs: DataFrame, checksum: bool = True) -> DataFrame:
@@ -119,10 +127,26 @@ def as_purchases(logs: DataFrame, checksum: bool = True) -> DataFrame:
     `price_wei` is the whole amount sent, not a unit price. Without `checksum` the buyer stays in
     lower case and no row leaves the JVM.
     """
-    columns = _purchase_columns()
-    if checksum:
-        columns = {**columns, "buyer_address": checksum_address(columns["buyer_address"])}
-    return logs.withColumns(columns)
+    decoded = logs.withColumns(
+        {"transaction_hash": _raw_columns()["transaction_hash"], **_purchase_columns()}
+    )
+    return _with_checksum(decoded) if checksum else decoded
+
+
+def as_candidates(judged: DataFrame) -> DataFrame:
+    """Make judged logs ready for every table at once.
+
+    All are respelled as raw logs. Accepted ones gain the purchase columns, and rejected ones keep
+    their text as it was `delivered`.
+    """
+    decoded = {name: F.when(is_accepted(), value) for name, value in _purchase_columns().items()}
+    delivered = F.when(~is_accepted(), F.struct("transaction_hash", "address", "topics", "data"))
+    candidates = judged.withColumns({**_raw_columns(), **decoded, "delivered": delivered})
+    return _with_checksum(candidates.drop("address"))
+
+
+def _with_checksum(purchases: DataFrame) -> DataFrame:
+    return purchases.withColumn("buyer_address", checksum_address("buyer_address"))
 
 
 def decode_purchases(logs: DataFrame, checksum: bool = True) -> DataFrame:

@@ -32,9 +32,14 @@ def _to_block(range_blocks: int) -> Column:
     return F.when(_lag() >= 0, F.col("next_block") + F.least(_lag(), F.lit(range_blocks - 1)))
 
 
-def _reached(range_blocks: int) -> Column:
-    """The last block that a poll stored; null if it failed or had nothing to read."""
-    return F.when(F.col("error").isNull(), _to_block(range_blocks)).alias("reached")
+def _reached(polls: DataFrame, range_blocks: int) -> Column:
+    """The last block that a poll stored; null if it failed.
+
+    That is the end of its range, unless the indexer reads more and records its `current_block`.
+    """
+    is_recorded = "current_block" in polls.columns
+    last_block = F.col("current_block") if is_recorded else _to_block(range_blocks)
+    return F.when(F.col("error").isNull(), last_block).alias("reached")
 
 
 def indexer_lag(polls: DataFrame, range_blocks: int = RANGE_BLOCKS) -> DataFrame:
@@ -64,7 +69,7 @@ def ingest_counters(polls: DataFrame, range_blocks: int = RANGE_BLOCKS) -> DataF
     Events count attempts, so those of a failed poll are included. Its blocks are not.
     """
     history = Ordering.fit(polls, ["run_id"], ["ts"]).running(
-        once(polls, *POLL_KEY, "events_seen", "next_block", _reached(range_blocks)),
+        once(polls, *POLL_KEY, "events_seen", "next_block", _reached(polls, range_blocks)),
         {
             "events_total": Sum(F.col("events_seen")),
             "blocks_total": Sum(F.col("reached") - F.col("next_block") + 1),
@@ -157,7 +162,7 @@ def metric_samples(
     """
     seconds = {stage: F.col(f"{stage}_seconds") for stage in STAGES}
     durations = [F.when(is_finite(value), value).alias(stage) for stage, value in seconds.items()]
-    positions = ["chain_head", "next_block", _reached(range_blocks)]
+    positions = ["chain_head", "next_block", _reached(polls, range_blocks)]
     distinct = once(polls, *POLL_KEY, "instance", "events_seen", *positions, *durations)
 
     counters, gauges = _counter_steps(), _gauge_readings()

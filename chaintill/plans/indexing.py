@@ -106,7 +106,7 @@ def seed_products(spark: SparkSession, folder: str) -> DataFrame:
 def store_sales_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store and listed product, straight from the export without a warehouse."""
     store = hx.canonical("address").alias("contract_address")
-    purchases = deliveries.first_purchases(Chain.read(spark, folder).judged(), carried=[store])
+    purchases = deliveries.first_purchases(Chain.read(spark, folder).judged(), store)
     return reports.store_sales(purchases, read_table(spark, folder, "products"))
 
 

@@ -95,6 +95,16 @@ REPAIR_PURCHASES = f"""
     FROM again LEFT JOIN purchases USING ({KEY})
 """
 
+COMPACT_WAREHOUSE = """
+    SELECT table_name, floor(block_number / 100000)::BIGINT AS block_bucket, count(*) AS row_count,
+           min(block_number) AS first_block, max(block_number) AS last_block
+    FROM (
+        SELECT 'raw_logs' AS table_name, block_number FROM raw_logs
+        UNION ALL SELECT 'purchases', block_number FROM purchases
+    )
+    GROUP BY ALL
+"""
+
 BLOCK_GAPS = """
     SELECT *, to_block - from_block + 1 AS missing_blocks,
            (SELECT count(*) FROM chain_logs

@@ -7,6 +7,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes a batch of JSON-RPC requests and returns their responses, in any order.
 Transport = Callable[[list[dict]], list[dict]]
+BlockRange = tuple[int, int]
+
+# The error code that EIP-1474 gives to a request which asks for too much.
+_LIMIT_EXCEEDED = -32005
 
 FETCHED_LOGS = pa.schema(
     {
@@ -31,7 +36,11 @@ FETCHED_LOGS = pa.schema(
 
 
 class NodeError(OSError):
-    """A request still failed after its last attempt."""
+    """A request still failed after its last attempt, with the node's error `code` if any."""
+
+    def __init__(self, message: str, code: int | None = None):
+        super().__init__(message)
+        self.code = code
 
 
 @dataclass(frozen=True)
@@ -54,8 +63,13 @@ def _number(quantity: str | None) -> int | None:
     return None if quantity is None else int(quantity, 16)
 
 
-def _range_filter(from_block: int, to_block: int) -> dict:
-    return {"fromBlock": hex(from_block), "toBlock": hex(to_block)}
+def _halves(ranges: Sequence[BlockRange]) -> list[Sequence[BlockRange]]:
+    """The same blocks in two parts; none if there is only one block."""
+    if len(ranges) > 1:
+        return [ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]]
+    low, high = ranges[0]
+    middle = (low + high) // 2
+    return [[(low, middle)], [(middle + 1, high)]] if low < high else []
 
 
 @dataclass(frozen=True)
@@ -72,11 +86,37 @@ class Node:
 
     def call(self, method: str, arguments: Sequence[list]) -> Iterator:
         """The result of one call of `method` per list of arguments, in their order."""
-        for start in range(0, len(arguments), self.batch_size):
-            yield from self._call_batch(method, arguments[start : start + self.batch_size])
+        for batch in batched(arguments, self.batch_size):
+            yield from self._call_batch(method, batch)
+
+    def fetch_logs(
+        self, batches: Iterator[pa.RecordBatch], wanted: dict
+    ) -> Iterator[pa.RecordBatch]:
+        """The logs that match the filter `wanted` in each block range, with their block's time.
+
+        Rows are only handed on once their request has succeeded, so a retry doubles none.
+        """
+        for batch in batches:
+            ranges = zip(batch["from_block"].to_pylist(), batch["to_block"].to_pylist())
+            for some in batched(ranges, self.batch_size):
+                yield from self._fetch_ranges(some, wanted)
+
+    def _fetch_ranges(self, ranges: Sequence[BlockRange], wanted: dict) -> Iterator[pa.RecordBatch]:
+        """Ranges with more logs than the node will send at once are fetched in halves."""
+        filters = [[wanted | {"fromBlock": hex(low), "toBlock": hex(high)}] for low, high in ranges]
+        try:
+            logs = [log for found in self.call("eth_getLogs", filters) for log in found]
+        except NodeError as error:
+            if error.code != _LIMIT_EXCEEDED or not (halves := _halves(ranges)):
+                raise
+            for half in halves:
+                yield from self._fetch_ranges(half, wanted)
+        else:
+            if logs:
+                yield self._with_block_times(logs)
 
     def _call_batch(self, method: str, arguments: Sequence[list]) -> list:
-        results, problem = {}, "no response"
+        results, problem = {}, {"message": "no response"}
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
@@ -88,29 +128,16 @@ class Node:
             try:
                 responses = self.transport(unanswered)
             except (OSError, HTTPException, json.JSONDecodeError) as error:
-                responses, problem = [], error
+                responses, problem = [], {"message": str(error)}
             for response in responses:
-                if "result" in response:
+                if response.get("error"):
+                    problem = response["error"]
+                elif "result" in response:
                     results[response["id"]] = response["result"]
-                else:
-                    problem = response.get("error")
             if len(results) == len(arguments):
                 return [results[number] for number in range(len(arguments))]
-        raise NodeError(f"{method} failed {self.attempts} times: {problem}")
-
-    def fetch_logs(
-        self, batches: Iterator[pa.RecordBatch], wanted: dict
-    ) -> Iterator[pa.RecordBatch]:
-        """The logs that match the filter `wanted` in each block range, with their block's time.
-
-        Rows are only handed on once their request has succeeded, so a retry doubles none.
-        """
-        for batch in batches:
-            for start in range(0, batch.num_rows, self.batch_size):
-                ranges = batch.slice(start, self.batch_size).to_pylist()
-                filters = [[wanted | _range_filter(**blocks)] for blocks in ranges]
-                if logs := [log for found in self.call("eth_getLogs", filters) for log in found]:
-                    yield self._with_block_times(logs)
+        message = f"{method} failed {self.attempts} times: {problem.get('message')}"
+        raise NodeError(message, problem.get("code"))
 
     def _with_block_times(self, logs: list[dict]) -> pa.RecordBatch:
         blocks = list({log["blockNumber"] for log in logs})

@@ -1,5 +1,6 @@
 """Parquet tables with fixed schemas. The table `name` of a folder lies at `name.parquet`."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -66,7 +67,10 @@ class AppendTable:
         """Add rows as they are and return their number."""
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
-        self._writer(counted).mode("append").parquet(self.path)
+        # Hadoop commits all finished tasks that share an attempt number. With the default number
+        # that includes the tasks of a killed earlier job, whose rows would then be stored twice.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+        self._writer(counted).options(**own_attempt).mode("append").parquet(self.path)
         return written.get["rows"]
 
     def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> int:

@@ -47,6 +47,14 @@ class ChainTable(AppendTable):
             return self.read()
         return in_blocks(self.read(), first_block - reach, last_block + reach)
 
+    def append(self, rows: DataFrame) -> int:
+        # Once a table has partition folders, Spark silently skips any files beside them.
+        if any(name.endswith(".parquet") for name in storage.list_names(self.spark, self.path)):
+            raise ValueError(
+                f"{self.path} isn't partitioned by block. Copy it into a warehouse with `compact`."
+            )
+        return super().append(rows)
+
     def _first_folder(self) -> str:
         return f"{self.path}/block_bucket=0"
 
@@ -100,6 +108,19 @@ class Warehouse:
 
         run_together(self.spark, *[partial(copy, name) for name in names])
 
+    def layout(self) -> DataFrame:
+        """The rows and the block span in each folder of `raw_logs` and of `purchases`."""
+        raw_logs, purchases = [
+            self.table(name).read().select(F.lit(name).alias("table_name"), "block_number")
+            for name in ("raw_logs", "purchases")
+        ]
+        folders = raw_logs.union(purchases).groupBy("table_name", block_bucket())
+        return folders.agg(
+            F.count("*").alias("row_count"),
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
+        )
+
     def resume_block(self) -> int:
         """The block after the highest stored log, or the start of a pass that broke off."""
         highest = self.raw_logs.highest("block_number")

@@ -24,7 +24,7 @@ def with_delivery_counts(logs: DataFrame) -> DataFrame:
     return keyed.unionByName(totals, allowMissingColumns=True)
 
 
-def first_deliveries(counted: DataFrame) -> DataFrame:
+def new_deliveries(counted: DataFrame) -> DataFrame:
     """The first delivery of each new key: by arrival, then block, then payload, nulls last."""
     precedence = F.struct(
         "received_at",
@@ -71,9 +71,9 @@ class UniqueLogs:
 
     def _add(self, counted: DataFrame, batch_id: int) -> None:
         if self._was_begun_before(batch_id):
-            self.logs.append_absent(first_deliveries(counted), LOG_KEY)
+            self.logs.append_absent(new_deliveries(counted), LOG_KEY)
         else:
-            self.logs.append(first_deliveries(counted))
+            self.logs.append(new_deliveries(counted))
 
     def _was_begun_before(self, batch_id: int) -> bool:
         """Note that a batch begins. One that is run again may have written some of its rows."""

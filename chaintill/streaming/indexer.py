@@ -31,6 +31,13 @@ log = logging.getLogger(__name__)
 
 # Nodes refuse longer address lists. More contracts than this are picked out after the fetch.
 MAX_FILTER_ADDRESSES = 1000
+# A long catch-up is stored after this many ranges, so that a failure repeats only those.
+RANGES_PER_PASS = 10_000
+
+
+def _read_once(contracts: DataFrame) -> DataFrame:
+    """The contracts as they are at the start, so that no batch parses their manifests again."""
+    return Scratch(contracts.sparkSession, "contracts").keep(contracts.distinct())
 
 
 class LogFollower:
@@ -40,7 +47,7 @@ class LogFollower:
         self, read_blocks: Callable[[], DataFrame], contracts: DataFrame, warehouse: Warehouse
     ):
         self.read_blocks = read_blocks
-        self.contracts = contracts
+        self.contracts = _read_once(contracts)
         self.warehouse = warehouse
         self.progress = ProgressLog(warehouse)
         self.next_block = warehouse.resume_block()
@@ -77,14 +84,16 @@ class NodeFollower:
         contracts: DataFrame,
         warehouse: Warehouse,
         range_blocks: int = RANGE_BLOCKS,
+        ranges_per_pass: int = RANGES_PER_PASS,
     ):
         self.node = node
-        self.contracts = contracts
+        self.contracts = _read_once(contracts)
         self.warehouse = warehouse
         self.range_blocks = range_blocks
+        self.pass_blocks = range_blocks * ranges_per_pass
         self.progress = ProgressLog(warehouse)
         self.next_block = warehouse.resume_block()
-        some = [address for (address,) in contracts.distinct().take(MAX_FILTER_ADDRESSES + 1)]
+        some = [address for (address,) in self.contracts.take(MAX_FILTER_ADDRESSES + 1)]
         self._addresses = some if len(some) <= MAX_FILTER_ADDRESSES else None
 
     def follow(self, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
@@ -106,19 +115,24 @@ class NodeFollower:
         return writer(ticks, Scratch(spark, "ticks").path, poll_seconds).foreachBatch(poll).start()
 
     def poll(self) -> None:
-        """Index up to the node's head. However far that is, its ranges are fetched in parallel."""
-        with self.progress.turn(self.next_block) as turn:
-            turn.chain_head = head = self.node.head()
-            if head is not None and head >= self.next_block:
-                turn.summary = self._index_until(head)
-                turn.current_block, self.next_block = head, head + 1
-
-    def _index_until(self, head: int) -> PassSummary:
+        """Index up to the node's head. The ranges of a pass are fetched in parallel."""
+        is_behind = True
+        while is_behind:
+            with self.progress.turn(self.next_block) as turn:
+                turn.chain_head = head = self.node.head()
+                if head is None or head < self.next_block:
+                    return
+                last_block = min(head, self.next_block + self.pass_blocks - 1)
+                turn.summary = self._index_until(last_block)
+                turn.current_block, self.next_block = last_block, last_block + 1
+                is_behind = last_block < head
+
+    def _index_until(self, last_block: int) -> PassSummary:
         fetched = scan_node(
             self.warehouse.spark,
             self.node,
             self.next_block,
-            head,
+            last_block,
             addresses=self._addresses,
             range_blocks=self.range_blocks,
         )

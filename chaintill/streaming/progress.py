@@ -5,7 +5,6 @@ operators apply to it as they are.
 """
 
 import json
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -36,7 +35,7 @@ class Turn:
 
 
 class ProgressLog:
-    """The turns of one life of an indexer, each a small JSON file in the warehouse."""
+    """The turns of one life of an indexer, each a small JSON file in a folder of its day."""
 
     def __init__(self, warehouse: Warehouse, instance: str = "indexer"):
         self.spark = warehouse.spark
@@ -46,7 +45,7 @@ class ProgressLog:
 
     def read(self) -> DataFrame:
         """The turns of all runs."""
-        return self.spark.read.schema(PROGRESS).json(self.folder)
+        return self.spark.read.schema(PROGRESS).json(self.folder, recursiveFileLookup=True)
 
     @contextmanager
     def turn(self, next_block: int) -> Iterator[Turn]:
@@ -74,4 +73,5 @@ class ProgressLog:
             "error": error,
             **asdict(turn.summary),
         }
-        storage.write_text(self.spark, f"{self.folder}/{time.time_ns()}.json", json.dumps(record))
+        path = f"{self.folder}/{started:%Y-%m-%d/%H%M%S.%f}.json"
+        storage.write_text(self.spark, path, json.dumps(record))

@@ -83,7 +83,7 @@ TABLES = {
     "purchases": [
         *[purchase(1), purchase(2, buyer=ANN.lower(), amount=10**37, quantity=MAX_INT)],
         purchase(20, buyer="", product=-1, amount=-5, quantity=-1, id=-4, block_number=-1),
-        purchase(21, BO, product=3, quantity=MAX_INT, event_timestamp=BEFORE_1970, indexed_at=at(0)),
+        purchase(21, BO, 3, quantity=MAX_INT, event_timestamp=BEFORE_1970, indexed_at=at(0)),
         purchase(22, BO, product=5, amount=0, event_timestamp=LAST_SECOND, indexed_at=at(0)),
         purchase(23, "Ünïcode", product=2**40, transaction_hash=tx(4).upper(), log_index=-1),
     ],
@@ -111,7 +111,8 @@ TABLES = {
         *series(_BUCKETS, {0: 0, 200: 99}, labels='a="b",le="5"'),
     ],
     "metric_scrapes": [
-        scrape(0, f"{metrics.EVENTS_TOTAL} 1", "indexer_x{} NaN", 'a:b{b="é",B="}",_=""}-Inf', "x 1\r"),
+        scrape(-1, "indexer_x{} NaN", 'a:b{b="é",B="}",_=""}-Inf', "x 1\r"),
+        scrape(0, f"{metrics.EVENTS_TOTAL} 1"),
         scrape(0.5, f"{metrics.EVENTS_TOTAL} 1e400", f"{metrics.LAG_BLOCKS} 5.", " # note", "#"),
         scrape(9, f"{metrics.EVENTS_TOTAL} +3 -1", 'y{a_b="1",a="2",instance="i"} 0'),
         scrape(9, 'indexer_only{label="x"} 1', target="", instance=None),

@@ -17,6 +17,7 @@ class FakeNode:
     flaky: bool = False
     down: bool = False
     widest_range: int = 101
+    most_logs: int = 1000
     _refused: set[str] = field(default_factory=set)
 
     def __call__(self, requests: list[dict]) -> list[dict]:
@@ -33,7 +34,10 @@ class FakeNode:
             "eth_getBlockByNumber": self._header,
             "eth_getLogs": self._logs,
         }
-        return {"result": methods[request["method"]](*request["params"])}
+        result = methods[request["method"]](*request["params"])
+        if isinstance(result, list) and len(result) > self.most_logs:
+            return {"error": {"code": -32005, "message": "too many logs"}}
+        return {"result": result}
 
     def _head(self) -> str:
         return hex(max(block["block_number"] for block in self.blocks))

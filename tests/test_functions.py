@@ -113,7 +113,8 @@ def test_epochs_are_utc_and_end_with_the_year_9999(apply):
 def test_times_fall_into_their_own_second_hour_and_week(apply):
     moments = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2024, 3, 10, 2, 0)]
     assert apply(times.epoch_seconds, "timestamp_ntz", moments) == [-1, 1_710_036_000]
-    assert apply(times.hour_of, "timestamp_ntz", moments) == [datetime(1969, 12, 31, 23), moments[1]]
+    hours = [datetime(1969, 12, 31, 23), datetime(2024, 3, 10, 2)]
+    assert apply(times.hour_of, "timestamp_ntz", moments) == hours
     assert apply(times.week_of, "timestamp_ntz", moments) == [date(1969, 12, 29), date(2024, 3, 4)]
 
 

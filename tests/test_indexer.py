@@ -278,6 +278,18 @@ def test_compacting_merges_files_and_keeps_every_row(spark, damaged, folder):
         repair.compact(spark, damaged.folder, target.folder)
 
 
+def test_plain_tables_take_new_rows_only_once_compacted(spark, deliver, warehouse, folder):
+    plain = add_files(f"{folder}/plain", raw_logs=[raw_log(1)], purchases=[purchase(1)])
+    source = deliver(log(2, block=11))
+    with pytest.raises(ValueError, match="compact"):
+        indexer.resume(spark, source, plain)
+
+    repair.compact(spark, plain, warehouse.folder)
+    indexer.resume(spark, source, warehouse.folder)
+
+    assert values(warehouse.purchases.read(), "id", "block_number") == [(1, 10), (2, 11)]
+
+
 def test_lookups_take_their_criteria_alone_or_together(spark, warehouse):
     rows = [
         purchase(1, ANN, product=1, seconds=0, block_number=99_999),

@@ -129,7 +129,7 @@ def test_balances_follow_every_call(spark, products, owners):
 
 
 @pytest.mark.parametrize("store_count", [1, None])
-def test_closing_balances_are_the_same_however_they_are_joined(spark, products, owners, store_count):
+def test_closing_balances_are_the_same_with_either_join(spark, products, owners, store_count):
     judged = ledger.judge_calls(table(spark, "contract_calls", random_calls()), products, owners)
     closing = values(ledger.closing_balances(judged, store_count), "contract_address", *TOTALS)
     assert closing == totals_of(applied_one_by_one(random_calls())[1], *TOTALS)

@@ -203,7 +203,7 @@ def test_any_registered_event_is_decoded_by_its_abi(spark):
 
 
 def test_only_a_wrong_mix_of_cases_breaks_a_checksum(spark):
-    spellings = [ANN, ANN[2:], ANN.lower(), ANN[2:].upper(), "0x" + ANN[2:].swapcase(), "0x5a", None]
+    spellings = [ANN, ANN[2:], ANN.lower(), ANN[2:].upper(), ANN[2:].swapcase(), "0x5a", None]
     feed = table(spark, "chain_logs", [log(1, address=address) for address in spellings])
     assert listed(audit.checksum_addresses(feed)) == [(ANN.lower(), ANN, 5, 1)]
 

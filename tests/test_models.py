@@ -26,8 +26,7 @@ def test_segments_recover_four_kinds_of_buyer(spark, folder):
     kinds = [(1, 1, 1), (3, 4, 40), (10, 9, 900), (30, 50, 50_000)]
     rows = [
         purchase(0, wallet(buyer), amount=draw.randint(8, 12) * price * MILLI_ETH, quantity=items)
-        for buyer in range(120)
-        for count, items, price in [kinds[buyer % 4]]
+        for buyer, (count, items, price) in enumerate(kinds * 30)
         for _ in range(count)
     ]
     rows.append(purchase(0, wallet(120), amount=-5, quantity=-1))
@@ -94,7 +93,8 @@ def test_the_forecast_learns_the_rhythm_from_history_alone(spark, folder):
     rows = [purchase(0, seconds=hour * HOUR) for hour, n in enumerate(counts) for _ in range(n)]
 
     def forecast(purchases: list[dict]) -> list[tuple]:
-        return values(learning.forecast_demand(table(spark, "purchases", purchases), CUTOFF, folder))
+        history = table(spark, "purchases", purchases)
+        return values(learning.forecast_demand(history, CUTOFF, folder))
 
     hours, actual, expected = zip(*forecast(rows))
 
@@ -109,11 +109,9 @@ def test_the_forecast_learns_the_rhythm_from_history_alone(spark, folder):
 
 def test_write_times_are_learned_despite_timeouts(spark, folder):
     draw = random.Random(13)
-    rows = [
-        poll(second, events_seen=events, write_seconds=(0.02 + 0.004 * events) * draw.gauss(1, 0.05))
-        for second in range(600)
-        for events in [draw.randint(1, 300)]
-    ]
+    rows = [poll(second, events_seen=draw.randint(1, 300)) for second in range(600)]
+    for row in rows:
+        row["write_seconds"] = (0.02 + 0.004 * row["events_seen"]) * draw.gauss(1, 0.05)
     for row in rows[:400:50]:
         row["write_seconds"] = 30.0
     unusable = [

@@ -31,7 +31,7 @@ def test_scrapes_are_parsed_line_by_line_and_loaded_once(spark, folder):
         r'info { z="a, \"b\" {c}" , job="own",a="d:\\", } .5',
     ]
     # Lines that are damaged on purpose.
-    malformed = ["up", "up one", 'cut{le="0.', "<html>", "9lives 1", 'two{a="1" b="2"} 1', "up 1 2.5"]
+    malformed = ["up", "up one", 'cut{le="0.', "<html>", "9x 1", 'two{a="1" b="2"} 1', "up 1 2.5"]
     body = scrape(0, *sound, *malformed, instance=None)
     scrapes = table(spark, "metric_scrapes", [body, body, scrape(15, body=None), scrape(30)])
     store = SampleStore(spark, folder)
@@ -115,7 +115,8 @@ def test_a_gauge_holds_for_five_minutes_and_is_never_read_early(spark):
 def test_the_latest_lag_has_a_colour_and_a_stale_one_no_row(spark):
     colours = {-1: "green", 4: "green", 5: "yellow", 9.5: "yellow", 10: "red"}
     lags = [
-        series(metrics.LAG_BLOCKS, {0: 99, 100: lag, 200: NAN}, instance=str(lag)) for lag in colours
+        series(metrics.LAG_BLOCKS, {0: 99, 100: lag, 200: NAN}, instance=str(lag))
+        for lag in colours
     ]
     stale = series(metrics.LAG_BLOCKS, {99: 50}, instance="stale")
     latest = metrics.latest_metrics(samples(spark, *lags, stale), now=at(1000))

@@ -30,11 +30,12 @@ def moves() -> list[tuple]:
 def by_loop(rows: list[tuple], per_store: bool) -> list[tuple]:
     results, states = [], {}
     for store, _, position, amount in sorted(rows, key=lambda row: row[1:3]):
-        total, latest, at_loss = states.get(store if per_store else None, (0, None, None))
+        key = store if per_store else None
+        total, latest, at_loss = states.get(key, (0, None, None))
         total += amount or 0
         at_loss = total if (amount or 0) < 0 else at_loss
         results.append((position, total, latest, at_loss))
-        states[store if per_store else None] = (total, latest if amount is None else amount, at_loss)
+        states[key] = (total, latest if amount is None else amount, at_loss)
     return sorted(results)
 
 

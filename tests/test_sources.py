@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from chaintill import storage
 from chaintill.sources import exports, versioned
-from chaintill.sources.jdbc import PurchaseDatabase
+from chaintill.sources.jdbc import DatabaseTable
 from chaintill.sources.node import HttpTransport, Node, NodeError
 from chaintill.sources.rpc import scan_node
-from chaintill.sources.tables import read_table
+from chaintill.sources.tables import AppendTable, read_table
 from chaintill.sources.versioned import VersionedTable
 from tests.builders import (
     OTHER_STORE,
@@ -26,6 +26,7 @@ from tests.builders import (
     blocks,
     log,
     purchase,
+    raw_log,
     table,
     values,
 )
@@ -40,7 +41,7 @@ def write_lines(path: Path, *lines: dict | str) -> str:
 
 def test_an_export_is_read_by_range_and_broken_lines_are_set_aside(spark, tmp_path, folder):
     # Lines that are damaged on purpose.
-    broken = ["<html>", '{"blockNumber": "0xa", "topics": ["0x', '{"blockNumber": "0xa", "topics": 1}']
+    broken = ["<html>", '{"blockNumber": "0xa", "da', '{"blockNumber": "0xa", "topics": 1}']
     path = write_lines(
         tmp_path / "logs.json",
         {"blockNumber": "0xa", "logIndex": "0x0", "topics": [None, ""], "data": " ü "},
@@ -86,6 +87,19 @@ def test_range_size_and_retries_do_not_change_what_a_node_gives(spark, range_blo
     ]
 
 
+def test_a_range_with_too_many_logs_is_halved_down_to_one_block(spark):
+    crowded = [0, 40, 41, 41, 42, 100, 250]
+
+    def fetched(most_logs: int) -> list[int]:
+        logs = [log(1, block) for block in crowded]
+        transport = FakeNode(logs, blocks(2000), most_logs=most_logs)
+        return values(scan_node(spark, Node(transport, attempts=1)), "block_number")
+
+    assert fetched(most_logs=2) == crowded
+    with pytest.raises(PySparkException, match="too many logs"):
+        fetched(most_logs=1)
+
+
 def test_no_addresses_mean_no_logs_rather_than_all(spark):
     node = Node(FakeNode([log(1)], blocks(10)))
     assert scan_node(spark, node).count() == 1
@@ -110,22 +124,40 @@ def test_requests_are_posted_as_a_json_batch(monkeypatch):
     assert posted == [("http://node.invalid", [request])]
 
 
-def test_a_database_gets_only_absent_keys_and_gives_every_digit_back(spark):
+@pytest.fixture
+def database_url() -> str:
+    """A new database. Derby runs inside the session's JVM, so the tests need no server."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def test_a_database_gets_only_absent_keys_and_gives_every_digit_back(spark, database_url):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 123_456)
     stored = [
         purchase(1, amount=10**38 - 1, event_timestamp=skipped_hour),
         purchase(9, buyer=" Trailing blank ", amount=-1, indexed_at=datetime(9999, 12, 31)),
     ]
-    # Derby runs inside the session's JVM, so the test needs no server.
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    database = PurchaseDatabase(spark, url, connections=2)
+    database = DatabaseTable(spark, database_url, "purchases", connections=2)
 
-    database.publish(table(spark, "purchases", stored[:1]))
-    database.publish(table(spark, "purchases", [purchase(1, amount=5, id=2), stored[1]]))
+    for rows in (stored[:1], [purchase(1, amount=5, id=2), stored[1]]):
+        assert database.publish(table(spark, "purchases", rows)) == 1
 
     assert [row.asDict() for row in database.read().orderBy("id").collect()] == stored
 
 
+def test_a_database_keeps_topics_and_payloads_of_any_length(spark, database_url):
+    rows = [raw_log(1, data="ab" * 40_000), raw_log(2, data=None, topics=[]), raw_log(3, data="")]
+    database = DatabaseTable(spark, database_url, "raw_logs", connections=1)
+    database.publish(table(spark, "raw_logs", rows))
+    assert values(database.read()) == values(table(spark, "raw_logs", rows))
+
+
+def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, folder):
+    stored = AppendTable(spark, folder, "numbers", "id bigint")
+    spark.range(3).write.parquet(f"{stored.path}/_temporary/0/task_202401010000_0001_m_000000")
+    stored.append_absent(spark.range(3), ["id"])
+    assert values(stored.read()) == [0, 1, 2]
+
+
 def test_a_failed_write_leaves_the_last_version_in_place(spark, folder):
     result = VersionedTable(spark, folder)
     result.replace(spark.range(2), mark=7)

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chaintill.operators import reports
+from chaintill.operators import polls, reports
 from chaintill.session import overridden
 from chaintill.sources.node import Node
 from chaintill.sources.replay import Replay, play
@@ -88,7 +88,7 @@ def test_the_indexer_replays_a_batch_that_wrote_only_one_table(spark, contracts,
 def test_following_a_node_outlasts_an_outage(spark, contracts, folder):
     chain = FakeNode([log(1, 5), log(2, 300), log(3, 300, address=OTHER_STORE)], blocks(5))
     warehouse = Warehouse(spark, folder)
-    follower = NodeFollower(Node(chain, attempts=1), contracts, warehouse)
+    follower = NodeFollower(Node(chain, attempts=1), contracts, warehouse, ranges_per_pass=2)
 
     def wait_for(condition) -> None:
         deadline = time.monotonic() + 120
@@ -108,6 +108,9 @@ def test_following_a_node_outlasts_an_outage(spark, contracts, folder):
 
     assert values(warehouse.raw_logs.read(), "id", "block_timestamp") == [(1, at(5)), (2, at(300))]
     assert values(warehouse.purchases.read(), "transaction_hash") == [tx(1), tx(2)]
+    turns = follower.progress.read()
+    assert set(listed(turns, "current_block")) == {5, 207, 310}
+    assert max(listed(polls.ingest_counters(turns), "events_total", "blocks_total")) == (2, 311)
     assert NodeFollower(Node(chain), contracts, warehouse).next_block == 301
 
 
@@ -160,9 +163,9 @@ def test_a_late_purchase_corrects_its_day_and_a_replay_counts_nothing_twice(spar
 def test_late_and_repeated_polls_leave_the_boards_right(spark, folder):
     newest = poll(1000, head=105, events_seen=3)
     for batch in ([newest], [newest, poll(990, head=150, error="slow"), poll(2000, head=None)]):
-        polls = stream_table(spark, add_files(folder, indexer_polls=batch), "indexer_polls")
+        stream = stream_table(spark, add_files(folder, indexer_polls=batch), "indexer_polls")
         jobs = (boards.follow_indexer_status, boards.follow_event_rate)
-        for query in [follow(polls, folder, None) for follow in jobs]:
+        for query in [follow(stream, folder, None) for follow in jobs]:
             query.awaitTermination()
 
     status = boards.board(spark, folder, "indexer_status").read()
