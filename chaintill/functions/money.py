@@ -27,7 +27,7 @@ def total_wei(amount: Column | str) -> Column:
 def wei_to_eth(amount: Column) -> Column:
     """Wei as ETH with all 18 places.
 
-    Dividing 38-digit decimals would round to 6 places, so the point is moved by an exponent.
+    Dividing 38-digit decimals would keep only 6 places, so the point is moved by an exponent.
     """
     return F.concat(amount.cast("string"), F.lit("E-18")).cast(ETH)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chaintill import storage
 from chaintill.functions import times
+from chaintill.jobs.quarantine import require_clean, set_aside
 from chaintill.operators.deliveries import assign_ids, first_deliveries
 from chaintill.operators.joins import MAX_BROADCAST_ROWS, absent_from
 from chaintill.operators.logs import as_candidates, is_accepted
@@ -30,10 +31,6 @@ log = logging.getLogger(__name__)
 LARGE_TABLE_BYTES = 64 * 2**20
 
 
-class RejectedLogsError(ValueError):
-    """A strict pass met logs that it would have had to quarantine."""
-
-
 @dataclass(frozen=True)
 class PassSummary:
     """What a pass saw, repeats and faulty logs included, what it added and how long it took."""
@@ -48,25 +45,6 @@ class PassSummary:
     write_seconds: float | None = None
 
 
-def require_clean(judged: DataFrame) -> None:
-    """Fail if any log is rejected, with the number for each reason."""
-    if reasons := judged.groupBy("reason").count().dropna().orderBy("reason").collect():
-        raise RejectedLogsError(f"Rejected logs by reason: {dict(reasons)}")
-
-
-def quarantine_rejected(judged: DataFrame, quarantine: AppendTable, strict: bool = False) -> int:
-    """Keep each rejected log whole, with its reason, so that it can be tried again.
-
-    A judged log either has a reason or is accepted, so none falls between the two. Returns the
-    number of logs added; with `strict`, any rejected log is an error instead.
-    """
-    if strict:
-        require_clean(judged)
-    rejected = judged.where(~is_accepted())
-    # Rejects are rare, and would otherwise leave a tiny file per task.
-    return quarantine.append(quarantine.absent(rejected).hint("rebalance"))
-
-
 @dataclass(frozen=True)
 class LogBatch:
     """Judged logs, decoded and written to scratch space once for all the tables that they feed.
@@ -103,10 +81,10 @@ class LogBatch:
             yield cls(candidates, priority, order, **sizes)
 
     def store_rejected(self, table: AppendTable) -> int:
-        as_delivered = self.candidates.select(
+        rejected = self.candidates.where(~is_accepted()).select(
             "delivered.*", "block_number", "log_index", "received_at", "reason", "storable"
         )
-        return quarantine_rejected(as_delivered, table) if self.rejected else 0
+        return set_aside(rejected, table) if self.rejected else 0
 
     def store_raw_logs(self, table: ChainTable) -> int:
         return table.append(self.new_raw_logs(table)) if self.storable else 0

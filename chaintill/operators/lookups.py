@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintill.functions.keccak import checksummed
 from chaintill.functions.times import moment
 from chaintill.operators.blocks import in_blocks
 
@@ -20,14 +21,19 @@ def lookup_raw_logs(
     blocks: BlockRange | None = None,
     time: TimeRange | None = None,
     key: LogKey | None = None,
+    as_indexed: bool = False,
 ) -> DataFrame:
     """The raw logs that meet every given criterion.
 
     `contract` may have any case, `blocks` includes both ends, `time` excludes its end, and `key`
     is a transaction hash as stored with a log index.
+
+    Pass `as_indexed` if all stored addresses have the indexer's spelling. They are then compared
+    as they are, which lets Parquet skip the row groups that lack the address.
     """
     if contract is not None:
-        raw_logs = raw_logs.where(F.lower("contract_address") == contract.lower())
+        stored = F.col("contract_address") if as_indexed else F.lower("contract_address")
+        raw_logs = raw_logs.where(stored == contract.lower())
     return _narrow(raw_logs, "block_timestamp", blocks, time, key)
 
 
@@ -39,9 +45,12 @@ def lookup_purchases(
     blocks: BlockRange | None = None,
     time: TimeRange | None = None,
     key: LogKey | None = None,
+    as_indexed: bool = False,
 ) -> DataFrame:
     """The purchases that meet every given criterion, read as in `lookup_raw_logs`."""
-    if buyer is not None:
+    if buyer is not None and as_indexed:
+        purchases = purchases.where(F.col("buyer_address") == checksummed(buyer))
+    elif buyer is not None:
         purchases = purchases.where(F.lower("buyer_address") == buyer.lower())
     if product is not None:
         purchases = purchases.where(F.col("product_id") == product)

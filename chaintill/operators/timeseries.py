@@ -39,6 +39,7 @@ class Grid:
 
 
 def _points(first: Column, last: Column) -> Column:
+    """The whole numbers from `first` through `last`; none if that range is inverted."""
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 
@@ -67,38 +68,51 @@ def _in_stretches(
     )
 
 
+def _outermost_samples(samples: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Each sample once for every `point` whose window it opens, and once for every one it closes.
+
+    It carries two running totals: its `number`, and what the counter has `lost` in resets.
+    """
+    in_order = Window.partitionBy(*part).orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # A sample opens the windows that the one before has left, and closes those that the one
+    # after has yet to enter.
+    opens = _points(F.greatest("enter", F.lag("leave").over(in_order) + 1), F.col("leave"))
+    closes = _points(F.col("enter"), F.least("leave", F.lead("enter").over(in_order) - 1))
+    lost = F.when(F.col("previous") > F.col("value"), F.col("previous")).otherwise(0.0)
+    neighboured = samples.withColumns(
+        {
+            "previous": F.lag("value").over(in_order),
+            "number": F.row_number().over(in_order),
+            "points": F.concat(opens, closes),
+        }
+    )
+    totalled = neighboured.withColumn("lost", F.sum(lost).over(so_far))
+    return totalled.withColumn("point", F.explode("points"))
+
+
 def _increases(
     samples: DataFrame, group: Sequence[str], member: Sequence[str], seconds: int, grid: Grid
 ) -> DataFrame:
     """Each counter's extrapolated `increase` over the `seconds` before each point.
 
-    A window is known from its two outermost samples once they carry running counts of samples
-    and resets. So a point costs two rows, however many samples its window holds.
+    A window is known from the running totals of its two outermost samples. So a point costs two
+    rows, however many samples its window holds.
     """
+
+    def growth(column: str) -> Column:
+        return F.max_by(column, "at") - F.min_by(column, "at")
+
     part = [*group, *member, "stretch"]
-    in_order = Window.partitionBy(*part).orderBy("at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    lost = F.when(F.col("previous") > F.col("value"), F.col("previous")).otherwise(0.0)
-    opens = _points(F.greatest("enter", F.lag("leave").over(in_order) + 1), F.col("leave"))
-    closes = _points(F.col("enter"), F.least("leave", F.lead("enter").over(in_order) - 1))
     windows = (
-        _in_stretches(samples, group, member, seconds, grid)
-        .withColumns(
-            {
-                "previous": F.lag("value").over(in_order),
-                "number": F.row_number().over(in_order),
-                "outermost_at": F.concat(opens, closes),
-            }
-        )
-        .withColumn("lost", F.sum(lost).over(so_far))
-        .withColumn("point", F.explode("outermost_at"))
+        _outermost_samples(_in_stretches(samples, group, member, seconds, grid), part)
         .groupBy(*part, "point")
         .agg(
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
             F.min_by("value", "at").alias("first"),
             (F.max("number") - F.min("number")).alias("spacings"),
-            sum(F.max_by(c, "at") - F.min_by(c, "at") for c in ("value", "lost")).alias("seen"),
+            (growth("value") + growth("lost")).alias("seen"),
         )
     )
     end = F.col("point") * (grid.step_seconds * times.MICROS)
@@ -148,9 +162,15 @@ def histogram_quantile(
         .groupBy(*at_point, "bound")
         .agg(F.sum("increase").alias("count"))
     )
-    by_bound = Window.partitionBy(*at_point).orderBy("bound")
+    return _quantile_of(counts, at_point, quantile).select(*histogram, grid.time(), "quantile")
+
+
+def _quantile_of(counts: DataFrame, histogram: Sequence[str], quantile: float) -> DataFrame:
+    """The `quantile` of each histogram that has a `count` for +Inf and for some finite `bound`."""
+    by_bound = Window.partitionBy(*histogram).orderBy("bound")
     lower_ones = by_bound.rowsBetween(Window.unboundedPreceding, -1)
     all_bounds = by_bound.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Extrapolated counts may dip as the bound rises, so the largest so far stands in for each.
     placed = counts.withColumns(
         {
             "floor": F.lag("bound", default=0.0).over(by_bound),
@@ -165,10 +185,9 @@ def histogram_quantile(
     estimate = F.when(F.max(rank) != 0, F.coalesce(F.min_by(inside, reaching), F.max(finite)))
     complete = (F.max(bound) == math.inf) & (F.min(bound) < math.inf)
     return (
-        placed.groupBy(*at_point)
+        placed.groupBy(*histogram)
         .agg(estimate.alias("quantile"), complete.alias("complete"))
         .where("complete")
-        .select(*histogram, grid.time(), "quantile")
     )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintill.jobs.quarantine import check_logs
 from chaintill.jobs.registry import build_registry
-from chaintill.jobs.storing import quarantine_rejected
 from chaintill.operators import abi, audit, blocks, logs
 from chaintill.schemas import LOG_KEY, PURCHASE_VALUES
 from chaintill.sources import manifests
@@ -51,8 +51,7 @@ def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_logs(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The watched purchase logs that can't be stored or decoded, as the quarantine holds them."""
     quarantine = Warehouse.scratch(spark).quarantine
-    judged = Chain.read(spark, folder).judged()
-    quarantine_rejected(judged, quarantine, strict)
+    check_logs(Chain.read(spark, folder).judged(), quarantine, strict)
     return quarantine.read().select("block_number", *LOG_KEY, "received_at", "reason", "storable")
 
 

@@ -10,7 +10,8 @@ from chaintill.schemas import LOG_KEY, RAW_LOG_VALUES
 from chaintill.session import run_together
 from chaintill.sources.chain import Chain
 from chaintill.sources.replay import Replay, play
-from chaintill.sources.tables import read_table, read_tables
+from chaintill.sources.tables import empty_table, read_table, read_tables
+from chaintill.sources.versioned import VersionedTable
 from chaintill.sources.warehouse import Warehouse
 from chaintill.storage import Scratch
 from chaintill.streaming import boards
@@ -18,7 +19,6 @@ from chaintill.streaming.balances import ContractBalances
 from chaintill.streaming.confirmations import CONFIRMATIONS, store_confirmations
 from chaintill.streaming.dedupe import UniqueLogs
 from chaintill.streaming.indexer import LogFollower
-from chaintill.streaming.sinks import current_rows
 
 _REPORTED = ["id", "buyer_address", "product_id", "price_wei", "quantity", "event_timestamp"]
 
@@ -40,6 +40,12 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return unique.logs.read().select(*LOG_KEY, "received_at", "block_number", "data")
 
 
+def _live_table(folder: str, name: str, like: DataFrame) -> DataFrame:
+    """What a stream has stored, or no rows in the shape of `like` if nothing has arrived."""
+    table = VersionedTable(like.sparkSession, f"{folder}/{name}")
+    return table.read() if table.exists() else empty_table(like.sparkSession, like.schema)
+
+
 def _live_reports(spark: SparkSession, folder: str, *wanted: reports.Report) -> list[DataFrame]:
     purchases = read_table(spark, folder, "purchases").select(*_REPORTED)
     needs_catalog = any(report.needs_catalog for report in wanted)
@@ -47,10 +53,7 @@ def _live_reports(spark: SparkSession, folder: str, *wanted: reports.Report) ->
     output = Scratch(spark, "boards").path
     follow = partial(boards.follow_report, folder=output, products=products)
     play([partial(follow, report=report) for report in wanted], Replay(purchases, "id"))
-    return [
-        current_rows(boards.board(spark, output, report.name), report.rows(purchases, products))
-        for report in wanted
-    ]
+    return [_live_table(output, report.name, report.rows(purchases, products)) for report in wanted]
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,14 +87,14 @@ def stream_indexer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """The live board of each indexer's position and lag once all polls have arrived."""
     polls, output = read_table(spark, folder, "indexer_polls"), Scratch(spark, "boards").path
     play([partial(boards.follow_indexer_status, folder=output)], Replay(polls, "ts"))
-    return current_rows(boards.board(spark, output, "indexer_status"), status_board(polls))
+    return _live_table(output, "indexer_status", status_board(polls))
 
 
 def stream_event_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each indexer's polls, failures and events per sliding minute once all polls have arrived."""
     polls, output = read_table(spark, folder, "indexer_polls"), Scratch(spark, "boards").path
     play([partial(boards.follow_event_rate, folder=output)], Replay(polls, "ts"))
-    return current_rows(boards.board(spark, output, "event_rate"), sliding_event_rate(polls))
+    return _live_table(output, "event_rate", sliding_event_rate(polls))
 
 
 def stream_contract_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,27 +8,39 @@ from typing import Any
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Streams remember every key that they have seen, so their state must live on disk.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
-DEFAULT_SETTINGS = {
-    STATE_STORE: STATE_ON_DISK,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for a progress report costs a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+_FOR_RIGHT_RESULTS = {
     # A sum of wei that outgrows its type must fail rather than turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+}
+_FOR_LARGE_TABLES = {
     # One contract, buyer or block can dominate a join, so split it even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Some streams remember every key that they have seen.
+    STATE_STORE: STATE_ON_DISK,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for a progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_FOR_QUICK_BATCHES = {
+    # Spark keeps only 100 generated classes by default, and would recompile between batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These let equal stages of different plans and streams share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Only ASCII hex is ever case-folded, and ICU's tables take seconds to load in each JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python line behind every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Even without its web page, Spark describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
+DEFAULT_SETTINGS = _FOR_RIGHT_RESULTS | _FOR_LARGE_TABLES | _FOR_QUICK_BATCHES
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -57,6 +57,10 @@ class Replay:
             batch = self._waiting.pop(0)
             self._scratch.move(f"waiting/batch={batch}", f"arrived/{batch}")
 
+    def close(self) -> None:
+        """Free the space that the batches take."""
+        self._scratch.remove()
+
 
 def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> None:
     """Feed the replays to streaming jobs, which take their streams and a `poll_seconds`.
@@ -82,3 +86,5 @@ def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> Non
         with overridden(spark, settings):
             queries = [start(*streams, poll_seconds=None) for start in jobs]
         run_together(spark, *[query.awaitTermination for query in queries])
+    for replay in replays:
+        replay.close()

@@ -6,6 +6,7 @@ Here each write goes to a new folder, which counts once Spark has put `_SUCCESS`
     daily_sales/v0000000007-full-1200      all rows, as of mark 1200
     daily_sales/v0000000008-changes-1350   the rows that changed up to mark 1350
     daily_sales/_latest                    the name of the newest full version, for other tools
+    daily_sales/_key                       the columns by which a changed row replaces an older one
 """
 
 import re
@@ -37,6 +38,13 @@ class _Version(NamedTuple):
     mark: int | None
 
 
+def _newest_per_key(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = F.struct(*[name for name in changes.columns if name not in key])
+    # Folder names begin with the version number, so the greatest path is the newest.
+    newest = F.max_by(values, "_metadata.file_path").alias("newest")
+    return changes.select("*", "_metadata").groupBy(*key).agg(newest).select(*key, "newest.*")
+
+
 class VersionedTable:
     """A table made of its latest full version and the changed rows written since.
 
@@ -73,8 +81,9 @@ class VersionedTable:
         if len(paths) == 1:
             return full
         changes = self.spark.read.schema(schema).parquet(*paths[1:])
-        newest = changes if len(paths) == 2 else self._newest_per_key(changes)
-        return absent_from(full, changes, self.key).unionByName(newest).select(*schema.names)
+        key = self.key or storage.read_text(self.spark, f"{self.path}/_key").split(",")
+        newest = changes if len(paths) == 2 else _newest_per_key(changes, key)
+        return absent_from(full, changes, key).unionByName(newest).select(*schema.names)
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
@@ -84,17 +93,12 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, mark: int) -> None:
         """Add or replace rows by key, at a cost that follows the change rather than the table."""
         versions = len(self._current())
+        if not storage.read_text(self.spark, f"{self.path}/_key"):
+            storage.write_text(self.spark, f"{self.path}/_key", ",".join(self.key))
         self._write(rows, "changes" if versions else "full", mark)
         if versions >= MAX_PENDING_CHANGES:
             self._write(self.read(), "full", mark)
 
-    def _newest_per_key(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in changes.columns if name not in self.key])
-        # Folder names begin with the version number, so the greatest path is the newest.
-        newest = F.max_by(values, "_metadata.file_path").alias("newest")
-        per_key = changes.select("*", "_metadata").groupBy(*self.key).agg(newest)
-        return per_key.select(*self.key, "newest.*")
-
     def _versions(self) -> list[_Version]:
         """All versions, finished or not, oldest first."""
         versions = []
@@ -140,5 +144,5 @@ def publish(folder: str, **results: DataFrame) -> dict[str, DataFrame]:
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The latest version of a result that `publish` wrote."""
+    """The current rows of a result, whether it was published, refreshed or is kept live."""
     return VersionedTable(spark, f"{folder}/{name}").read()

@@ -19,7 +19,7 @@ class ChainTable(AppendTable):
     """A table of logs or purchases, laid out for the lookups that indexes serve in a database.
 
     Folders of 100,000 blocks prune block ranges. Files are sorted by block, so their minimum
-    and maximum prune blocks, times and ids further. A Bloom filter finds a transaction.
+    and maximum prune blocks, times and ids further. Bloom filters find transactions and buyers.
     """
 
     def __init__(
@@ -65,6 +65,7 @@ class ChainTable(AppendTable):
             .write.partitionBy("block_bucket")
             .option("parquet.enable.dictionary#transaction_hash", False)
             .option("parquet.bloom.filter.enabled#transaction_hash", True)
+            .option("parquet.bloom.filter.enabled#buyer_address", True)
             .option("parquet.bloom.filter.adaptive.enabled", True)
         )
 

@@ -1,26 +1,17 @@
 """Live tables: the sales reports from a stream of purchases, and indexer health from polls.
 
 None has a watermark. A row counts whenever it arrives and corrects its own day, hour or minute.
+Each table is a subfolder that `read_published` reads.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintill.operators import polls as poll_operators
-from chaintill.operators.reports import REPORTS, Report
+from chaintill.operators.reports import Report
 from chaintill.sources.versioned import VersionedTable
 from chaintill.streaming.sinks import POLL_SECONDS, keep_current
 
-_KEYS = {name: [report.key] for name, report in REPORTS.items()} | {
-    "indexer_status": ["instance"],
-    "event_rate": ["instance", "window_start"],
-}
-
-
-def board(spark: SparkSession, folder: str, name: str) -> VersionedTable:
-    """The live table of a report, of `indexer_status` or of `event_rate`."""
-    return VersionedTable(spark, f"{folder}/{name}", _KEYS[name])
-
 
 def follow_report(
     purchases: DataFrame,
@@ -29,22 +20,22 @@ def follow_report(
     products: DataFrame | None = None,
     poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Keep one of the standard sales reports current."""
-    table = board(purchases.sparkSession, folder, report.name)
+    """Keep one of the standard sales reports current, under its name."""
+    table = VersionedTable(purchases.sparkSession, f"{folder}/{report.name}", [report.key])
     return keep_current(report.rows(purchases, products), table, poll_seconds)
 
 
 def follow_indexer_status(
     polls: DataFrame, folder: str, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
-    """Keep each indexer's position and lag current. A late poll never replaces a newer one."""
-    table = board(polls.sparkSession, folder, "indexer_status")
+    """Keep `indexer_status`, each indexer's position and lag, current. Late polls can't undo it."""
+    table = VersionedTable(polls.sparkSession, f"{folder}/indexer_status", ["instance"])
     return keep_current(poll_operators.status_board(polls), table, poll_seconds)
 
 
 def follow_event_rate(
     polls: DataFrame, folder: str, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
-    """Keep each indexer's events and failures per sliding minute current."""
-    table = board(polls.sparkSession, folder, "event_rate")
+    """Keep `event_rate`, each indexer's events and failures per sliding minute, current."""
+    table = VersionedTable(polls.sparkSession, f"{folder}/event_rate", ["instance", "window_start"])
     return keep_current(poll_operators.sliding_event_rate(polls), table, poll_seconds)

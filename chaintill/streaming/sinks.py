@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chaintill.sources.tables import empty_table
 from chaintill.sources.versioned import VersionedTable
 
 POLL_SECONDS = 2
@@ -27,8 +26,3 @@ def keep_current(
     """
     changes = writer(aggregate, f"{table.path}/_checkpoint", poll_seconds).outputMode("update")
     return changes.foreachBatch(table.upsert).start()
-
-
-def current_rows(table: VersionedTable, like: DataFrame) -> DataFrame:
-    """What a stream has stored, or no rows in the shape of `like` if nothing has arrived."""
-    return table.read() if table.exists() else empty_table(table.spark, like.schema)

@@ -11,7 +11,8 @@ from chaintill.operators.ordered import MIN_SLICE_ROWS
 from chaintill.session import build_session, overridden
 
 # On tiny tables the JVM's optimising compiler costs more time than it saves.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_FEW_PAUSES = "-XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m"
 _NO_DERBY_LOG = "-Dderby.stream.error.method=java.io.OutputStream.nullOutputStream"
 
 
@@ -22,10 +23,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{_QUICK_START} {_NO_DERBY_LOG}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} {_FEW_PAUSES} {_NO_DERBY_LOG}",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "1m",
             # Fewer tasks and no checksum files, since each local file costs a subprocess.
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -16,7 +16,7 @@ from chaintill.plans import customers, feed, health, indexing, quality, sales, s
 from chaintill.session import overridden
 from chaintill.sources.tables import read_table
 from chaintill.sources.warehouse import Warehouse
-from tests.builders import purchase, table, tx
+from tests.builders import ANN, purchase, table, tx
 
 # With these, a few thousand rows count as a large table and their hot key as a crowded one.
 AS_IF_LARGE = {
@@ -58,7 +58,10 @@ def test_block_bounds_and_metric_names_reach_the_scan(spark, sample_folder):
 def test_a_lookup_reads_only_the_folders_of_its_blocks(spark, folder):
     stored = Warehouse(spark, folder).purchases
     stored.append(table(spark, "purchases", [purchase(1, block_number=250_000)]))
-    found = lookups.lookup_purchases(stored.read(), blocks=(240_000, None), key=(tx(1), 0))
+    found = lookups.lookup_purchases(
+        stored.read(), buyer=ANN.lower(), blocks=(240_000, None), key=(tx(1), 0), as_indexed=True
+    )
+    assert f"EqualTo(buyer_address,{ANN})" in plan_of(found)
     assert re.search(r"PartitionFilters: .*block_bucket#\d+ >= 2", plan_of(found))
     assert f"EqualTo(transaction_hash,{tx(1)})" in plan_of(found)
 

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from chaintill.jobs import indexer, repair, setup, storing
+from chaintill.jobs import indexer, quarantine, repair, setup, storing
 from chaintill.operators import audit, lookups
 from chaintill.operators.blocks import resume_points
+from chaintill.sources.chain import Chain
 from chaintill.sources.warehouse import ChainTable, Warehouse
 from tests.builders import (
     ANN,
@@ -129,12 +130,26 @@ def test_a_reorg_limit_narrows_the_keys_that_are_checked(spark, warehouse):
 
 def test_a_strict_pass_writes_nothing_if_a_log_is_rejected(spark, deliver, warehouse):
     source = deliver(log(1, block=1), log(2, block=2, data=""))
-    with pytest.raises(storing.RejectedLogsError, match="short_data"):
+    with pytest.raises(quarantine.RejectedLogsError, match="short_data"):
         indexer.index(spark, source, warehouse.folder, strict=True)
     assert not warehouse.raw_logs.exists()
     assert indexer.index(spark, source, warehouse.folder, 0, 1, strict=True).purchases_inserted == 1
 
 
+def test_a_check_accounts_for_every_log_and_keeps_the_rejected_whole(spark, deliver, warehouse):
+    faulty = log(2, block=2, data="0xAB ")
+    chain = Chain.read(spark, deliver(log(1, block=1), faulty, faulty))
+
+    clean = quarantine.check_logs(chain.judged(to_block=1), warehouse.quarantine, strict=True)
+    with pytest.raises(quarantine.RejectedLogsError, match="'bad_hex': 2"):
+        quarantine.check_logs(chain.judged(), warehouse.quarantine, strict=True)
+    verdicts = quarantine.check_logs(chain.judged(), warehouse.quarantine)
+
+    assert (clean, verdicts) == (quarantine.Verdicts(1, 1, 0), quarantine.Verdicts(3, 1, 2))
+    kept = [row.asDict() for row in warehouse.quarantine.read().collect()]
+    assert kept == [faulty | {"reason": "bad_hex", "storable": False}] * 2
+
+
 def test_resuming_reads_from_after_the_last_stored_block_to_the_head(spark, deliver, warehouse):
     warehouse.raw_logs.append(table(spark, "raw_logs", [raw_log(1, block=20)]))
     source = deliver(*[log(block, block) for block in (20, 21, 30, 31)], fetched=[20, 21, 30])
@@ -301,7 +316,7 @@ def test_lookups_take_their_criteria_alone_or_together(spark, warehouse):
     def found(**criteria) -> list[int]:
         return values(lookups.lookup_purchases(warehouse.purchases.read(), **criteria), "id")
 
-    assert found(buyer=ANN.upper()) == [1, 3]
+    assert found(buyer=ANN.upper()) == found(buyer=ANN.upper(), as_indexed=True) == [1, 3]
     assert found(buyer=ANN, product=3) == [3]
     assert found(blocks=(99_999, 100_000)) == found(time=(at(0), at(10))) == [1, 2]
     assert found(key=(tx(2), 0)) == [2]

@@ -182,7 +182,7 @@ def test_upserts_are_compacted_and_a_writer_removes_only_its_own_versions(
     for batch in range(1, 9):
         live.upsert(table(spark, schema, [(0, batch), (batch % 2 + 1, batch)]), batch)
 
-    assert values(live.read()) == [(0, 8), (1, 8), (2, 7), (9, 9)]
+    assert values(VersionedTable(spark, folder).read()) == [(0, 8), (1, 8), (2, 7), (9, 9)]
     assert live.covers(8) and not live.covers(9)
     first, *own = sorted(path.name for path in Path(folder).glob("v*"))
     assert (first, len(own)) == ("v0000000001-full-0", 5)

@@ -12,7 +12,7 @@ from chaintill.session import overridden
 from chaintill.sources.node import Node
 from chaintill.sources.replay import Replay, play
 from chaintill.sources.tables import read_table, stream_table
-from chaintill.sources.versioned import VersionedTable
+from chaintill.sources.versioned import VersionedTable, read_published
 from chaintill.sources.warehouse import Warehouse
 from chaintill.streaming import boards
 from chaintill.streaming.confirmations import store_confirmations
@@ -153,7 +153,7 @@ def test_a_late_purchase_corrects_its_day_and_a_replay_counts_nothing_twice(spar
         run()
     run()
 
-    live = boards.board(spark, folder, "daily_sales").read()
+    live = read_published(spark, folder, "daily_sales")
     assert values(live, "sale_date", "total_transactions") == [
         (date(2024, 1, 1), 2),
         (date(2024, 3, 31), 1),
@@ -168,9 +168,9 @@ def test_late_and_repeated_polls_leave_the_boards_right(spark, folder):
         for query in [follow(stream, folder, None) for follow in jobs]:
             query.awaitTermination()
 
-    status = boards.board(spark, folder, "indexer_status").read()
+    status = read_published(spark, folder, "indexer_status")
     assert listed(status) == [("one", "run", at(1000), 105, 100, 5, "yellow", 50)]
-    windows = values(boards.board(spark, folder, "event_rate").read().drop("instance"))
+    windows = values(read_published(spark, folder, "event_rate").drop("instance"))
     assert windows == [
         *[(at(start), 2, 1, 3) for start in range(945, 991, 15)],
         *[(at(start), 1, 0, 0) for start in range(1950, 1996, 15)],
