@@ -9,7 +9,7 @@ from chaintill.functions.times import moment
 from chaintill.operators import metrics
 from chaintill.operators.polls import metric_samples
 from chaintill.operators.timeseries import Grid, value_of
-from chaintill.sources.scrapes import SampleStore
+from chaintill.sources.scrapes import SampleStore, sample_line
 from chaintill.sources.versioned import publish
 from chaintill.storage import Scratch
 
@@ -90,3 +90,13 @@ def build_dashboard_from_polls(
     now = now or metrics.newest_time(polls)
     with Scratch(polls.sparkSession, "samples") as scratch:
         return overview(publish(output_folder, **panels(scratch.keep(samples), now)), now)
+
+
+def current_metrics(polls: DataFrame) -> str:
+    """The metrics of the run that polled last, as the text that scraping it would give now."""
+    newest = polls.orderBy(F.desc("ts"), F.desc("run_id")).first()
+    if newest is None:
+        return ""
+    samples = metric_samples(polls.where(F.col("run_id") == newest.run_id))
+    lines = samples.where(F.col("ts") == moment(newest.ts)).select(sample_line())
+    return "\n".join(line for (line,) in lines.collect())

@@ -35,7 +35,7 @@ def require_clean(judged: DataFrame) -> None:
 def set_aside(rejected: DataFrame, quarantine: AppendTable) -> int:
     """Add the rejected logs that the quarantine lacks, and return their number."""
     # Rejects are rare, and would otherwise leave a tiny file per task.
-    return quarantine.append(quarantine.absent(rejected).hint("rebalance"))
+    return quarantine.append(quarantine.absent(rejected, clock="received_at").hint("rebalance"))
 
 
 def check_logs(judged: DataFrame, quarantine: AppendTable, strict: bool = False) -> Verdicts:

@@ -1,7 +1,8 @@
 """Removing repeats. Each operator thins a key's rows inside every task before it shuffles them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,21 @@ def once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
+def with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """The rows without the exact copies that share an Arrow batch.
+
+    Unlike a table's, a stream's `dropDuplicates` has no step before its shuffle. This supplies
+    one, so that a flood of copies doesn't end up in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[Column | str]
 ) -> DataFrame:

@@ -37,19 +37,20 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     A breadth-first search: each iteration follows only the links of the nodes just reached.
     """
-    scratch = Scratch(links.sparkSession, "search")
-    links = scratch.keep(links.where("source != target").distinct())
+    spark = links.sparkSession
+    levels = Scratch(spark, "levels")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    frontier = scratch.keep(start.distinct(), "reached/0")
-    levels = scratch.spark.read.schema(frontier.schema).option("recursiveFileLookup", True)
+    frontier = levels.keep(start.distinct())
+    all_levels = spark.read.schema(frontier.schema).option("recursiveFileLookup", True)
     nearest = [(F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin")]
-    for level in count(1):
-        reached = levels.parquet(scratch / "reached")
-        arrivals = _follow(links, frontier).groupBy("node").agg(*nearest)
-        new = arrivals.join(reached, "node", "left_anti")
-        frontier, measured = scratch.keep_measured(new, f"reached/{level}")
-        if not measured["count"]:
-            return reached
+    with Scratch(spark, "links") as scratch:
+        links = scratch.keep(links.where("source != target").distinct())
+        while True:
+            reached = all_levels.parquet(levels.path)
+            arrivals = _follow(links, frontier).groupBy("node").agg(*nearest)
+            frontier, measured = levels.keep_measured(arrivals.join(reached, "node", "left_anti"))
+            if not measured["count"]:
+                return reached
 
 
 def connected_components(links: DataFrame) -> DataFrame:

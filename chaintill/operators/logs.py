@@ -1,4 +1,4 @@
-"""Selecting, checking, normalising and decoding logs. No operator here shuffles."""
+"""Selecting, checking, normalising and decoding logs. Each log is handled on its own."""
 
 from functools import cache
 
@@ -107,7 +107,7 @@ def judge_logs(logs: DataFrame) -> DataFrame:
     The logs must carry `block_timestamp`, null where the block is unknown.
     """
     checks = {**_checks(), "missing_block": F.col("block_timestamp").isNotNull()}
-    storable = F.col("reason").isNull() | F.col("reason").isin(*UNDECODABLE)
+    storable = is_accepted() | F.col("reason").isin(*UNDECODABLE)
     return logs.withColumn("reason", _first_fault(checks)).withColumn("storable", storable)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaintill.functions import times
 from chaintill.functions.numeric import floor_div, is_finite
 from chaintill.operators import metrics
-from chaintill.operators.dedupe import once
+from chaintill.operators.dedupe import once, with_fewer_copies
 from chaintill.operators.ordered import Latest, Ordering, Sum
 from chaintill.schemas import RANGE_BLOCKS
 
@@ -214,8 +214,9 @@ def status_board(polls: DataFrame) -> DataFrame:
 def sliding_event_rate(polls: DataFrame) -> DataFrame:
     """Each instance's polls, failures and events in the minute from every 15th second."""
     minute = F.window("ts", "60 seconds", "15 seconds")
+    failed = F.isnotnull("error").alias("failed")
     return (
-        polls.select(*POLL_KEY, "instance", "events_seen", F.isnotnull("error").alias("failed"))
+        with_fewer_copies(polls.select(*POLL_KEY, "instance", "events_seen", failed))
         .dropDuplicates(POLL_KEY)
         .groupBy("instance", minute)
         .agg(

@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that several cross-checks share.
 
-The cross-checks favour the plainest statement of a result over speed, and share no logic with the
-Spark code. They expect each table as a view under its own name.
+The cross-checks favour the plainest statement of a result over speed, and share only constants with
+the Spark code. They expect each table as a view under its own name.
 """
 
 from chaintill.functions.keccak import IOTA, LANE_SOURCES, LANE_TURNS
@@ -78,7 +78,7 @@ def keccak(texts: str) -> str:
         WITH RECURSIVE sponge AS (
             SELECT message, 0 AS step, {", ".join(f"{lane(at)} AS a{at}" for at in range(25))}
             FROM (SELECT DISTINCT message,
-                rpad(hex(encode(message)) || '01', 270, '0') || '80' AS block
+                         rpad(hex(encode(message)) || '01', 270, '0') || '80' AS block
                   FROM ({texts}) AS texts (message))
             UNION ALL
             SELECT message, step + 1, {", ".join(map(mixed, range(25)))}
@@ -94,8 +94,8 @@ def checksums(addresses: str) -> str:
     """A subquery with the EIP-55 `checksum` of each `message` of 40 lower-case digits."""
     letters = "lambda i: CASE WHEN digest[i] >= '8' THEN upper(message[i]) ELSE message[i] END"
     return f"""(
-        SELECT message, '0x' || array_to_string(list_transform(range(1, 41), {letters}), '')
-                   AS checksum
+        SELECT message,
+               '0x' || array_to_string(list_transform(range(1, 41), {letters}), '') AS checksum
         FROM {keccak(addresses)}
     )"""
 
@@ -191,7 +191,7 @@ def first_delivery(rows: str, values: str, where: str = "true") -> str:
 
 ACCEPTED_PURCHASES = f"""(
     SELECT DISTINCT * REPLACE (lower(contract_address) AS contract_address,
-        lower(sender) AS sender),
+                               lower(sender) AS sender),
            (base_price_wei * quantity)::{WEI} AS due
     FROM contract_calls JOIN products USING (product_id)
     WHERE method = 'purchase' AND quantity > 0 AND value_wei >= base_price_wei * quantity

@@ -8,8 +8,9 @@ BUYER_COHORTS = """
                min(week) OVER (PARTITION BY buyer_address) AS cohort_week
         FROM purchases
     ),
-    sizes AS (SELECT cohort_week, count(DISTINCT buyer_address) AS cohort_size
-        FROM placed GROUP BY ALL)
+    sizes AS (
+        SELECT cohort_week, count(DISTINCT buyer_address) AS cohort_size FROM placed GROUP BY ALL
+    )
     SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_offset, cohort_size,
            count(DISTINCT buyer_address) AS active_buyers, sum(price_wei) AS revenue_wei,
            active_buyers / cohort_size AS retention
@@ -45,8 +46,8 @@ TOP_BUYERS_PER_PRODUCT = """
 PRODUCT_PAIRS = """
     WITH bought AS (
         SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
-        FROM (SELECT DISTINCT buyer_address, product_id FROM purchases
-            JOIN products USING (product_id))
+        FROM (SELECT DISTINCT buyer_address, product_id
+              FROM purchases JOIN products USING (product_id))
     )
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_buyers,
            a.buyers AS buyers_a, b.buyers AS buyers_b,
@@ -63,7 +64,8 @@ REVENUE_TREND = f"""
         FROM purchases JOIN products USING (product_id) GROUP BY ALL
     ),
     calendar AS (
-        SELECT product_id, unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY))::DATE
+        SELECT product_id,
+               unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY))::DATE
                    AS sale_date
         FROM sales GROUP BY product_id
     )

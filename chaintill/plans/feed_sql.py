@@ -54,8 +54,8 @@ _ABI_ENTRIES = f"""(
     )
     SELECT contract_address, (position - 1)::INT AS entry_index, entry ->> 'type' AS entry_type,
            entry ->> 'name' AS entry_name,
-           entry_name || '(' || coalesce(array_to_string(entry ->> '$.inputs[*].type', ','),
-               '') || ')'
+           entry_name || '('
+               || coalesce(array_to_string(entry ->> '$.inputs[*].type', ','), '') || ')'
                AS signature,
            deployed_at, entry -> '$.inputs[*]' AS inputs
     FROM newest, unnest(body -> '$.abi[*]') WITH ORDINALITY AS listed (entry, position)
@@ -64,8 +64,7 @@ _ABI_ENTRIES = f"""(
 _EVENTS = f"""(
     WITH events AS MATERIALIZED (
         SELECT * FROM {_ABI_ENTRIES} WHERE entry_type = 'event' AND signature IS NOT NULL
-        QUALIFY row_number()
-            OVER (PARTITION BY contract_address, signature ORDER BY entry_index) = 1
+        QUALIFY entry_index = min(entry_index) OVER (PARTITION BY contract_address, signature)
     )
     SELECT events.*, '0x' || digest AS topic0
     FROM events JOIN {keccak("SELECT signature FROM events")} ON message = signature
@@ -123,8 +122,9 @@ DECODE_WORDS = f"""
 """
 
 CHECKSUM_ADDRESSES = f"""
-    WITH written AS (SELECT right(address, 40) AS digits FROM chain_logs
-        WHERE {is_hex("address", "{40}")})
+    WITH written AS (
+        SELECT right(address, 40) AS digits FROM chain_logs WHERE {is_hex("address", "{40}")}
+    )
     SELECT '0x' || message AS address, checksum AS checksum_address, count(*) AS deliveries,
            count(*) FILTER (regexp_matches(digits, '[a-f]') AND regexp_matches(digits, '[A-F]')
                             AND '0x' || digits <> checksum) AS bad_checksums
@@ -151,8 +151,8 @@ DECODE_ABI_EVENTS = f"""
         SELECT contract_address, topic0, entry_name AS event_name, (position - 1)::INT AS arg_index,
                input ->> 'name' AS arg_name, input ->> 'type' AS arg_type,
                coalesce((input ->> 'indexed') = 'true', false) AS in_topics,
-               row_number() OVER (PARTITION BY contract_address, topic0,
-                   in_topics ORDER BY position) AS nth
+               row_number() OVER (
+                   PARTITION BY contract_address, topic0, in_topics ORDER BY position) AS nth
         FROM {_EVENTS}, unnest(inputs) WITH ORDINALITY AS listed (input, position)
     ),
     words AS MATERIALIZED (

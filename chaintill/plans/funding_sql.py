@@ -15,11 +15,12 @@ ETH_TO_WEI = f"""
 """
 
 WALLET_BALANCES = f"""
-    WITH moves AS (SELECT DISTINCT *, coalesce({eth_in_wei("amount_eth")}, 0) AS wei
-        FROM wallet_transfers)
+    WITH moves AS (
+        SELECT DISTINCT *, coalesce({eth_in_wei("amount_eth")}, 0) AS wei FROM wallet_transfers
+    )
     SELECT lower(party) AS address, sum(received)::{WEI} AS received_wei,
-           sum(sent)::{WEI} AS sent_wei,
-           sum(spent)::{WEI} AS spent_wei, sum(received - sent - spent)::{WEI} AS net_wei
+           sum(sent)::{WEI} AS sent_wei, sum(spent)::{WEI} AS spent_wei,
+           sum(received - sent - spent)::{WEI} AS net_wei
     FROM (
         SELECT recipient, wei, 0, 0 FROM moves WHERE recipient IS NOT NULL
         UNION ALL SELECT sender, 0, wei, 0 FROM moves
@@ -71,8 +72,8 @@ _RANK_STEPS = ", ".join(
     f"""
     step_{step + 1} AS MATERIALIZED (
         SELECT address, size, fanout, 0.15 / size + 0.85 * (
-            coalesce(passed, 0) + (SELECT coalesce(sum(score), 0) FROM step_{step} WHERE fanout = 0)
-                / size
+            coalesce(passed, 0)
+            + (SELECT coalesce(sum(score), 0) FROM step_{step} WHERE fanout = 0) / size
         ) AS score
         FROM step_0 LEFT JOIN (
             SELECT target AS address, sum(score / fanout) AS passed

@@ -4,8 +4,8 @@ from chaintill.plans.common_sql import severity
 
 _SAMPLES = "(SELECT DISTINCT * FROM metric_samples WHERE isfinite(value))"
 _POLLS = """(
-    SELECT DISTINCT *, CASE WHEN next_block <= chain_head
-               THEN least(next_block + 100, chain_head) END AS to_block
+    SELECT DISTINCT *,
+           if(next_block <= chain_head, least(next_block + 100, chain_head), NULL) AS to_block
     FROM indexer_polls
 )"""
 
@@ -25,10 +25,8 @@ def _seen_from_grid(seconds: int) -> str:
 def _increases(windows: str, series: str, seconds: int) -> str:
     return f"""(
         SELECT {series}, t, rise * (
-            span + CASE WHEN 10 * opening * steps >= 11 * span THEN span / steps / 2
-                ELSE opening END
-                 + CASE WHEN 10 * closing * steps >= 11 * span THEN span / steps / 2
-                     ELSE closing END
+            span + if(10 * opening * steps >= 11 * span, span / steps / 2, opening)
+                 + if(10 * closing * steps >= 11 * span, span / steps / 2, closing)
         ) / span AS increase
         FROM (
             SELECT {series}, t, count(*) - 1 AS steps, max(micros) - min(micros) AS span,
@@ -40,7 +38,7 @@ def _increases(windows: str, series: str, seconds: int) -> str:
                              AS opening,
                    t - max(micros) AS closing
             FROM (SELECT *, lag(value) OVER (PARTITION BY {series}, t ORDER BY micros) AS prior
-                FROM {windows})
+                  FROM {windows})
             GROUP BY {series}, t HAVING count(*) > 1
         )
     )"""
@@ -97,9 +95,9 @@ SCAN_METRICS = f"""
     SELECT target, ts, regexp_extract(line, '{_LINE}', 1) AS metric,
            coalesce(array_to_string(list_transform(
                list_sort(list_zip(
-                   list_transform(regexp_extract_all(line, '{_LABEL}', 1),
-                                  lambda name: if(name IN ('job', 'instance'), 'exported_' || name,
-                                      name)),
+                   list_transform(
+                       regexp_extract_all(line, '{_LABEL}', 1),
+                       lambda name: if(name IN ('job', 'instance'), 'exported_' || name, name)),
                    regexp_extract_all(line, '{_LABEL}', 2))),
                lambda pair: pair[1] || '=' || pair[2]), ','), '') AS labels,
            job, coalesce(instance, target) AS instance,

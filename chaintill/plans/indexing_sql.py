@@ -105,10 +105,15 @@ RESUME_BLOCK = f"""
 INIT_WAREHOUSE = f"""
     SELECT *, false AS is_new FROM products
     UNION ALL
-    SELECT product_id, name, (milli_eth * 1000000000000000)::{WEI}, true
-    FROM (VALUES (1, 'Coffee', 1), (2, 'Sandwich', 5), (3, 'Pizza', 10), (4, 'Burger', 8),
-        (5, 'Salad', 6))
-         AS defaults (product_id, name, milli_eth)
+    SELECT product_id, name, price_wei::{WEI}, true
+    FROM (
+        -- The default catalog: id, name and unit price in wei.
+        VALUES (1, 'Coffee', 1000000000000000),
+               (2, 'Sandwich', 5000000000000000),
+               (3, 'Pizza', 10000000000000000),
+               (4, 'Burger', 8000000000000000),
+               (5, 'Salad', 6000000000000000)
+    ) AS defaults (product_id, name, price_wei)
     ANTI JOIN products USING (product_id)
 """
 

@@ -135,6 +135,6 @@ INGEST_FRESHNESS = """
            list_sort(list(delay))[(95 * count(delay) + 99) // 100] AS p95_seconds,
            max(delay) AS max_seconds
     FROM (SELECT *, (epoch_us(indexed_at) - epoch_us(event_timestamp)) / 1e6 AS delay
-        FROM purchases)
+          FROM purchases)
     GROUP BY ALL
 """

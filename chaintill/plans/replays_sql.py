@@ -46,7 +46,7 @@ STREAM_EVENT_RATE = """
     SELECT instance, window_start, count(*) AS poll_count, count(error) AS failed_polls,
            coalesce(sum(events_seen), 0)::BIGINT AS events_per_minute
     FROM (SELECT *, time_bucket(INTERVAL 15 SECOND, ts) - to_seconds(unnest([0, 15, 30, 45]))
-        AS window_start
+                        AS window_start
           FROM (SELECT DISTINCT * FROM indexer_polls))
     GROUP BY ALL
 """

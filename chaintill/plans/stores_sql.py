@@ -7,7 +7,7 @@ _IN_ORDER = "ORDER BY block_number, tx_index, transaction_hash"
 
 _CALLS = """(
     SELECT DISTINCT * REPLACE (lower(contract_address) AS contract_address,
-        lower(sender) AS sender),
+                               lower(sender) AS sender),
            lower(contract_address) IN (SELECT lower(contract_address) FROM contract_owners)
                AS is_known,
            (lower(contract_address), lower(sender))
@@ -27,8 +27,8 @@ _BOOKED = f"""(
                    sum(empties::INT) OVER (PARTITION BY contract_address {_IN_ORDER}) - empties::INT
                        AS period
             FROM {_CALLS} AS calls
-            LEFT JOIN (SELECT transaction_hash, due
-                FROM {ACCEPTED_PURCHASES}) USING (transaction_hash)
+            LEFT JOIN (SELECT transaction_hash, due FROM {ACCEPTED_PURCHASES})
+            USING (transaction_hash)
         )
     )
 )"""
@@ -86,8 +86,7 @@ PURCHASE_EVENTS = f"""
 AUTHORIZE_WITHDRAWALS = f"""
     SELECT transaction_hash, contract_address, sender,
            CASE WHEN by_owner THEN 'accepted' WHEN is_known THEN 'not_owner'
-               ELSE 'unknown_contract' END
-               AS status
+                ELSE 'unknown_contract' END AS status
     FROM {_CALLS} WHERE method = 'withdraw'
 """
 

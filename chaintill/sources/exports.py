@@ -100,4 +100,5 @@ def load_logs(
 def load_blocks(spark: SparkSession, path: str, folder: str) -> int:
     """Add an export's new blocks to a folder's `chain_blocks`, and return their number."""
     blocks = read_block_export(spark, path, unreadable_lines(spark, folder))
-    return AppendTable(spark, folder, "chain_blocks").append_absent(blocks, ["block_number"])
+    table = AppendTable(spark, folder, "chain_blocks")
+    return table.append_absent(blocks, ["block_number"], clock="block_number")

@@ -1,8 +1,9 @@
-"""Replaying a stored table as a stream, to build a streaming job's state from history."""
+"""Replaying a stored table as a stream, to run a streaming job over history."""
 
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampNTZType
@@ -17,6 +18,9 @@ _ROWS_PER_STATE_PARTITION = 50_000
 # The state of this many rows per partition, some 100 MB, is faster to keep in memory.
 _MAX_ROWS_IN_MEMORY = 400_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# A query copies the session's settings as it starts. Replays take turns at that, or one could
+# mistake another's settings for the session's own and leave them behind.
+_STARTING = threading.Lock()
 
 
 class Replay:
@@ -62,16 +66,10 @@ class Replay:
         self._scratch.remove()
 
 
-def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> None:
-    """Feed the replays to streaming jobs, which take their streams and a `poll_seconds`.
-
-    The jobs are started anew for each batch, so they must take up their state from their
-    checkpoints, and they never see a batch that has only half arrived.
-    """
-    spark = replays[0].spark
-    rows = sum(replay.row_count for replay in replays)
+def _settings_for(spark: SparkSession, rows: int) -> dict:
+    """Streaming settings that suit a history of this many rows."""
     partitions = min(rows // _ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(_PARTITIONS)))
-    settings = {
+    return {
         _PARTITIONS: partitions,
         STATE_STORE: STATE_IN_MEMORY if rows <= partitions * _MAX_ROWS_IN_MEMORY else STATE_ON_DISK,
         # The next batch follows at once and evicts old state itself.
@@ -79,11 +77,21 @@ def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> Non
         # The checkpoint is read back within minutes, so a checksum file beside each is wasted.
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
     }
+
+
+def play(jobs: Sequence[Callable[..., StreamingQuery]], *replays: Replay) -> None:
+    """Feed the replays to streaming jobs, which take their streams and a `poll_seconds`.
+
+    The jobs are started anew for each batch, so they must take up their state from their
+    checkpoints, and they never see a batch that has only half arrived.
+    """
+    spark = replays[0].spark
+    rows = sum(replay.row_count for replay in replays)
     streams = [replay.stream() for replay in replays]
     while any(replay.has_more for replay in replays):
         for replay in replays:
             replay.deliver()
-        with overridden(spark, settings):
+        with _STARTING, overridden(spark, _settings_for(spark, rows)):
             queries = [start(*streams, poll_seconds=None) for start in jobs]
         run_together(spark, *[query.awaitTermination for query in queries])
     for replay in replays:

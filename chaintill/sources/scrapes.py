@@ -1,4 +1,6 @@
-"""Saved scrapes in the Prometheus text format, parsed into labelled samples."""
+"""The Prometheus text format: parsing saved scrapes into labelled samples, and writing it."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from chaintill.session import run_together
 from chaintill.sources.tables import AppendTable
 
 SCRAPE_KEY = ["target", "ts"]
+LINE_KEY = [*SCRAPE_KEY, "line_number"]
 SAMPLE_KEY = [*SCRAPE_KEY, "metric", "labels"]
 SAMPLES = """
     target string, ts timestamp_ntz, metric string, labels string, job string, instance string,
@@ -93,6 +96,14 @@ def parse_scrapes(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def sample_line() -> Column:
+    """A sample as a line of the text format, which `parse_scrapes` reads back unchanged."""
+    braced = F.when(F.col("labels") != "", F.format_string("{%s}", "labels")).otherwise("")
+    value = F.col("value")
+    infinity = F.when(value == math.inf, "+Inf").when(value == -math.inf, "-Inf")
+    return F.concat("metric", braced, F.lit(" "), infinity.otherwise(value.cast("string")))
+
+
 class SampleStore:
     """A folder with the loaded `samples` and the `malformed_lines` that were set aside."""
 
@@ -109,8 +120,8 @@ class SampleStore:
         try:
             added, set_aside = run_together(
                 self.spark,
-                lambda: self.samples.append_absent(samples, SAMPLE_KEY),
-                lambda: self.malformed_lines.append_absent(malformed, [*SCRAPE_KEY, "line_number"]),
+                lambda: self.samples.append_absent(samples, SAMPLE_KEY, clock="ts"),
+                lambda: self.malformed_lines.append_absent(malformed, LINE_KEY, clock="ts"),
             )
             return added, set_aside
         finally:

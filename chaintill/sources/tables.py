@@ -73,15 +73,26 @@ class AppendTable:
         self._writer(counted).options(**own_attempt).mode("append").parquet(self.path)
         return written.get["rows"]
 
-    def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> int:
+    def append_absent(
+        self, rows: DataFrame, key: Sequence[str] | None = None, clock: str | None = None
+    ) -> int:
         """Add the rows that `absent` finds, so that a repeated or half-done write converges."""
-        return self.append(self.absent(rows, key))
+        return self.append(self.absent(rows, key, clock))
 
-    def absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """The rows whose `key` isn't stored. Without a key, whole rows are compared."""
+    def absent(
+        self, rows: DataFrame, key: Sequence[str] | None = None, clock: str | None = None
+    ) -> DataFrame:
+        """The rows whose `key` isn't stored. Without a key, whole rows are compared.
+
+        `clock` names a compared column that is never null and grows over time. Stored files from
+        before the earliest of the rows are then skipped.
+        """
         if not self.exists():
             return rows
-        return absent_from(rows, self.read(), key or self.schema.names, nullable=key is None)
+        stored = self.read()
+        if clock is not None:
+            stored = stored.where(F.col(clock) >= rows.agg(F.min(clock)).scalar())
+        return absent_from(rows, stored, key or self.schema.names, nullable=key is None)
 
     def _first_folder(self) -> str:
         return self.path

@@ -9,6 +9,7 @@ Here each write goes to a new folder, which counts once Spark has put `_SUCCESS`
     daily_sales/_key                       the columns by which a changed row replaces an older one
 """
 
+import logging
 import re
 from collections import deque
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ from chaintill import storage
 from chaintill.operators.joins import absent_from
 from chaintill.session import run_together
 
+log = logging.getLogger(__name__)
+
 # After this many versions of changes, an update also writes the whole table again.
 MAX_PENDING_CHANGES = 16
 # A long-running writer keeps this many of its own versions, so that slow readers can finish.
@@ -127,6 +130,7 @@ class VersionedTable:
         writer.mode("append").parquet(folder.path)
         if kind == "full":
             storage.write_text(self.spark, f"{self.path}/_latest", name)
+        log.info("Published %s", folder.path)
         self._written_schema = rows.schema
         self._written.append(folder)
         if len(self._written) > KEPT_VERSIONS:

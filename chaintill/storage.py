@@ -5,7 +5,6 @@ PySpark has no file system API, so this module reaches Hadoop's through the JVM
 
 import tempfile
 import uuid
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -112,22 +111,20 @@ class Scratch(NewFolder):
     def __exit__(self, *error) -> None:
         self.remove()
 
-    def keep(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back: a cut in their lineage that outlives any executor.
 
         Unlike `checkpoint()`, the copy is columnar and has a measured size to plan joins by.
         """
-        path = self / (name or uuid.uuid4().hex)
+        path = self / uuid.uuid4().hex
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(
-        self, rows: DataFrame, name: str | None = None, **measures: Column
-    ) -> tuple[DataFrame, dict[str, Any]]:
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """As `keep`, with the `count` of the rows and other aggregates taken during the write."""
         observation = Observation()
         named = [value.alias(label) for label, value in {"count": F.count("*"), **measures}.items()]
-        return self.keep(rows.observe(observation, *named), name), observation.get
+        return self.keep(rows.observe(observation, *named)), observation.get
 
     def move(self, source: str, target: str) -> None:
         """Rename something inside this folder."""

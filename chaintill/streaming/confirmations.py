@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintill.functions import hexadecimal as hx
 from chaintill.functions import times
+from chaintill.operators.dedupe import with_fewer_copies
 from chaintill.operators.logs import has_topic
 from chaintill.schemas import LOG_KEY
 from chaintill.streaming.sinks import POLL_SECONDS, writer
@@ -38,14 +39,16 @@ def confirmations(
     called = (
         calls.where(F.col("method") == "purchase")
         .select("transaction_hash", "block_timestamp", "value_wei")
+        .transform(with_fewer_copies)
         .withColumn("called_at", _event_time("block_timestamp"))
         .withWatermark("called_at", lateness)
         .dropDuplicates(["transaction_hash", "called_at"])
     )
     logged = (
         logs.where(has_topic() & F.col("log_index").isNotNull())
-        .withColumns({"logged": transaction, "logged_at": _event_time("received_at")})
-        .select("logged", "log_index", "logged_at")
+        .select(transaction.alias("logged"), "log_index", "received_at")
+        .transform(with_fewer_copies)
+        .select("logged", "log_index", _event_time("received_at").alias("logged_at"))
         .withWatermark("logged_at", lateness)
     )
     deadline = F.col("called_at") + F.expr(f"INTERVAL {int(within_seconds)} SECONDS")

@@ -18,10 +18,10 @@ from chaintill.streaming.sinks import POLL_SECONDS, writer
 
 
 def with_delivery_counts(logs: DataFrame) -> DataFrame:
-    """The logs that have a key, and for each key one more row with its `total` deliveries."""
+    """The logs that have a key, and for each repeated key a row with its `total` deliveries."""
     keyed = logs.where(has_key()).withColumn("transaction_hash", hx.canonical("transaction_hash"))
     totals = keyed.groupBy(*LOG_KEY).agg(F.count("*").alias("total"))
-    return keyed.unionByName(totals, allowMissingColumns=True)
+    return keyed.unionByName(totals.where("total > 1"), allowMissingColumns=True)
 
 
 def new_deliveries(counted: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def new_deliveries(counted: DataFrame) -> DataFrame:
         counted.groupBy(*LOG_KEY)
         .agg(
             F.min(F.when(is_delivery, precedence)).alias("first"),
-            (F.count_if(is_delivery) == F.max("total")).alias("is_new"),
+            (F.count_if(is_delivery) == F.coalesce(F.max("total"), F.lit(1))).alias("is_new"),
         )
         .where("is_new")
         .select(*LOG_KEY, "first.*")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from chaintill import sql
 from chaintill.operators import logs, lookups
 from chaintill.operators.blocks import attach_block_time
+from chaintill.operators.dedupe import with_fewer_copies
 from chaintill.operators.joins import MAX_BROADCAST_ROWS, as_lookup
 from chaintill.plans import customers, feed, health, indexing, quality, sales, stores
 from chaintill.session import overridden
 from chaintill.sources.tables import read_table
 from chaintill.sources.warehouse import Warehouse
-from tests.builders import ANN, purchase, table, tx
+from tests.builders import ANN, purchase, table, tx, values
 
 # With these, a few thousand rows count as a large table and their hot key as a crowded one.
 AS_IF_LARGE = {
@@ -91,6 +92,13 @@ def test_ordered_results_are_computed_slice_by_slice(spark, sample_folder, query
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 1000 = 0, id, NULL) AS key", "1 AS one")
+    thinned = with_fewer_copies(rows)
+    assert values(thinned, "key") == [None, None, None, *range(0, 9000, 1000)]
+    assert "Exchange" not in plan_of(thinned)
+
+
 def crowded(spark) -> DataFrame:
     """Rows of which a third lie in one block."""
     block = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))

@@ -8,7 +8,7 @@ import pytest
 
 from chaintill.jobs import dashboard
 from chaintill.operators import audit, metrics, polls
-from chaintill.sources.scrapes import SampleStore
+from chaintill.sources.scrapes import SampleStore, parse_scrapes, sample_line
 from chaintill.sources.versioned import read_published
 from tests.builders import at, listed, poll, purchase, scrape, series, table, values
 
@@ -47,6 +47,16 @@ def test_scrapes_are_parsed_line_by_line_and_loaded_once(spark, folder):
     ]
     set_aside = values(store.malformed_lines.read(), "line_number", "line")
     assert set_aside == list(enumerate(malformed, len(sound) + 1))
+    late_and_known = table(spark, "metric_scrapes", [scrape(-15, "up 0"), body])
+    assert store.load(late_and_known) == (1, 0)
+
+
+def test_a_written_sample_parses_back(spark):
+    numbers = [-INFINITY, -0.1, 5e-324, 3_020_400.0, 1e22, INFINITY]
+    written = [(f"m{n}", 'le="+Inf"' if n % 2 else "", value) for n, value in enumerate(numbers)]
+    rows = table(spark, "metric string, labels string, value double", written)
+    scrapes = table(spark, "metric_scrapes", [scrape(0, *listed(rows, sample_line()))])
+    assert values(parse_scrapes(scrapes).selectExpr("inline(samples)"), *rows.columns) == written
 
 
 def rate_by_definition(points: list[tuple[int, float]], end: int, seconds: int) -> float | None:
