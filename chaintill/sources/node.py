@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[list[dict]], list[dict]]
 BlockRange = tuple[int, int]
 
+CONNECTIONS = 64
 # The error code that EIP-1474 gives to a request which asks for too much.
 _LIMIT_EXCEEDED = -32005
 
@@ -74,12 +75,16 @@ def _halves(ranges: Sequence[BlockRange]) -> list[Sequence[BlockRange]]:
 
 @dataclass(frozen=True)
 class Node:
-    """A node behind a transport. Requests travel in batches, and failed ones are sent again."""
+    """A node behind a transport. Requests travel in batches, and failed ones are sent again.
+
+    A cluster can ask for more than a node can serve, so at most `connections` tasks talk to it.
+    """
 
     transport: Transport
     attempts: int = 5
     first_pause_seconds: float = 0.5
     batch_size: int = 50
+    connections: int = CONNECTIONS
 
     def head(self) -> int | None:
         return _number(next(self.call("eth_blockNumber", [[]])))

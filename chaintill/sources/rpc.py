@@ -31,7 +31,8 @@ def fetch_logs(
         wanted["address"] = list(addresses)
         # A node would read an empty list as no filter at all.
         ranges = ranges if addresses else ranges.limit(0)
-    return ranges.select("from_block", "to_block").mapInArrow(
+    per_connection = ranges.select("from_block", "to_block").coalesce(node.connections)
+    return per_connection.mapInArrow(
         partial(node.fetch_logs, wanted=wanted), from_arrow_schema(FETCHED_LOGS)
     )
 

@@ -123,9 +123,12 @@ class NodeFollower:
                 if head is None or head < self.next_block:
                     return
                 last_block = min(head, self.next_block + self.pass_blocks - 1)
+                self.warehouse.note_unfinished(self.next_block)
                 turn.summary = self._index_until(last_block)
                 turn.current_block, self.next_block = last_block, last_block + 1
                 is_behind = last_block < head
+        # Only now is it certain that no earlier, broken pass has left a hole further on.
+        self.warehouse.note_unfinished(None)
 
     def _index_until(self, last_block: int) -> PassSummary:
         fetched = scan_node(
@@ -139,5 +142,4 @@ class NodeFollower:
         logs = filter_logs(fetched, self.contracts).withColumns(
             {"block_timestamp": times.from_epoch(F.col("block_epoch")), "received_at": times.now()}
         )
-        with self.warehouse.indexing_from(self.next_block):
-            return store_logs(self.warehouse, judge_logs(logs))
+        return store_logs(self.warehouse, judge_logs(logs))

@@ -100,6 +100,12 @@ def test_a_range_with_too_many_logs_is_halved_down_to_one_block(spark):
         fetched(most_logs=1)
 
 
+def test_only_as_many_tasks_talk_to_a_node_as_it_has_connections(spark):
+    transport = FakeNode([log(1, block) for block in range(0, 2000, 50)], blocks(2000))
+    fetched = scan_node(spark, Node(transport, connections=1))
+    assert values(fetched, F.spark_partition_id()) == [0] * 40
+
+
 def test_no_addresses_mean_no_logs_rather_than_all(spark):
     node = Node(FakeNode([log(1)], blocks(10)))
     assert scan_node(spark, node).count() == 1

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from chaintill.operators import polls, reports
 from chaintill.session import overridden
-from chaintill.sources.node import Node
+from chaintill.sources.node import Node, NodeError
 from chaintill.sources.replay import Replay, play
 from chaintill.sources.tables import read_table, stream_table
 from chaintill.sources.versioned import VersionedTable, read_published
@@ -31,6 +31,7 @@ from tests.builders import (
     log,
     poll,
     purchase,
+    raw_log,
     table,
     tx,
     values,
@@ -114,6 +115,25 @@ def test_following_a_node_outlasts_an_outage(spark, contracts, folder):
     assert NodeFollower(Node(chain), contracts, warehouse).next_block == 301
 
 
+def test_a_catch_up_that_stops_between_passes_does_not_skip_a_hole(spark, contracts, folder):
+    warehouse = Warehouse(spark, folder)
+    warehouse.raw_logs.append(table(spark, "raw_logs", [raw_log(2, block=300)]))
+    warehouse.note_unfinished(0)
+    chain, outages = FakeNode([log(1, 200), log(2, 300)], blocks(200, 300)), [False, True]
+
+    def gives_one_head(requests: list[dict]) -> list[dict]:
+        if requests[0]["method"] == "eth_blockNumber":
+            chain.down = outages.pop(0)
+        return chain(requests)
+
+    follower = NodeFollower(Node(gives_one_head, 1), contracts, warehouse, ranges_per_pass=1)
+    with pytest.raises(NodeError):
+        follower.poll()
+
+    assert follower.next_block == 101
+    assert warehouse.resume_block() <= 101
+
+
 def test_each_key_is_passed_on_once_across_a_restart_and_a_failure(spark, folder):
     def run(fails_after_writing: bool = False) -> UniqueLogs:
         unique = UniqueLogs(spark, f"{folder}/unique")
