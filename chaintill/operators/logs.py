@@ -29,7 +29,7 @@ def _purchase_words() -> tuple[Column, ...]:
 
 
 @cache
-def _checks() -> dict[str, Column]:
+def _requirements() -> dict[str, Column]:
     """What a purchase log must satisfy, by the name of the fault. Each relies on those before."""
     _, product, amount, quantity, seconds = _purchase_words()
     return {
@@ -84,7 +84,7 @@ def has_topic(topic: str = PURCHASE_TOPIC) -> Column:
 
 def is_decodable() -> Column:
     """Whether a log, from whatever address or block, reads as a purchase."""
-    return F.when(has_topic(), _first_fault(_checks()).isNull()).otherwise(False)
+    return F.when(has_topic(), _first_fault(_requirements()).isNull()).otherwise(False)
 
 
 def filter_logs(
@@ -106,7 +106,7 @@ def judge_logs(logs: DataFrame) -> DataFrame:
 
     The logs must carry `block_timestamp`, null where the block is unknown.
     """
-    checks = {**_checks(), "missing_block": F.col("block_timestamp").isNotNull()}
+    checks = {**_requirements(), "missing_block": F.col("block_timestamp").isNotNull()}
     storable = is_accepted() | F.col("reason").isin(*UNDECODABLE)
     return logs.withColumn("reason", _first_fault(checks)).withColumn("storable", storable)
 
@@ -156,7 +156,7 @@ def decode_purchases(logs: DataFrame, checksum: bool = True) -> DataFrame:
 
 def normalize_logs(logs: DataFrame) -> DataFrame:
     """The well-formed logs of any contract and event, in the stored spelling."""
-    checks = _checks()
+    checks = _requirements()
     well_formed = checks["bad_key"] & hx.is_hex("address", hx.ADDRESS_DIGITS) & checks["bad_hex"]
     return as_raw_logs(logs.where(well_formed))
 
