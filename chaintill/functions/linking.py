@@ -11,11 +11,12 @@ from pyspark import cloudpickle
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With Spark's default of 10,000 rows per batch, a task holds a million links at a time.
-_BATCHES_AT_ONCE = 100
+# A task holds this many links at a time, given Spark's default of 10,000 rows per batch.
+LINKS_AT_ONCE = 1_000_000
+_BATCHES_AT_ONCE = LINKS_AT_ONCE // 10_000
 
 
-def _lowest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to `size` - 1, the lowest node that the given pairs connect each to."""
     lowest = np.arange(size)
     while (apart := lowest[first] != lowest[second]).any():
@@ -40,6 +41,6 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         numbers[by_draw] = encoded.indices.to_numpy()
         node_draws = np.empty(len(nodes), np.int64)
         node_draws[numbers] = draws.to_numpy()
-        leaders = _lowest_connected(*np.split(numbers, 2), len(nodes))
+        leaders = lowest_connected(*np.split(numbers, 2), len(nodes))
         columns = [nodes, node_draws[leaders], nodes.take(leaders)]
         yield pa.record_batch(columns, ["node", "draw", "leader"])

@@ -1,4 +1,4 @@
-"""Graph algorithms over a table of links between addresses (`source`, `target`).
+"""Graph algorithms over a table of links between nodes (`source`, `target`).
 
 Iterations write their results to the shared folder. That keeps plans short, survives the loss of
 any executor, and gives the next joins a measured size. Sums and minima are taken per task before
@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintill.functions.linking import local_leaders
+from chaintill.functions.linking import LINKS_AT_ONCE, local_leaders
 from chaintill.storage import Scratch
 
 _ENDS = ("source", "target")
@@ -62,6 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links of one task, which saves most iterations. The merges are then replayed backwards.
     """
     scratch = Scratch(links.sparkSession, "components")
+    node_type = dict(links.dtypes)["source"]
     merges = []
     for salt in count():
         undirected = links.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
@@ -69,7 +70,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not measured["count"]:
             break
         drawn = links.withColumns({f"{end}_draw": F.xxhash64(F.lit(salt), end) for end in _ENDS})
-        offers = drawn.mapInArrow(local_leaders, "node string, draw bigint, leader string")
+        offers = drawn.coalesce(measured["count"] // LINKS_AT_ONCE + 1).mapInArrow(
+            local_leaders, f"node {node_type}, draw bigint, leader {node_type}"
+        )
         leader = F.min(F.struct("draw", "leader"))["leader"]
         merges.append(scratch.keep(offers.groupBy("node").agg(leader.alias("component"))))
         links = _renamed(links, merges[-1])
