@@ -40,28 +40,3 @@ def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             [products[first], products[second], counts[first, second]],
             ["product_a", "product_b", "baskets"],
         )
-
-
-def best_unbought(
-    batches: Iterator[pa.RecordBatch], products: np.ndarray, weights: np.ndarray, count: int
-) -> Iterator[pa.RecordBatch]:
-    """Each buyer's `count` best-scoring products outside their basket, ties to the lower id.
-
-    A product's score is the sum of the `weights` rows of the basket's products.
-    """
-    step = max(1, _MAX_CELLS // max(1, len(products)))
-    for whole in batches:
-        for start in range(0, whole.num_rows, step):
-            batch = whole.slice(start, step)
-            bought = _as_matrix(batch["basket"], products)
-            scores = np.where(bought == 1, -np.inf, bought @ weights)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            buyer, rank = np.nonzero(np.take_along_axis(bought, best, axis=1) == 0)
-            yield pa.record_batch(
-                [
-                    batch["buyer_address"].take(buyer),
-                    (rank + 1).astype(np.int32),
-                    products[best[buyer, rank]],
-                ],
-                ["buyer_address", "suggestion_rank", "product_id"],
-            )

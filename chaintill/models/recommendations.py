@@ -4,23 +4,16 @@ Two products are similar by the cosine of their sets of buyers, and a candidate
 its similarities to what the buyer has bought (Sarwar et al., 2001).
 """
 
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintill.functions.baskets import best_unbought
 from chaintill.operators.ordered import Ordering, Sum
 from chaintill.operators.products import shared_buyers
 
 SUGGESTIONS = 3
-# The similarities of this many products make a matrix of 8 MB, which every task is sent.
-MAX_MATRIX_PRODUCTS = 1000
 # Similarities are whole millionths, so a score is the same in whatever order it is summed.
 _SIMILARITY_SCALE = 1_000_000
 _PAIR = ("product_a", "product_b")
-_SUGGESTION = "buyer_address string, suggestion_rank int, product_id bigint"
 
 
 def fit(baskets: DataFrame) -> DataFrame:
@@ -37,35 +30,12 @@ def fit(baskets: DataFrame) -> DataFrame:
 
 
 def suggest(
-    baskets: DataFrame,
-    model: DataFrame,
-    products: DataFrame,
-    count: int = SUGGESTIONS,
-    max_matrix_products: int = MAX_MATRIX_PRODUCTS,
+    baskets: DataFrame, model: DataFrame, products: DataFrame, count: int = SUGGESTIONS
 ) -> DataFrame:
-    """Each buyer's `count` best products among those they haven't bought, ties to the lower id.
-
-    A small catalog is scored as a matrix product inside each task. A larger one is scored by
-    joins, with the same result.
-    """
+    """Each buyer's `count` best products among those they haven't bought, ties to the lower id."""
     # A saved model may name products that have since left the catalog.
     for side in _PAIR:
         model = model.join(products, F.col(side) == F.col("product_id"), "left_semi")
-    listed = products.select("product_id").limit(max_matrix_products + 1).collect()
-    if len(listed) > max_matrix_products:
-        return _suggest_by_joins(baskets, model, products, count)
-    ids = np.sort(np.array([row.product_id for row in listed], np.int64))
-    pairs = model.toArrow()
-    first, second = [np.searchsorted(ids, pairs[name].to_numpy()) for name in _PAIR]
-    weights = np.zeros((len(ids), len(ids)))
-    weights[first, second] = weights[second, first] = pairs["similarity"].to_numpy()
-    best = partial(best_unbought, products=ids, weights=weights, count=count)
-    return baskets.mapInArrow(best, _SUGGESTION)
-
-
-def _suggest_by_joins(
-    baskets: DataFrame, model: DataFrame, products: DataFrame, count: int
-) -> DataFrame:
     both_ways = model.union(model.select("product_b", "product_a", "similarity"))
     related = (
         baskets.withColumn("bought", F.explode("basket"))

@@ -13,6 +13,10 @@ from chaintill.models.training import training_rows
 
 HORIZON = timedelta(days=14)
 _FEATURE_COUNT = 4
+# A regression needs this many examples of each outcome.
+_FEWEST_EXAMPLES = 10 * _FEATURE_COUNT
+# Without them, the log-odds fall by this much for each standard deviation of a buyer's absence.
+_ODDS_PER_DEVIATION = 0.5
 _DAY_MICROS = 86_400 * times.MICROS
 
 
@@ -39,25 +43,39 @@ def fit(purchases: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) ->
     """One row with an `intercept` and `weights`, learned from nothing later than `cutoff`.
 
     The examples are the buyers of one horizon earlier, whose outcome is known by the cutoff. If
-    they all did the same, the model only knows their smoothed rate of return.
+    the history is too short to have enough of them, the model ranks buyers by their last purchase.
     """
     examples = buyers_at(purchases, cutoff - horizon, horizon)
     count, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
-    intercept, weights = math.log((returned + 1) / (count - returned + 1)), [0.0] * _FEATURE_COUNT
-    if 0 < returned < count:
-        labelled = examples.select(
-            "buyer_address",
-            array_to_vector("features").alias("features"),
-            F.col("bought_again").cast("double").alias("label"),
-        )
-        with training_rows(labelled, count) as rows:
-            learned = LogisticRegression(regParam=0.01, tol=1e-4).fit(rows)
-        # Tasks finish in any order, which stirs the last digits of the sums behind these.
-        intercept = round(learned.intercept, 6)
-        weights = learned.coefficients.toArray().round(6).tolist()
+    if min(returned, count - returned) >= _FEWEST_EXAMPLES:
+        intercept, weights = _regress(examples, count)
+    else:
+        intercept, weights = _by_recency(buyers_at(purchases, cutoff, timedelta(0)))
+        intercept += math.log((returned + _FEWEST_EXAMPLES) / (count - returned + _FEWEST_EXAMPLES))
+    # Tasks finish in any order, which stirs the last digits of the sums behind these.
     return purchases.sparkSession.range(1).select(
-        F.lit(intercept).alias("intercept"), F.lit(weights).alias("weights")
+        F.lit(round(intercept, 6)).alias("intercept"),
+        F.lit([round(weight, 6) for weight in weights]).alias("weights"),
+    )
+
+
+def _regress(examples: DataFrame, count: int) -> tuple[float, list[float]]:
+    labelled = examples.select(
+        "buyer_address",
+        array_to_vector("features").alias("features"),
+        F.col("bought_again").cast("double").alias("label"),
     )
+    with training_rows(labelled, count) as rows:
+        learned = LogisticRegression(regParam=0.01, tol=1e-4).fit(rows)
+    return learned.intercept, learned.coefficients.toArray().tolist()
+
+
+def _by_recency(buyers: DataFrame) -> tuple[float, list[float]]:
+    """Even odds for the usual absence since the last purchase, and lower ones for a longer."""
+    absence = F.col("features")[0]
+    usual, deviation = buyers.agg(F.avg(absence), F.stddev_pop(absence)).fillna(0).first()
+    slope = _ODDS_PER_DEVIATION / deviation if deviation > 1e-9 else 0.0
+    return slope * usual, [-slope] + [0.0] * (_FEATURE_COUNT - 1)
 
 
 def score(buyers: DataFrame, model: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How long a batch takes to write: a fixed cost plus a cost per event."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from chaintill.functions.numeric import is_finite
 from chaintill.operators.dedupe import once
 from chaintill.operators.polls import POLL_KEY
 
-# A longer write is a fault of the clock, and could swamp the sums of a fit.
-_LONGEST_WRITE_SECONDS = 86_400
+_REWEIGHTINGS = 6
+# Errors below a nanosecond are rounding.
+_LEAST_ERROR = 1e-9
 
 
 def successful_writes(polls: DataFrame) -> DataFrame:
@@ -21,36 +24,46 @@ def _line(fixed: float, per_event: float) -> Column:
     return fixed + per_event * F.col("events_seen")
 
 
-def _least_squares(writes: DataFrame, seconds: Column) -> tuple[float, float]:
-    fixed = F.coalesce(F.regr_intercept(seconds, "events_seen"), F.avg(seconds), F.lit(0.0))
-    return writes.agg(fixed, F.coalesce(F.regr_slope(seconds, "events_seen"), F.lit(0.0))).first()
+def _reweighted(writes: DataFrame, fixed: float, per_event: float) -> tuple[float, float]:
+    """The least-squares line in which a write counts less the further it is from the last line."""
+    seconds, events = F.col("write_seconds"), F.col("events_seen").cast("double")
+    error = F.greatest(F.abs(seconds - _line(fixed, per_event)), F.lit(_LEAST_ERROR))
+    usual_error = writes.agg(F.exp(F.avg(F.log(error)))).scalar()
+    weighted = writes.withColumn("weight", 1 / F.greatest(error, usual_error))
+    terms = (events, seconds, events * events, events * seconds)
+    means = weighted.agg(*[F.sum(F.col("weight") * term) / F.sum("weight") for term in terms])
+    mean_events, mean_seconds, mean_square, mean_product = means.first()
+    spread = mean_square - mean_events**2
+    # If all batches have one size, nothing tells the fixed cost from the cost per event.
+    varies = spread > 1e-12 * mean_square
+    per_event = (mean_product - mean_events * mean_seconds) / spread if varies else 0.0
+    return mean_seconds - per_event * mean_events, per_event
 
 
 def fit(writes: DataFrame) -> DataFrame:
     """One row with `fixed_seconds`, `seconds_per_event` and the plain `mean_seconds`.
 
-    The model is meant to expose slow writes, so it must not learn from them: after a first fit,
-    writes that are off by more than four times the mean error are left out of the second.
+    The model is meant to expose slow writes, so they must not drag it along. It is fitted to all
+    writes under Huber's loss, by which any unusual error pulls with the same force.
     """
-    seconds = F.col("write_seconds")
-    plausible = writes.where(seconds.between(0, _LONGEST_WRITE_SECONDS))
-    writes = plausible.select("events_seen", "write_seconds").persist()
+    writes, line = writes.select("events_seen", "write_seconds").persist(), (0.0, 0.0)
     try:
-        error = F.abs(seconds - _line(*_least_squares(writes, seconds)))
-        mean, usual_error = writes.agg(F.avg(seconds), F.avg(error)).first()
-        usual_seconds = F.when(error <= 4 * (usual_error or 0.0), seconds)
-        fixed, per_event = _least_squares(writes, usual_seconds)
+        mean = writes.agg(F.avg("write_seconds")).first()[0]
+        for _ in range(0 if mean is None else _REWEIGHTINGS):
+            line = _reweighted(writes, *line)
     finally:
         writes.unpersist()
-    model = {"fixed_seconds": fixed, "seconds_per_event": per_event, "mean_seconds": mean or 0.0}
-    values = [F.lit(round(value, 9)).alias(name) for name, value in model.items()]
+    model = {"fixed_seconds": line[0], "seconds_per_event": line[1], "mean_seconds": mean or 0.0}
+    # Tasks finish in any order, which stirs the last digits of the sums behind these.
+    values = [F.lit(float(f"{value:.8g}")).alias(name) for name, value in model.items()]
     return writes.sparkSession.range(1).select(*values)
 
 
 def predict(writes: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `predicted_seconds` of each write, which depend only on its number of events."""
     fixed, per_event, _ = model.first()
-    return writes.withColumn("predicted_seconds", F.greatest(_line(fixed, per_event), F.lit(0.0)))
+    seconds = F.least(F.greatest(_line(fixed, per_event), F.lit(0.0)), F.lit(sys.float_info.max))
+    return writes.withColumn("predicted_seconds", seconds)
 
 
 def evaluate(predicted: DataFrame, model: DataFrame) -> DataFrame:

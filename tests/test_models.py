@@ -84,6 +84,15 @@ def test_without_known_outcomes_every_buyer_gets_even_odds(spark, folder):
     assert listed(learning.score_repeat_buyers(rows, CUTOFF, folder)) == [(ANN, 1, False, 0.5)]
 
 
+def test_a_short_history_ranks_buyers_by_their_last_purchase(spark, folder):
+    rows = [purchase(0, wallet(buyer), seconds=(18 + buyer / 10) * DAY) for buyer in range(100)]
+    rows += [purchase(0, wallet(buyer), seconds=30 * DAY) for buyer in range(50, 100)]
+    scored = learning.score_repeat_buyers(table(spark, "purchases", rows), CUTOFF, folder)
+    _, _, returned, chances = zip(*values(scored))
+    assert list(chances) == sorted(set(chances))
+    assert fmean((chance - came) ** 2 for chance, came in zip(chances, returned)) < 0.2
+
+
 def test_the_forecast_learns_the_rhythm_from_history_alone(spark, folder):
     draw = random.Random(12)
     counts = [
@@ -131,6 +140,13 @@ def test_write_times_are_learned_despite_timeouts(spark, folder):
     assert set(listed(untrained, "predicted_seconds")) == {0.0}
 
 
+def test_write_times_of_more_than_a_day_are_learned(spark, folder):
+    rows = [poll(n, events_seen=n % 50 + 1, write_seconds=DAY * (n % 50 + 3.0)) for n in range(300)]
+    found = learning.predict_write_times(table(spark, "indexer_polls", rows), at(150), folder)
+    assert all(row.predicted_seconds == pytest.approx(row.write_seconds) for row in found.collect())
+    assert read_published(spark, folder, "model").first().mean_seconds == 27.5 * DAY
+
+
 @pytest.fixture(scope="module")
 def tastes() -> list[dict]:
     """Each buyer keeps to one of three shelves of six products. One buyer has all but one."""
@@ -173,9 +189,15 @@ def test_suggestions_are_new_and_beat_the_best_sellers(spark, tastes, catalog, f
     assert reported == [(150, pytest.approx(hits), pytest.approx(popular_hits))]
 
 
-def test_a_catalog_too_large_for_a_matrix_gets_the_same_suggestions(spark, tastes, catalog):
+def test_suggestions_follow_the_summed_similarities_of_listed_products(spark, tastes, catalog):
     history = baskets(table(spark, "purchases", tastes), catalog)
-    model, still_listed = recommendations.fit(history), catalog.where("product_id != 4")
-    by_matrix = recommendations.suggest(history, model, still_listed)
-    by_joins = recommendations.suggest(history, model, still_listed, max_matrix_products=5)
-    assert values(by_joins) == values(by_matrix)
+    model, similarity, expected = recommendations.fit(history), Counter(), []
+    for first, second, value in listed(model):
+        similarity[first, second] = similarity[second, first] = value * (4 not in (first, second))
+    for buyer, basket in values(history):
+        unbought = sorted(set(range(19)) - {4, *basket})
+        unbought.sort(key=lambda item: -sum(similarity[bought, item] for bought in basket))
+        expected += [(buyer, rank, item) for rank, item in enumerate(unbought[:3], 1)]
+
+    still_listed = catalog.where("product_id != 4")
+    assert values(recommendations.suggest(history, model, still_listed)) == expected
