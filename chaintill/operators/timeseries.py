@@ -68,27 +68,30 @@ def _in_stretches(
     )
 
 
-def _outermost_samples(samples: DataFrame, part: Sequence[str]) -> DataFrame:
-    """Each sample once for every `point` whose window it opens, and once for every one it closes.
+def _telling_samples(samples: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Each sample for every `point` whose window it opens or closes, with its running `number`.
 
-    It carries two running totals: its `number`, and what the counter has `lost` in resets.
+    A sample after a reset comes for all of its points instead, with what the counter has `lost`
+    if the sample before is in that point's window too.
     """
     in_order = Window.partitionBy(*part).orderBy("at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    # A sample opens the windows that the one before has left, and closes those that the one
-    # after has yet to enter.
-    opens = _points(F.greatest("enter", F.lag("leave").over(in_order) + 1), F.col("leave"))
-    closes = _points(F.col("enter"), F.least("leave", F.lead("enter").over(in_order) - 1))
-    lost = F.when(F.col("previous") > F.col("value"), F.col("previous")).otherwise(0.0)
+    enter, leave = F.col("enter"), F.col("leave")
     neighboured = samples.withColumns(
         {
             "previous": F.lag("value").over(in_order),
+            "previous_leave": F.lag(leave).over(in_order),
+            "next_enter": F.lead(enter).over(in_order),
             "number": F.row_number().over(in_order),
-            "points": F.concat(opens, closes),
         }
     )
-    totalled = neighboured.withColumn("lost", F.sum(lost).over(so_far))
-    return totalled.withColumn("point", F.explode("points"))
+    # A sample opens the windows that the one before has left, and closes those that the one
+    # after has yet to enter.
+    opens = _points(F.greatest(enter, F.col("previous_leave") + 1), leave)
+    closes = _points(enter, F.least(leave, F.col("next_enter") - 1))
+    is_reset = F.col("previous") > F.col("value")
+    points = F.when(is_reset, _points(enter, leave)).otherwise(F.concat(opens, closes))
+    lost = F.when(is_reset & (F.col("point") <= F.col("previous_leave")), F.col("previous"))
+    return neighboured.withColumn("point", F.explode(points)).withColumn("lost", lost.otherwise(0))
 
 
 def _increases(
@@ -96,23 +99,20 @@ def _increases(
 ) -> DataFrame:
     """Each counter's extrapolated `increase` over the `seconds` before each point.
 
-    A window is known from the running totals of its two outermost samples. So a point costs two
+    A window is known from its two outermost samples and its resets. So a point usually costs two
     rows, however many samples its window holds.
     """
-
-    def growth(column: str) -> Column:
-        return F.max_by(column, "at") - F.min_by(column, "at")
-
     part = [*group, *member, "stretch"]
+    first, last = F.min_by("value", "at"), F.max_by("value", "at")
     windows = (
-        _outermost_samples(_in_stretches(samples, group, member, seconds, grid), part)
+        _telling_samples(_in_stretches(samples, group, member, seconds, grid), part)
         .groupBy(*part, "point")
         .agg(
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
-            F.min_by("value", "at").alias("first"),
+            first.alias("first"),
             (F.max("number") - F.min("number")).alias("spacings"),
-            (growth("value") + growth("lost")).alias("seen"),
+            (last - first + F.sum("lost")).alias("seen"),
         )
     )
     end = F.col("point") * (grid.step_seconds * times.MICROS)

@@ -39,11 +39,12 @@ def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
     """Each file's contract, ABI and deployment time, and its `problem` if it is unusable."""
-    # The JSON reader stops after one value. A field behind the manifest exposes trailing text.
+    # The JSON reader stops after one value. A field behind the manifest exposes trailing text,
+    # unless that begins with a comma, and then the manifest isn't a list's only element.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "manifest", F.lit("]"))) == 1
     envelope = F.concat(F.lit('{"manifest":'), "manifest", F.lit(',"complete":true}'))
-    parsed = manifests.select(
-        "file_path", F.inline_outer(F.array(F.from_json(envelope, _ENVELOPE, STRICT_JSON)))
-    )
+    fields = F.from_json(F.when(is_one_value, envelope), _ENVELOPE, STRICT_JSON)
+    parsed = manifests.select("file_path", F.inline_outer(F.array(fields)))
     address = F.try_variant_get("manifest.contract_address", "$", "string")
     deployed = F.col("manifest.deployed_at")
     return parsed.select(

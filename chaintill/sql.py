@@ -13,6 +13,7 @@ _WEI_TO_ETH = """
     RETURN CAST(CAST(amount AS STRING) || 'E-18' AS DECIMAL(38, 18))
 """
 
+_LISTED = ("id", "buyer_address", "product_name", "quantity", "price_wei", "event_timestamp")
 _NEWEST_FIRST = "ORDER BY event_timestamp DESC, id DESC"
 _MINUTE = "(event_timestamp - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE"
 
@@ -31,11 +32,13 @@ _GET_RECENT_PURCHASES = f"""
     FROM (
         SELECT * FROM listed_purchases WHERE limit_count IS NULL
         UNION ALL
+        SELECT NULL, NULL, NULL, NULL, NULL, NULL
+        WHERE if(limit_count < 0, raise_error('The limit must not be negative'), false)
+        UNION ALL
         SELECT * EXCEPT (age) FROM (
             SELECT *, row_number() OVER ({_NEWEST_FIRST}) AS age FROM listed_purchases
         )
-        WHERE limit_count <= 1000
-          AND age <= if(limit_count < 0, raise_error('The limit must not be negative'), limit_count)
+        WHERE limit_count <= 1000 AND age <= limit_count
         UNION ALL
         SELECT * EXCEPT (minute, newer, age) FROM (
             SELECT *, newer + row_number() OVER (PARTITION BY newer {_NEWEST_FIRST}) AS age
@@ -59,7 +62,8 @@ def register_wei_to_eth(spark: SparkSession) -> None:
 
 def register_recent_purchases(purchases: DataFrame, products: DataFrame) -> None:
     """Make `get_recent_purchases(limit_count)` usable as a table. A null limit lists all."""
-    with_product_name(purchases, products).createOrReplaceTempView("listed_purchases")
+    listed = with_product_name(purchases, products).select(*_LISTED)
+    listed.createOrReplaceTempView("listed_purchases")
     register_wei_to_eth(purchases.sparkSession)
     purchases.sparkSession.sql(_GET_RECENT_PURCHASES)
 

@@ -233,3 +233,10 @@ def test_holes_of_any_width_are_found_with_their_logs(spark):
         (9, 19, 11, 1),
         (21, far - 1, far - 21, 2),
     ]
+
+
+def test_a_manifest_with_anything_behind_it_names_no_contract(spark):
+    endings = ["", " \n", ',"x":1', ',"complete":true}', "]", "}", ",{}"]
+    files = [(ending, manifest()["manifest"] + ending) for ending in endings]
+    usable = manifests.usable_manifests(table(spark, "contract_manifests", files))
+    assert values(usable, "file_path") == ["", " \n"]

@@ -236,3 +236,13 @@ def test_freshness_has_exact_percentiles(spark):
     rows += [purchase(98, seconds=0), purchase(99, seconds=86_400)]
     found = values(audit.ingest_freshness(table(spark, "purchases", rows)))
     assert [row[1:] for row in found] == [(22, 1, 1, 10, 60, 60.25), (1, 1, 0, None, None, None)]
+
+
+def test_a_huge_reset_outside_the_window_leaves_a_rate_alone(spark):
+    def rate(points: dict) -> list:
+        rates = metrics.event_rate(samples(spark, series("indexer_events_indexed_total", points)))
+        return [row for row in listed(rates) if at(660) in row]
+
+    window = {600: 10.0, 615: 14.0, 630: 2.0, 645: 6.0, 660: 10.0}
+    assert rate({0: 1e18, 15: 0.0} | window) == rate(window)
+    assert rate(window)[0][-1] == pytest.approx(14)

@@ -168,5 +168,7 @@ def test_the_sql_list_of_recent_purchases_takes_any_limit(spark, products):
     for argument, count in {"": 10, "0": 0, "1000": 1000, "1001": 1001, "NULL": 1500}.items():
         found = spark.sql(f"SELECT purchase_id FROM get_recent_purchases({argument})")
         assert listed(found) == [row["id"] for row in newest_first[:count]]
-    with pytest.raises(PySparkException, match="must not be negative"):
-        spark.sql("SELECT * FROM get_recent_purchases(-1)").collect()
+    for stored in (rows, []):
+        sql.register_recent_purchases(table(spark, "purchases", stored), products)
+        with pytest.raises(PySparkException, match="must not be negative"):
+            spark.sql("SELECT * FROM get_recent_purchases(-1)").collect()

@@ -150,6 +150,12 @@ def test_a_database_gets_only_absent_keys_and_gives_every_digit_back(spark, data
     assert [row.asDict() for row in database.read().orderBy("id").collect()] == stored
 
 
+def test_a_database_refuses_a_log_key_twice(spark, database_url):
+    twice = table(spark, "purchases", [purchase(1), purchase(1, id=2)])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        DatabaseTable(spark, database_url, "purchases", connections=1).publish(twice, attempts=1)
+
+
 def test_a_database_keeps_topics_and_payloads_of_any_length(spark, database_url):
     rows = [raw_log(1, data="ab" * 40_000), raw_log(2, data=None, topics=[]), raw_log(3, data="")]
     database = DatabaseTable(spark, database_url, "raw_logs", connections=1)
