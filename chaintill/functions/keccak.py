@@ -104,11 +104,6 @@ def keccak256(text: Column | str) -> Column:
     return F.pandas_udf(_hash_texts, "string")(text)
 
 
-def checksummed(address: str) -> str:
-    """The EIP-55 spelling of a single address, such as an argument, given with 0x in any case."""
-    return _checksum_addresses(pd.Series([address.lower()]))[0]
-
-
 def checksum_address(address: Column | str) -> Column:
     """The EIP-55 spelling of an address given as 0x and 40 lower-case digits.
 

@@ -10,7 +10,7 @@ from chaintill.operators import metrics
 from chaintill.operators.polls import metric_samples
 from chaintill.operators.timeseries import Grid, value_of
 from chaintill.sources.scrapes import SampleStore, sample_line
-from chaintill.sources.versioned import publish
+from chaintill.sources.published import publish
 from chaintill.storage import Scratch
 
 _TARGET = ["target"]

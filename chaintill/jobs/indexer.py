@@ -7,7 +7,8 @@ be run again after a failure, and adds nothing if it had finished.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintill.jobs.storing import PassSummary, store_logs
+from chaintill.jobs.quarantine import require_clean, waiting_logs
+from chaintill.jobs.storing import LogBatch, PassSummary, store_logs
 from chaintill.operators.blocks import attach_block_time, count_per_range, range_start
 from chaintill.operators.logs import judge_logs
 from chaintill.schemas import RANGE_BLOCKS
@@ -25,11 +26,17 @@ def index(
     to_block: int | None = None,
     strict: bool = False,
 ) -> PassSummary:
-    """Index all logs, or those of an inclusive block range, into a warehouse."""
+    """Index all logs, or those of an inclusive block range, into a warehouse.
+
+    With `strict`, a single rejected log fails the pass before anything is written.
+    """
     warehouse = Warehouse(spark, warehouse_folder)
     judged = Chain.read(spark, input_folder).judged(from_block, to_block)
-    with warehouse.indexing_from(from_block or 0, to_head=to_block is None):
-        return store_logs(warehouse, judged, strict)
+    with LogBatch.staged(judged) as batch:
+        if strict:
+            require_clean(batch.candidates)
+        with warehouse.indexing_from(from_block or 0, to_head=to_block is None):
+            return batch.store(warehouse)
 
 
 def resume(spark: SparkSession, input_folder: str, warehouse_folder: str) -> PassSummary:
@@ -82,6 +89,5 @@ def retry_quarantine(spark: SparkSession, input_folder: str, warehouse_folder: s
     """
     warehouse = Warehouse(spark, warehouse_folder)
     blocks = read_table(spark, input_folder, "chain_blocks")
-    waiting = warehouse.quarantine.read().where(F.col("reason") == "missing_block")
-    timed = attach_block_time(waiting.drop("reason", "storable"), blocks)
+    timed = attach_block_time(waiting_logs(warehouse.quarantine), blocks)
     return store_logs(warehouse, judge_logs(timed.where(F.col("block_timestamp").isNotNull())))

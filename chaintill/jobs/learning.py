@@ -12,14 +12,14 @@ from chaintill.operators.products import baskets
 from chaintill.operators.reports import buyer_activity
 from chaintill.session import run_together
 from chaintill.sources.tables import read_tables
-from chaintill.sources.versioned import VersionedTable
+from chaintill.sources.published import PublishedTable
 from chaintill.storage import Scratch
 
 log = logging.getLogger(__name__)
 
 
 def _save(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    return VersionedTable(rows.sparkSession, f"{folder}/{name}").replace(rows)
+    return PublishedTable(rows.sparkSession, folder, name).replace(rows)
 
 
 def _report(evaluation: DataFrame, folder: str) -> None:

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chaintill.operators.joins import absent_from
 from chaintill.operators.logs import is_accepted
 from chaintill.sources.tables import AppendTable
 from chaintill.storage import Scratch
 
 log = logging.getLogger(__name__)
 
+_CONTENT = ["block_number", "transaction_hash", "log_index", "address", "topics", "data"]
+
 
 class RejectedLogsError(ValueError):
     """A strict job met logs that it would have had to quarantine."""
@@ -32,10 +35,24 @@ def require_clean(judged: DataFrame) -> None:
         raise RejectedLogsError(f"Rejected logs by reason: {dict(reasons)}")
 
 
-def set_aside(rejected: DataFrame, quarantine: AppendTable) -> int:
-    """Add the rejected logs that the quarantine lacks, and return their number."""
+def set_aside(rejected: DataFrame, quarantine: AppendTable, refetched: bool = False) -> int:
+    """Add the rejected logs that the quarantine lacks, and return their number.
+
+    A `refetched` log is the same log whenever it was received.
+    """
+    if refetched:
+        first_block = rejected.agg(F.min("block_number")).scalar()
+        stored = quarantine.read().where(F.col("block_number") >= first_block)
+        new = absent_from(rejected, stored, [*_CONTENT, "reason"], nullable=True)
+    else:
+        new = quarantine.absent(rejected, clock="received_at")
     # Rejects are rare, and would otherwise leave a tiny file per task.
-    return quarantine.append(quarantine.absent(rejected, clock="received_at").hint("rebalance"))
+    return quarantine.append(new.hint("rebalance"))
+
+
+def waiting_logs(quarantine: AppendTable) -> DataFrame:
+    """The logs that were set aside for lack of their block, as they were delivered."""
+    return quarantine.read().where(F.col("reason") == "missing_block").drop("reason", "storable")
 
 
 def check_logs(judged: DataFrame, quarantine: AppendTable, strict: bool = False) -> Verdicts:

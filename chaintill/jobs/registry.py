@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from chaintill.operators.abi import abi_entries
 from chaintill.sources.manifests import unusable_manifests, usable_manifests
-from chaintill.sources.versioned import publish
+from chaintill.sources.published import publish
 
 log = logging.getLogger(__name__)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from chaintill.operators.reports import REPORTS, Report, control_totals, merge_report
 from chaintill.session import run_together
-from chaintill.sources.tables import read_tables
-from chaintill.sources.versioned import VersionedTable, publish
+from chaintill.sources.tables import read_table
+from chaintill.sources.warehouse import Warehouse
+from chaintill.sources.published import PublishedTable, publish
 
 
 class ReportsDisagreeError(ValueError):
@@ -16,15 +17,20 @@ class ReportsDisagreeError(ValueError):
 
 
 def publish_reports(spark: SparkSession, warehouse_folder: str, output_folder: str) -> DataFrame:
-    """Replace each report in its own subfolder and return control totals of what was written."""
-    purchases, products = read_tables(spark, warehouse_folder, "purchases", "products")
+    """Replace each report in its own subfolder and return control totals of what was written.
+
+    If the totals disagree, the old reports stay.
+    """
+    purchases, products = _reported_tables(spark, warehouse_folder)
     reports = {name: report.rows(purchases, products) for name, report in REPORTS.items()}
-    return checked_totals(publish(output_folder, **reports))
+    totals = []
+    publish(output_folder, lambda staged: totals.append(checked_totals(staged)), **reports)
+    return totals.pop()
 
 
 def refresh_reports(spark: SparkSession, warehouse_folder: str, output_folder: str) -> DataFrame:
     """Add the newly indexed purchases to each stored report and return their control totals."""
-    purchases, products = read_tables(spark, warehouse_folder, "purchases", "products")
+    purchases, products = _reported_tables(spark, warehouse_folder)
     refreshes = [
         partial(refresh_report, report, purchases, output_folder, products)
         for report in REPORTS.values()
@@ -32,6 +38,11 @@ def refresh_reports(spark: SparkSession, warehouse_folder: str, output_folder: s
     return checked_totals(dict(zip(REPORTS, run_together(spark, *refreshes))))
 
 
+def _reported_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The purchases of finished batches, and the catalog."""
+    return Warehouse(spark, folder).committed()["purchases"], read_table(spark, folder, "products")
+
+
 def checked_totals(reports: dict[str, DataFrame]) -> DataFrame:
     """A row of control totals per report. Those that count every purchase must agree."""
     per_report = [control_totals(REPORTS[name], rows) for name, rows in reports.items()]
@@ -51,13 +62,13 @@ def refresh_report(
 ) -> DataFrame:
     """Bring a stored report up to date with the purchases appended since, and return it.
 
-    The report remembers the highest purchase id that it covers. Only later purchases are read,
-    and only the rows that they touch are written, so a repeated run changes nothing. `outcome`
-    says what this run did to each row: inserted, updated or unchanged.
+    The report remembers the highest purchase id that it covers, so pass committed purchases, below
+    whose highest id none is missing. Only later ones are read, and a repeated run changes nothing.
+    `outcome` says what this run did to each row: inserted, updated or unchanged.
 
     A stored row keeps its last outcome, and as `as_of_id` the highest id of the run behind it.
     """
-    table = VersionedTable(purchases.sparkSession, f"{output_folder}/{report.name}", [report.key])
+    table = PublishedTable(purchases.sparkSession, output_folder, report.name, [report.key])
     covered = table.mark()
     appended = purchases if covered is None else purchases.where(F.col("id") > covered)
     highest = appended.agg(F.max("id")).first()[0]

@@ -7,7 +7,7 @@ from chaintill.functions.money import negated
 from chaintill.operators import ledger
 from chaintill.session import run_together
 from chaintill.sources.tables import read_tables
-from chaintill.sources.versioned import publish
+from chaintill.sources.published import publish
 from chaintill.storage import Scratch
 
 
@@ -18,7 +18,8 @@ class MoneyNotConservedError(ValueError):
 def settle(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Settle all calls to the stores, and return each contract's totals.
 
-    Publishes `settled_purchases`, `rejected_calls`, `withdrawals` and `contract_totals`.
+    Publishes `settled_purchases`, `rejected_calls`, `withdrawals` and `contract_totals`, unless
+    their sums disagree.
     """
     names = ("contract_calls", "products", "contract_owners")
     calls, products, owners = read_tables(spark, input_folder, *names)
@@ -35,6 +36,9 @@ def settle(spark: SparkSession, input_folder: str, output_folder: str) -> DataFr
         totals = ledger.closing_balances(judged, store_count)
         written = publish(
             output_folder,
+            lambda staged: require_conservation(
+                staged["settled_purchases"], staged["withdrawals"], staged["contract_totals"]
+            ),
             settled_purchases=ledger.settlements(
                 accepted.withColumnRenamed("kept_wei", "expected_wei")
             ),
@@ -42,9 +46,6 @@ def settle(spark: SparkSession, input_folder: str, output_folder: str) -> DataFr
             withdrawals=withdrawals.select("contract_address", *ledger.CALL_ORDER, "withdrawn_wei"),
             contract_totals=totals.drop("emptied", "last_block"),
         )
-    require_conservation(
-        written["settled_purchases"], written["withdrawals"], written["contract_totals"]
-    )
     return written["contract_totals"]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chaintill import sql
 from chaintill.schemas import TABLES
+from chaintill.session import run_together
 from chaintill.sources.warehouse import Warehouse
 
 # The catalog that every store is deployed with: id, name and unit price in wei.
@@ -30,8 +31,9 @@ def seed_products(warehouse: Warehouse) -> int:
 def init_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Create the missing tables, seed the catalog, and register the views and SQL functions."""
     warehouse = Warehouse(spark, folder)
-    warehouse.raw_logs.create()
-    warehouse.purchases.create()
-    seed_products(warehouse)
+    empty = [warehouse.raw_logs, warehouse.purchases, warehouse.quarantine]
+    run_together(spark, *[table.create for table in empty], lambda: seed_products(warehouse))
+    if not warehouse.has_commits():
+        warehouse.commit()
     sql.register(warehouse)
     return warehouse

@@ -1,14 +1,16 @@
 """Writing judged logs to the warehouse: the step that every form of the indexer ends in.
 
 Parquet has no transaction across tables. Instead every write adds only what its own table lacks,
-so repeating a pass after any failure ends in the same warehouse.
+so repeating a pass after any failure ends in the same warehouse, and readers see a pass only once
+it is committed.
 """
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +19,18 @@ from chaintill import storage
 from chaintill.functions import times
 from chaintill.jobs.quarantine import require_clean, set_aside
 from chaintill.operators.deliveries import assign_ids, first_deliveries
-from chaintill.operators.joins import MAX_BROADCAST_ROWS, absent_from
+from chaintill.operators.joins import absent_from
 from chaintill.operators.logs import as_candidates, is_accepted
 from chaintill.operators.ordered import Ordering
 from chaintill.schemas import CHAIN_ORDER, LOG_KEY, PURCHASE_VALUES, RAW_LOG_VALUES
 from chaintill.session import run_together
+from chaintill.sources.keys import StoredKeys
 from chaintill.sources.tables import AppendTable
-from chaintill.sources.warehouse import ChainTable, Warehouse
+from chaintill.sources.warehouse import CHAIN_TABLES, ChainTable, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Below this size, shuffling a table's keys costs less than avoiding it.
-LARGE_TABLE_BYTES = 64 * 2**20
+_VALUES = {"raw_logs": RAW_LOG_VALUES, "purchases": PURCHASE_VALUES}
 
 
 @dataclass(frozen=True)
@@ -51,102 +53,106 @@ class LogBatch:
 
     All tables then see the same logs, even if an executor is lost and a node would now answer
     differently. Of a key's deliveries, the one that is lowest by the columns `priority` wins, and
-    only then the earliest. The block span is that of the storable logs.
+    only then the earliest. `waiting` counts the logs without a block time, and `last_block` is
+    that of the storable logs.
     """
 
     candidates: DataFrame
     priority: Sequence[Column]
     chain_order: Ordering
+    fetch_seconds: float
     count: int
     accepted: int
     rejected: int
     storable: int
-    first_block: int | None
+    waiting: int
     last_block: int | None
 
     @classmethod
     @contextmanager
     def staged(cls, judged: DataFrame, priority: Sequence[Column] = ()) -> Iterator["LogBatch"]:
-        storable_block = F.when(F.col("storable"), F.col("block_number"))
+        started = time.monotonic()
         with storage.Scratch(judged.sparkSession, "logs") as scratch:
             candidates, sizes = scratch.keep_measured(
                 as_candidates(judged),
                 accepted=F.count_if(is_accepted()),
                 rejected=F.count("reason"),
                 storable=F.count_if("storable"),
-                first_block=F.min(storable_block),
-                last_block=F.max(storable_block),
+                waiting=F.count_if(F.col("reason") == "missing_block"),
+                last_block=F.max(F.when(F.col("storable"), F.col("block_number"))),
             )
             order = Ordering.fit(candidates.where("storable"), [], CHAIN_ORDER, sizes["storable"])
-            yield cls(candidates, priority, order, **sizes)
-
-    def store_rejected(self, table: AppendTable) -> int:
+            yield cls(candidates, priority, order, time.monotonic() - started, **sizes)
+
+    def seen(self) -> PassSummary:
+        """The summary of a pass that has fetched these logs and written nothing yet."""
+        counts = (self.count, self.accepted, self.rejected)
+        return PassSummary(*counts, last_block=self.last_block, fetch_seconds=self.fetch_seconds)
+
+    def store(
+        self,
+        warehouse: Warehouse,
+        keys: Mapping[str, StoredKeys] | None = None,
+        refetched: bool = False,
+    ) -> PassSummary:
+        """Write the logs to the warehouse and commit them. A stored key always wins.
+
+        `keys` tells which keys each table holds; by default the tables are scanned. Pass
+        `refetched` if a repeated pass would give the same logs another time of arrival.
+        """
+        if not self.count:
+            return self.seen()
+        started, spark = time.monotonic(), warehouse.spark
+        keys = keys or {name: StoredKeys(warehouse.table(name)) for name in CHAIN_TABLES}
+        before = dict(zip(keys, run_together(spark, *[stored.begin for stored in keys.values()])))
+        if not warehouse.has_commits():
+            warehouse.commit(**before)
+        appends = [partial(self._append, keys[name], before[name]) for name in keys]
+        rejecting = partial(self._store_rejected, warehouse.quarantine, refetched)
+        inserted = dict(zip(keys, run_together(spark, *appends, rejecting)))
+        warehouse.commit(**{name: before[name] + inserted[name] for name in keys})
+        summary = replace(
+            self.seen(),
+            raw_logs_inserted=inserted["raw_logs"],
+            purchases_inserted=inserted["purchases"],
+            write_seconds=time.monotonic() - started,
+        )
+        log.info("Indexed into %s: %s", warehouse.folder, summary)
+        return summary
+
+    def new_rows(self, table: ChainTable) -> DataFrame:
+        """The first delivery of each key that a table lacks, with its id and time of indexing."""
+        return self._new_rows(StoredKeys(table), table.highest("id"))
+
+    def _fit_for(self, table: ChainTable) -> tuple[DataFrame, int]:
+        """The logs that a table can take, and their number."""
+        if table.name == "purchases":
+            return self.candidates.where(is_accepted()), self.accepted
+        return self.candidates.where("storable"), self.storable
+
+    def _new_rows(self, stored: StoredKeys, highest_id: int) -> DataFrame:
+        logs, count = self._fit_for(stored.table)
+        firsts = first_deliveries(logs, _VALUES[stored.table.name], self.priority)
+        new = absent_from(firsts, stored.among(logs.select(*LOG_KEY), count), LOG_KEY)
+        numbered = assign_ids(new, self.chain_order, after=highest_id)
+        return numbered.withColumn("indexed_at", times.now()).select(*stored.table.schema.names)
+
+    def _append(self, stored: StoredKeys, highest_id: int) -> int:
+        logs, count = self._fit_for(stored.table)
+        inserted = stored.table.append(self._new_rows(stored, highest_id)) if count else 0
+        stored.finish(logs.select(*LOG_KEY), count, highest_id + inserted)
+        return inserted
+
+    def _store_rejected(self, table: AppendTable, refetched: bool) -> int:
         rejected = self.candidates.where(~is_accepted()).select(
             "delivered.*", "block_number", "log_index", "received_at", "reason", "storable"
         )
-        return set_aside(rejected, table) if self.rejected else 0
-
-    def store_raw_logs(self, table: ChainTable) -> int:
-        return table.append(self.new_raw_logs(table)) if self.storable else 0
-
-    def store_purchases(self, table: ChainTable) -> int:
-        return table.append(self.new_purchases(table)) if self.accepted else 0
-
-    def new_raw_logs(self, table: ChainTable) -> DataFrame:
-        return self._new_rows(table, F.col("storable"), RAW_LOG_VALUES)
-
-    def new_purchases(self, table: ChainTable) -> DataFrame:
-        return self._new_rows(table, is_accepted(), PURCHASE_VALUES)
-
-    def _new_rows(self, table: ChainTable, qualifies: Column, values: Sequence[str]) -> DataFrame:
-        """The first delivery of each key that the table lacks, with its id and time of indexing."""
-        rows = first_deliveries(self.candidates.where(qualifies), values, self.priority)
-        if self.storable and table.exists():
-            rows = absent_from(rows, self._taken_keys(table), LOG_KEY)
-        numbered = assign_ids(rows, self.chain_order, after=table.highest("id"))
-        return numbered.withColumn("indexed_at", times.now()).select(*table.schema.names)
-
-    def _taken_keys(self, table: ChainTable) -> DataFrame:
-        """Stored keys that include all those of the batch.
-
-        The keys of a small batch travel to a large table's files, so that a stream doesn't
-        shuffle all stored keys every time.
-        """
-        stored = table.rivals_of(self.first_block, self.last_block).select(*LOG_KEY)
-        is_small = self.storable <= MAX_BROADCAST_ROWS
-        if is_small and storage.size_in_bytes(table.spark, table.path) > LARGE_TABLE_BYTES:
-            own_keys = self.candidates.where("storable").select(*LOG_KEY)
-            return stored.join(F.broadcast(own_keys), LOG_KEY, "left_semi")
-        return stored
+        return set_aside(rejected, table, refetched) if self.rejected else 0
 
 
 def store_logs(
-    warehouse: Warehouse, judged: DataFrame, strict: bool = False, priority: Sequence[Column] = ()
+    warehouse: Warehouse, judged: DataFrame, priority: Sequence[Column] = ()
 ) -> PassSummary:
-    """Write judged logs to the warehouse. A stored key always wins over a new delivery.
-
-    With `strict`, a single rejected log fails the pass before anything is written.
-    """
-    started = time.monotonic()
+    """Write judged logs to the warehouse and commit them."""
     with LogBatch.staged(judged, priority) as batch:
-        fetched = time.monotonic()
-        if strict:
-            require_clean(batch.candidates)
-        purchases, raw_logs, _ = run_together(
-            warehouse.spark,
-            lambda: batch.store_purchases(warehouse.purchases),
-            lambda: batch.store_raw_logs(warehouse.raw_logs),
-            lambda: batch.store_rejected(warehouse.quarantine),
-        )
-    summary = PassSummary(
-        logs_seen=batch.count,
-        logs_accepted=batch.accepted,
-        logs_rejected=batch.rejected,
-        raw_logs_inserted=raw_logs,
-        purchases_inserted=purchases,
-        last_block=batch.last_block,
-        fetch_seconds=fetched - started,
-        write_seconds=time.monotonic() - fetched if batch.count else None,
-    )
-    log.info("Indexed into %s: %s", warehouse.folder, summary)
-    return summary
+        return batch.store(warehouse)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chaintill.functions import times
 from chaintill.functions.numeric import floor_div
 from chaintill.operators.dedupe import once
+from chaintill.operators.joins import salted_join, salts_per_key
 from chaintill.operators.ordered import Latest, Ordering
-from chaintill.schemas import RANGE_BLOCKS
+from chaintill.schemas import LOG_KEY, RANGE_BLOCKS
 
 # Stored tables are partitioned into folders of this many blocks.
 BUCKET_BLOCKS = 100_000
@@ -21,23 +22,29 @@ def block_bucket() -> Column:
     return floor_div(F.col("block_number"), BUCKET_BLOCKS).alias("block_bucket")
 
 
-def in_blocks(
+def is_in_blocks(
     rows: DataFrame, from_block: int | None = None, to_block: int | None = None
-) -> DataFrame:
-    """The rows of an inclusive block range, either end of which may be open.
+) -> Column:
+    """Whether a row is in an inclusive block range, either end of which may be open.
 
     On a table that is partitioned by `block_bucket`, only the folders of the range are read.
     """
-    bucketed = "block_bucket" in rows.columns
+    inside, bucketed = F.lit(True), "block_bucket" in rows.columns
     if from_block is not None:
-        rows = rows.where(F.col("block_number") >= from_block)
+        inside &= F.col("block_number") >= from_block
         if bucketed:
-            rows = rows.where(F.col("block_bucket") >= from_block // BUCKET_BLOCKS)
+            inside &= F.col("block_bucket") >= from_block // BUCKET_BLOCKS
     if to_block is not None:
-        rows = rows.where(F.col("block_number") <= to_block)
+        inside &= F.col("block_number") <= to_block
         if bucketed:
-            rows = rows.where(F.col("block_bucket") <= to_block // BUCKET_BLOCKS)
-    return rows
+            inside &= F.col("block_bucket") <= to_block // BUCKET_BLOCKS
+    return inside
+
+
+def in_blocks(
+    rows: DataFrame, from_block: int | None = None, to_block: int | None = None
+) -> DataFrame:
+    return rows.where(is_in_blocks(rows, from_block, to_block))
 
 
 def block_span(rows: DataFrame) -> tuple[int | None, int | None]:
@@ -52,13 +59,16 @@ def block_times(blocks: DataFrame) -> DataFrame:
     )
 
 
-def attach_block_time(logs: DataFrame, blocks: DataFrame) -> DataFrame:
+def attach_block_time(logs: DataFrame, blocks: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Add `block_timestamp` to each log, null where its block is missing.
 
-    Blocks grow with the chain, so they carry no broadcast hint. Both sides reach the join
-    straight from a shuffle, which lets adaptive execution split a crowded block.
+    Blocks grow with the chain, so they carry no broadcast hint, and the logs of a crowded block
+    are dealt to many tasks. Pass the `feed` that the logs were selected from, if there is one:
+    finding those blocks then reads a single column.
     """
-    return logs.join(block_times(blocks), "block_number", "left")
+    salts = salts_per_key(logs if feed is None else feed, "block_number")
+    identity = [name for name in (*LOG_KEY, "received_at") if name in logs.columns] or logs.columns
+    return salted_join(logs, block_times(blocks), "block_number", salts, identity, "left")
 
 
 def chain_head(blocks: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many narrow rows, such as keys or totals, take some 30 MB.
 MAX_BROADCAST_ROWS = 200_000
+# The setting for the most rows of one key that a salted join sends to one task.
+ROWS_PER_SALT = "spark.chaintill.rowsPerSalt"
+# Any further key holds under 1/128 of the rows, and is left to adaptive execution.
+_SALTED_KEYS = 128
 
 
 def absent_from(
@@ -29,3 +33,28 @@ def as_lookup(totals: DataFrame, at_most: int | None = None) -> DataFrame:
     if at_most is not None and at_most <= MAX_BROADCAST_ROWS:
         return F.broadcast(totals)
     return totals.hint("rebalance")
+
+
+def salts_per_key(rows: DataFrame, key: str) -> Column:
+    """Into how many parts each `key` must be split, by its number of `rows`: 1 for nearly all."""
+    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT, "10000"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    crowded = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), key)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * tasks)).cast("int")
+    by_key = crowded.limit(_SALTED_KEYS).agg(F.map_from_entries(F.collect_list(F.struct(key, salts))))
+    return F.coalesce(F.try_element_at(by_key.scalar(), F.col(key)), F.lit(1))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, salts: Column, by: Sequence[str], how: str
+) -> DataFrame:
+    """An inner or left join in which a crowded key's `rows` are dealt out by the columns `by`.
+
+    The key's rows of `lookup` go to each of its `salts` parts.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*by), salts))
+    repeated = lookup.withColumn("_salt", salts).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    )
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

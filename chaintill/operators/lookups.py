@@ -1,76 +1,72 @@
-"""Finding stored rows. Every criterion is a plain filter that Spark applies during the scan."""
+"""Finding stored rows. Every criterion is a plain filter that Spark applies during the scan.
+
+- `contract` and `buyer` may have any case. In a warehouse they are compared with a lower-case
+  column, whose Bloom filters let Parquet skip the row groups that lack the address.
+- `blocks` includes both ends, and `time` excludes its end. Either end of them may be None.
+- `transaction` is a hash as stored, and `key` is one with a log index.
+"""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintill.functions.keccak import checksummed
 from chaintill.functions.times import moment
-from chaintill.operators.blocks import in_blocks
+from chaintill.operators.blocks import is_in_blocks
+from chaintill.schemas import ADDRESS_KEY
 
 BlockRange = tuple[int | None, int | None]
-TimeRange = tuple[datetime, datetime]
+TimeRange = tuple[datetime | None, datetime | None]
 LogKey = tuple[str, int]
 
 
-def lookup_raw_logs(
-    raw_logs: DataFrame,
-    *,
-    contract: str | None = None,
-    blocks: BlockRange | None = None,
-    time: TimeRange | None = None,
-    key: LogKey | None = None,
-    as_indexed: bool = False,
-) -> DataFrame:
-    """The raw logs that meet every given criterion.
+def is_wanted_log(raw_logs: DataFrame, *, contract: str | None = None, **criteria) -> Column:
+    """Whether a raw log meets every given criterion."""
+    return _meets(raw_logs, ("contract_address", contract), "block_timestamp", **criteria)
 
-    `contract` may have any case, `blocks` includes both ends, `time` excludes its end, and `key`
-    is a transaction hash as stored with a log index.
 
-    Pass `as_indexed` if all stored addresses have the indexer's spelling. They are then compared
-    as they are, which lets Parquet skip the row groups that lack the address.
-    """
-    if contract is not None:
-        stored = F.col("contract_address") if as_indexed else F.lower("contract_address")
-        raw_logs = raw_logs.where(stored == contract.lower())
-    return _narrow(raw_logs, "block_timestamp", blocks, time, key)
+def is_wanted_purchase(
+    purchases: DataFrame, *, buyer: str | None = None, product: int | None = None, **criteria
+) -> Column:
+    """Whether a purchase meets every given criterion."""
+    wanted = _meets(purchases, ("buyer_address", buyer), "event_timestamp", **criteria)
+    return wanted if product is None else wanted & (F.col("product_id") == product)
 
 
-def lookup_purchases(
-    purchases: DataFrame,
-    *,
-    buyer: str | None = None,
-    product: int | None = None,
-    blocks: BlockRange | None = None,
-    time: TimeRange | None = None,
-    key: LogKey | None = None,
-    as_indexed: bool = False,
-) -> DataFrame:
-    """The purchases that meet every given criterion, read as in `lookup_raw_logs`."""
-    if buyer is not None and as_indexed:
-        purchases = purchases.where(F.col("buyer_address") == checksummed(buyer))
-    elif buyer is not None:
-        purchases = purchases.where(F.lower("buyer_address") == buyer.lower())
-    if product is not None:
-        purchases = purchases.where(F.col("product_id") == product)
-    return _narrow(purchases, "event_timestamp", blocks, time, key)
+def lookup_raw_logs(raw_logs: DataFrame, **criteria) -> DataFrame:
+    """The raw logs of a `contract`, `blocks`, `time`, `transaction` and `key`, as far as given."""
+    return raw_logs.where(is_wanted_log(raw_logs, **criteria))
+
 
+def lookup_purchases(purchases: DataFrame, **criteria) -> DataFrame:
+    """The purchases of a `buyer`, `product`, `blocks`, `time`, `transaction` and `key`."""
+    return purchases.where(is_wanted_purchase(purchases, **criteria))
 
-def _narrow(
+
+def _meets(
     rows: DataFrame,
+    address: tuple[str, str | None],
     clock: str,
-    blocks: BlockRange | None,
-    time: TimeRange | None,
-    key: LogKey | None,
-) -> DataFrame:
-    if blocks is not None:
-        rows = in_blocks(rows, *blocks)
-    if time is not None:
-        start, end = time
-        rows = rows.where((F.col(clock) >= moment(start)) & (F.col(clock) < moment(end)))
+    *,
+    blocks: BlockRange | None = None,
+    time: TimeRange | None = None,
+    transaction: str | None = None,
+    key: LogKey | None = None,
+) -> Column:
+    conditions = [is_in_blocks(rows, *(blocks or ()))]
+    column, wanted = address
+    if wanted is not None:
+        stored = F.col(ADDRESS_KEY) if ADDRESS_KEY in rows.columns else F.lower(column)
+        conditions.append(stored == wanted.lower())
+    start, end = time or (None, None)
+    if start is not None:
+        conditions.append(F.col(clock) >= moment(start))
+    if end is not None:
+        conditions.append(F.col(clock) < moment(end))
+    if transaction is not None:
+        conditions.append(F.col("transaction_hash") == transaction)
     if key is not None:
-        transaction, position = key
-        rows = rows.where(F.col("transaction_hash") == transaction)
-        rows = rows.where(F.col("log_index") == position)
-    return rows
+        conditions += [F.col("transaction_hash") == key[0], F.col("log_index") == key[1]]
+    return reduce(and_, conditions)

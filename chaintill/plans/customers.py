@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintill.operators import buyers, products
 from chaintill.sources.tables import read_table, read_tables
-from chaintill.sources.versioned import publish
+from chaintill.sources.published import publish
 from chaintill.storage import Scratch
 
 

@@ -57,8 +57,8 @@ def quarantine_logs(spark: SparkSession, folder: str, strict: bool = False) -> D
 
 def normalize_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed logs of all contracts in the stored spelling, with their topics as JSON."""
-    normal = logs.normalize_logs(_logs(spark, folder))
-    timed = blocks.attach_block_time(normal, read_table(spark, folder, "chain_blocks"))
+    feed, headers = read_tables(spark, folder, "chain_logs", "chain_blocks")
+    timed = blocks.attach_block_time(logs.normalize_logs(feed), headers, feed)
     topics = F.to_json("topics").alias("topics_json")
     return timed.select(
         "block_number", *LOG_KEY, "contract_address", topics, "data", "block_timestamp"

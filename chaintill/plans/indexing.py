@@ -44,7 +44,7 @@ def append_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     """All raw logs, with their ids, after the export's absent keys have been added."""
     warehouse = Warehouse.scratch(spark, folder, "raw_logs")
     with LogBatch.staged(Chain.read(spark, folder).judged()) as batch:
-        batch.store_raw_logs(warehouse.raw_logs)
+        warehouse.raw_logs.append(batch.new_rows(warehouse.raw_logs))
     return warehouse.raw_logs.read().select(*LOG_KEY, *RAW_LOG_VALUES, "id")
 
 
@@ -52,13 +52,13 @@ def append_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """All purchases, with their ids, after the export's absent keys have been added."""
     warehouse = Warehouse.scratch(spark, folder, "purchases")
     with LogBatch.staged(Chain.read(spark, folder).judged()) as batch:
-        batch.store_purchases(warehouse.purchases)
+        warehouse.purchases.append(batch.new_rows(warehouse.purchases))
     return warehouse.purchases.read().select(*LOG_KEY, *PURCHASE_VALUES, "id")
 
 
 def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of a merge: the export's purchases that the warehouse lacks, one per key."""
-    candidates = deliveries.first_purchases(Chain.read(spark, folder).judged())
+    candidates = deliveries.first_deliveries(Chain.read(spark, folder).purchases(), PURCHASE_VALUES)
     new = absent_from(candidates, read_table(spark, folder, "purchases"), LOG_KEY)
     return new.select(*LOG_KEY, *PURCHASE_VALUES)
 
@@ -105,8 +105,9 @@ def seed_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_sales_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store and listed product, straight from the export without a warehouse."""
-    store = hx.canonical("address").alias("contract_address")
-    purchases = deliveries.first_purchases(Chain.read(spark, folder).judged(), store)
+    store = hx.canonical("address")
+    delivered = Chain.read(spark, folder).purchases().withColumn("contract_address", store)
+    purchases = deliveries.first_deliveries(delivered, [*PURCHASE_VALUES, "contract_address"])
     return reports.store_sales(purchases, read_table(spark, folder, "products"))
 
 
@@ -116,7 +117,7 @@ def _refreshed(spark: SparkSession, folder: str, report: reports.Report) -> Data
 
     def new_purchases() -> DataFrame:
         with LogBatch.staged(Chain.read(spark, folder).judged()) as batch:
-            return scratch.keep(batch.new_purchases(stored))
+            return scratch.keep(batch.new_rows(stored))
 
     def refresh(purchases: DataFrame) -> DataFrame:
         return refresh_report(report, purchases, scratch.path)

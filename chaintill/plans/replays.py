@@ -11,12 +11,12 @@ from chaintill.session import run_together
 from chaintill.sources.chain import Chain
 from chaintill.sources.replay import Replay, play
 from chaintill.sources.tables import empty_table, read_table, read_tables
-from chaintill.sources.versioned import VersionedTable
+from chaintill.sources.published import PublishedTable
 from chaintill.sources.warehouse import Warehouse
 from chaintill.storage import Scratch
 from chaintill.streaming import boards
 from chaintill.streaming.balances import ContractBalances
-from chaintill.streaming.confirmations import CONFIRMATIONS, store_confirmations
+from chaintill.streaming.confirmations import ConfirmedCalls
 from chaintill.streaming.dedupe import UniqueLogs
 from chaintill.streaming.indexer import LogFollower
 
@@ -42,7 +42,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _live_table(folder: str, name: str, like: DataFrame) -> DataFrame:
     """What a stream has stored, or no rows in the shape of `like` if nothing has arrived."""
-    table = VersionedTable(like.sparkSession, f"{folder}/{name}")
+    table = PublishedTable(like.sparkSession, folder, name)
     return table.read() if table.exists() else empty_table(like.sparkSession, like.schema)
 
 
@@ -109,12 +109,12 @@ def stream_contract_balance(spark: SparkSession, folder: str) -> DataFrame:
 def stream_call_log_match(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase calls whose log arrived within ten minutes, matched stream to stream."""
     calls, logs = read_tables(spark, folder, "contract_calls", "chain_logs")
-    output = Scratch(spark, "confirmations").path
+    confirmed = ConfirmedCalls(spark, Scratch(spark, "confirmations").path)
     called = calls.select("transaction_hash", "method", "value_wei", "block_timestamp")
     replays = run_together(
         spark,
         lambda: Replay(called, "block_timestamp"),
         lambda: Replay(logs.select(*LOG_KEY, "topics", "received_at"), "received_at"),
     )
-    play([partial(store_confirmations, folder=output)], *replays)
-    return spark.read.schema(CONFIRMATIONS).parquet(output)
+    play([confirmed.follow], *replays)
+    return confirmed.read()

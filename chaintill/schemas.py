@@ -11,6 +11,8 @@ PURCHASE_TOPIC = "0xbc12ce2188d8f4f5697747bab005ce3b352429cbfea162e69b15c06eadcc
 RANGE_BLOCKS = 101
 
 LOG_KEY = ["transaction_hash", "log_index"]
+# A warehouse's extra column with the buyer or the contract in lower case.
+ADDRESS_KEY = "address_key"
 CHAIN_ORDER = ["block_number", "log_index", "transaction_hash"]
 RAW_LOG_VALUES = ["block_number", "contract_address", "topics", "data", "block_timestamp"]
 PURCHASE_VALUES = [
@@ -30,6 +32,7 @@ LOG = """
 TABLES = {
     "chain_logs": f"{LOG}, received_at timestamp_ntz",
     "chain_blocks": "block_number bigint, block_epoch bigint",
+    "late_blocks": "block_number bigint, block_epoch bigint, fetched_at timestamp_ntz",
     "contract_calls": """
         transaction_hash string, block_number bigint, tx_index int, contract_address string,
         sender string, method string, product_id bigint, quantity int, value_wei decimal(38,0),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintill.operators.blocks import attach_block_time, block_span, in_blocks
-from chaintill.operators.logs import filter_logs, judge_logs
+from chaintill.operators.logs import decode_purchases, filter_logs, judge_logs
 from chaintill.sources.manifests import read_manifests, watched_contracts
 from chaintill.sources.tables import read_tables
 
@@ -31,5 +31,10 @@ class Chain:
 
     def judged(self, from_block: int | None = None, to_block: int | None = None) -> DataFrame:
         """Those logs with their block time and their verdict."""
-        blocks = in_blocks(self.blocks, from_block, to_block)
-        return judge_logs(attach_block_time(self.watched(from_block, to_block), blocks))
+        blocks, feed = [in_blocks(rows, from_block, to_block) for rows in (self.blocks, self.logs)]
+        return judge_logs(attach_block_time(self.watched(from_block, to_block), blocks, feed))
+
+    def purchases(self) -> DataFrame:
+        """The deliveries that `judged` accepts, decoded first so that no payload is shuffled."""
+        timed = attach_block_time(decode_purchases(self.watched()), self.blocks, self.logs)
+        return timed.where("block_timestamp IS NOT NULL")

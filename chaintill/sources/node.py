@@ -7,7 +7,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
-from itertools import batched
+from itertools import batched, product
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,9 +20,12 @@ Transport = Callable[[list[dict]], list[dict]]
 BlockRange = tuple[int, int]
 
 CONNECTIONS = 64
+# Nodes refuse longer address lists, so more contracts than this take several requests.
+MAX_FILTER_ADDRESSES = 1000
 # The error code that EIP-1474 gives to a request which asks for too much.
 _LIMIT_EXCEEDED = -32005
 
+FETCHED_BLOCKS = pa.schema({"block_number": pa.int64(), "block_epoch": pa.int64()})
 FETCHED_LOGS = pa.schema(
     {
         "block_number": pa.int64(),
@@ -94,6 +97,25 @@ class Node:
         for batch in batched(arguments, self.batch_size):
             yield from self._call_batch(method, batch)
 
+    def epochs(self, blocks: Sequence[int]) -> dict[int, int]:
+        """The epoch seconds of those blocks whose header the node has.
+
+        A node may tell of a block's logs a moment before its header, so it is asked twice.
+        """
+        found = {}
+        for pause in (0, self.first_pause_seconds):
+            if missing := [block for block in blocks if block not in found]:
+                time.sleep(pause)
+                headers = self.call("eth_getBlockByNumber", [[hex(n), False] for n in missing])
+                found |= {n: _number(got["timestamp"]) for n, got in zip(missing, headers) if got}
+        return found
+
+    def fetch_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The `block_epoch` of each `block_number` that the node has."""
+        for batch in batches:
+            found = self.epochs(batch["block_number"].to_pylist())
+            yield pa.record_batch([list(found), list(found.values())], schema=FETCHED_BLOCKS)
+
     def fetch_logs(
         self, batches: Iterator[pa.RecordBatch], wanted: dict
     ) -> Iterator[pa.RecordBatch]:
@@ -101,10 +123,12 @@ class Node:
 
         Rows are only handed on once their request has succeeded, so a retry doubles none.
         """
+        addresses = batched(wanted.get("address", ()), MAX_FILTER_ADDRESSES)
+        filters = [wanted | {"address": list(some)} for some in addresses] or [wanted]
         for batch in batches:
             ranges = zip(batch["from_block"].to_pylist(), batch["to_block"].to_pylist())
-            for some in batched(ranges, self.batch_size):
-                yield from self._fetch_ranges(some, wanted)
+            for some, narrowed in product(batched(ranges, self.batch_size), filters):
+                yield from self._fetch_ranges(some, narrowed)
 
     def _fetch_ranges(self, ranges: Sequence[BlockRange], wanted: dict) -> Iterator[pa.RecordBatch]:
         """Ranges with more logs than the node will send at once are fetched in halves."""
@@ -145,16 +169,13 @@ class Node:
         raise NodeError(message, problem.get("code"))
 
     def _with_block_times(self, logs: list[dict]) -> pa.RecordBatch:
-        blocks = list({log["blockNumber"] for log in logs})
-        headers = self.call("eth_getBlockByNumber", [[block, False] for block in blocks])
-        epochs = {
-            block: _number(header["timestamp"]) for block, header in zip(blocks, headers) if header
-        }
+        blocks = [_number(log["blockNumber"]) for log in logs]
+        epochs = self.epochs(sorted(set(blocks)))
         columns = [
-            [_number(log["blockNumber"]) for log in logs],
+            blocks,
             [log.get("transactionHash") for log in logs],
             [_number(log.get("logIndex")) for log in logs],
             *[[log.get(name) for log in logs] for name in ("address", "topics", "data")],
-            [epochs.get(log["blockNumber"]) for log in logs],
+            [epochs.get(block) for block in blocks],
         ]
         return pa.record_batch(columns, schema=FETCHED_LOGS)

@@ -10,13 +10,11 @@ from pyspark.sql.types import TimestampNTZType
 
 from chaintill import storage
 from chaintill.functions import times
-from chaintill.session import STATE_IN_MEMORY, STATE_ON_DISK, STATE_STORE, overridden, run_together
+from chaintill.session import STATE_ON_DISK, STATE_STORE, overridden, run_together
 
 BATCHES = 3
 # Every state partition writes files in every batch, so a short history gets few of them.
 _ROWS_PER_STATE_PARTITION = 50_000
-# The state of this many rows per partition, some 100 MB, is faster to keep in memory.
-_MAX_ROWS_IN_MEMORY = 400_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # A query copies the session's settings as it starts. Replays take turns at that, or one could
 # mistake another's settings for the session's own and leave them behind.
@@ -71,7 +69,7 @@ def _settings_for(spark: SparkSession, rows: int) -> dict:
     partitions = min(rows // _ROWS_PER_STATE_PARTITION + 2, int(spark.conf.get(_PARTITIONS)))
     return {
         _PARTITIONS: partitions,
-        STATE_STORE: STATE_IN_MEMORY if rows <= partitions * _MAX_ROWS_IN_MEMORY else STATE_ON_DISK,
+        STATE_STORE: STATE_ON_DISK,
         # The next batch follows at once and evicts old state itself.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
         # The checkpoint is read back within minutes, so a checksum file beside each is wasted.

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chaintill.operators.blocks import block_ranges
 from chaintill.schemas import PURCHASE_TOPIC, RANGE_BLOCKS
-from chaintill.sources.node import FETCHED_LOGS, Node
+from chaintill.sources.node import FETCHED_BLOCKS, FETCHED_LOGS, Node
 
 
 def fetch_logs(
@@ -28,7 +28,7 @@ def fetch_logs(
     """
     wanted = {"topics": [topic]}
     if addresses is not None:
-        wanted["address"] = list(addresses)
+        wanted["address"] = sorted({address.lower() for address in addresses})
         # A node would read an empty list as no filter at all.
         ranges = ranges if addresses else ranges.limit(0)
     per_connection = ranges.select("from_block", "to_block").coalesce(node.connections)
@@ -37,6 +37,12 @@ def fetch_logs(
     )
 
 
+def fetch_blocks(rows: DataFrame, node: Node) -> DataFrame:
+    """The headers that the node has of the blocks that `rows` name, each asked for once."""
+    per_connection = rows.select("block_number").distinct().coalesce(node.connections)
+    return per_connection.mapInArrow(node.fetch_blocks, from_arrow_schema(FETCHED_BLOCKS))
+
+
 def scan_node(
     spark: SparkSession,
     node: Node,

@@ -1,5 +1,6 @@
 """The warehouse: a folder with `raw_logs`, `purchases`, `products` and `quarantine`."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -9,26 +10,42 @@ from pyspark.sql import functions as F
 
 from chaintill import storage
 from chaintill.operators.blocks import block_bucket, in_blocks
+from chaintill.schemas import ADDRESS_KEY
 from chaintill.session import run_together
 from chaintill.sources.tables import AppendTable, read_table
 
 TABLE_NAMES = ("raw_logs", "purchases", "products", "quarantine")
+# The tables that a batch fills together, and the address by which each is searched.
+CHAIN_TABLES = {"raw_logs": "contract_address", "purchases": "buyer_address"}
+# A query may note the mark's length before a commit and read it after, so that never changes.
+_MARK_BYTES = 80
 
 
 class ChainTable(AppendTable):
     """A table of logs or purchases, laid out for the lookups that indexes serve in a database.
 
-    Folders of 100,000 blocks prune block ranges. Files are sorted by block, so their minimum
-    and maximum prune blocks, times and ids further. Bloom filters find transactions and buyers.
+    Folders of 100,000 blocks prune block ranges. Files are sorted by block, so their minimum and
+    maximum prune blocks, times and ids further. Bloom filters find transactions and addresses; for
+    that, `address_key` repeats the buyer or contract in lower case.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, name: str, reorg_blocks: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, name: str):
         super().__init__(spark, folder, name)
-        self.reorg_blocks = reorg_blocks
+        self.name = name
+        self._keyed_note = f"{self.path}/_has_{ADDRESS_KEY}"
         self._highest: dict[str, int | None] = {}
 
+    def create(self) -> None:
+        if not self.exists():
+            super().create()
+            storage.write_text(self.spark, self._keyed_note, "")
+
+    def read(self) -> DataFrame:
+        if not storage.exists(self.spark, self._keyed_note):
+            return super().read()
+        columns = f"{self.schema.toDDL()}, {ADDRESS_KEY} string"
+        return self.spark.read.schema(columns).parquet(self.path)
+
     def highest(self, column: str) -> int:
         """The greatest stored value of a column, 0 if there are no rows.
 
@@ -40,32 +57,28 @@ class ChainTable(AppendTable):
             self._highest[column] = candidates.agg(F.max(column)).first()[0]
         return self._highest.get(column) or 0
 
-    def rivals_of(self, first_block: int, last_block: int) -> DataFrame:
-        """The stored rows that could share a key with a log of these blocks."""
-        reach = self.reorg_blocks
-        if reach is None:
-            return self.read()
-        return in_blocks(self.read(), first_block - reach, last_block + reach)
-
     def append(self, rows: DataFrame) -> int:
         # Once a table has partition folders, Spark silently skips any files beside them.
         if any(name.endswith(".parquet") for name in storage.list_names(self.spark, self.path)):
             raise ValueError(
                 f"{self.path} isn't partitioned by block. Copy it into a warehouse with `compact`."
             )
+        if not self.exists():
+            storage.write_text(self.spark, self._keyed_note, "")
         return super().append(rows)
 
     def _first_folder(self) -> str:
         return f"{self.path}/block_bucket=0"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        layout = {ADDRESS_KEY: F.lower(CHAIN_TABLES[self.name]), "block_bucket": block_bucket()}
         return (
-            rows.withColumn("block_bucket", block_bucket())
+            rows.withColumns(layout)
             .sortWithinPartitions("block_bucket", "block_number")
             .write.partitionBy("block_bucket")
             .option("parquet.enable.dictionary#transaction_hash", False)
             .option("parquet.bloom.filter.enabled#transaction_hash", True)
-            .option("parquet.bloom.filter.enabled#buyer_address", True)
+            .option(f"parquet.bloom.filter.enabled#{ADDRESS_KEY}", True)
             .option("parquet.bloom.filter.adaptive.enabled", True)
         )
 
@@ -73,18 +86,18 @@ class ChainTable(AppendTable):
 class Warehouse:
     """The tables in `folder`. Opening a warehouse writes nothing, and absent tables are empty.
 
-    A new log's key is checked against all stored keys, because a reorganisation of the chain can
-    deliver it again from any block. If the chain never moves a log by more than `reorg_blocks`,
-    saying so limits that check to the folders near the new logs.
+    The files of a batch appear one by one. Once all are there, its writer commits it by noting the
+    highest id of `raw_logs` and of `purchases` in one small file. Readers stop at that mark.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, reorg_blocks: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.raw_logs = ChainTable(spark, folder, "raw_logs", reorg_blocks)
-        self.purchases = ChainTable(spark, folder, "purchases", reorg_blocks)
+        self.raw_logs = ChainTable(spark, folder, "raw_logs")
+        self.purchases = ChainTable(spark, folder, "purchases")
         self.products = AppendTable(spark, folder, "products")
         self.quarantine = AppendTable(spark, folder, "quarantine")
+        self.commit_mark = f"{folder}/committed.json"
         self._unfinished_note = f"{folder}/unfinished_from_block"
 
     @classmethod
@@ -100,14 +113,31 @@ class Warehouse:
         return getattr(self, name)
 
     def copy_from(self, source: str, *names: str) -> None:
-        """Take over whole tables from another folder, in this warehouse's layout."""
-        if present := [name for name in names if self.table(name).exists()]:
-            raise FileExistsError(f"{self.folder} already has {', '.join(present)}")
+        """Fill empty tables from another folder, in this warehouse's layout."""
+        tables = [self.table(name) for name in names]
+        if filled := [table.path for table in tables if table.exists() and table.read().head()]:
+            raise FileExistsError(f"There are rows already in {', '.join(filled)}")
 
         def copy(name: str) -> None:
             self.table(name).append(read_table(self.spark, source, name))
 
         run_together(self.spark, *[partial(copy, name) for name in names])
+        if self.has_commits():
+            self.commit()
+
+    def has_commits(self) -> bool:
+        return storage.exists(self.spark, self.commit_mark)
+
+    def commit(self, **highest_ids: int) -> None:
+        """Let readers see both tables up to the given ids, by default as far as they are stored."""
+        mark = highest_ids or {name: self.table(name).highest("id") for name in CHAIN_TABLES}
+        storage.write_text(self.spark, self.commit_mark, json.dumps(mark).ljust(_MARK_BYTES))
+
+    def committed(self) -> dict[str, DataFrame]:
+        """`raw_logs` and `purchases` as of one commit; all their rows if there never was one."""
+        mark = json.loads(storage.read_text(self.spark, self.commit_mark) or "{}")
+        tables = {name: self.table(name).read() for name in CHAIN_TABLES}
+        return tables | {name: tables[name].where(F.col("id") <= mark[name]) for name in mark}
 
     def layout(self) -> DataFrame:
         """The rows and the block span in each folder of `raw_logs` and of `purchases`."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintill.operators.reports import RECENT_PURCHASES, REPORTS, with_product_name
-from chaintill.sources.warehouse import TABLE_NAMES, Warehouse
+from chaintill.sources.warehouse import CHAIN_TABLES, TABLE_NAMES, Warehouse
 
 DEFAULT_STATEMENT = "SELECT * FROM get_recent_purchases()"
 
@@ -17,6 +17,45 @@ _LISTED = ("id", "buyer_address", "product_name", "quantity", "price_wei", "even
 _NEWEST_FIRST = "ORDER BY event_timestamp DESC, id DESC"
 _MINUTE = "(event_timestamp - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE"
 
+# A view that is defined by its text is resolved anew by every query, and so finds new files.
+_LIVE_VIEWS = {
+    "listed_purchases": f"""
+        SELECT {", ".join(_LISTED)}
+        FROM purchases JOIN (SELECT product_id, name AS product_name FROM products)
+        USING (product_id)
+    """,
+    "daily_sales": """
+        SELECT CAST(event_timestamp AS DATE) AS sale_date, count(*) AS total_transactions,
+               sum(quantity) AS total_items_sold, sum(price_wei) AS total_revenue_wei,
+               wei_to_eth(sum(price_wei)) AS total_revenue_eth
+        FROM purchases GROUP BY ALL ORDER BY sale_date DESC
+    """,
+    "product_performance": """
+        SELECT product_id, name AS product_name, purchase_count, total_quantity, total_revenue_wei,
+               wei_to_eth(total_revenue_wei) AS total_revenue_eth,
+               total_quantity / purchase_count AS avg_quantity_per_purchase
+        FROM (
+            SELECT product_id, count(*) AS purchase_count, sum(quantity) AS total_quantity,
+                   sum(price_wei) AS total_revenue_wei
+            FROM purchases GROUP BY ALL
+        ) JOIN products USING (product_id)
+        ORDER BY total_revenue_wei DESC, product_id
+    """,
+    "buyer_activity": """
+        SELECT buyer_address, count(*) AS purchase_count, sum(quantity) AS total_items,
+               sum(price_wei) AS total_spent_wei, wei_to_eth(sum(price_wei)) AS total_spent_eth,
+               min(event_timestamp) AS first_purchase, max(event_timestamp) AS last_purchase
+        FROM purchases GROUP BY ALL ORDER BY total_spent_wei DESC, buyer_address
+    """,
+    "hourly_activity": """
+        SELECT timestampadd(HOUR, hour(event_timestamp), event_timestamp::DATE::TIMESTAMP_NTZ)
+                   AS hour,
+               count(*) AS transactions, sum(quantity) AS items_sold,
+               wei_to_eth(sum(price_wei)) AS revenue_eth
+        FROM purchases GROUP BY ALL ORDER BY hour DESC
+    """,
+}
+
 # A SQL function can't pass its argument to LIMIT, so it filters on a rank instead. Spark keeps
 # only the branch that fits the call. It runs a small rank filter as a top-k in each task. For a
 # large one, counts per minute first rule out the purchases that are too old to be ranked.
@@ -71,9 +110,36 @@ def register_recent_purchases(purchases: DataFrame, products: DataFrame) -> None
 def register(warehouse: Warehouse) -> None:
     """Expose the tables, the four reports and both functions to the session's SQL.
 
-    The views show the files stored by now; register again to see later ones.
+    In a warehouse that `init` has set up, every query sees all batches committed by then, also by
+    other processes. For any other folder of tables, the views show the files stored by now.
     """
-    tables = {name: warehouse.table(name).read() for name in TABLE_NAMES}
+    if warehouse.has_commits() and all(warehouse.table(name).exists() for name in TABLE_NAMES):
+        _register_live(warehouse)
+    else:
+        _register_snapshot(warehouse)
+
+
+def _register_live(warehouse: Warehouse) -> None:
+    def quoted(path: str) -> str:
+        return f"`{path.replace('`', '``')}`"
+
+    def rows_of(name: str) -> str:
+        table = warehouse.table(name)
+        stored = f"SELECT {', '.join(table.schema.names)} FROM parquet.{quoted(table.path)}"
+        mark = f"max(get_json_object(value, '$.{name}')::BIGINT)"
+        committed = f"WHERE id <= (SELECT {mark} FROM text.{quoted(warehouse.commit_mark)})"
+        return f"{stored} {committed}" if name in CHAIN_TABLES else stored
+
+    register_wei_to_eth(warehouse.spark)
+    for name, rows in ({name: rows_of(name) for name in TABLE_NAMES} | _LIVE_VIEWS).items():
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {rows}")
+    warehouse.spark.sql(_GET_RECENT_PURCHASES)
+
+
+def _register_snapshot(warehouse: Warehouse) -> None:
+    stored = {"products": warehouse.products.read(), "quarantine": warehouse.quarantine.read()}
+    stored |= warehouse.committed()
+    tables = {name: rows.select(warehouse.table(name).schema.names) for name, rows in stored.items()}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     for name, report in REPORTS.items():

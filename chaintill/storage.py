@@ -39,19 +39,52 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a note of a few bytes without starting a Spark job."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is free."""
+    files, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def _locate_note(spark: SparkSession, path: str):
+    """As `_locate`, without local checksum files, which no rename takes along in the same step."""
     files, location = _locate(spark, path)
-    stream = files.create(location)
+    if (address := files.getUri()).getScheme() == "file":
+        files = getattr(spark._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+        files.initialize(address, spark._jsc.hadoopConfiguration())
+    return files, location
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a note of a few bytes without starting a Spark job. No reader sees half of it."""
+    files, location = _locate_note(spark, path)
+    folder, _, name = path.rpartition("/")
+    _, draft = _locate(spark, f"{folder}/.{name}.draft")
+    stream = files.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not files.rename(draft, location):
+        _rename_over(spark, draft, location)
+
+
+def _rename_over(spark: SparkSession, draft, note) -> None:
+    """HDFS and object stores rename onto an existing file only when told to."""
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+        note.getFileSystem(spark._jsc.hadoopConfiguration()).getUri(),
+        spark._jsc.hadoopConfiguration(),
+    )
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context.rename(draft, note, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a note that `write_text` left; empty if there is none."""
-    files, location = _locate(spark, path)
+    files, location = _locate_note(spark, path)
     if not files.exists(location):
         return ""
     stream = files.open(location)
@@ -90,6 +123,10 @@ class NewFolder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def move_to(self, path: str) -> None:
+        move(self.spark, self.path, path)
+        self.path, (_, self._location) = path, _locate(self.spark, path)
+
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)
@@ -128,7 +165,4 @@ class Scratch(NewFolder):
 
     def move(self, source: str, target: str) -> None:
         """Rename something inside this folder."""
-        _, old = _locate(self.spark, self / source)
-        _, new = _locate(self.spark, self / target)
-        if not self._files.rename(old, new):
-            raise OSError(f"Could not move {source} to {target} in {self.path}")
+        move(self.spark, self / source, self / target)

@@ -9,7 +9,8 @@ from chaintill.functions.money import wei
 from chaintill.operators.ledger import closing_balances, judge_calls
 from chaintill.schemas import TABLES
 from chaintill.sources.tables import AppendTable, empty_table
-from chaintill.sources.versioned import VersionedTable
+from chaintill.sources.published import PublishedTable
+from chaintill.storage import Scratch
 from chaintill.streaming.sinks import POLL_SECONDS, writer
 
 STATE = """
@@ -45,9 +46,9 @@ class ContractBalances:
     """A folder with the contracts' `state`, published after every batch.
 
     Each batch is summed per contract in parallel and then added to the state, so a busy store
-    doesn't pass its calls through one stateful task. Calls must arrive in block order, whole
-    blocks together. One for a block that its contract has passed is a repeat or came too late;
-    it changes nothing and is set aside in `late_calls`.
+    doesn't pass its calls through one stateful task. All calls are also kept in `applied_calls`.
+    If one comes for a block that its contract has passed, late or repeated, that contract is
+    summed again from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, owners: DataFrame):
@@ -56,8 +57,8 @@ class ContractBalances:
         self.products = products
         self.owners = owners
         self._store_count = owners.count()
-        self.state = VersionedTable(spark, f"{folder}/state", ["contract_address"])
-        self.late_calls = AppendTable(spark, folder, "late_calls", TABLES["contract_calls"])
+        self.state = PublishedTable(spark, folder, "state", ["contract_address"])
+        self.applied_calls = AppendTable(spark, folder, "applied_calls", TABLES["contract_calls"])
 
     def read(self) -> DataFrame:
         if not self.state.exists():
@@ -72,20 +73,23 @@ class ContractBalances:
         """Add a batch to the state, unless an earlier attempt already has."""
         if self.state.covers(batch_id):
             return
+        # An attempt that failed may have kept them too, but repeated calls count once.
+        self.applied_calls.append(calls)
         state = self.read()
-        if self.state.exists():
-            calls = self._without_late_calls(calls, state)
-        judged = judge_calls(calls, self.products, self.owners)
-        self.state.upsert(advance(state, closing_balances(judged, self._store_count)), batch_id)
-
-    def _without_late_calls(self, calls: DataFrame, state: DataFrame) -> DataFrame:
-        passed = state.select(F.col("contract_address").alias("contract"), "last_block")
-        is_late = [
-            F.lower("contract_address") == F.col("contract"),
-            F.col("block_number") <= F.col("last_block"),
-        ]
-        late = calls.join(passed, is_late, "left_semi")
-        if late.isEmpty():
-            return calls
-        self.late_calls.append_absent(late, ["transaction_hash"])
-        return calls.join(passed, is_late, "left_anti")
+        with Scratch(self.spark, "late") as scratch:
+            late, found = scratch.keep_measured(_contracts_with_late_calls(calls, state))
+            if found["count"]:
+                is_late = F.lower("contract_address") == F.col("contract")
+                history = self.applied_calls.read().join(late, is_late, "left_semi")
+                calls = history.unionByName(calls.select(*history.columns))
+                state = state.join(late, is_late, "left_anti")
+            judged = judge_calls(calls, self.products, self.owners)
+            self.state.upsert(advance(state, closing_balances(judged, self._store_count)), batch_id)
+
+
+def _contracts_with_late_calls(calls: DataFrame, state: DataFrame) -> DataFrame:
+    earliest = calls.groupBy(F.lower("contract_address").alias("contract")).agg(
+        F.min("block_number").alias("first_block")
+    )
+    paired = earliest.join(state, F.col("contract") == F.col("contract_address"))
+    return paired.where("first_block <= last_block").select("contract")

@@ -1,7 +1,7 @@
 """Live tables: the sales reports from a stream of purchases, and indexer health from polls.
 
 None has a watermark. A row counts whenever it arrives and corrects its own day, hour or minute.
-Each table is a subfolder that `read_published` reads.
+Each table is a plain Parquet subfolder that is current after every batch.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintill.operators import polls as poll_operators
 from chaintill.operators.reports import Report
-from chaintill.sources.versioned import VersionedTable
+from chaintill.sources.published import PublishedTable
 from chaintill.streaming.sinks import POLL_SECONDS, keep_current
 
 
@@ -21,7 +21,7 @@ def follow_report(
     poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Keep one of the standard sales reports current, under its name."""
-    table = VersionedTable(purchases.sparkSession, f"{folder}/{report.name}", [report.key])
+    table = PublishedTable(purchases.sparkSession, folder, report.name, [report.key])
     return keep_current(report.rows(purchases, products), table, poll_seconds)
 
 
@@ -29,7 +29,7 @@ def follow_indexer_status(
     polls: DataFrame, folder: str, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Keep `indexer_status`, each indexer's position and lag, current. Late polls can't undo it."""
-    table = VersionedTable(polls.sparkSession, f"{folder}/indexer_status", ["instance"])
+    table = PublishedTable(polls.sparkSession, folder, "indexer_status", ["instance"])
     return keep_current(poll_operators.status_board(polls), table, poll_seconds)
 
 
@@ -37,5 +37,5 @@ def follow_event_rate(
     polls: DataFrame, folder: str, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Keep `event_rate`, each indexer's events and failures per sliding minute, current."""
-    table = VersionedTable(polls.sparkSession, f"{folder}/event_rate", ["instance", "window_start"])
+    table = PublishedTable(polls.sparkSession, folder, "event_rate", ["instance", "window_start"])
     return keep_current(poll_operators.sliding_event_rate(polls), table, poll_seconds)

@@ -1,73 +1,126 @@
-"""Matching the stream of purchase calls with the stream of the logs that confirm them."""
+"""Matching the stream of purchase calls with the stream of the logs that confirm them.
 
-from pyspark.sql import Column, DataFrame
+Either may come days late, so there is no watermark. The few columns that matching needs are kept
+in folders by day, and a batch reads only the days and times that its own rows can reach.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chaintill import storage
 from chaintill.functions import hexadecimal as hx
 from chaintill.functions import times
-from chaintill.operators.dedupe import with_fewer_copies
+from chaintill.functions.numeric import floor_div
+from chaintill.operators.joins import absent_from, salted_join, salts_per_key
 from chaintill.operators.logs import has_topic
 from chaintill.schemas import LOG_KEY
+from chaintill.session import run_together
+from chaintill.sources.tables import AppendTable, empty_table
 from chaintill.streaming.sinks import POLL_SECONDS, writer
 
-CONFIRMATIONS = """
+CONFIRM_SECONDS = 600
+
+_CONFIRMATIONS = """
     transaction_hash string, log_index int, block_timestamp timestamp_ntz, value_wei decimal(38,0)
 """
-CONFIRM_SECONDS = 600
-LATENESS = "1 hour"
+# A call has no log index, and a log has only that, its `transaction` and its time.
+_SIGHTINGS = """
+    transaction string, seen_at timestamp_ntz, log_index int, transaction_hash string,
+    value_wei decimal(38,0)
+"""
 
 
-def _event_time(name: str) -> Column:
-    """The same instant in the only type that a watermark accepts."""
-    return F.timestamp_micros(times.epoch_micros(F.col(name)))
+def _day(clock: str, shift_seconds: int = 0) -> Column:
+    return floor_div(times.epoch_seconds(F.col(clock)) + shift_seconds, 86_400)
 
 
-def confirmations(
-    calls: DataFrame,
-    logs: DataFrame,
-    within_seconds: int = CONFIRM_SECONDS,
-    lateness: str = LATENESS,
-) -> DataFrame:
-    """Each purchase call and log position, once, whose log arrived `within_seconds` of the call.
+class _DailyTable(AppendTable):
+    """A table with a folder for each day of its column `clock`."""
 
-    Either stream may be out of order by `lateness`. Older rows leave the state, which therefore
-    follows the rate of the streams and not their history. Repeated calls are removed before the
-    join, so that copies of a call and of its log don't multiply.
-    """
-    transaction = hx.canonical("transaction_hash")
-    called = (
-        calls.where(F.col("method") == "purchase")
-        .select("transaction_hash", "block_timestamp", "value_wei")
-        .transform(with_fewer_copies)
-        .withColumn("called_at", _event_time("block_timestamp"))
-        .withWatermark("called_at", lateness)
-        .dropDuplicates(["transaction_hash", "called_at"])
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, clock: str):
+        super().__init__(spark, folder, name, schema)
+        self.clock = clock
+
+    def within(self, days: list[int], first: Column, last: Column) -> DataFrame:
+        """The rows of some days from one time through another. No other folder is listed."""
+        folders = [f"{self.path}/day={day}" for day in days]
+        if not (stored := [folder for folder in folders if storage.exists(self.spark, folder)]):
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*stored)
+        return rows.where(F.col(self.clock).between(first, last))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        by_day = rows.withColumn("day", _day(self.clock)).hint("rebalance", "day")
+        return by_day.write.partitionBy("day")
+
+
+def sightings(calls: DataFrame, logs: DataFrame) -> DataFrame:
+    """The purchase calls and the purchase logs as one table or stream."""
+    transaction = hx.canonical("transaction_hash").alias("transaction")
+    called = calls.where(F.col("method") == "purchase").select(
+        transaction, F.col("block_timestamp").alias("seen_at"), "transaction_hash", "value_wei"
     )
-    logged = (
-        logs.where(has_topic() & F.col("log_index").isNotNull())
-        .select(transaction.alias("logged"), "log_index", "received_at")
-        .transform(with_fewer_copies)
-        .select("logged", "log_index", _event_time("received_at").alias("logged_at"))
-        .withWatermark("logged_at", lateness)
+    logged = logs.where(has_topic() & F.col("log_index").isNotNull()).select(
+        transaction, F.col("received_at").alias("seen_at"), "log_index"
     )
-    deadline = F.col("called_at") + F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
-    in_time = F.col("logged_at").between(F.col("called_at"), deadline)
-    return (
-        called.join(logged, (transaction == F.col("logged")) & in_time)
-        .select(*LOG_KEY, "block_timestamp", "value_wei", "called_at")
-        .dropDuplicates([*LOG_KEY, "called_at"])
-        .drop("called_at")
+    return called.unionByName(logged, allowMissingColumns=True).where("transaction IS NOT NULL")
+
+
+def confirmations(seen: DataFrame, within_seconds: int = CONFIRM_SECONDS) -> DataFrame:
+    """Each purchase call and log position, once, whose log arrived `within_seconds` of the call.
+
+    Repeated calls are removed before the join, so that copies of a call and of its log don't
+    multiply, and the logs of a crowded transaction are dealt to many tasks.
+    """
+    called = seen.where("log_index IS NULL").drop("log_index").distinct()
+    logged = seen.where("log_index IS NOT NULL").select("transaction", "log_index", "seen_at")
+    paired = salted_join(
+        logged,
+        called.withColumnRenamed("seen_at", "block_timestamp"),
+        "transaction",
+        salts_per_key(logged, "transaction"),
+        ["log_index", "seen_at"],
+        "inner",
     )
+    delay = times.micros_between(F.col("block_timestamp"), F.col("seen_at"))
+    in_time = paired.where(delay.between(0, within_seconds * times.MICROS))
+    return in_time.select(*LOG_KEY, "block_timestamp", "value_wei").distinct()
+
+
+class ConfirmedCalls:
+    """A folder with each match once in `confirmations`, and the `sightings` behind them."""
+
+    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = CONFIRM_SECONDS):
+        self.spark = spark
+        self.folder = folder
+        self.within_seconds = within_seconds
+        self._seen = _DailyTable(spark, folder, "sightings", _SIGHTINGS, "seen_at")
+        self._found = _DailyTable(spark, folder, "confirmations", _CONFIRMATIONS, "block_timestamp")
+
+    def read(self) -> DataFrame:
+        return self._found.read().drop("day")
 
+    def follow(
+        self, calls: DataFrame, logs: DataFrame, poll_seconds: float | None = POLL_SECONDS
+    ) -> StreamingQuery:
+        batches = writer(sightings(calls, logs), f"{self.folder}/_checkpoint", poll_seconds)
+        return batches.foreachBatch(lambda batch, _: self.add(batch)).start()
 
-def store_confirmations(
-    calls: DataFrame,
-    logs: DataFrame,
-    folder: str,
-    poll_seconds: float | None = POLL_SECONDS,
-    lateness: str = LATENESS,
-) -> StreamingQuery:
-    """Append each confirmation to a Parquet folder, exactly once across restarts."""
-    matches = confirmations(calls, logs, lateness=lateness)
-    return writer(matches, f"{folder}/_checkpoint", poll_seconds).format("parquet").start(folder)
+    def add(self, batch: DataFrame) -> None:
+        """Match new sightings among themselves and with earlier ones. A repeat adds nothing."""
+        shifts = (-self.within_seconds, self.within_seconds)
+        reach = F.explode(F.sequence(*[_day("seen_at", shift) for shift in shifts]))
+        at = times.epoch_micros(F.col("seen_at"))
+        touched = batch.withColumn("day", reach).agg(F.collect_set("day"), F.min(at), F.max(at))
+        days, *ends = touched.first()
+        if not days:
+            return
+        span = [
+            times.from_epoch_micros(F.lit(end + shift * times.MICROS))
+            for end, shift in zip(ends, shifts)
+        ]
+        seen = self._seen.within(days, *span).unionByName(batch)
+        matches = confirmations(seen, self.within_seconds)
+        new = absent_from(matches, self._found.within(days, *span), LOG_KEY)
+        run_together(self.spark, lambda: self._found.append(new), lambda: self._seen.append(batch))

@@ -1,11 +1,12 @@
 """The indexer as a stream: over arriving logs, or following a node.
 
-Each batch is stored as the batch indexer would store it, by writes that can be repeated. The
-stored tables are the only state, so a key stays taken for ever and no log is too late.
+Each batch is stored as the batch indexer would store it, by writes that can be repeated. A key
+stays taken for ever and no log is too late, yet a batch looks up only its own keys.
 """
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,23 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintill.functions import times
-from chaintill.jobs.storing import PassSummary, store_logs
-from chaintill.operators.blocks import block_span, in_blocks
+from chaintill.jobs.quarantine import waiting_logs
+from chaintill.jobs.storing import LogBatch
+from chaintill.operators.blocks import attach_block_time, block_span, in_blocks
+from chaintill.operators.joins import absent_from
 from chaintill.operators.logs import filter_logs, judge_logs
-from chaintill.schemas import RANGE_BLOCKS
+from chaintill.schemas import RANGE_BLOCKS, TABLES
 from chaintill.session import run_together
 from chaintill.sources.chain import Chain
+from chaintill.sources.keys import IndexedKeys
 from chaintill.sources.node import Node
-from chaintill.sources.rpc import scan_node
-from chaintill.sources.warehouse import Warehouse
+from chaintill.sources.rpc import fetch_blocks, scan_node
+from chaintill.sources.tables import AppendTable
+from chaintill.sources.warehouse import CHAIN_TABLES, Warehouse
 from chaintill.storage import Scratch
-from chaintill.streaming.progress import ProgressLog
+from chaintill.streaming.progress import ProgressLog, Turn
 from chaintill.streaming.sinks import POLL_SECONDS, writer
 
 log = logging.getLogger(__name__)
 
-# Nodes refuse longer address lists. More contracts than this are picked out after the fetch.
-MAX_FILTER_ADDRESSES = 1000
 # A long catch-up is stored after this many ranges, so that a failure repeats only those.
 RANGES_PER_PASS = 10_000
 
@@ -40,6 +43,11 @@ def _read_once(contracts: DataFrame) -> DataFrame:
     return Scratch(contracts.sparkSession, "contracts").keep(contracts.distinct())
 
 
+def _indexed_keys(warehouse: Warehouse) -> dict[str, IndexedKeys]:
+    folder = f"{warehouse.folder}/keys"
+    return {name: IndexedKeys(warehouse.table(name), f"{folder}/{name}") for name in CHAIN_TABLES}
+
+
 class LogFollower:
     """Indexes a stream of logs. `read_blocks` is called for every batch, to see new blocks."""
 
@@ -51,6 +59,7 @@ class LogFollower:
         self.warehouse = warehouse
         self.progress = ProgressLog(warehouse)
         self.next_block = warehouse.resume_block()
+        self._keys = _indexed_keys(warehouse)
         self._head: int | None = None
 
     def follow(self, logs: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
@@ -69,14 +78,20 @@ class LogFollower:
             )
             turn.chain_head = self._head
             chain = Chain(logs, in_blocks(blocks, *span), self.contracts)
-            turn.summary = store_logs(self.warehouse, chain.judged())
+            with LogBatch.staged(chain.judged()) as batch:
+                turn.summary = batch.seen()
+                turn.summary = batch.store(self.warehouse, self._keys)
             if turn.summary.last_block is not None:
                 self.next_block = max(self.next_block, turn.summary.last_block + 1)
             turn.current_block = self.next_block - 1
 
 
 class NodeFollower:
-    """Indexes a node's new blocks as they appear, beginning where the warehouse stopped."""
+    """Indexes a node's new blocks as they appear, beginning where the warehouse stopped.
+
+    Logs whose block header the node lacks wait in the quarantine, and later blocks go ahead. Every
+    poll asks for those headers again. Once their logs are stored, they go to `late_headers`.
+    """
 
     def __init__(
         self,
@@ -93,8 +108,12 @@ class NodeFollower:
         self.pass_blocks = range_blocks * ranges_per_pass
         self.progress = ProgressLog(warehouse)
         self.next_block = warehouse.resume_block()
-        some = [address for (address,) in self.contracts.take(MAX_FILTER_ADDRESSES + 1)]
-        self._addresses = some if len(some) <= MAX_FILTER_ADDRESSES else None
+        self.late_headers = AppendTable(
+            warehouse.spark, warehouse.folder, "late_headers", TABLES["chain_blocks"]
+        )
+        self._keys = _indexed_keys(warehouse)
+        self._addresses = [address for (address,) in self.contracts.collect()]
+        self._may_have_waiting = warehouse.quarantine.exists()
 
     def follow(self, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
         """Poll on Spark's trigger. A poll that fails is recorded, and the next one repeats it.
@@ -121,16 +140,17 @@ class NodeFollower:
             with self.progress.turn(self.next_block) as turn:
                 turn.chain_head = head = self.node.head()
                 if head is None or head < self.next_block:
+                    self._store([], turn)
                     return
                 last_block = min(head, self.next_block + self.pass_blocks - 1)
                 self.warehouse.note_unfinished(self.next_block)
-                turn.summary = self._index_until(last_block)
+                self._store([self._fetch_until(last_block)], turn)
                 turn.current_block, self.next_block = last_block, last_block + 1
                 is_behind = last_block < head
         # Only now is it certain that no earlier, broken pass has left a hole further on.
         self.warehouse.note_unfinished(None)
 
-    def _index_until(self, last_block: int) -> PassSummary:
+    def _fetch_until(self, last_block: int) -> DataFrame:
         fetched = scan_node(
             self.warehouse.spark,
             self.node,
@@ -139,7 +159,37 @@ class NodeFollower:
             addresses=self._addresses,
             range_blocks=self.range_blocks,
         )
-        logs = filter_logs(fetched, self.contracts).withColumns(
-            {"block_timestamp": times.from_epoch(F.col("block_epoch")), "received_at": times.now()}
-        )
-        return store_logs(self.warehouse, judge_logs(logs))
+        stamps = {
+            "block_timestamp": times.from_epoch(F.col("block_epoch")),
+            "received_at": times.now(),
+        }
+        return filter_logs(fetched, self.contracts).withColumns(stamps).drop("block_epoch")
+
+    def _store(self, fetched: list[DataFrame], turn: Turn) -> None:
+        """Store the fetched logs, and the waiting ones whose header has come, as one batch."""
+        with Scratch(self.warehouse.spark, "headers") as scratch:
+            if (headers := self._awaited_headers(scratch)) is not None:
+                timed = attach_block_time(waiting_logs(self.warehouse.quarantine), headers)
+                fetched = [*fetched, timed.where(F.col("block_timestamp").isNotNull())]
+            if not fetched:
+                return
+            judged = judge_logs(reduce(DataFrame.unionByName, fetched))
+            with LogBatch.staged(judged, [F.col("block_number").alias("lowest_block")]) as batch:
+                self._may_have_waiting |= batch.waiting > 0
+                turn.summary = batch.seen()
+                turn.summary = batch.store(self.warehouse, self._keys, refetched=True)
+            if headers is not None:
+                self.late_headers.append(headers)
+
+    def _awaited_headers(self, scratch: Scratch) -> DataFrame | None:
+        """The headers that waiting logs lack and the node now has; None if there are none."""
+        if not self._may_have_waiting:
+            return None
+        waiting = waiting_logs(self.warehouse.quarantine).select("block_number")
+        awaited = absent_from(waiting, self.late_headers.read(), ["block_number"])
+        if awaited.isEmpty():
+            self._may_have_waiting = False
+            return None
+        is_usable = times.from_epoch(F.col("block_epoch")).isNotNull()
+        headers, found = scratch.keep_measured(fetch_blocks(awaited, self.node).where(is_usable))
+        return headers if found["count"] else None

@@ -20,8 +20,9 @@ from chaintill.sources.warehouse import Warehouse
 
 PROGRESS = f"""{TABLES["indexer_polls"]},
     logs_accepted bigint, logs_rejected bigint, raw_logs_inserted bigint,
-    purchases_inserted bigint, current_block bigint, lag_blocks bigint
+    purchases_inserted bigint, current_block bigint, lag_blocks bigint, remaining_blocks bigint
 """
+_TURNS_PER_FILE = 1000
 
 
 @dataclass
@@ -35,13 +36,18 @@ class Turn:
 
 
 class ProgressLog:
-    """The turns of one life of an indexer, each a small JSON file in a folder of its day."""
+    """The turns of one life of an indexer, as JSON lines in folders by day.
+
+    `lag_blocks` is the head less the first unread block before the turn, so it is -1 when idle.
+    `remaining_blocks` is what the turn left unread.
+    """
 
     def __init__(self, warehouse: Warehouse, instance: str = "indexer"):
         self.spark = warehouse.spark
         self.folder = f"{warehouse.folder}/progress"
         self.instance = instance
         self.run_id = uuid.uuid4().hex
+        self._file, self._lines = "", []
 
     def read(self) -> DataFrame:
         """The turns of all runs."""
@@ -61,17 +67,21 @@ class ProgressLog:
             self._write(turn, started, error)
 
     def _write(self, turn: Turn, started: datetime, error: str | None) -> None:
+        head = turn.chain_head
         record = {
             "run_id": self.run_id,
             "instance": self.instance,
             "ts": started.isoformat(),
-            "chain_head": turn.chain_head,
+            "chain_head": head,
             "next_block": turn.next_block,
             "current_block": turn.current_block,
-            "lag_blocks": None if turn.chain_head is None else turn.chain_head - turn.current_block,
+            "lag_blocks": None if head is None else head - turn.next_block,
+            "remaining_blocks": None if head is None else head - turn.current_block,
             "events_seen": turn.summary.logs_seen,
             "error": error,
             **asdict(turn.summary),
         }
-        path = f"{self.folder}/{started:%Y-%m-%d/%H%M%S.%f}.json"
-        storage.write_text(self.spark, path, json.dumps(record))
+        if len(self._lines) % _TURNS_PER_FILE == 0:
+            self._file, self._lines = f"{self.folder}/{started:%Y-%m-%d/%H%M%S.%f}.json", []
+        self._lines.append(json.dumps(record) + "\n")
+        storage.write_text(self.spark, self._file, "".join(self._lines))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chaintill.sources.versioned import VersionedTable
+from chaintill.sources.published import PublishedTable
 
 POLL_SECONDS = 2
 
@@ -17,12 +17,12 @@ def writer(stream: DataFrame, checkpoint: str, poll_seconds: float | None) -> Da
 
 
 def keep_current(
-    aggregate: DataFrame, table: VersionedTable, poll_seconds: float | None = POLL_SECONDS
+    aggregate: DataFrame, table: PublishedTable, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Upsert the rows that each batch changes in a streaming aggregate.
 
     The rows are totals, not increments, so a batch that is replayed after a failure counts
-    nothing twice. The checkpoint lies in the table's folder, as neither is of use alone.
+    nothing twice. The checkpoint lies beside the table, as neither is of use alone.
     """
-    changes = writer(aggregate, f"{table.path}/_checkpoint", poll_seconds).outputMode("update")
+    changes = writer(aggregate, table.checkpoint, poll_seconds).outputMode("update")
     return changes.foreachBatch(table.upsert).start()

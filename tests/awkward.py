@@ -54,6 +54,10 @@ TABLES = {
         log(11, log_index=None, received_at=BEFORE_1970),
     ],
     "chain_blocks": [*blocks(-3, 0, 10, 10, 11, 300), (12, -1), (13, 2**63 - 1)],
+    "late_blocks": [
+        *[(12, None, at(1)), (12, 10**15, at(2)), (12, 77, at(3)), (12, 78, at(4))],
+        *[(10, 5, at(1)), (150, None, at(1))],
+    ],
     "contract_manifests": [
         manifest("a.json", abi=[_PURCHASE, _PURCHASE, {"type": "event"}, {}], deployed_at=-1),
         manifest("b.json", abi=[event("Lost")], deployed_at=1.5),

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from chaintill.operators import buyers, products
 from chaintill.plans import customers
-from chaintill.sources.versioned import read_published
+from chaintill.sources.published import read_published
 from tests.builders import (
     ANN,
     BO,

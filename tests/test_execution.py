@@ -12,12 +12,12 @@ from chaintill import sql
 from chaintill.operators import logs, lookups
 from chaintill.operators.blocks import attach_block_time
 from chaintill.operators.dedupe import with_fewer_copies
-from chaintill.operators.joins import MAX_BROADCAST_ROWS, as_lookup
+from chaintill.operators.joins import MAX_BROADCAST_ROWS, ROWS_PER_SALT, as_lookup
 from chaintill.plans import customers, feed, health, indexing, quality, sales, stores
 from chaintill.session import overridden
 from chaintill.sources.tables import read_table
 from chaintill.sources.warehouse import Warehouse
-from tests.builders import ANN, purchase, table, tx, values
+from tests.builders import ANN, listed, purchase, table, tx, values
 
 # With these, a few thousand rows count as a large table and their hot key as a crowded one.
 AS_IF_LARGE = {
@@ -60,9 +60,9 @@ def test_a_lookup_reads_only_the_folders_of_its_blocks(spark, folder):
     stored = Warehouse(spark, folder).purchases
     stored.append(table(spark, "purchases", [purchase(1, block_number=250_000)]))
     found = lookups.lookup_purchases(
-        stored.read(), buyer=ANN.lower(), blocks=(240_000, None), key=(tx(1), 0), as_indexed=True
+        stored.read(), buyer=ANN, blocks=(240_000, None), key=(tx(1), 0)
     )
-    assert f"EqualTo(buyer_address,{ANN})" in plan_of(found)
+    assert f"EqualTo(address_key,{ANN.lower()})" in plan_of(found)
     assert re.search(r"PartitionFilters: .*block_bucket#\d+ >= 2", plan_of(found))
     assert f"EqualTo(transaction_hash,{tx(1)})" in plan_of(found)
 
@@ -116,6 +116,18 @@ def test_a_crowded_block_is_split_when_it_is_joined_to_its_time(spark):
         assert "skew=true" in executed_plan(attach_block_time(crowded(spark), blocks))
 
 
+def test_a_crowded_block_is_dealt_out_without_adaptive_execution(spark):
+    blocks = spark.range(30_000).selectExpr("id AS block_number", "id * 2 AS block_epoch")
+    with overridden(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False, ROWS_PER_SALT: 500}):
+        timed = attach_block_time(crowded(spark), blocks).withColumn("task", F.spark_partition_id())
+        per_task = listed(timed.groupBy("task").agg(F.count("block_timestamp")).drop("task"))
+    assert sum(per_task) == 30_000 and max(per_task) < 3000
+
+
+def test_all_spot_checks_share_one_scan(spark, sample_folder):
+    assert plan_of(quality.lookup_purchases(spark, sample_folder)).count("ReadSchema") == 1
+
+
 def test_totals_are_broadcast_only_within_their_bound_and_split_beyond_it(spark):
     rows = crowded(spark)
     totals = rows.groupBy("block_number").count()

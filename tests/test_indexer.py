@@ -1,6 +1,7 @@
 """The batch indexer and the upkeep of its warehouse."""
 
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,18 @@ import pytest
 from chaintill.jobs import indexer, quarantine, repair, setup, storing
 from chaintill.operators import audit, lookups
 from chaintill.operators.blocks import resume_points
+from chaintill.operators.reports import REPORTS
+from chaintill.plans import indexing
+from chaintill.sources import keys
 from chaintill.sources.chain import Chain
 from chaintill.sources.warehouse import ChainTable, Warehouse
 from tests.builders import (
     ANN,
     BO,
     CY,
+    MILLI_ETH,
     OTHER_STORE,
+    PRODUCTS,
     STORE,
     add_files,
     at,
@@ -75,7 +81,7 @@ def test_a_pass_sorts_logs_into_three_tables_and_a_second_adds_nothing(spark, de
         (1, log(1)["data"], at(10)),
         (2, "", at(10)),
     ]
-    (stored,) = warehouse.purchases.read().drop("block_bucket").collect()
+    (stored,) = warehouse.purchases.read().drop("address_key", "block_bucket").collect()
     assert stored.asDict() == purchase(1, indexed_at=stored.indexed_at)
     assert began <= stored.indexed_at <= datetime.now(UTC).replace(tzinfo=None)
     assert values(warehouse.quarantine.read(), "transaction_hash", "reason") == [
@@ -102,11 +108,11 @@ def test_each_table_takes_the_first_delivery_that_it_can_use(spark, deliver, war
 
 
 @pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("large_table_bytes", [0, storing.LARGE_TABLE_BYTES])
+@pytest.mark.parametrize("large_table_bytes", [0, keys.LARGE_TABLE_BYTES])
 def test_stored_rows_win_and_ids_go_on_in_chain_order(
     spark, deliver, warehouse, monkeypatch, large_table_bytes
 ):
-    monkeypatch.setattr(storing, "LARGE_TABLE_BYTES", large_table_bytes)
+    monkeypatch.setattr(keys, "LARGE_TABLE_BYTES", large_table_bytes)
     warehouse.purchases.append(table(spark, "purchases", [purchase(1, amount=7, id=500)]))
     logs = [log(n, block=n * 7919 % 5 * 60_000, log_index=n % 3) for n in range(2, 60)]
 
@@ -120,12 +126,19 @@ def test_stored_rows_win_and_ids_go_on_in_chain_order(
     ]
 
 
-def test_a_reorg_limit_narrows_the_keys_that_are_checked(spark, warehouse):
-    stored = [purchase(number, block_number=number) for number in (5, 199_990, 200_100, 900_000)]
-    warehouse.purchases.append(table(spark, "purchases", stored))
-    limited = Warehouse(spark, warehouse.folder, reorg_blocks=64).purchases
-    assert values(limited.rivals_of(200_000, 200_040), "id") == [199_990, 200_100]
-    assert warehouse.purchases.rivals_of(200_000, 200_040).count() == 4
+def test_previews_and_store_sales_take_each_key_once(spark, deliver):
+    logs = [log(1), log(2, amount=7), log(2, block=11, amount=9), log(3, buyer=BO, quantity=2)]
+    logs += [log(4, block=12), log(5, product=2), log(6, address=OTHER_STORE), log(7, data="")]
+    source = add_files(deliver(*logs, fetched=[10, 11]), purchases=[purchase(1)], products=PRODUCTS)
+
+    assert values(indexing.new_rows_only(spark, source)) == [
+        (tx(2), 0, 10, ANN, 1, 7, 1, at(10)),
+        (tx(3), 0, 10, BO, 1, MILLI_ETH, 2, at(10)),
+        (tx(5), 0, 10, ANN, 2, MILLI_ETH, 1, at(10)),
+    ]
+    assert values(indexing.store_sales_from_logs(spark, source)) == [
+        (STORE, 1, "Coffee", 3, 2, 4, 2 * MILLI_ETH + 7, Decimal("0.002000000000000007"))
+    ]
 
 
 def test_a_strict_pass_writes_nothing_if_a_log_is_rejected(spark, deliver, warehouse):
@@ -134,6 +147,9 @@ def test_a_strict_pass_writes_nothing_if_a_log_is_rejected(spark, deliver, wareh
         indexer.index(spark, source, warehouse.folder, strict=True)
     assert not warehouse.raw_logs.exists()
     assert indexer.index(spark, source, warehouse.folder, 0, 1, strict=True).purchases_inserted == 1
+    with pytest.raises(quarantine.RejectedLogsError):
+        indexer.index(spark, source, warehouse.folder, strict=True)
+    assert warehouse.resume_block() == 2
 
 
 def test_a_check_accounts_for_every_log_and_keeps_the_rejected_whole(spark, deliver, warehouse):
@@ -236,6 +252,22 @@ def test_setting_up_twice_keeps_what_exists(spark, warehouse):
     assert spark.sql("SELECT * FROM daily_sales").isEmpty()
 
 
+def test_views_follow_each_commit_and_never_show_half_a_pass(spark, deliver, warehouse):
+    setup.init_warehouse(spark, warehouse.folder)
+    recent = "SELECT purchase_id, product FROM get_recent_purchases(5)"
+    assert listed(spark.sql(recent)) == []
+
+    indexer.index(spark.newSession(), deliver(log(1), log(2, buyer=BO, product=3)), warehouse.folder)
+    warehouse.purchases.append(table(spark, "purchases", [purchase(3)]))
+
+    assert listed(spark.sql(recent)) == [(2, "Pizza"), (1, "Coffee")]
+    assert [len(spark.table(name).columns) for name in ("raw_logs", "purchases")] == [9, 10]
+    for name, report in REPORTS.items():
+        computed = report.listed(warehouse.committed()["purchases"], warehouse.products.read())
+        view = spark.table(name)
+        assert (view.dtypes, listed(view)) == (computed.dtypes, listed(computed))
+
+
 @pytest.fixture
 def damaged(spark, warehouse) -> Warehouse:
     raw_logs = [raw_log(1), raw_log(2), raw_log(3), raw_log(4, data=None), raw_log(5)]
@@ -309,14 +341,14 @@ def test_lookups_take_their_criteria_alone_or_together(spark, warehouse):
     rows = [
         purchase(1, ANN, product=1, seconds=0, block_number=99_999),
         purchase(2, BO, product=3, seconds=5, block_number=100_000),
-        purchase(3, ANN, product=3, seconds=10, block_number=100_001),
+        purchase(3, ANN.lower(), product=3, seconds=10, block_number=100_001),
     ]
     warehouse.purchases.append(table(spark, "purchases", rows))
 
     def found(**criteria) -> list[int]:
         return values(lookups.lookup_purchases(warehouse.purchases.read(), **criteria), "id")
 
-    assert found(buyer=ANN.upper()) == found(buyer=ANN.upper(), as_indexed=True) == [1, 3]
+    assert found(buyer=ANN.upper()) == found(buyer=ANN.lower()) == [1, 3]
     assert found(buyer=ANN, product=3) == [3]
     assert found(blocks=(99_999, 100_000)) == found(time=(at(0), at(10))) == [1, 2]
     assert found(key=(tx(2), 0)) == [2]

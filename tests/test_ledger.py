@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chaintill.jobs import settlement
 from chaintill.operators import audit, ledger
 from chaintill.operators.logs import decode_purchases
-from chaintill.sources.versioned import read_published
+from chaintill.sources.published import read_published
 from chaintill.streaming.balances import ContractBalances
 from tests.builders import (
     ANN,
@@ -166,9 +166,8 @@ def test_live_balances_survive_restarts_replays_and_late_calls(spark, products,
         balances = ContractBalances(spark, folder, products, owners)
         balances.apply(table(spark, "contract_calls", batches[batch_id]), batch_id)
 
-    expected = totals_of(applied_one_by_one(calls)[1], *TOTALS)
+    expected = totals_of(applied_one_by_one([*calls, late])[1], *TOTALS)
     assert values(balances.read(), "contract_address", *TOTALS) == expected
-    assert late["transaction_hash"] in listed(balances.late_calls.read(), "transaction_hash")
 
 
 def test_decoding_an_emitted_log_gives_the_call_back(spark, products):

@@ -9,20 +9,23 @@ from chaintill.jobs.registry import build_registry
 from chaintill.operators import abi, audit
 from chaintill.operators import logs as operators
 from chaintill.operators.blocks import attach_block_time, block_gaps
+from chaintill.plans import feed
 from chaintill.schemas import PURCHASE_TOPIC, PURCHASE_VALUES
 from chaintill.sources import manifests
-from chaintill.sources.versioned import read_published
+from chaintill.sources.published import read_published
 from tests.builders import (
     ANN,
     BO,
     OTHER_STORE,
     STORE,
+    add_files,
     at,
     blocks,
     event,
     listed,
     log,
     manifest,
+    raw_log,
     table,
     tx,
     values,
@@ -240,3 +243,13 @@ def test_a_manifest_with_anything_behind_it_names_no_contract(spark):
     files = [(ending, manifest()["manifest"] + ending) for ending in endings]
     usable = manifests.usable_manifests(table(spark, "contract_manifests", files))
     assert values(usable, "file_path") == ["", " \n"]
+
+
+def test_topics_are_given_as_json_and_one_by_one(spark, folder):
+    lists = [[], ["0xa"], ["0xa", None, "0xc", "0xd", "0xe"]]
+    add_files(folder, raw_logs=[raw_log(number, topics=own) for number, own in enumerate(lists)])
+    assert values(feed.topics_json(spark, folder)) == [
+        (0, "[]", None, None, None, None),
+        (1, '["0xa"]', "0xa", None, None, None),
+        (2, '["0xa",null,"0xc","0xd","0xe"]', "0xa", None, "0xc", "0xd"),
+    ]

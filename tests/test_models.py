@@ -9,7 +9,7 @@ import pytest
 from chaintill.jobs import learning
 from chaintill.models import recommendations
 from chaintill.operators.products import baskets
-from chaintill.sources.versioned import read_published
+from chaintill.sources.published import read_published
 from tests.builders import ANN, MILLI_ETH, at, listed, poll, purchase, table, values, wallet
 
 HOUR, DAY = 3600, 86_400

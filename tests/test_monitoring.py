@@ -9,7 +9,7 @@ import pytest
 from chaintill.jobs import dashboard
 from chaintill.operators import audit, metrics, polls
 from chaintill.sources.scrapes import SampleStore, parse_scrapes, sample_line
-from chaintill.sources.versioned import read_published
+from chaintill.sources.published import read_published
 from tests.builders import at, listed, poll, purchase, scrape, series, table, values
 
 NAN, INFINITY = float("nan"), float("inf")

@@ -3,13 +3,15 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ArithmeticException, PySparkException
 
 from chaintill import sql
 from chaintill.jobs import reporting
 from chaintill.operators import reports
-from chaintill.sources.versioned import read_published
+from chaintill.sources.published import publish, read_published
+from chaintill.sources.warehouse import Warehouse
 from tests.builders import (
     ANN,
     BO,
@@ -114,16 +116,35 @@ def test_publishing_replaces_the_last_version(spark, warehouse_folder, folder):
         ("hourly_activity", 3, 6, 9, Decimal("0.039")),
         ("product_performance", 3, 5, 8, Decimal("0.032")),
     ]
-    assert values(read_published(spark, folder, "daily_sales"), "total_transactions") == [1, 5]
+    assert values(spark.read.parquet(f"{folder}/daily_sales"), "total_transactions") == [1, 5]
+    assert pq.read_table(f"{folder}/daily_sales").num_rows == 2
 
 
-def test_reports_that_disagree_fail_the_check(purchases):
+def test_reports_that_disagree_leave_the_old_ones_in_place(spark, purchases, folder):
+    publish(folder, daily_sales=reports.daily_sales(purchases.where("id = 5")))
     written = {
         "daily_sales": reports.daily_sales(purchases),
         "buyer_activity": reports.buyer_activity(purchases.where("id > 1")),
     }
     with pytest.raises(reporting.ReportsDisagreeError):
-        reporting.checked_totals(written)
+        publish(folder, reporting.checked_totals, **written)
+    assert values(read_published(spark, folder, "daily_sales"), "total_transactions") == [1]
+
+
+def test_a_refresh_during_a_half_visible_append_loses_nothing(spark, purchases, products, folder):
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    warehouse.products.append(products)
+
+    def reported() -> int:
+        totals = reporting.refresh_reports(spark, warehouse.folder, folder)
+        return totals.where("report = 'daily_sales'").first().purchase_count
+
+    warehouse.purchases.append(purchases.where("id IN (1, 2, 4)"))
+    warehouse.commit(raw_logs=0, purchases=2)
+    assert reported() == 2
+    warehouse.purchases.append(purchases.where("id = 3"))
+    warehouse.commit()
+    assert reported() == 4
 
 
 @pytest.mark.parametrize(

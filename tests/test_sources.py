@@ -1,4 +1,4 @@
-"""Exports, the node, the database, versioned results and scratch space."""
+"""Exports, the node, the database, published results and scratch space."""
 
 import io
 import json
@@ -7,18 +7,21 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chaintill import storage
-from chaintill.sources import exports, versioned
+from chaintill.schemas import PURCHASE_TOPIC
+from chaintill.sources import exports
 from chaintill.sources.jdbc import DatabaseTable
 from chaintill.sources.node import HttpTransport, Node, NodeError
 from chaintill.sources.rpc import scan_node
 from chaintill.sources.tables import AppendTable, read_table
-from chaintill.sources.versioned import VersionedTable
+from chaintill.sources.published import PublishedTable
 from tests.builders import (
     OTHER_STORE,
     START_EPOCH,
@@ -29,6 +32,7 @@ from tests.builders import (
     raw_log,
     table,
     values,
+    wallet,
 )
 from tests.fake_node import FakeNode
 
@@ -171,33 +175,61 @@ def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, folder):
 
 
 def test_a_failed_write_leaves_the_last_version_in_place(spark, folder):
-    result = VersionedTable(spark, folder)
+    result = PublishedTable(spark, folder, "numbers")
     result.replace(spark.range(2), mark=7)
     with pytest.raises(PySparkException):
         result.replace(spark.range(5).where(F.assert_true(F.col("id") < 4).isNull()), mark=8)
 
-    reopened = VersionedTable(spark, folder)
+    reopened = PublishedTable(spark, folder, "numbers")
     assert (values(reopened.read()), reopened.mark()) == ([0, 1], 7)
-    latest = Path(folder, Path(folder, "_latest").read_text())
-    assert spark.read.parquet(str(latest)).count() == 2
+    assert values(spark.read.parquet(f"{folder}/numbers")) == [0, 1]
 
 
-def test_upserts_are_compacted_and_a_writer_removes_only_its_own_versions(
-    spark, folder, monkeypatch
-):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 3)
-    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 5)
+def test_an_exchange_that_breaks_off_halfway_loses_no_rows(spark, folder):
+    def outage(*_) -> None:
+        raise OSError("made-up outage")
+
+    PublishedTable(spark, folder, "numbers").replace(spark.range(1), mark=1)
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(OSError):
+        monkeypatch.setattr(storage.NewFolder, "move_to", outage)
+        PublishedTable(spark, folder, "numbers").replace(spark.range(2), mark=2)
+
+    reopened = PublishedTable(spark, folder, "numbers", ["id"])
+    assert reopened.mark() == 2
+    reopened.upsert(spark.range(2, 3), mark=3)
+    assert values(spark.read.parquet(f"{folder}/numbers")) == [0, 1, 2]
+
+
+def test_every_upsert_shows_in_plain_reads_and_a_writer_removes_only_its_own(spark, folder):
     schema = "key int, total int"
-    VersionedTable(spark, folder, ["key"]).upsert(table(spark, schema, [(9, 9)]), mark=0)
+    PublishedTable(spark, folder, "totals", ["key"]).upsert(table(spark, schema, [(9, 9)]), mark=0)
+
+    live, expected = PublishedTable(spark, folder, "totals", ["key"]), {9: 9}
+    for batch in range(1, 4):
+        changes = {0: batch, batch % 2 + 1: batch}
+        live.upsert(table(spark, schema, changes.items()), batch)
+        expected |= changes
+        assert values(spark.read.parquet(live.path)) == sorted(expected.items())
+        assert sorted(zip(*pq.read_table(live.path).to_pydict().values())) == sorted(expected.items())
+
+    assert live.covers(3) and not live.covers(4)
+    (kept,) = Path(folder, "_versions", "totals").glob("[0-9]*")
+    assert values(spark.read.parquet(str(kept))) == [(9, 9)]
+
+
+def test_a_long_list_of_contracts_is_sent_in_several_filters():
+    addresses, sent = [wallet(number) for number in range(1001)], []
+    chain = FakeNode([log(n, address=addresses[n]) for n in (0, 1000)] + [log(7)], blocks(10))
+
+    def listening(requests: list[dict]) -> list[dict]:
+        sent.extend(one["params"][0]["address"] for one in requests if one["method"] == "eth_getLogs")
+        return chain(requests)
 
-    live = VersionedTable(spark, folder, ["key"])
-    for batch in range(1, 9):
-        live.upsert(table(spark, schema, [(0, batch), (batch % 2 + 1, batch)]), batch)
+    ranges = pa.record_batch({"from_block": [0], "to_block": [100]})
+    fetched = Node(listening).fetch_logs([ranges], {"topics": [PURCHASE_TOPIC], "address": addresses})
 
-    assert values(VersionedTable(spark, folder).read()) == [(0, 8), (1, 8), (2, 7), (9, 9)]
-    assert live.covers(8) and not live.covers(9)
-    first, *own = sorted(path.name for path in Path(folder).glob("v*"))
-    assert (first, len(own)) == ("v0000000001-full-0", 5)
+    assert pa.Table.from_batches(fetched)["transaction_hash"].to_pylist() == [tx(0), tx(1000)]
+    assert sent == [addresses[:1000], addresses[1000:]]
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_block(spark):

@@ -12,10 +12,10 @@ from chaintill.session import overridden
 from chaintill.sources.node import Node, NodeError
 from chaintill.sources.replay import Replay, play
 from chaintill.sources.tables import read_table, stream_table
-from chaintill.sources.versioned import VersionedTable, read_published
+from chaintill.sources.published import PublishedTable, read_published
 from chaintill.sources.warehouse import Warehouse
 from chaintill.streaming import boards
-from chaintill.streaming.confirmations import store_confirmations
+from chaintill.streaming.confirmations import ConfirmedCalls
 from chaintill.streaming.dedupe import UniqueLogs
 from chaintill.streaming.indexer import LogFollower, NodeFollower
 from chaintill.streaming.progress import ProgressLog
@@ -71,6 +71,8 @@ def test_the_indexer_replays_a_batch_that_wrote_only_one_table(spark, contracts,
     add_files(folder, chain_logs=[log(1, 20), log(3, 20), log(4, 5)], chain_blocks=blocks(20, 26))
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         run(broken=True)
+    for visible in Warehouse(spark, f"{folder}/warehouse").committed().values():
+        assert listed(visible, "transaction_hash") == [tx(1)]
     warehouse = run()
 
     for stored in (warehouse.raw_logs, warehouse.purchases):
@@ -81,8 +83,9 @@ def test_the_indexer_replays_a_batch_that_wrote_only_one_table(spark, contracts,
         ]
     assert listed(warehouse.quarantine.read(), "reason") == ["bad_key"]
     turns = ProgressLog(warehouse).read().orderBy("ts")
-    figures = ("events_seen", "purchases_inserted", "current_block", "chain_head", "lag_blocks")
-    assert listed(turns, *figures) == [(2, 1, 10, 10, 0), (0, 0, 10, 26, 16), (3, 2, 20, 26, 6)]
+    figures = ("events_seen", "purchases_inserted", "current_block", "chain_head")
+    assert listed(turns, *figures) == [(2, 1, 10, 10), (3, 0, 10, 26), (3, 2, 20, 26)]
+    assert listed(turns, "lag_blocks", "remaining_blocks") == [(10, 0), (15, 16), (5, 6)]
     assert listed(turns, "error") == [None, "made-up outage", None]
 
 
@@ -115,6 +118,29 @@ def test_following_a_node_outlasts_an_outage(spark, contracts, folder):
     assert NodeFollower(Node(chain), contracts, warehouse).next_block == 301
 
 
+def test_a_late_header_yields_its_purchase_once_and_holds_up_nothing(spark, contracts, folder):
+    logs = [*[log(block, block) for block in (4, 5, 6, 7)], log(9, 9, data="made-up damage")]
+    chain, warehouse = FakeNode(logs, blocks(7, 9)), Warehouse(spark, folder)
+
+    def start() -> NodeFollower:
+        follower = NodeFollower(Node(chain, first_pause_seconds=0), contracts, warehouse)
+        follower.poll()
+        return follower
+
+    running = start()
+    assert values(warehouse.purchases.read(), "block_number") == [7]
+    chain.blocks += blocks(6)
+    running.poll()
+    assert values(warehouse.purchases.read(), "block_number") == [6, 7]
+    chain.blocks += blocks(5)
+    start()
+    start()
+
+    for stored in warehouse.committed().values():
+        assert values(stored, "block_number") == [5, 6, 7]
+    assert values(warehouse.quarantine.read(), "block_number") == [4, 5, 6, 9]
+
+
 def test_a_catch_up_that_stops_between_passes_does_not_skip_a_hole(spark, contracts, folder):
     warehouse = Warehouse(spark, folder)
     warehouse.raw_logs.append(table(spark, "raw_logs", [raw_log(2, block=300)]))
@@ -167,9 +193,9 @@ def test_a_late_purchase_corrects_its_day_and_a_replay_counts_nothing_twice(spar
     add_files(folder, purchases=[purchase(1), purchase(2, seconds=90 * DAY)])
     run()
     add_files(folder, purchases=[purchase(3)])
-    upsert = VersionedTable.upsert
+    upsert = PublishedTable.upsert
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException):
-        monkeypatch.setattr(VersionedTable, "upsert", lambda *batch: outage(upsert(*batch)))
+        monkeypatch.setattr(PublishedTable, "upsert", lambda *batch: outage(upsert(*batch)))
         run()
     run()
 
@@ -207,15 +233,21 @@ def test_a_call_is_confirmed_once_by_a_log_within_ten_minutes(spark, folder):
             [call(4, "withdraw"), call(5, value=0)],
             [arrived(1, 7), arrived(1, 8, log_index=1), arrived(4, 9), arrived(2, 602)],
         ),
-        ([], [arrived(3, 603.000001)]),
+        ([call(3 * DAY)], [arrived(3, 603.000001), arrived(8, 3 * DAY), arrived(DAY - 1, DAY + 9)]),
+        # These come days late, and the last call has its log on the next day.
+        ([call(6), call(1), call(DAY - 1)], [arrived(6, 9), arrived(1, 5)]),
     ]
     for calls, logs in batches:
         add_files(folder, contract_calls=calls, chain_logs=logs)
         streams = [stream_table(spark, folder, name) for name in ("contract_calls", "chain_logs")]
-        store_confirmations(*streams, f"{folder}/confirmed", None).awaitTermination()
+        ConfirmedCalls(spark, f"{folder}/out").follow(*streams, None).awaitTermination()
 
-    confirmed = values(spark.read.parquet(f"{folder}/confirmed"), "transaction_hash", "log_index")
-    assert confirmed == [(tx(1), 0), (tx(1), 1), (tx(2), 0), (tx(5), 0)]
+    confirmed = spark.read.parquet(f"{folder}/out/confirmations.parquet")
+    assert values(confirmed, "transaction_hash", "log_index") == [
+        (tx(1), 0),
+        (tx(1), 1),
+        *[(tx(number), 0) for number in (2, 5, 6, DAY - 1)],
+    ]
 
 
 def test_a_replay_delivers_all_rows_in_order_with_ties_together(spark, folder):
