@@ -51,8 +51,11 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     if not plain.any():
         return ""
 
-    ratios = smooth(np.log1p(plain / [max(line.tags, 1) for line in lines]), smoothing)
-    dense = (plain > 0) & (ratios >= content_threshold(ratios[plain > 0]))
+    ratios = np.log1p(plain / [max(line.tags, 1) for line in lines])
+    smoothed = smooth(ratios, smoothing)
+    # Smoothing lifts the clutter beside an article too, so a line needs some ratio of its own.
+    strength = np.minimum(smoothed, 2 * ratios)
+    dense = strength >= content_threshold(strength[plain > 0])
     chosen = _widened(lines, dense * plain, titles & eligible)
     # A paragraph or heading may be one link; elsewhere links in a row are a menu.
     links = (2 * plain < size) & [line.block.tag not in HEADINGS | {"p"} for line in lines]
