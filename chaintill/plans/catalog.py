@@ -16,11 +16,24 @@ from chaintill.plans import (
     replays,
     sales,
     stores,
+    upkeep,
 )
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (indexing, feed, sales, quality, stores, funding, customers, health, backtests, replays)
+_MODULES = (
+    indexing,
+    feed,
+    sales,
+    quality,
+    upkeep,
+    stores,
+    funding,
+    customers,
+    health,
+    backtests,
+    replays,
+)
 
 
 def all_plans() -> dict[str, Plan]:

@@ -1,10 +1,12 @@
 """The health of the indexers, from their polls and from the metrics scraped off them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintill.jobs.dashboard import build_dashboard
-from chaintill.operators import metrics, polls
-from chaintill.sources.scrapes import SampleStore
+from chaintill.operators import availability, metrics, polls
+from chaintill.sources.scrapes import SampleStore, parse_scrapes
 from chaintill.sources.tables import read_table
 from chaintill.storage import Scratch
 
@@ -84,3 +86,16 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
 def poll_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The counters, gauges and histograms of each run as samples, rebuilt from its polls."""
     return polls.metric_samples(_polls(spark, folder))
+
+
+def target_availability(
+    spark: SparkSession,
+    folder: str,
+    now: datetime | None = None,
+    interval_seconds: float = availability.SCRAPE_SECONDS,
+) -> DataFrame:
+    """How reliably each node and indexer answered its scrapes, and whether it is up now."""
+    parsed = parse_scrapes(read_table(spark, folder, "metric_scrapes"))
+    states = Scratch(spark, "scrapes").keep(availability.scrape_states(parsed))
+    now = now or metrics.newest_time(states)
+    return availability.target_availability(states, now, interval_seconds)

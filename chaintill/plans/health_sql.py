@@ -255,3 +255,28 @@ POLL_METRICS = f"""
     WINDOW so_far AS (PARTITION BY run_id, name, labels ORDER BY ts)
     QUALIFY sampled AND value IS NOT NULL
 """
+
+TARGET_AVAILABILITY = f"""
+    WITH states AS (
+        SELECT DISTINCT target, ts, job, epoch_us(ts) AS t, epoch_us(max(ts) OVER ()) AS t_now,
+               body IS NOT NULL AND len(list_filter(
+                   string_split(body, chr(10)),
+                   lambda line: NOT regexp_matches(line, '^[ \\t]*(#|$)|{_LINE}')
+               )) = 0 AS is_up
+        FROM metric_scrapes
+    ),
+    gaps AS (
+        SELECT *, coalesce(lead(t) OVER onward, t_now) - t AS gap,
+               coalesce(min(t) FILTER (is_up) OVER (
+                   onward ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), t_now) - t AS silence
+        FROM states WINDOW onward AS (PARTITION BY target ORDER BY t)
+    )
+    SELECT target, arg_max(job, t) AS job, count(*) AS scrape_count,
+           count(*) FILTER (NOT is_up) AS failed_scrapes,
+           sum(greatest((gap + 7500000) // 15000000 - 1, 0))::BIGINT AS missed_scrapes,
+           (scrape_count - failed_scrapes) / (scrape_count + missed_scrapes) AS availability,
+           max(ts) FILTER (is_up) AS last_up, max(silence) / 1e6 AS longest_silence_seconds,
+           CASE WHEN min(t_now - t) > 300000000 THEN 'stale'
+                WHEN arg_max(is_up, t) THEN 'up' ELSE 'down' END AS status
+    FROM gaps GROUP BY target
+"""

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from chaintill import storage
-from chaintill.operators.blocks import block_bucket, in_blocks
+from chaintill.operators.blocks import BUCKET_BLOCKS, block_bucket, in_blocks
 from chaintill.schemas import ADDRESS_KEY
 from chaintill.session import run_together
-from chaintill.sources.tables import AppendTable, read_table
+from chaintill.sources.tables import AppendTable, empty_table, read_table
 
 TABLE_NAMES = ("raw_logs", "purchases", "products", "quarantine")
 # The tables that a batch fills together, and the address by which each is searched.
@@ -49,7 +49,7 @@ class ChainTable(AppendTable):
     def highest(self, column: str) -> int:
         """The greatest stored value of a column, 0 if there are no rows.
 
-        Rows never leave, so the last answer rules out all older files by their statistics.
+        Appends only add rows, so the last answer rules out all older files by their statistics.
         """
         if self.exists():
             rows, known = self.read(), self._highest.get(column)
@@ -67,6 +67,20 @@ class ChainTable(AppendTable):
             storage.write_text(self.spark, self._keyed_note, "")
         return super().append(rows)
 
+    def cut_back(self, from_block: int, archive: str) -> None:
+        """Move the rows from a block on to the folder `archive`. A repeated call finishes that."""
+        undone = ChainTable(self.spark, archive, self.name)
+        storage.make_folder(self.spark, undone.path)
+        moved = storage.list_names(self.spark, undone.path)
+        for name in set(storage.list_names(self.spark, self.path)).difference(moved):
+            column, _, bucket = name.partition("=")
+            if column == "block_bucket" and int(bucket) >= from_block // BUCKET_BLOCKS:
+                storage.move(self.spark, f"{self.path}/{name}", f"{undone.path}/{name}")
+        # SQL needs a file to take the table's schema from.
+        empty_table(self.spark, self.schema).write.mode("append").parquet(self._first_folder())
+        self.append_absent(in_blocks(undone.read(), to_block=from_block - 1), ["id"])
+        self._highest.clear()
+
     def _first_folder(self) -> str:
         return f"{self.path}/block_bucket=0"
 
@@ -98,6 +112,7 @@ class Warehouse:
         self.products = AppendTable(spark, folder, "products")
         self.quarantine = AppendTable(spark, folder, "quarantine")
         self.commit_mark = f"{folder}/committed.json"
+        self.keys_folder = f"{folder}/keys"
         self._unfinished_note = f"{folder}/unfinished_from_block"
 
     @classmethod

@@ -44,7 +44,7 @@ def _read_once(contracts: DataFrame) -> DataFrame:
 
 
 def _indexed_keys(warehouse: Warehouse) -> dict[str, IndexedKeys]:
-    folder = f"{warehouse.folder}/keys"
+    folder = warehouse.keys_folder
     return {name: IndexedKeys(warehouse.table(name), f"{folder}/{name}") for name in CHAIN_TABLES}
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from chaintill.jobs import indexer, quarantine, repair, setup, storing
+from chaintill.jobs import indexer, quarantine, repair, rewind, setup, storing
 from chaintill.operators import audit, lookups
 from chaintill.operators.blocks import resume_points
 from chaintill.operators.reports import REPORTS
@@ -226,6 +226,28 @@ def test_a_log_that_waited_for_its_block_is_indexed_on_retry(spark, deliver, war
     assert warehouse.quarantine.read().count() == 2
 
 
+def test_an_interrupted_rewind_is_finished_by_the_next(spark, deliver, warehouse):
+    places = {1: 5, 2: 100_005, 3: 100_020, 4: 250_000}
+    raw_logs = [raw_log(number, block=block) for number, block in places.items()]
+    purchases = [purchase(number, block_number=block) for number, block in places.items()]
+    warehouse.raw_logs.append(table(spark, "raw_logs", raw_logs))
+    warehouse.purchases.append(table(spark, "purchases", purchases))
+    source = deliver(log(2, block=100_030), log(3, block=100_021), log(5, block=100_022), log(6))
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(OSError):
+        break_writes(monkeypatch, "purchases")
+        rewind.rewind(spark, source, warehouse.folder, 100_010)
+
+    rewind.rewind(spark, source, warehouse.folder, 100_010)
+
+    for stored in warehouse.committed().values():
+        assert values(stored, "id", "transaction_hash", "block_number") == [
+            (1, tx(1), 5),
+            (2, tx(2), 100_005),
+            (3, tx(3), 100_021),
+            (4, tx(5), 100_022),
+        ]
+
+
 def test_only_a_block_beyond_zero_moves_the_resume_point(spark):
     stored = [raw_log(1, block=0), raw_log(2, block=202, address=OTHER_STORE.upper())]
     head = table(spark, "chain_blocks", blocks(202))
