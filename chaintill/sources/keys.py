@@ -9,11 +9,12 @@ import uuid
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chaintill import storage
+from chaintill.functions.numeric import floor_div
 from chaintill.operators.joins import MAX_BROADCAST_ROWS
 from chaintill.schemas import LOG_KEY
 from chaintill.sources.tables import empty_table
@@ -27,6 +28,7 @@ MERGED_AT_ONCE = 8
 
 _KEYS = "key_hash bigint, transaction_hash string, log_index int"
 _RUN_NAME = re.compile(r"(-?\d+)_(-?\d+)_(\d+)")
+_HASH_BITS = 48
 _BEFORE_ALL_IDS = -(2**63)
 _SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.enable.dictionary": False}
 # A filter of more hashes than this would spare few pages. Spark passes Parquet ten in one list.
@@ -69,9 +71,17 @@ class _Run(NamedTuple):
     def parts(self) -> int:
         return self.count // KEYS_PER_PART + 1
 
+    @property
+    def hashes_per_part(self) -> int:
+        return 2**_HASH_BITS // self.parts + 1
+
+
+def _key_hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*LOG_KEY), 64 - _HASH_BITS).alias("key_hash")
+
 
 class IndexedKeys(StoredKeys):
-    """The keys of a table, kept in `folder` as runs that are partitioned and sorted by a hash.
+    """The keys of a table, kept in `folder` as runs that are sorted and parted by a hash.
 
     Every batch adds a run, and runs are merged as they pile up, so their number grows with the
     logarithm of the table's size. The table stays the truth: at a start, and after an append that
@@ -97,18 +107,18 @@ class IndexedKeys(StoredKeys):
 
     def among(self, keys: DataFrame, count: int) -> DataFrame:
         if count > MAX_BROADCAST_ROWS or not self._runs:
-            return self._read([self._path(run) for run in self._runs])
-        hashes = keys.select(F.xxhash64(*LOG_KEY)).toArrow()[0].unique().to_pylist()
+            return self._read([self._path(run) for run in self._runs]).select(*LOG_KEY)
+        hashes = keys.select(_key_hash()).toArrow()[0].unique().to_pylist()
         named = [
             f"{self._path(run)}/part={part}"
             for run in self._runs
-            for part in {key_hash % run.parts for key_hash in hashes}
+            for part in {key_hash // run.hashes_per_part for key_hash in hashes}
         ]
         stored = self._read([part for part in named if storage.exists(self.spark, part)])
         if 0 < len(hashes) <= _MOST_FILTERED:
             lists = [",".join(map(str, some)) for some in batched(hashes, _HASHES_PER_LIST)]
             stored = stored.where(" OR ".join(f"key_hash IN ({listed})" for listed in lists))
-        return stored.join(F.broadcast(keys), LOG_KEY, "left_semi")
+        return stored.select(*LOG_KEY).join(F.broadcast(keys), LOG_KEY, "left_semi")
 
     def finish(self, keys: DataFrame, count: int, highest_id: int) -> None:
         if count and highest_id > self._covered():
@@ -149,9 +159,10 @@ class IndexedKeys(StoredKeys):
 
     def _write(self, run: _Run, keys: DataFrame) -> None:
         draft = storage.NewFolder(self.spark, f"{self.folder}/_{uuid.uuid4().hex}")
-        hashed = keys.select(F.xxhash64(*LOG_KEY).alias("key_hash"), *LOG_KEY)
-        parted = hashed.withColumn("part", F.pmod("key_hash", F.lit(run.parts)).cast("int"))
-        in_order = parted.repartitionById(run.parts, "part").sortWithinPartitions("part", "key_hash")
+        part = floor_div(F.col("key_hash"), run.hashes_per_part).cast("int")
+        parted = keys.select(_key_hash(), *LOG_KEY).withColumn("part", part)
+        dealt = parted.repartitionById(run.parts, "part")
+        in_order = dealt.sortWithinPartitions("part", "key_hash")
         in_order.write.options(**_SMALL_PAGES).parquet(draft.path, "append", "part")
         draft.move_to(self._path(run))
         self._own[run] = draft

@@ -30,9 +30,9 @@ def bytes_read(spark: SparkSession) -> int:
 
 
 def test_a_batch_reads_about_the_same_from_a_table_20_times_larger(spark, folder, monkeypatch):
-    monkeypatch.setattr(keys, "KEYS_PER_PART", 40_000)
+    monkeypatch.setattr(keys, "KEYS_PER_PART", 100_000)
     batch, costs = numbered(spark, -2, 9).select(*LOG_KEY), []
-    for size in (30_000, 600_000):
+    for size in (15_000, 300_000):
         table = ChainTable(spark, f"{folder}/{size}", "purchases")
         append(table, numbered(spark, 1, size))
         stored = IndexedKeys(table, f"{folder}/{size}/keys")

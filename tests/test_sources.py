@@ -31,6 +31,7 @@ from tests.builders import (
     purchase,
     raw_log,
     table,
+    tx,
     values,
     wallet,
 )
