@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chaintill.functions.linking import lowest_connected
 from chaintill.llm.batches import scramble
-from chaintill.llm.frames import Carried, Workspace, crowded_keys, hash_bucket, with_parts
+from chaintill.llm.frames import Carried, Workspace, crowded_keys, each_part, in_one_part
 from chaintill.llm.vectors import as_matrix, has_direction, unit_rows
 from chaintill.operators.graph import connected_components
 
@@ -189,10 +189,8 @@ def _descend(
 def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
     """Each vector once for each tile that it is in. A tile is two parts of a leaf, or one."""
     members = routed.withColumn("leaf", F.explode("leaves"))
-    parted = with_parts(members, crowded_keys(members, ["group", "leaf"], tile_size))
-    facing = parted.withColumn("part", hash_bucket(F.col("parts"), "node")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    )
+    crowded = crowded_keys(members, ["group", "leaf"], tile_size)
+    facing = in_one_part(members, crowded, "node").withColumn("other", each_part())
     corners = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
     return facing.withColumns(corners).drop("parts", "other")
 

@@ -54,7 +54,20 @@ def crowded_keys(rows: DataFrame, key: list[str], rows_per_part: int) -> DataFra
     return rows.groupBy(*key).agg(parts).where("parts > 1")
 
 
-def with_parts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Give each row the `parts` of its key by `crowded_keys`, which is 1 for most."""
+def in_one_part(rows: DataFrame, crowded: DataFrame, by: str) -> DataFrame:
+    """Give each row the `parts` of its key, 1 for most, and the `part` that its `by` falls in."""
+    return _with_parts(rows, crowded).withColumn("part", hash_bucket(F.col("parts"), by))
+
+
+def in_every_part(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each row once for every `part` of its key."""
+    return _with_parts(rows, crowded).withColumn("part", each_part())
+
+
+def each_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+
+def _with_parts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     key = [name for name in crowded.columns if name != "parts"]
     return rows.join(crowded, key, "left").fillna(1, "parts")

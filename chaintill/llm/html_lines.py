@@ -115,7 +115,8 @@ class PageReader(HTMLParser):
 
     def _begin(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        element = Element(tag, attributes.get("class", ""), parent, len(self._open), len(self.lines))
+        names = attributes.get("class", "")
+        element = Element(tag, names, parent, len(self._open), len(self.lines))
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
@@ -160,7 +161,8 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     marks = {tag} & _FURNITURE_TAGS
     if attributes:
         # A heading's id is often made from its text, and says nothing of its role.
-        names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
+        telling = ("class",) if tag in HEADINGS else ("class", "id")
+        names = " ".join(attributes.get(name, "") for name in telling)
         marks |= {word.lower() for word in _NAME_PARTS.findall(names)} & _FURNITURE_WORDS
         marks |= {attributes.get("role")} & _FURNITURE_ROLES
     # An article's own header holds its title.

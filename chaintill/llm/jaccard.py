@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintill.llm.batches import list_array, scramble
-from chaintill.llm.frames import Carried, Workspace, crowded_keys, hash_bucket, with_parts
+from chaintill.llm.frames import Carried, Workspace, crowded_keys, in_every_part, in_one_part
 from chaintill.llm.words import shingle_sets
 from chaintill.operators.graph import connected_components
 
@@ -83,28 +83,47 @@ def jaccard_groups(
     but names no component. Other columns pass through, unless they have the name of an added one.
     """
     carried = Carried(docs)
-    with Workspace(docs.sparkSession, "jaccard") as work:
-        join = _Join(docs.select(id_column, text_column).toDF("id", "text"), similarity, work)
-        components = _components(join)
-        groups = join.nodes.select("set_key", "node").join(components, "node").drop("node")
-        grouped = join.members.join(groups, "set_key", "left").withColumn(
-            "group", F.coalesce(F.col("component").cast("string").cast("binary"), "set_key")
-        )
-        per_text = work.keep(
-            grouped.where("size > 0").groupBy("text_key", "size", "group").agg(F.min("id").alias("id"))
-        )
-        names = per_text.groupBy("group").agg(F.min("id").alias("component_id"))
-        outcomes = Workspace(docs.sparkSession, "groups").keep(
-            per_text.join(names.hint("rebalance"), "group").drop("group", "id")
-        )
-    rows = carried.rows.withColumn("text_key", _text_key(carried[text_column]))
-    judged = rows.join(outcomes.hint("shuffle_hash"), "text_key", "left").withColumns(
+    grouped = _grouped(carried, similarity, id_column, text_column)
+    return carried.restore(grouped, "n_shingles", "component_id")
+
+
+def keep_one_per_group(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows that name their group in `jaccard_groups`, a repeated one only once.
+
+    Where a whole group has no id, each of its different texts stays.
+    """
+    carried = Carried(docs)
+    grouped = _grouped(carried, similarity, id_column, text_column)
+    firsts = grouped.where(carried[id_column].eqNullSafe(F.col("component_id")))
+    return carried.restore(firsts.dropDuplicates(["row_key"]))
+
+
+def _grouped(
+    carried: Carried, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
+    spark, identity = carried.rows.sparkSession, (carried[id_column], carried[text_column])
+    with Workspace(spark, "jaccard") as work:
+        join = _Join(carried.rows.select(*identity).toDF("id", "text"), similarity, work)
+        linked = join.nodes.select("set_key", "node").join(_components(join), "node")
+        group = F.coalesce(F.col("component").cast("string").cast("binary"), "set_key")
+        members = join.members.where("size > 0").distinct().join(linked, "set_key", "left")
+        members = work.keep(members.select("row_key", "id", "size", group.alias("group")))
+        names = members.groupBy("group").agg(F.min("id").alias("component_id"))
+        named = members.join(names.hint("rebalance"), "group")
+        outcomes = Workspace(spark, "groups").keep(named.drop("group", "id"))
+    rows = carried.rows.withColumn("row_key", _row_key(*identity))
+    return rows.join(outcomes.hint("shuffle_hash"), "row_key", "left").withColumns(
         {
             "n_shingles": F.coalesce("size", F.lit(0)),
             "component_id": F.coalesce("component_id", carried[id_column]),
         }
     )
-    return carried.restore(judged, "n_shingles", "component_id")
 
 
 def jaccard_pairs(
@@ -134,9 +153,10 @@ def jaccard_pairs(
     return named.select(*ends, "jaccard"), membership
 
 
-def _text_key(text: Column) -> Column:
-    """128 bits that stand for a text."""
-    return F.struct(*[F.xxhash64(F.lit(salt), text).alias(f"half_{salt}") for salt in range(2)])
+def _row_key(*identity: Column | str) -> Column:
+    """128 bits that stand for an id and a text. Copies under other ids go to other tasks."""
+    halves = [F.xxhash64(F.lit(salt), *identity).alias(f"half_{salt}") for salt in range(2)]
+    return F.struct(*halves)
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -146,7 +166,7 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 class _Join:
     """The tables of one self-join.
 
-    - `members`: each document's `id`, `text_key`, `set_key` and `size`.
+    - `members`: each document's `id`, `row_key`, `set_key` and `size`.
     - `nodes`: each distinct set that may have a partner, with its `shingles` and `prefix_N`.
     - `postings`: each `shingle` of a node's rarest-first prefix that another node holds too, with
       its `place` there.
@@ -155,11 +175,11 @@ class _Join:
     def __init__(self, texts: DataFrame, similarity: Similarity, work: Workspace):
         self.similarity, self.work = similarity, work
         self._prefixes = [f"prefix_{order}" for order in range(similarity.extra_orders)]
-        texts = texts.withColumn("text_key", _text_key(F.col("text")))
+        texts = texts.withColumn("row_key", _row_key("id", "text"))
         with Workspace(work.spark, "screening") as screening:
             sketches = screening.keep(
-                texts.select("id", "text_key", _sketch(similarity).alias("sketch")).select(
-                    "id", "text_key", "sketch.*"
+                texts.select("id", "row_key", _sketch(similarity).alias("sketch")).select(
+                    "id", "row_key", "sketch.*"
                 )
             )
             self.members = work.keep(sketches.drop("prefix"))
@@ -181,18 +201,18 @@ class _Join:
         prefix of its smallest possible partner is lengthened by.
         """
         entries = sets.select("node", F.explode("prefix").alias("shingle"))
-        holders = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        unmatched = holders.where("n = 1").groupBy("node").count()
-        matched = F.size("prefix") - F.coalesce("count", F.lit(0))
+        only_holder = F.when(F.count("*") == 1, F.min("node")).alias("node")
+        unmatched = entries.groupBy("shingle").agg(only_holder).dropna().groupBy("node").count()
+        matched = F.col("prefix") - F.coalesce("count", F.lit(0))
         spare = self.similarity.spare(F.col("size"))
         needed = F.floor(spare * self.similarity.threshold * (_LENGTHENING - 1))
-        hopeful = sets.join(unmatched, "node", "left").where(matched >= F.greatest(needed, F.lit(1)))
-        return hopeful.drop("prefix", "count")
+        counted = sets.withColumn("prefix", F.size("prefix")).join(unmatched, "node", "left")
+        return counted.where(matched >= F.greatest(needed, F.lit(1))).drop("prefix", "count")
 
     def _with_shingles(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
-        chosen = texts.drop("id").join(sets.hint("shuffle_hash"), "text_key")
+        chosen = texts.drop("id").join(sets.hint("shuffle_hash"), "row_key")
         whole = _whole_set(self.similarity, self._prefixes).alias("whole")
-        once = chosen.dropDuplicates(["text_key"]).select("set_key", "node", "size", whole)
+        once = chosen.dropDuplicates(["row_key"]).select("set_key", "node", "size", whole)
         return once.select("set_key", "node", "size", "whole.*")
 
     def _rarest_first_prefixes(self) -> DataFrame:
@@ -212,7 +232,7 @@ class _Join:
         )
 
     def within_reach(self) -> Column:
-        """Whether two nodes could link if the shingle at their places were their first in common."""
+        """Whether two nodes could link if they shared nothing before their places."""
         size, other_size = F.col("size"), F.col("other_size")
         most = F.least(size - F.col("place"), other_size - F.col("other_place"))
         return self.similarity.reached(most, size, other_size)
@@ -220,11 +240,8 @@ class _Join:
     def meetings(self, askers: DataFrame, postings: DataFrame) -> DataFrame:
         """Each asker beside the `other_` postings of its shingle that are within reach."""
         crowded = self.work.keep(crowded_keys(postings, ["shingle"], _POSTINGS_PER_PART))
-        dealt = with_parts(postings, crowded).withColumn("part", hash_bucket(F.col("parts"), "node"))
-        visiting = with_parts(askers, crowded).withColumn(
-            "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        )
-        met = visiting.join(_as_other(dealt, "shingle", "part"), ["shingle", "part"])
+        dealt = _as_other(in_one_part(postings, crowded, "node"), "shingle", "part")
+        met = in_every_part(askers, crowded).join(dealt, ["shingle", "part"])
         return met.where(self.within_reach())
 
     def verified(self, meetings: DataFrame) -> DataFrame:

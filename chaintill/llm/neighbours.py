@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chaintill.llm.batches import run_starts, sorted_groups
 from chaintill.llm.cross_polytope import CrossPolytopeHash
-from chaintill.llm.frames import Workspace, crowded_keys, hash_bucket, with_parts
+from chaintill.llm.frames import Workspace, crowded_keys, in_every_part, in_one_part
 from chaintill.llm.vectors import as_matrix, has_direction, rescaled, unit_rows
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
@@ -73,11 +73,9 @@ def nearest_neighbours(
     index = work.keep(_with_buckets(_usable(table, **columns), hashing, 1))
     entries = _per_bucket(index, 1)
     crowded = work.keep(crowded_keys(entries, ["table", "bucket"], _PART_ROWS))
-    entries = with_parts(entries, crowded).withColumn("part", hash_bucket(F.col("parts"), "id"))
+    entries = in_one_part(entries, crowded, "id")
     probing = _with_buckets(_usable(queries, **columns), hashing, plan.probes)
-    visits = with_parts(_per_bucket(probing, plan.probes), crowded).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    )
+    visits = in_every_part(_per_bucket(probing, plan.probes), crowded)
     meeting = entries.select(*_CELL, F.lit(False).alias("asks"), "id", "vector").union(
         visits.select(*_CELL, F.lit(True), "id", "vector")
     )

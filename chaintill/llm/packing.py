@@ -102,7 +102,11 @@ def _lowest_bit(bits: int) -> int:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, *, open_limit: int = 2048, length_column: str = "length"
+    pieces: DataFrame,
+    capacity: int = 2048,
+    *,
+    open_limit: int = 2048,
+    length_column: str = "length",
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, gapless from 0.
 
@@ -147,7 +151,7 @@ def pack_pieces(
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each sequence: its `ids`, and the `lengths` of its pieces for attention masks."""
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
-    grouped = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces.alias("all"))
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("all")
+    grouped = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces)
     ids = F.aggregate("all.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return grouped.select("sequence_id", ids.alias("ids"), F.col("all.length").alias("lengths"))

@@ -97,7 +97,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     extracted = html_text.extract_main_text(read(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,8 @@ def _double_prefixes(suffixes: DataFrame, threshold: int, work: Workspace) -> Da
         with Workspace(suffixes.sparkSession, "level") as step:
             suffixes = step.keep(suffixes)
             shared = step.keep(suffixes.groupBy(*key).count().where("count > 1").drop("count"))
-            ranks = step.keep(shared.orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
+            in_order = shared.orderBy(*key)
+            ranks = step.keep(in_order.withColumn("rank", F.monotonically_increasing_id()))
             short = F.col("end") - F.col("start") < threshold
             tied, measured = work.keep_measured(
                 suffixes.join(ranks, key).drop(*key), short=F.count_if(short)
@@ -127,12 +128,9 @@ def _double_prefixes(suffixes: DataFrame, threshold: int, work: Workspace) -> Da
 def _paired(suffixes: DataFrame, tied: DataFrame) -> DataFrame:
     """Extend each prefix by the one that follows it. If that is unique, so is the whole."""
     following = tied.select(*_TEXT, "start", "rank", "next", "end").distinct()
-    return (
-        suffixes.drop("end")
-        .withColumnsRenamed({"rank": "key", "next": "joint"})
-        .join(following.withColumnsRenamed({"rank": "next_key", "start": "joint"}), [*_TEXT, "joint"])
-        .drop("joint")
-    )
+    second = following.withColumnsRenamed({"rank": "next_key", "start": "joint"})
+    first = suffixes.drop("end").withColumnsRenamed({"rank": "key", "next": "joint"})
+    return first.join(second, [*_TEXT, "joint"]).drop("joint")
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
@@ -184,7 +182,8 @@ def _unique_windows(
     )
     # Where a stretch lies matters only if it has one copy.
     place = [F.min(name).alias(name) for name in (*_TEXT, "start")]
-    distinct = work.keep(stretches.groupBy("core", "bytes").agg(F.count("*").alias("copies"), *place))
+    copies = F.count("*").alias("copies")
+    distinct = work.keep(stretches.groupBy("core", "bytes").agg(copies, *place))
     crowded = work.keep(crowded_keys(distinct, ["core"], edges_per_task))
 
     within_tasks = (

@@ -4,7 +4,7 @@ A stage takes the session, the documents that the stage before kept, and the fol
 tables. All but the last return the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintill.llm import jaccard, mixing, packing, pii, quality, queries
@@ -21,13 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id, and that only once."""
-    carried = Carried(docs)
-    columns = {"id_column": carried.name("doc_id"), "text_column": carried.name("text")}
-    grouped = jaccard.jaccard_groups(carried.rows, jaccard.Similarity(5, 0.8), **columns)
-    firsts = grouped.where(carried["doc_id"].eqNullSafe(F.col("component_id")))
-    same_row = Window.partitionBy("component_id", F.xxhash64(carried["text"]))
-    copy = F.row_number().over(same_row.orderBy(F.xxhash64(*carried.rows.columns)))
-    return carried.restore(firsts.withColumn("copy", copy).where("copy = 1"))
+    return jaccard.keep_one_per_group(docs, jaccard.Similarity(words=5, threshold=0.8))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

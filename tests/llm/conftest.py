@@ -8,6 +8,9 @@ from chaintill.session import overridden
 @pytest.fixture(scope="module", autouse=True)
 def few_partitions(spark):
     """Small batches too, so that groups are cut across them."""
-    settings = {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 97}
+    settings = {
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
+    }
     with overridden(spark, settings):
         yield

@@ -43,4 +43,4 @@ def smallest_reachable(ids: list, links: list[tuple[int, int]]) -> list:
             united = groups[first] | groups[second]
             for row in united:
                 groups[row] = united
-    return [min((ids[row] for row in group if ids[row] is not None), default=None) for group in groups]
+    return [min({ids[row] for row in group} - {None}, default=None) for group in groups]

@@ -29,7 +29,8 @@ def all_links(sets: list[set], percent: int) -> list[tuple[int, int]]:
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     draw = random.Random(4)
-    found = [None, "", " \t\n", "", "One two", "one\x0bTWO ", "one two three", "Été", "été", "a\xa0b"]
+    found = [None, "", " \t\n", "", "One two", "one\x0bTWO ", "one two three"]
+    found += ["Été", "été", "a\xa0b"]
     # These have 17, 20 and 21 shingles of four words: exactly 0.85 apart, and just under.
     counted = [f"w{number}" for number in range(24)]
     found += [" ".join(counted[:20]), " ".join(counted[:23])]

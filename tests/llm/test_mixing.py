@@ -33,7 +33,8 @@ def test_the_repetition_limit_stops_the_flattening(spark):
 
 
 def test_sources_that_are_even_enough_keep_their_shares(spark):
-    assert [row.quota for row in weighed(spark, MixTarget(entropy=0.2))] == [900_000, 90_000, 10_000]
+    rows = weighed(spark, MixTarget(entropy=0.2))
+    assert [row.quota for row in rows] == [900_000, 90_000, 10_000]
 
 
 def test_draws_fill_each_quota_evenly_in_any_layout(spark):

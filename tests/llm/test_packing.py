@@ -22,7 +22,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer_file(spark, name):
     path, draw = f"{os.environ['TOKENIZER_DIR']}/{name}", random.Random(14)
     vocabulary, tokenizer = load_vocabulary(spark, path), Tokenizer.from_file(path)
     signs = [chr(code) for code in (*range(0x3100), *range(0x1D000, 0x1FB00))]
-    spaces = [*" \t\n\r\x0b\x1c\x85\xa0᠎ 　", "'s", "'LL", "a", "1", "<|endoftext|>"]
+    spaces = [*" \t\n\r\x0b\x1c\x85\xa0\u180e\u2028\u3000", "'s", "'LL", "a", "1", "<|endoftext|>"]
     texts = ["".join(draw.choices(signs, k=2) + draw.choices(spaces, k=4)) * 2 for _ in range(3000)]
     texts += ["", prose(draw, 25_000), " " * 140_000 + "x"]
     encoder = Encoder(vocabulary)
@@ -53,7 +53,8 @@ def test_documents_come_back_from_nearly_full_sequences(spark):
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     restored, tokenizer = defaultdict(list), Tokenizer.from_file(path)
     for piece in packed.orderBy("doc_id", "piece").collect():
-        assert piece.start == len(restored[piece.doc_id]) and (not piece.piece or piece.length == 128)
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.piece == 0 or piece.length == 128
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     encoded = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]

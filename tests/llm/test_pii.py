@@ -27,7 +27,8 @@ PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
-FRAGMENTS = [*"@@..--+ ()1aİ٣\n😀", "0", "255", "256", "1.2", "a@b.c", "4111 1111", "11111111", "+1 555"]
+FRAGMENTS = [*"@@..--+ ()1aİ٣\n😀", "0", "255", "256", "1.2"]
+FRAGMENTS += ["a@b.c", "4111 1111", "11111111", "+1 555"]
 
 
 @settings(max_examples=1500, database=None, deadline=None)
@@ -72,7 +73,7 @@ def test_look_alikes_are_left_alone():
 def test_odd_rows_are_scanned_whole(spark):
     hostile = "9" * 100_000 + ".1.1.1 " + "a" * 300_000 + "@ " + ":" * 50_000 + " a@b.c"
     texts = [None, "", "a@b.c", "a@b.c", hostile]
-    docs = table(spark, "doc_id bigint, text string, spans int", [(None, text, 1) for text in texts])
+    docs = table(spark, "doc_id bigint, text string, spans int", [(None, text) for text in texts])
     first, last = [("email", 0, 5)], [("email", len(hostile) - 5, len(hostile))]
     assert listed(find_personal_data(docs), "spans") == [[], [], first, first, last]
     assert listed(redact_personal_data(docs), "text")[:3] == [None, "", "<EMAIL>"]

@@ -65,8 +65,8 @@ def test_findings_are_counted_listed_and_digested(spark, corpus):
 
 def test_the_sample_corpus_is_classified_well_where_labels_are_held_out(spark, data_root):
     folder = str(data_root / "sf0.01")
-    scored = queries.quality_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
-    rows = scored.collect()
+    labels = queries.read(spark, folder, "labels")
+    rows = queries.quality_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     right = [row.predicted == row.quality for row in rows if row.held_out]
     assert sum(right) >= 0.93 * len(right)

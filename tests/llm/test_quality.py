@@ -44,7 +44,8 @@ def test_held_out_junk_is_told_from_prose(spark):
     model = fit_quality_model(docs, table(spark, LABELS, known), max_examples=200)
     scores = listed(score_quality(docs, model), "score")
 
-    assert np.mean([(score >= 0.7) == is_good for score, is_good in zip(scores, good)][300:]) >= 0.97
+    right = [(score >= 0.7) == is_good for score, is_good in zip(scores, good)]
+    assert np.mean(right[300:]) >= 0.97
     assert scores[400] == scores[402] and scores[401] == scores[1] and scores[403] >= 0.7
     assert all(0 <= score <= 1 for score in scores)
 

@@ -16,8 +16,8 @@ def test_shards_are_even_and_gapless_though_a_third_are_copies(spark, folder):
     draw = random.Random(11)
     texts = [prose(draw, draw.randint(1, 60)) for _ in range(1500)]
     texts += [texts[0]] * 3 + [prose(draw, 30)] * 750 + [None, "", "é" * 9000]
-    rows = [(number, text, "own") for number, text in (*enumerate(texts), (None, "x"), (0, texts[0]))]
-    docs = table(spark, SCHEMA, rows)
+    rows = [*enumerate(texts), (None, "x"), (0, texts[0])]
+    docs = table(spark, SCHEMA, [(*row, "own") for row in rows])
 
     slot_map = update_slot_map(docs, f"{folder}/maps", 6, slots=512)
     write_shards(assign_shards(docs, slot_map), f"{folder}/shards")
