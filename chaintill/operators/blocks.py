@@ -59,7 +59,9 @@ def block_times(blocks: DataFrame) -> DataFrame:
     )
 
 
-def attach_block_time(logs: DataFrame, blocks: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+def attach_block_time(
+    logs: DataFrame, blocks: DataFrame, feed: DataFrame | None = None
+) -> DataFrame:
     """Add `block_timestamp` to each log, null where its block is missing.
 
     Blocks grow with the chain, so they carry no broadcast hint, and the logs of a crowded block

@@ -42,7 +42,8 @@ def salts_per_key(rows: DataFrame, key: str) -> Column:
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     crowded = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), key)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * tasks)).cast("int")
-    by_key = crowded.limit(_SALTED_KEYS).agg(F.map_from_entries(F.collect_list(F.struct(key, salts))))
+    entries = F.collect_list(F.struct(key, salts))
+    by_key = crowded.limit(_SALTED_KEYS).agg(F.map_from_entries(entries))
     return F.coalesce(F.try_element_at(by_key.scalar(), F.col(key)), F.lit(1))
 
 

@@ -28,8 +28,9 @@ def _sql_totals(spark: SparkSession, stage: str) -> pa.Table:
     for source, summed in _SQL_SOURCES.items():
         items, eth = [f"coalesce(sum({column}), 0)" for column in summed or ()] or ("NULL", "NULL")
         statements.append(f"""
-            SELECT '{stage}' AS stage, '{source.partition("(")[0]}' AS source, count(*) AS row_count,
-                   {items}::BIGINT AS item_count, {eth}::DECIMAL(38, 18) AS revenue_eth
+            SELECT '{stage}' AS stage, '{source.partition("(")[0]}' AS source,
+                   count(*) AS row_count, {items}::BIGINT AS item_count,
+                   {eth}::DECIMAL(38, 18) AS revenue_eth
             FROM {source}
         """)
     return spark.sql("UNION ALL".join(statements)).toArrow()

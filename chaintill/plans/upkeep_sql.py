@@ -26,10 +26,13 @@ def _totals(source: str, rows: str, counted: str) -> str:
 
 
 LIVE_VIEWS = f"""
-    WITH stages (stage, step) AS (VALUES ('empty', 0), ('restored', 1), ('indexed', 2), ('listed', 3)),
+    WITH stages (stage, step) AS (
+        VALUES ('empty', 0), ('restored', 1), ('indexed', 2), ('listed', 3)
+    ),
     raw AS (SELECT if(id IN (SELECT id FROM raw_logs), 1, 2) AS since FROM ({APPEND_RAW_LOGS})),
     sold AS MATERIALIZED (
-        FROM (SELECT *, if(id IN (SELECT id FROM purchases), 1, 2) AS since FROM ({APPEND_PURCHASES}))
+        FROM (SELECT *, if(id IN (SELECT id FROM purchases), 1, 2) AS since
+              FROM ({APPEND_PURCHASES}))
         JOIN stages ON since <= step
     ),
     catalog AS (
@@ -69,8 +72,10 @@ ADDRESS_HISTORY = f"""
         FROM transfers
     )
     SELECT lower(party) AS address,
-           row_number() OVER (PARTITION BY lower(party) ORDER BY block_number, transaction_hash, role,
-                              log_index, amount_wei) AS entry_number,
+           row_number() OVER (
+               PARTITION BY lower(party)
+               ORDER BY block_number, transaction_hash, role, log_index, amount_wei
+           ) AS entry_number,
            * EXCLUDE (party)
     FROM entries WHERE party IS NOT NULL
 """
@@ -96,6 +101,7 @@ REWIND_WAREHOUSE = f"""
         FROM {_rewound("purchases", DECODABLE, PURCHASE)}
     ) USING ({KEY})
     LEFT JOIN (
-        SELECT {KEY}, block_number AS raw_block_number FROM {_rewound("raw_logs", STORABLE, RAW_LOG)}
+        SELECT {KEY}, block_number AS raw_block_number
+        FROM {_rewound("raw_logs", STORABLE, RAW_LOG)}
     ) USING ({KEY})
 """

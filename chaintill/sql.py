@@ -139,7 +139,7 @@ def _register_live(warehouse: Warehouse) -> None:
 def _register_snapshot(warehouse: Warehouse) -> None:
     stored = {"products": warehouse.products.read(), "quarantine": warehouse.quarantine.read()}
     stored |= warehouse.committed()
-    tables = {name: rows.select(warehouse.table(name).schema.names) for name, rows in stored.items()}
+    tables = {name: stored[name].select(warehouse.table(name).schema.names) for name in stored}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     for name, report in REPORTS.items():

@@ -279,7 +279,8 @@ def test_views_follow_each_commit_and_never_show_half_a_pass(spark, deliver, war
     recent = "SELECT purchase_id, product FROM get_recent_purchases(5)"
     assert listed(spark.sql(recent)) == []
 
-    indexer.index(spark.newSession(), deliver(log(1), log(2, buyer=BO, product=3)), warehouse.folder)
+    source = deliver(log(1), log(2, buyer=BO, product=3))
+    indexer.index(spark.newSession(), source, warehouse.folder)
     warehouse.purchases.append(table(spark, "purchases", [purchase(3)]))
 
     assert listed(spark.sql(recent)) == [(2, "Pizza"), (1, "Coffee")]

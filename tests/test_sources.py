@@ -211,7 +211,8 @@ def test_every_upsert_shows_in_plain_reads_and_a_writer_removes_only_its_own(spa
         live.upsert(table(spark, schema, changes.items()), batch)
         expected |= changes
         assert values(spark.read.parquet(live.path)) == sorted(expected.items())
-        assert sorted(zip(*pq.read_table(live.path).to_pydict().values())) == sorted(expected.items())
+        columns = pq.read_table(live.path).to_pydict().values()
+        assert sorted(zip(*columns)) == sorted(expected.items())
 
     assert live.covers(3) and not live.covers(4)
     (kept,) = Path(folder, "_versions", "totals").glob("[0-9]*")
@@ -223,11 +224,13 @@ def test_a_long_list_of_contracts_is_sent_in_several_filters():
     chain = FakeNode([log(n, address=addresses[n]) for n in (0, 1000)] + [log(7)], blocks(10))
 
     def listening(requests: list[dict]) -> list[dict]:
-        sent.extend(one["params"][0]["address"] for one in requests if one["method"] == "eth_getLogs")
+        if requests[0]["method"] == "eth_getLogs":
+            sent.extend(request["params"][0]["address"] for request in requests)
         return chain(requests)
 
     ranges = pa.record_batch({"from_block": [0], "to_block": [100]})
-    fetched = Node(listening).fetch_logs([ranges], {"topics": [PURCHASE_TOPIC], "address": addresses})
+    wanted = {"topics": [PURCHASE_TOPIC], "address": addresses}
+    fetched = Node(listening).fetch_logs([ranges], wanted)
 
     assert pa.Table.from_batches(fetched)["transaction_hash"].to_pylist() == [tx(0), tx(1000)]
     assert sent == [addresses[:1000], addresses[1000:]]
