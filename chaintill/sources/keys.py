@@ -23,6 +23,7 @@ from chaintill.sources.warehouse import ChainTable
 # Below this size, shuffling a table's keys costs less than avoiding it.
 LARGE_TABLE_BYTES = 64 * 2**20
 KEYS_PER_PART = 1_000_000
+KEYS_PER_PAGE = 500
 # This many runs of a similar size are merged into one.
 MERGED_AT_ONCE = 8
 
@@ -30,7 +31,7 @@ _KEYS = "key_hash bigint, transaction_hash string, log_index int"
 _RUN_NAME = re.compile(r"(-?\d+)_(-?\d+)_(\d+)")
 _HASH_BITS = 48
 _BEFORE_ALL_IDS = -(2**63)
-_SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.enable.dictionary": False}
+_SMALL_PAGES = {"parquet.page.row.count.limit": KEYS_PER_PAGE, "parquet.enable.dictionary": False}
 # A filter of more hashes than this would spare few pages. Spark passes Parquet ten in one list.
 _MOST_FILTERED, _HASHES_PER_LIST = 1000, 10
 

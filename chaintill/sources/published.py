@@ -3,11 +3,13 @@
 Overwriting a folder leaves readers with nothing while the job runs, and for good if it fails. So a
 new version is written aside, and changes places with the old one once it is complete:
 
-    daily_sales/             the current rows, and a note `_mark` of how much input they cover
+    daily_sales/             the current rows, and a note `_version` of how much input they cover
     _versions/daily_sales/   versions that are being written, and those that were replaced
 """
 
+import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -35,6 +37,7 @@ class PublishedTable:
         self.checkpoint = f"{folder}/_checkpoint/{name}"
         self.key = list(key)
         self._versions = f"{folder}/_versions/{name}"
+        self._writer_id = uuid.uuid4().hex
         self._own: storage.NewFolder | None = None
         self._reader = spark.read
 
@@ -42,8 +45,7 @@ class PublishedTable:
         return storage.exists(self.spark, self._current())
 
     def mark(self) -> int | None:
-        note = storage.read_text(self.spark, f"{self._current()}/_mark")
-        return int(note) if note else None
+        return self._note().get("mark")
 
     def covers(self, mark: int) -> bool:
         reached = self.mark()
@@ -59,23 +61,24 @@ class PublishedTable:
         """Write a version that no reader sees yet."""
         version = storage.NewFolder(self.spark, self._aside("staged"))
         rows.write.mode("append").parquet(version.path)
-        if mark is not None:
-            storage.write_text(self.spark, version / "_mark", str(mark))
+        note = json.dumps({"mark": mark, "writer": self._writer_id})
+        storage.write_text(self.spark, version / "_version", note)
         self._reader = self.spark.read.schema(rows.schema)
         return version
 
     def adopt(self, version: storage.NewFolder) -> None:
         """Make a staged version current. The one before is kept, unless this object wrote it."""
+        own = self._own if self._note().get("writer") == self._writer_id else None
         if storage.exists(self.spark, self.path):
-            note = version.path.rpartition("/")[2]
-            storage.write_text(self.spark, f"{self._versions}/_adopted", note)
-            if self._own:
-                self._own.move_to(self._aside("replaced"))
+            name = version.path.rpartition("/")[2]
+            storage.write_text(self.spark, f"{self._versions}/_adopted", name)
+            if own:
+                own.move_to(self._aside("replaced"))
             else:
                 storage.move(self.spark, self.path, self._aside("replaced"))
         version.move_to(self.path)
-        if self._own:
-            self._own.remove()
+        if own and own.path != self.path:
+            own.remove()
         self._own = version
         log.info("Published %s", self.path)
 
@@ -94,6 +97,9 @@ class PublishedTable:
             merged = changes.unionByName(absent_from(self.read(), changes, self.key))
             self.replace(merged, mark)
 
+    def _note(self) -> dict:
+        return json.loads(storage.read_text(self.spark, f"{self._current()}/_version") or "{}")
+
     def _aside(self, state: str) -> str:
         return f"{self._versions}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{state}"
 

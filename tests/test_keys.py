@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintill.schemas import LOG_KEY
@@ -24,25 +25,27 @@ def append(table: ChainTable, rows: DataFrame) -> None:
     table.append(empty_table(table.spark, table.schema).unionByName(rows, allowMissingColumns=True))
 
 
-def bytes_read(spark: SparkSession) -> int:
-    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
-    return counters.get("file").getLong("bytesRead")
-
-
-def test_a_batch_reads_about_the_same_from_a_table_20_times_larger(spark, folder, monkeypatch):
-    monkeypatch.setattr(keys, "KEYS_PER_PART", 100_000)
-    batch, costs = numbered(spark, -2, 9).select(*LOG_KEY), []
-    for size in (15_000, 300_000):
-        table = ChainTable(spark, f"{folder}/{size}", "purchases")
-        append(table, numbered(spark, 1, size))
-        stored = IndexedKeys(table, f"{folder}/{size}/keys")
-        assert stored.begin() == size
-        before = bytes_read(spark)
-        # Vectored reads go past the file system's counter.
-        with overridden(spark, {"parquet.hadoop.vectored.io.enabled": False}):
-            assert values(stored.among(batch, 12)) == values(numbered(spark, 1, 9), *LOG_KEY)
-        costs.append(bytes_read(spark) - before)
-    assert 100_000 < costs[1] < 1.5 * costs[0]
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows in the pages that a query's file scans have read."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    counts = [scan.metrics().apply("numOutputRows") for scan in scans if "Scan" in scan.nodeName()]
+    return sum(count.value() for count in counts)
+
+
+@pytest.mark.parametrize("size", [10_000, 200_000])
+def test_a_key_costs_one_page_however_large_the_table(spark, folder, monkeypatch, size):
+    monkeypatch.setattr(keys, "KEYS_PER_PART", 50_000)
+    table = ChainTable(spark, folder, "purchases")
+    append(table, numbered(spark, 1, size))
+    stored = IndexedKeys(table, f"{folder}/keys")
+    assert stored.begin() == size
+
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
+        taken = stored.among(numbered(spark, -2, 5).select(*LOG_KEY), 8)
+        assert values(taken) == values(numbered(spark, 1, 5), *LOG_KEY)
+
+    assert 0 < rows_scanned(taken) <= 8 * keys.KEYS_PER_PAGE
 
 
 def test_keys_stay_taken_through_merges_restarts_and_broken_appends(spark, folder, monkeypatch):
