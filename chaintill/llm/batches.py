@@ -42,3 +42,29 @@ def sorted_groups(
 
     for _, group in groupby(slices(), key=lambda keyed: keyed[0]):
         yield (rows for _, rows in group)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by `key` into batches of about `size` rows that part no key."""
+    waiting = []
+    for batch in batches:
+        for first in range(0, len(batch), size):
+            rows = batch.slice(first, size)
+            if last_key := run_starts(rows[key].to_numpy())[-1]:
+                yield pa.concat_batches([*waiting, rows.slice(0, last_key)])
+                waiting = []
+            waiting.append(rows.slice(last_key))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def packed(records: np.ndarray) -> pa.BinaryArray:
+    """NumPy records as one binary column, which Spark moves far faster than their fields."""
+    buffers = [None, pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(records.itemsize), len(records), buffers).cast("binary")
+
+
+def unpacked(column: pa.Array, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(column.cast(pa.binary(dtype.itemsize)).buffers()[1], dtype, len(column))

@@ -14,7 +14,6 @@ A collision matters only between strings that agree in most of their other bytes
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,20 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintill.llm.batches import run_starts
+from chaintill.llm.batches import packed, run_starts, unpacked, whole_groups
 from chaintill.llm.frames import Carried, Workspace, crowded_keys
-from chaintill.llm.suffix_samples import SuffixSampler
+from chaintill.llm.suffix_samples import SUFFIX, SuffixSampler
 
 # A text is known by hashes of its id and of its content, as ids may be null or repeated.
 _TEXT = ["id_hash", "text_hash"]
 _TEXT_TYPES = "id_hash bigint, text_hash int"
-_SAMPLES = "start int, symbol bigint, next int, lead int, windows int, depth int"
+# A row is a suffix with its pair of ranks, or else a range of its text that has been found.
+_LEVEL = """
+    row bigint, suffix binary, key bigint, next_key bigint, core bigint, start int, end int
+"""
+_MOST_LEVELS = 32
 _TEXTS_AT_ONCE = 512
+_SUFFIXES_AT_ONCE = 10_000
 _EDGES_AT_ONCE = 4096
 # What a range of a text says: these bytes repeat; these windows were compared; these are unique.
 _REPEAT, _COMPARED, _UNIQUE = range(3)
@@ -62,9 +66,9 @@ def remove_repeats(
     texts = rows.select(*_TEXT, content.alias("bytes")).where(F.length("bytes") >= min_bytes)
 
     with Workspace(docs.sparkSession, "suffixes") as work:
-        tied = _double_prefixes(_sampled_suffixes(texts, sampler), min_bytes, work)
-        repeats = work.keep(_merged(tied.where(F.col("end") - F.col("start") >= min_bytes)))
-        edges = work.keep(_edge_windows(tied, repeats, min_bytes))
+        found, names = _double_prefixes(texts, sampler, work)
+        repeats = work.keep(_merged(found.where("core IS NULL")).join(names, "row"))
+        edges = work.keep(_edge_windows(found.dropna(), repeats, min_bytes).join(names, "row"))
         unique = _unique_windows(texts, edges, min_bytes, edges_per_task, work)
         ranges = [
             part.select(*_TEXT, F.array(F.lit(meaning), "start", "end").alias("range"))
@@ -84,84 +88,127 @@ def remove_repeats(
 
 
 def _sampled_suffixes(texts: DataFrame, sampler: SuffixSampler) -> DataFrame:
-    """One row for each anchor, with its first symbol as the `key` to rank it by."""
+    """Each `suffix` with a number for its `row`, and its first symbol as the `key` to rank it by.
+
+    A row's first suffix also says which text that is.
+    """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _TEXTS_AT_ONCE):
                 rows = batch.slice(first, _TEXTS_AT_ONCE)
-                samples = [sampler.sample(text.as_py()) for text in rows["bytes"]]
-                owner = np.repeat(np.arange(len(rows)), [len(one["start"]) for one in samples])
-                columns = {name: rows[name].take(owner) for name in _TEXT}
-                for name in samples[0]:
-                    values = np.concatenate([one[name] for one in samples])
-                    columns[name] = values if name == "symbol" else values.astype(np.int32)
-                yield pa.record_batch(columns)
+                suffixes, symbols = zip(*[sampler.sample(text.as_py()) for text in rows["bytes"]])
+                owner = np.repeat(np.arange(len(rows)), list(map(len, symbols)))
+                if_first = pa.array(owner, mask=np.diff(owner, prepend=-1) == 0)
+                columns = {
+                    "row": rows["row"].take(owner),
+                    "suffix": packed(np.frombuffer(b"".join(suffixes), SUFFIX)),
+                    "key": np.concatenate(symbols),
+                }
+                yield pa.record_batch(columns | {name: rows[name].take(if_first) for name in _TEXT})
+
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    return numbered.mapInArrow(sample, f"row bigint, suffix binary, key bigint, {_TEXT_TYPES}")
+
+
+def _double_prefixes(
+    texts: DataFrame, sampler: SuffixSampler, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The ranges of each `row` that `_next_level` finds at all levels, and each row's text."""
+    with Workspace(work.spark, "samples") as first_step:
+        suffixes = first_step.keep(_sampled_suffixes(texts, sampler))
+        names = work.keep(suffixes.select("row", *_TEXT).dropna())
+        rows, paired = _rerank(suffixes, ["key"], 0, sampler.window, work)
+    levels = [rows]
+    while paired:
+        suffixes = rows.where("key IS NOT NULL")
+        rows, paired = _rerank(suffixes, ["key", "next_key"], len(levels), sampler.window, work)
+        levels.append(rows)
+    found = reduce(DataFrame.union, levels).where("start IS NOT NULL")
+    return found.select("row", "core", "start", "end"), names
+
+
+def _rerank(
+    suffixes: DataFrame, key: list[str], level: int, threshold: int, work: Workspace
+) -> tuple[DataFrame, int]:
+    """Rank prefixes of 2^`level` symbols by `key`, drop the unique, and pair up the others.
+
+    Returns the rows of the next level, and the number of pairs among them.
+    """
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "row", _SUFFIXES_AT_ONCE):
+            yield from _next_level(rows, level, threshold).combine_chunks().to_batches()
 
-    suffixes = texts.mapInArrow(sample, f"{_TEXT_TYPES}, {_SAMPLES}")
-    ended = suffixes.withColumn("end", F.col("start") + sampler.symbol_width)
-    return ended.withColumnRenamed("symbol", "key")
+    with Workspace(work.spark, "ranks") as step:
+        shared = step.keep(suffixes.groupBy(*key).count().where("count > 1").drop("count"))
+        ranks = step.keep(shared.orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
+        tied = suffixes.join(ranks, key).select("row", "suffix", "rank")
+        paired = tied.repartition("row").sortWithinPartitions("row").mapInArrow(pair_up, _LEVEL)
+        rows, measured = work.keep_measured(paired, pairs=F.count("key"))
+    return rows, measured["pairs"]
 
 
-def _double_prefixes(suffixes: DataFrame, threshold: int, work: Workspace) -> DataFrame:
-    """Every suffix at every `level` at which it is tied, with the `rank` that it shares.
+def _next_level(tied: pa.RecordBatch, level: int, threshold: int) -> pa.Table:
+    """What the tied suffixes of some whole rows yield, as three kinds of rows in one table.
 
-    At level n, the bytes from `start` to `end` hold 2^n symbols and `next` begins the one after.
+    - A prefix below the threshold is extended by the one that follows it, and keyed by both ranks.
+      If that one was unique, so is the whole.
+    - A prefix that has passed the threshold is a repeat from `start` to before `end`.
+    - A prefix that is its suffix's `core` gives the range in which the suffix's windows begin.
     """
-    levels, key = [], ["key"]
-    for level in count():
-        with Workspace(suffixes.sparkSession, "level") as step:
-            suffixes = step.keep(suffixes)
-            shared = step.keep(suffixes.groupBy(*key).count().where("count > 1").drop("count"))
-            in_order = shared.orderBy(*key)
-            ranks = step.keep(in_order.withColumn("rank", F.monotonically_increasing_id()))
-            short = F.col("end") - F.col("start") < threshold
-            tied, measured = work.keep_measured(
-                suffixes.join(ranks, key).drop(*key), short=F.count_if(short)
-            )
-        levels.append(tied.withColumn("level", F.lit(level)))
-        if not measured["short"]:
-            return reduce(DataFrame.unionByName, levels)
-        suffixes, key = _paired(tied.where(short), tied), ["key", "next_key"]
-
-
-def _paired(suffixes: DataFrame, tied: DataFrame) -> DataFrame:
-    """Extend each prefix by the one that follows it. If that is unique, so is the whole."""
-    following = tied.select(*_TEXT, "start", "rank", "next", "end").distinct()
-    second = following.withColumnsRenamed({"rank": "next_key", "start": "joint"})
-    first = suffixes.drop("end").withColumnsRenamed({"rank": "key", "next": "joint"})
-    return first.join(second, [*_TEXT, "joint"]).drop("joint")
+    row, rank = tied["row"].to_numpy(), tied["rank"].to_numpy()
+    suffix = unpacked(tied["suffix"], SUFFIX)
+    # With this added, the places of all rows are in one ascending order.
+    base = np.searchsorted(row, row) << 32
+    in_order = np.argsort(base + suffix["start"])
+    suffix, rank = suffix[in_order], rank[in_order]
+    start, end, following = [base + suffix[name] for name in ("start", "end", "next")]
+
+    passed = end - start >= threshold
+    partner = np.searchsorted(start, following).clip(max=len(start) - 1)
+    goes_on = ~passed & (start[partner] == following)
+    longer, partner = suffix[goes_on], partner[goes_on]
+    longer[["end", "next"]] = suffix[partner][["end", "next"]]
+    pairs = {"suffix": packed(longer), "key": rank[goes_on], "next_key": rank[partner]}
+
+    is_core = (suffix["depth"] == level) & (suffix["windows"] > 0)
+    first = (suffix["start"] - suffix["lead"])[is_core]
+    core = rank[is_core] * _MOST_LEVELS + level
+    cores = {"core": core, "start": first, "end": first + suffix["windows"][is_core]}
+
+    reached = np.maximum.accumulate(np.where(passed, end, -1))
+    opens = np.flatnonzero(passed & (start > np.r_[-1, reached[:-1]]))
+    run_ends = np.maximum.reduceat(reached, opens) - base[opens]
+    repeats = {"start": suffix["start"][opens], "end": run_ends.astype(np.int32)}
+
+    kinds = [(goes_on, pairs), (is_core, cores), (opens, repeats)]
+    tables = [pa.table({"row": row[chosen]} | columns) for chosen, columns in kinds]
+    return pa.concat_tables(tables, promote_options="default")
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
-    """Unite the ranges of each text that overlap or touch."""
-    in_order = Window.partitionBy(*_TEXT).orderBy("start", "end")
+    """Unite the ranges of each row that overlap or touch."""
+    in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ranges.select(*_TEXT, "start", "end", (F.col("start") > reached).alias("after_gap"))
+        ranges.withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy(*_TEXT, "run")
+        .groupBy("row", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("run")
     )
 
 
-def _edge_windows(tied: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
+def _edge_windows(candidates: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
     """The windows, beginning from `start` to before `end`, that are yet to be compared.
 
     A window can only repeat if its anchor has a tied `core`, and only among the windows of that
     core. A core is of interest if any of its windows reaches beyond the known repeats.
     """
-    first = F.col("start") - F.col("lead")
-    candidates = tied.where("level = depth AND windows > 0").select(
-        *_TEXT,
-        F.xxhash64("level", "rank").alias("core"),
-        first.alias("start"),
-        (first + F.col("windows")).alias("end"),
-    )
     known = repeats.toDF(*[f"known_{name}" for name in repeats.columns])
     inside = [
-        *[F.col(name) == F.col(f"known_{name}") for name in _TEXT],
+        F.col("row") == F.col("known_row"),
         F.col("start") >= F.col("known_start"),
         F.col("end") - 1 + window <= F.col("known_end"),
     ]
@@ -186,14 +233,15 @@ def _unique_windows(
     distinct = work.keep(stretches.groupBy("core", "bytes").agg(copies, *place))
     crowded = work.keep(crowded_keys(distinct, ["core"], edges_per_task))
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "core", _EDGES_AT_ONCE):
+            yield _unique_among(rows, window)
+
     within_tasks = (
         distinct.join(crowded, "core", "left_anti")
         .repartition("core")
         .sortWithinPartitions("core")
-        .mapInArrow(
-            lambda batches: (_unique_among(rows, window) for rows in _whole_cores(batches)),
-            f"{_TEXT_TYPES}, start int, end int",
-        )
+        .mapInArrow(compare, f"{_TEXT_TYPES}, start int, end int")
     )
     across_tasks = (
         distinct.join(crowded, "core", "left_semi")
@@ -207,20 +255,6 @@ def _unique_windows(
     return within_tasks.union(across_tasks)
 
 
-def _whole_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut rows that are sorted by core into small batches that part no core."""
-    waiting = []
-    for batch in batches:
-        for first in range(0, len(batch), _EDGES_AT_ONCE):
-            rows = batch.slice(first, _EDGES_AT_ONCE)
-            if last_core := run_starts(rows["core"].to_numpy())[-1]:
-                yield pa.concat_batches([*waiting, rows.slice(0, last_core)])
-                waiting = []
-            waiting.append(rows.slice(last_core))
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _unique_among(stretches: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The ranges of windows that occur once in these distinct stretches."""
     contents = stretches["bytes"].to_pylist()

@@ -21,6 +21,11 @@ _GRAM = 8
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
+# A suffix whose prefix from `start` to before `end` is being ranked, and whose chain goes on at
+# `next`. It is the anchor of `windows` windows, the first of which begins `lead` bytes before it.
+# Its first 2^`depth` symbols, its *core*, lie inside any window that it could be the anchor of.
+SUFFIX = np.dtype([(name, "<i4") for name in ("start", "end", "next", "lead", "windows", "depth")])
+
 
 @dataclass(frozen=True)
 class SuffixSampler:
@@ -41,13 +46,8 @@ class SuffixSampler:
     def symbol_width(self) -> int:
         return self.stride + _GRAM
 
-    def sample(self, text: bytes) -> dict[str, np.ndarray]:
-        """Columns with one entry for each anchor of a text that holds at least one window.
-
-        - `start`, `symbol`, `next`: the anchor, the hash of its symbol, and the next of its chain.
-        - `lead`, `windows`: it is the anchor of `windows` windows, from `lead` bytes before it.
-        - `depth`: its first 2^`depth` symbols, its *core*, lie inside any window that it anchors.
-        """
+    def sample(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes of a text of at least one window, and the hash of each one's symbol."""
         anchor_of = self._anchor_of_each_place(text)
         first = run_starts(anchor_of)
         last = np.minimum(np.append(first[1:], len(anchor_of)), len(text) - self.window + 1)
@@ -56,14 +56,10 @@ class SuffixSampler:
         start = anchor_of[first]
         following, width = anchor_of[start + 1], self.symbol_width
         symbols = [xxhash.xxh3_64_intdigest(text[at : at + width]) for at in start.tolist()]
-        return {
-            "start": start,
-            "symbol": np.array(symbols, np.uint64).view(np.int64),
-            "next": following,
-            "lead": start - first,
-            "windows": np.maximum(last - first, 0),
-            "depth": self._core_depths(start, following),
-        }
+        windows, depth = np.maximum(last - first, 0), self._core_depths(start, following)
+        fields = [start, start + width, following, start - first, windows, depth]
+        suffixes = np.stack(fields, axis=1, dtype="<i4").view(SUFFIX).ravel()
+        return suffixes, np.array(symbols, np.uint64).view(np.int64)
 
     def _anchor_of_each_place(self, text: bytes) -> np.ndarray:
         """The rightmost highest hash in the `stride` places from each place on."""

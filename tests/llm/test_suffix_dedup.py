@@ -64,7 +64,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_every_window_has_one_anchor_and_few_suffixes_are_sampled():
     text = prose(random.Random(3), 3000).encode()
-    sample = SuffixSampler(400).sample(text)
+    sample, _ = SuffixSampler(400).sample(text)
     assert sample["windows"].sum() == len(text) - 399
     assert len(sample["start"]) < len(text) / 40
     with pytest.raises(ValueError):
