@@ -1,6 +1,7 @@
 """Histogram gradient-boosted trees for two classes, held in flat arrays."""
 
 import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ class Boosting:
     """How to fit: `trees` complete trees of `depth` levels over `bins` quantiles of each feature.
 
     `ridge` shrinks the leaves, and a split must leave `min_curvature` of the loss on each side.
+    Each tree sees a random `feature_share` of the features, so that no one of them decides alone.
     """
 
     trees: int = 100
@@ -21,6 +23,8 @@ class Boosting:
     learning_rate: float = 0.1
     ridge: float = 1.0
     min_curvature: float = 0.25
+    feature_share: float = 0.25
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -69,13 +73,15 @@ def fit_trees(
     binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, features.T)])
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     log_odds, trees = np.full(len(labels), bias), []
+    random = np.random.default_rng(settings.seed)
     for _ in range(settings.trees):
+        offered = random.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
         predicted = _probability(log_odds)
-        feature, last_left_bin, leaves, leaf_of_row = _grow(
-            binned, predicted - labels, predicted * (1 - predicted), settings
+        chosen, last_left_bin, leaves, leaf_of_row = _grow(
+            binned[offered], predicted - labels, predicted * (1 - predicted), settings
         )
         log_odds += leaves[leaf_of_row]
-        trees.append((feature, edges[feature, last_left_bin], leaves))
+        trees.append((offered[chosen], edges[offered[chosen], last_left_bin], leaves))
     return BoostedTrees(bias, *map(np.array, zip(*trees)))
 
 

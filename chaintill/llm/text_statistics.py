@@ -23,7 +23,7 @@ _CLASS_OF_BYTE = bytes(
     next((n for n, own in enumerate(_BYTE_CLASSES.values()) if byte in own), len(_BYTE_CLASSES))
     for byte in range(256)
 )
-# Shares of words or lines by the character that they end in.
+# Shares of words by the character that they end in.
 _ENDINGS = {"stop": ".?。", "comma": ",;:", "exclamation": "!"}
 
 
@@ -92,8 +92,7 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "lines": lines.count,
         "words_per_line": words.count / np.maximum(lines.count, 1),
     }
-    for unit, tokens in {"words": words, "lines": lines}.items():
-        found |= {f"{unit}_ending_in_{name}": share for name, share in tokens.endings().items()}
+    found |= {f"words_ending_in_{name}": share for name, share in words.endings().items()}
     runs = {"word": (words, 1), "pair": (words, 2), "phrase": (words, 5), "line": (lines, 1)}
     for name, (tokens, width) in runs.items():
         found[f"repeated_{name}s"], found[f"commonest_{name}"] = tokens.repetition(width)

@@ -8,6 +8,7 @@ import pytest
 
 from chaintill.llm.boosting import BoostedTrees, Boosting, fit_trees
 from chaintill.llm.quality import fit_quality_model, score_quality
+from chaintill.llm.queries import read
 from chaintill.llm.text_statistics import statistic_names, text_statistics
 from tests.builders import listed, table
 from tests.llm.corpora import junk, prose
@@ -27,7 +28,7 @@ def test_statistics_of_a_text_ignore_its_neighbours():
 def test_trees_learn_an_interaction_and_survive_saving():
     features = np.random.default_rng(9).uniform(-1, 1, (3000, 4))
     labels = (features[:, 0] > 0.2) ^ (features[:, 1] > -0.1)
-    model = fit_trees(features[:2000], labels[:2000], Boosting(trees=40))
+    model = fit_trees(features[:2000], labels[:2000], Boosting(trees=40, feature_share=1))
     predicted = BoostedTrees.from_json(model.to_json()).predict(features[2000:])
     assert ((predicted > 0.5) == labels[2000:]).mean() > 0.97
     assert (predicted == model.predict(features[2000:])).all()
@@ -50,6 +51,13 @@ def test_held_out_junk_is_told_from_prose(spark):
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_a_good_text_stays_good_when_its_last_sentence_is_cut_off(spark, data_root):
+    docs, labels = [read(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels")]
+    good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 500")
+    cut = score_quality(good.selectExpr("left(text, 500) AS text"), fit_quality_model(docs, labels))
+    assert np.mean([score >= 0.7 for score in listed(cut, "score")]) >= 0.98
+
+
 def test_without_labels_every_score_is_one_half(spark):
     docs = table(spark, DOCS, [(1, "Some text.")])
     model = fit_quality_model(docs, table(spark, LABELS, []))
