@@ -33,6 +33,7 @@ _LEVEL = """
     row bigint, suffix binary, key bigint, next_key bigint, core bigint, start int, end int
 """
 _MOST_LEVELS = 32
+_PAGE_BYTES = 8192
 _TEXTS_AT_ONCE = 512
 _SUFFIXES_AT_ONCE = 10_000
 _EDGES_AT_ONCE = 4096
@@ -68,8 +69,12 @@ def remove_repeats(
     with Workspace(docs.sparkSession, "suffixes") as work:
         found, names = _double_prefixes(texts, sampler, work)
         repeats = work.keep(_merged(found.where("core IS NULL")).join(names, "row"))
-        edges = work.keep(_edge_windows(found.dropna(), repeats, min_bytes).join(names, "row"))
-        unique = _unique_windows(texts, edges, min_bytes, edges_per_task, work)
+        candidates = found.where("core IS NOT NULL")
+        edges = work.keep(_beyond(candidates, repeats, min_bytes).join(names, "row"))
+        # A window can only equal those of its own core.
+        open_cores = edges.select("core").distinct().hint("rebalance")
+        rivals = candidates.join(open_cores, "core", "left_semi").join(names, "row").drop("row")
+        unique = _unique_windows(texts, work.keep(rivals), sampler, edges_per_task, work)
         ranges = [
             part.select(*_TEXT, F.array(F.lit(meaning), "start", "end").alias("range"))
             for meaning, part in {_REPEAT: repeats, _COMPARED: edges, _UNIQUE: unique}.items()
@@ -200,38 +205,44 @@ def _merged(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _edge_windows(candidates: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
-    """The windows, beginning from `start` to before `end`, that are yet to be compared.
-
-    A window can only repeat if its anchor has a tied `core`, and only among the windows of that
-    core. A core is of interest if any of its windows reaches beyond the known repeats.
-    """
+def _beyond(candidates: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
+    """The ranges of windows, beginning from `start` to before `end`, that no repeat covers."""
     known = repeats.toDF(*[f"known_{name}" for name in repeats.columns])
     inside = [
         F.col("row") == F.col("known_row"),
         F.col("start") >= F.col("known_start"),
         F.col("end") - 1 + window <= F.col("known_end"),
     ]
-    open_cores = candidates.join(known, inside, "left_anti").select("core").distinct()
-    return candidates.join(open_cores.hint("rebalance"), "core", "left_semi")
+    return candidates.join(known, inside, "left_anti")
+
+
+def _with_bytes(ranges: DataFrame, texts: DataFrame, sampler: SuffixSampler) -> DataFrame:
+    """Give each range of windows its stretch of `bytes`, once for every copy of its text.
+
+    The texts are cut into overlapping pages, so that a long one isn't copied for each range.
+    """
+    last_page = F.floor((F.length("bytes") - sampler.window) / _PAGE_BYTES)
+    page_start, overlap = F.col("page") * _PAGE_BYTES, sampler.stride + sampler.window
+    pages = texts.withColumn("page", F.explode(F.sequence(F.lit(0), last_page))).withColumn(
+        "bytes", F.substring("bytes", page_start + 1, _PAGE_BYTES + overlap)
+    )
+    wanted = ranges.withColumn("page", F.floor(F.col("start") / _PAGE_BYTES)).distinct()
+    length = F.col("end") - F.col("start") + sampler.window - 1
+    return pages.join(wanted.hint("shuffle_hash"), [*_TEXT, "page"]).withColumn(
+        "bytes", F.substring("bytes", F.col("start") - page_start + 1, length)
+    )
 
 
 def _unique_windows(
-    texts: DataFrame, edges: DataFrame, window: int, edges_per_task: int, work: Workspace
+    texts: DataFrame, ranges: DataFrame, sampler: SuffixSampler, per_task: int, work: Workspace
 ) -> DataFrame:
-    """The ranges of the `edges` whose windows occur only once."""
-    wanted = edges.groupBy(*_TEXT).agg(F.collect_set(F.struct("core", "start", "end")).alias("at"))
-    length = F.col("end") - F.col("start") + window - 1
-    stretches = (
-        texts.join(wanted.hint("shuffle_hash"), _TEXT)
-        .select(*_TEXT, "bytes", F.inline("at"))
-        .withColumn("bytes", F.substring("bytes", F.col("start") + 1, length))
-    )
+    """The parts of the `ranges` whose windows occur only once among them."""
+    stretches, window = _with_bytes(ranges, texts, sampler), sampler.window
     # Where a stretch lies matters only if it has one copy.
     place = [F.min(name).alias(name) for name in (*_TEXT, "start")]
     copies = F.count("*").alias("copies")
     distinct = work.keep(stretches.groupBy("core", "bytes").agg(copies, *place))
-    crowded = work.keep(crowded_keys(distinct, ["core"], edges_per_task))
+    crowded = work.keep(crowded_keys(distinct, ["core"], per_task))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "core", _EDGES_AT_ONCE):

@@ -58,6 +58,11 @@ def test_texts_of_few_letters_repeat_in_every_way(spark):
     assert_as_counted(spark, list(range(80)), texts, 24, edges_per_task=5)
 
 
+def test_a_very_long_text_of_one_word_goes_whole(spark):
+    docs = table(spark, SCHEMA, [(1, "<" + "again " * 300_000 + ">")])
+    assert listed(remove_repeats(docs), "removed", "kept") == [([(1, 1_800_001)], b"<>")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, SCHEMA, [])).collect() == []
 
