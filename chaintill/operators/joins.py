@@ -50,7 +50,7 @@ def salts_per_key(rows: DataFrame, key: str) -> Column:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, salts: Column, by: Sequence[str], how: str
 ) -> DataFrame:
-    """An inner or left join in which a crowded key's `rows` are dealt out by the columns `by`.
+    """An inner, left or semi join in which a key's `rows` are dealt out by the columns `by`.
 
     The key's rows of `lookup` go to each of its `salts` parts.
     """

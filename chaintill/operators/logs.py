@@ -10,13 +10,16 @@ from chaintill.functions import times, words
 from chaintill.functions.keccak import checksum_address
 from chaintill.functions.money import WEI, WEI_LIMIT
 from chaintill.operators.blocks import in_blocks
-from chaintill.schemas import PURCHASE_TOPIC
+from chaintill.operators.joins import salted_join
+from chaintill.schemas import LOG_KEY, PURCHASE_TOPIC
 
 # Faults that keep a log out of every table, and faults that only keep it out of `purchases`.
 UNSTORABLE = ("bad_key", "bad_hex", "missing_block")
 UNDECODABLE = ("few_topics", "short_data", "out_of_range")
 
 _INT_LIMIT = 2**31
+# Contracts are few and any may be busy, so all are salted in case they aren't broadcast.
+_CONTRACT_SALTS = 64
 
 
 # These expressions take hundreds of calls into the JVM to build, and a stream needs them in
@@ -96,9 +99,10 @@ def filter_logs(
 ) -> DataFrame:
     """The logs of one event that `contracts` emitted in an inclusive block range, unchanged."""
     events = in_blocks(logs, from_block, to_block).where(has_topic(topic))
-    watched = contracts.select(F.col("contract_address").alias("watched"))
-    is_watched = _raw_columns()["contract_address"] == F.col("watched")
-    return events.join(watched, is_watched, "left_semi")
+    emitted = events.withColumn("emitter", _raw_columns()["contract_address"])
+    watched = contracts.select(F.col("contract_address").alias("emitter"))
+    found = salted_join(emitted, watched, "emitter", F.lit(_CONTRACT_SALTS), LOG_KEY, "left_semi")
+    return found.select(*logs.columns)
 
 
 def judge_logs(logs: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ class _DailyTable(AppendTable):
         return rows.where(F.col(self.clock).between(first, last))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        by_day = rows.withColumn("day", _day(self.clock)).hint("rebalance", "day")
-        return by_day.write.partitionBy("day")
+        dated = rows.withColumn("day", _day(self.clock))
+        return dated.repartitionByRange(self.clock, "log_index").write.partitionBy("day")
 
 
 def sightings(calls: DataFrame, logs: DataFrame) -> DataFrame:
