@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chaintill import storage
 from chaintill.functions import times
-from chaintill.jobs.quarantine import require_clean, set_aside
+from chaintill.jobs.quarantine import set_aside
 from chaintill.operators.deliveries import assign_ids, first_deliveries
 from chaintill.operators.joins import absent_from
 from chaintill.operators.logs import as_candidates, is_accepted
