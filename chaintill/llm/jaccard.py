@@ -13,9 +13,11 @@ So a pair is verified only if it passes the prefix filters of all these orders:
 Documents with equal sets are joined as one *node*. Shingles are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ from chaintill.operators.graph import connected_components
 _LENGTHENING = 1.5
 # The postings of a crowded shingle are dealt to tasks in parts of this size.
 _POSTINGS_PER_PART = 256
+# More unconnected holders of a shingle than this get another leader, for as long as each new
+# leader leaves at most this share of the unconnected postings.
+_CROWD, _WORTHWHILE_SHRINKAGE = 64, 0.9
 _POSTING = ("node", "size", "place")
 
 
@@ -76,7 +81,7 @@ def jaccard_groups(
 
     No link is lost, but pairs that are already connected aren't looked at. Each holder of a prefix
     shingle is first compared with one leader, which unites a crowd of near copies in linear time.
-    Only holders that this leaves outside the leader's component are compared with all others.
+    Only holders that stay outside the shingle's largest component are compared with all others.
 
     A-Z are lowered. A text with too few words is one shingle. A null text, or one without words,
     has none and links with nothing. Repeated rows link. A row with a null id links like any other
@@ -237,12 +242,27 @@ class _Join:
         most = F.least(size - F.col("place"), other_size - F.col("other_place"))
         return self.similarity.reached(most, size, other_size)
 
+    def with_leaders(self, postings: DataFrame, precedence: Column) -> DataFrame:
+        """Each posting beside the `other_` one that leads its shingle, if that is within reach."""
+        first = F.min(F.struct(precedence, *_POSTING))
+        leaders = postings.groupBy("shingle").agg(*[first[name].alias(name) for name in _POSTING])
+        led = postings.join(_as_other(self.work.keep(leaders), "shingle"), "shingle")
+        return led.where("node != other_node").where(self.within_reach())
+
     def meetings(self, askers: DataFrame, postings: DataFrame) -> DataFrame:
-        """Each asker beside the `other_` postings of its shingle that are within reach."""
-        crowded = self.work.keep(crowded_keys(postings, ["shingle"], _POSTINGS_PER_PART))
-        dealt = _as_other(in_one_part(postings, crowded, "node"), "shingle", "part")
-        met = in_every_part(askers, crowded).join(dealt, ["shingle", "part"])
-        return met.where(self.within_reach())
+        """Each asker beside the `other_` postings of its shingle that are within reach.
+
+        One of the two must be so `early` in its prefix that it could reach a set of its own size.
+        """
+        size = F.col("size")
+        is_early = self.similarity.reached(size - F.col("place"), size, size)
+        sought = F.explode(F.array_distinct(F.array(F.lit(True), ~is_early)))
+        askers = askers.withColumn("early", sought)
+        postings = postings.withColumn("early", is_early)
+        crowded = self.work.keep(crowded_keys(postings, ["shingle", "early"], _POSTINGS_PER_PART))
+        key = ["shingle", "early", "part"]
+        dealt = _as_other(in_one_part(postings, crowded, "node"), *key)
+        return in_every_part(askers, crowded).join(dealt, key).where(self.within_reach())
 
     def verified(self, meetings: DataFrame) -> DataFrame:
         """The meetings that pass the other orders' filters and link: `source`, `target`."""
@@ -267,25 +287,37 @@ class _Join:
 
 def _components(join: _Join) -> DataFrame:
     """Each linked `node` with its `component`."""
-    # The holder with the least before the shingle is the most like the other holders.
-    first = F.min(F.struct(F.col("place") / F.col("size"), *_POSTING)).alias("first")
-    leaders = join.postings.groupBy("shingle").agg(first)
-    leaders = join.work.keep(leaders.select("shingle", *[f"first.{name}" for name in _POSTING]))
-    led = join.postings.join(_as_other(leaders, "shingle"), "shingle").where("node != other_node")
-    links = join.verified(led.where(join.within_reach())).drop("jaccard")
-    components = connected_components(links)
-
-    def placed(rows: DataFrame) -> DataFrame:
-        known = rows.join(components, "node", "left")
-        return known.withColumn("component", F.coalesce("component", "node"))
-
-    postings = join.work.keep(placed(join.postings))
-    outsiders = join.work.keep(postings.join(placed(leaders), ["shingle", "component"], "left_anti"))
-    if outsiders.isEmpty():
-        return components
-    apart = join.meetings(outsiders, postings).where("component != other_component")
+    # The holder with the least before a shingle is usually the most like its other holders.
+    precedence, askers = F.col("place") / F.col("size"), join.postings
+    links, fewest_outsiders = [], math.inf
+    while True:
+        links.append(join.verified(join.with_leaders(askers, precedence)).drop("jaccard"))
+        components = connected_components(reduce(DataFrame.union, links))
+        placed = join.postings.join(components, "node", "left")
+        placed = join.work.keep(placed.withColumn("component", F.coalesce("component", "node")))
+        outsiders, measured = join.work.keep_measured(_outside_the_largest(placed))
+        if not measured["count"]:
+            return components
+        # A leader may have been unlike its crowd. Others are drawn for as long as that pays.
+        crowded = crowded_keys(outsiders, ["shingle"], _CROWD)
+        if measured["count"] > _WORTHWHILE_SHRINKAGE * fewest_outsiders or crowded.isEmpty():
+            break
+        precedence = F.xxhash64(F.lit(len(links)), "node")
+        askers = outsiders.join(crowded, "shingle", "left_semi")
+        fewest_outsiders = measured["count"]
+
+    apart = join.meetings(outsiders, placed).where("component != other_component")
     further = join.verified(apart).drop("jaccard")
-    return components if further.isEmpty() else connected_components(links.union(further))
+    if further.isEmpty():
+        return components
+    return connected_components(reduce(DataFrame.union, links, further))
+
+
+def _outside_the_largest(postings: DataFrame) -> DataFrame:
+    """The postings that aren't in the component with the most holders of their shingle."""
+    sizes = postings.groupBy("shingle", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("component")
+    return postings.join(sizes.groupBy("shingle").agg(largest), ["shingle", "component"], "anti")
 
 
 def _prefix_lengths(sets: list[np.ndarray], similarity: Similarity, factor: float) -> np.ndarray:

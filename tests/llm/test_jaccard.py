@@ -60,6 +60,24 @@ def test_groups_equal_those_of_all_pairs(spark, texts, monkeypatch):
     assert listed(found, "n_shingles", "component_id") == expected
 
 
+def test_a_crowd_is_united_in_linear_time_though_its_first_leader_is_unlike_it(spark, monkeypatch):
+    draw, met, verified = random.Random(18), [], jaccard._Join.verified
+    original, notice = prose(draw, 150), prose(draw, 60)
+    texts = [f"{original} {number}" for number in range(200)]
+    # This one holds all that the crowd shares, and then only what is even more common.
+    texts += [f"{original} {notice}", *[f"{notice} {number}" for number in range(250)]]
+
+    def counting(join, meetings):
+        met.append(meetings.select("node", "other_node").distinct().count())
+        return verified(join, meetings)
+
+    monkeypatch.setattr(jaccard._Join, "verified", counting)
+    found = jaccard_groups(table(spark, SCHEMA, enumerate(texts)), Similarity(1, 0.85))
+
+    assert values(found, "component_id") == [0] * 200 + [200] + [201] * 250
+    assert len(met) > 2 and sum(met) < 3 * len(texts)
+
+
 def test_pairs_are_all_links_between_different_sets(spark, texts):
     pairs, membership = jaccard_pairs(table(spark, SCHEMA, enumerate(texts)))
 
