@@ -33,14 +33,3 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     for place in draw.sample(range(len(parts)), edits):
         parts[place] = f"x{draw.randrange(10**6)}"
     return " ".join(parts)
-
-
-def smallest_reachable(ids: list, links: list[tuple[int, int]]) -> list:
-    """For each row, the smallest id that links between row numbers lead to."""
-    groups = [{row} for row in range(len(ids))]
-    for first, second in links:
-        if groups[first] is not groups[second]:
-            united = groups[first] | groups[second]
-            for row in united:
-                groups[row] = united
-    return [min({ids[row] for row in group} - {None}, default=None) for group in groups]

@@ -1,31 +1,18 @@
 """The Jaccard join, against comparing all pairs."""
 
 import random
-from itertools import combinations
 
 import pytest
 
 from chaintill.llm import jaccard
 from chaintill.llm.jaccard import Similarity, jaccard_groups, jaccard_pairs
 from tests.builders import listed, table, values
-from tests.llm.corpora import edited, prose, smallest_reachable
+from tests.llm.brute_force import all_links, shingles, smallest_reachable
+from tests.llm.corpora import edited, prose
 
 SCHEMA = "doc_id bigint, text string, size int, component_id string"
 
 
-def shingles(text: str | None, width: int) -> set:
-    words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-
-
-def all_links(sets: list[set], percent: int) -> list[tuple[int, int]]:
-    return [
-        (first, second)
-        for (first, one), (second, two) in combinations(enumerate(sets), 2)
-        if one and 100 * len(one & two) >= percent * len(one | two)
-    ]
-
-
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     draw = random.Random(4)

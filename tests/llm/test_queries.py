@@ -13,10 +13,7 @@ from tokenizers import Tokenizer
 
 from chaintill.llm import queries
 from tests.builders import values
-from tests.llm.corpora import smallest_reachable
-from tests.llm.test_jaccard import all_links, shingles
-from tests.llm.test_suffix_dedup import by_counting
-from tests.llm.test_vectors import cosines
+from tests.llm.brute_force import all_links, by_counting, cosines, shingles, smallest_reachable
 
 QUERIES = (
     queries.repeated_passages,

@@ -1,34 +1,18 @@
 """Removal of repeated passages, against counting every window."""
 
 import random
-from collections import Counter
 
 import pytest
 
 from chaintill.llm.suffix_dedup import remove_repeats
 from chaintill.llm.suffix_samples import SuffixSampler
 from tests.builders import listed, table
+from tests.llm.brute_force import by_counting
 from tests.llm.corpora import edited, prose
 
 SCHEMA = "doc_id bigint, text string, kept int, ranges int"
 
 
-def by_counting(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
-    contents = [(text or "").encode() for text in texts]
-    starts = [range(len(content) - window + 1) for content in contents]
-    seen = Counter(text[at : at + window] for text, own in zip(contents, starts) for at in own)
-    results = []
-    for text, own in zip(contents, starts):
-        removed = []
-        for at in own:
-            if seen[text[at : at + window]] > 1:
-                start = removed.pop()[0] if removed and removed[-1][1] >= at else at
-                removed.append((start, at + window))
-        gone = {at for start, end in removed for at in range(start, end)}
-        results.append((removed, bytes(byte for at, byte in enumerate(text) if at not in gone)))
-    return results
-
-
 def assert_as_counted(spark, ids: list, texts: list, window: int, **options) -> None:
     rows = [(doc_id, text, 0, row) for row, (doc_id, text) in enumerate(zip(ids, texts))]
     found = remove_repeats(table(spark, SCHEMA, rows), window, **options).orderBy("ranges")

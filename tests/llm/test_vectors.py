@@ -8,17 +8,12 @@ from chaintill.llm.cross_polytope import CrossPolytopeHash, hadamard
 from chaintill.llm.embedding_dedup import Forest, near_duplicate_vectors
 from chaintill.llm.neighbours import nearest_neighbours, plan_search
 from tests.builders import listed, table, values
-from tests.llm.corpora import smallest_reachable
+from tests.llm.brute_force import cosines, smallest_reachable
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, content int, kept string"
 WITHOUT_DIRECTION = [None, [], [0.0] * 24, [float("nan")] * 24, [float("-inf"), 1.0], [None, 1.0]]
 
 
-def cosines(vectors: np.ndarray) -> np.ndarray:
-    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    return units @ units.T
-
-
 def test_links_and_components_equal_those_of_all_pairs(spark):
     random = np.random.default_rng(6)
     apart = random.standard_normal((400, 24))
