@@ -273,11 +273,11 @@ class _Join:
 
         ends = ("node", "other_node")
         pairs = meetings.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
-        filtered = beside(self.work.keep(pairs), *self._prefixes)
+        filtered = beside(pairs, *self._prefixes)
         for prefix in self._prefixes:
             filtered = filtered.where(F.arrays_overlap(prefix, f"other_{prefix}"))
         common = F.size(F.array_intersect("shingles", "other_shingles")).alias("common")
-        compared = beside(self.work.keep(filtered.select(*ends)), "size", "shingles")
+        compared = beside(filtered.select(*ends), "size", "shingles")
         counted = self.work.keep(compared.select(*ends, "size", "other_size", common))
         sizes, common = (F.col("size"), F.col("other_size")), F.col("common")
         links = counted.where(self.similarity.reached(common, *sizes))
