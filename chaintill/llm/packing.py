@@ -6,6 +6,7 @@ fullest closes. A stream arrives in waves, each with its longest pieces first, s
 ones come when there are gaps for them.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from chaintill.llm.batches import sorted_groups
 from chaintill.llm.frames import Carried, Workspace, hash_bucket
 from chaintill.llm.tokenizing import Encoder, load_vocabulary
+from chaintill.session import overridden
 
 _ID_BYTES = 4
 _TEXTS_AT_ONCE = 512
@@ -122,13 +124,15 @@ def pack_pieces(
             "needs": F.when(length.between(1, capacity), length).otherwise(0).cast("int"),
         }
     )
-    stored, measured = Workspace(pieces.sparkSession, "pieces").keep_measured(numbered)
+    # The default codec does little for token ids.
+    with overridden(pieces.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored, measured = Workspace(pieces.sparkSession, "pieces").keep_measured(numbered)
     # Usually under half of a wave's pieces are long enough to open a sequence.
     waves = measured["count"] // (2 * open_limit) + 1
     arriving = (
         stored.withColumn("wave", hash_bucket(waves, "draw"))
         .withColumn("stream", F.floor(F.col("wave") / _WAVES_PER_STREAM))
-        .repartition("stream")
+        .repartitionById(math.ceil(waves / _WAVES_PER_STREAM), F.col("stream").cast("int"))
         .sortWithinPartitions("stream", "wave", F.desc("needs"), "draw")
     )
 
