@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pager pagination popup promo related replies reply share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Names that tell an element's subject or state and not its role, as `tag-social` or `has-comments`.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -121,7 +123,10 @@ class PageReader(HTMLParser):
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
         element.article = element if tag == "article" else parent.article
-        element.furniture = _is_furniture(tag, attributes, in_article=parent.article is not None)
+        # Within source code, classes such as `comment` only colour the syntax.
+        element.furniture = not self._inside("pre", "code") and _is_furniture(
+            tag, attributes, in_article=self._inside("article", "main")
+        )
         element.unseen = (
             parent.unseen
             or tag in _UNSEEN
@@ -133,6 +138,9 @@ class PageReader(HTMLParser):
         self._open.append(element)
         self._open_by_tag[tag].append(element)
 
+    def _inside(self, *tags: str) -> bool:
+        return any(map(self._open_by_tag.get, tags))
+
     def _close(self, element: Element) -> None:
         """End an element and all that is still open inside it."""
         if element.depth <= self._open[-1].block.depth:
@@ -162,7 +170,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if attributes:
         # A heading's id is often made from its text, and says nothing of its role.
         telling = ("class",) if tag in HEADINGS else ("class", "id")
-        names = " ".join(attributes.get(name, "") for name in telling)
+        names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in telling))
         marks |= {word.lower() for word in _NAME_PARTS.findall(names)} & _FURNITURE_WORDS
         marks |= {attributes.get("role")} & _FURNITURE_ROLES
     # An article's own header holds its title.

@@ -27,6 +27,10 @@ LAYOUTS = {
         <section id="comments">{f"<p>{REMARK}</p>" * 9}</section>""",
     "sections": f"""{MENU}<h1>A title</h1><section><p>{FIRST}<p>Yes.</section>
         <section><p>{SECOND}<p>End.</section>{MENU}""",
+    "tagged": f"""<article class="post tag-social category-advertising has-comments">{BODY}
+        </article><div class="comments">{f"<p>{REMARK}</p>" * 9}</div>""",
+    "headed": f"""<header><h1>Site</h1></header><main><header><h1>A title</h1></header>
+        <p>{FIRST}<p>Yes.<p>{SECOND}<p>End.</main>""",
 }
 
 
@@ -40,6 +44,12 @@ def test_ratios_alone_find_the_text_of_a_flat_page():
     assert main_text(f"{clutter}<p>{FIRST}<p>{SECOND}{clutter}") == f"{FIRST}\n\n{SECOND}"
 
 
+def test_comments_in_highlighted_code_are_not_taken_for_those_of_readers():
+    code = '<pre><code>x = 1 <span class="token comment"># the start</span></code></pre>'
+    page = f'<article>{BODY}{code}<div class="comment"><pre>{REMARK}</pre></div></article>'
+    assert main_text(page) == f"{TEXT}\n\nx = 1 # the start"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
