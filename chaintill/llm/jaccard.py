@@ -291,7 +291,10 @@ def _components(join: _Join) -> DataFrame:
     precedence, askers = F.col("place") / F.col("size"), join.postings
     links, fewest_outsiders = [], math.inf
     while True:
-        links.append(join.verified(join.with_leaders(askers, precedence)).drop("jaccard"))
+        found = join.verified(join.with_leaders(askers, precedence)).drop("jaccard")
+        if links and found.isEmpty():
+            break
+        links.append(found)
         components = connected_components(reduce(DataFrame.union, links))
         placed = join.postings.join(components, "node", "left")
         placed = join.work.keep(placed.withColumn("component", F.coalesce("component", "node")))

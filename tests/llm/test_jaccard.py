@@ -65,6 +65,20 @@ def test_a_crowd_is_united_in_linear_time_though_its_first_leader_is_unlike_it(s
     assert len(met) > 2 and sum(met) < 3 * len(texts)
 
 
+def test_links_are_found_in_a_crowd_whose_leaders_link_with_no_one(spark):
+    # All share 80 of their 92 words: enough to meet in their prefixes, but too few to link.
+    draw, shared = random.Random(19), [f"w{number}" for number in range(80)]
+    texts = [" ".join(shared + [f"own{row}-{n}" for n in range(12)]) for row in range(150)]
+    texts += [f"{texts[draw.randrange(150)]} more"]
+
+    found = jaccard_groups(table(spark, SCHEMA, enumerate(texts)), Similarity(1, 0.85))
+
+    links = all_links([shingles(text, 1) for text in texts], 85)
+    assert len(links) == 1
+    expected = smallest_reachable(list(range(len(texts))), links)
+    assert listed(found.orderBy("doc_id"), "component_id") == expected
+
+
 def test_pairs_are_all_links_between_different_sets(spark, texts):
     pairs, membership = jaccard_pairs(table(spark, SCHEMA, enumerate(texts)))
 
