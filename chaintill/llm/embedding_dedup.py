@@ -4,6 +4,10 @@ Every node of a tree splits its vectors by a random hyperplane through the centr
 A vector close to the plane spills to both sides, so that near pairs are seldom parted. A node's
 plane follows from its path and the seed, so no tree is stored and every task routes on its own.
 
+No such plane splits a crowd around the centre without parting many of its pairs. So the vectors
+there, the group's core, stay out of the trees. They make one leaf, with every vector that is close
+enough to link to one of them.
+
 Vectors are compared only within leaves. No pair ever leaves a task: a leaf reports each member's
 number of links and one member that it is connected to, and those reports are united.
 """
@@ -28,6 +32,11 @@ from chaintill.operators.graph import connected_components
 _DIRECTIONS = 1024
 _ROUTED_AT_ONCE = 1024
 _TILE = ("group", "leaf", "low", "high")
+# The core's radius. A vector beyond it spills at about one plane in six, or less often.
+_CORE_MARGINS = 5
+_CORE_LEAF = np.iinfo(np.int64).min
+# Rounding moves a computed angle by less than this.
+_ANGLE_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -35,15 +44,15 @@ class Forest:
     """The shape of the forest.
 
     `spill` is the margin on each side of a plane, as a share of the largest distance that still
-    links. At 0.5, a split parts a pair at a cosine of 0.98 about once in 75 times. A vector
-    spills at most `max_spills` times on a path. A leaf of more than `tile_size` vectors, as a
-    crowd of near copies makes, is compared in full, in tiles that go to different tasks.
+    links. At 0.5, a split parts a pair at a cosine of 0.98 about once in 75 times, and up to
+    twice as often beside the core. A pair is missed only if every tree parts it. A leaf of more
+    than `tile_size` vectors, as a crowd of near copies makes, is compared in full, in tiles that
+    go to different tasks.
     """
 
     trees: int = 8
     leaf_size: int = 256
     spill: float = 0.5
-    max_spills: int = 3
     tile_size: int = 512
     seed: int = 0
 
@@ -155,9 +164,11 @@ def _with_leaves(nodes: DataFrame, width: int, threshold: float, forest: Forest)
     def leaves(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         planes = np.random.default_rng(forest.seed).standard_normal((_DIRECTIONS, width))
         for vectors, centres, depths in batches:
-            points = unit_rows(as_matrix(vectors, width)) - as_matrix(centres, width)
-            cuts = range(_ROUTED_AT_ONCE, len(points), _ROUTED_AT_ONCE)
-            chunks = zip(np.split(points, cuts), np.split(depths.to_numpy(), cuts))
+            units, centres = unit_rows(as_matrix(vectors, width)), as_matrix(centres, width)
+            in_core, meets_core = _core(units, centres, threshold, margin)
+            columns = units - centres, np.where(in_core, 0, depths.to_numpy()), meets_core
+            cuts = range(_ROUTED_AT_ONCE, len(units), _ROUTED_AT_ONCE)
+            chunks = zip(*[np.split(column, cuts) for column in columns])
             yield pa.concat_arrays([_descend(*chunk, planes, margin, forest) for chunk in chunks])
 
     reached = leaves("vector", "centre", F.greatest(levels, F.lit(1))).alias("leaves")
@@ -165,25 +176,47 @@ def _with_leaves(nodes: DataFrame, width: int, threshold: float, forest: Forest)
     return placed.select("node", "group", "vector", "copies", reached)
 
 
+def _core(
+    units: np.ndarray, centres: np.ndarray, threshold: float, margin: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are in their group's core, and which could link to a vector in it.
+
+    The core is a cone around the centre's direction, so a link leads out of it by no more than
+    the angle of `threshold`. With a margin too wide for any split, it is the whole group.
+    """
+    radius = _CORE_MARGINS * margin
+    opening = math.asin(radius) if radius < 1 else math.inf
+    lengths = np.linalg.norm(centres, axis=1)
+    cosines = np.einsum("ij,ij->i", units, centres) / np.where(lengths > 0, lengths, 1)
+    angles = np.arccos(cosines.clip(-1, 1))
+    return angles < opening, angles < opening + math.acos(threshold) + _ANGLE_SLACK
+
+
 def _descend(
-    points: np.ndarray, depths: np.ndarray, planes: np.ndarray, margin: float, forest: Forest
+    points: np.ndarray,
+    depths: np.ndarray,
+    meets_core: np.ndarray,
+    planes: np.ndarray,
+    margin: float,
+    forest: Forest,
 ) -> pa.ListArray:
-    """Walk all points down all trees, a level at a time, and list each point's leaves."""
-    owner = np.repeat(np.arange(len(points)), forest.trees)
+    """Walk the points that have a depth down all trees, and list each point's leaves."""
+    owner = np.repeat(np.flatnonzero(depths), forest.trees)
     roots = np.random.default_rng(forest.seed).integers(1 << 63, size=forest.trees, dtype=np.uint64)
-    path = np.tile(roots, len(points))
-    spills = np.zeros(len(owner), int)
+    path = np.tile(roots, np.count_nonzero(depths))
     for level in range(depths.max(initial=0)):
         walking = depths[owner] > level
         height = np.einsum("ij,ij->i", points[owner], planes[path % np.uint64(len(planes))])
-        both = walking & (np.abs(height) < margin) & (spills < forest.max_spills)
+        both = walking & (np.abs(height) < margin)
         parent = np.repeat(np.arange(len(owner)), 1 + both)
         second_child = np.r_[False, parent[1:] == parent[:-1]]
         side = ((height[parent] > 0) ^ second_child).astype(np.uint64)
         path = np.where(walking[parent], scramble(path[parent] + side), path[parent])
-        owner, spills = owner[parent], (spills + both)[parent]
-    offsets = np.searchsorted(owner, np.arange(len(points) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, path.view(np.int64))
+        owner = owner[parent]
+    offsets = np.searchsorted(owner, np.arange(len(points) + 1))
+    leaves = np.insert(path.view(np.int64), offsets[:-1][meets_core], _CORE_LEAF)
+    offsets[1:] += meets_core.cumsum()
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), leaves)
 
 
 def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:

@@ -37,6 +37,26 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert listed(found, "n_links", "component_id", "kept") == expected
 
 
+@pytest.mark.parametrize(
+    ("noise", "threshold"),
+    [((0.1, 0.1), 0.98), ((0.14, 0.14), 0.98), ((0.05, 1.2), 0.98), ((0.5, 0.5), 0.8)],
+    ids=["tight", "at the threshold", "thinning out", "low threshold"],
+)
+def test_a_crowd_that_fills_its_group_keeps_every_link(spark, noise, threshold):
+    random = np.random.default_rng(9)
+    crowd = 1 + np.linspace(*noise, 500)[:, None] * random.standard_normal((500, 64))
+    vectors = np.vstack([crowd, crowd[::2] + 0.1 * random.standard_normal((250, 64))]).astype("f4")
+    rows = table(spark, SCHEMA, enumerate(vectors.tolist()))
+
+    # Leaves this small make the trees at least ten levels deep.
+    forest = Forest(leaf_size=2, tile_size=200)
+    found = near_duplicate_vectors(rows, threshold, forest=forest).orderBy("vec_id")
+
+    near = (cosines(vectors) >= threshold) & ~np.eye(len(vectors), dtype=bool)
+    components = smallest_reachable([*range(len(vectors))], np.argwhere(near).tolist())
+    assert listed(found, "n_links", "component_id") == [*zip(near.sum(axis=1), components)]
+
+
 def test_the_fast_transform_equals_the_hadamard_matrix():
     matrix = np.ones((1, 1))
     for _ in range(4):
