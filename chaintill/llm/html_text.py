@@ -4,7 +4,8 @@ See Weninger, Hsu and Han, "CETR: content extraction via tag ratios", 2010. Each
 of text to tags, the ratios are smoothed with a Gaussian, and a threshold found by clustering tells
 content from the rest. Text in links, and in what the page itself marks as menus, adverts, comments
 and the like, counts as markup. The strongest content region is then widened to the element that
-holds it, so that an article's title and short paragraphs stay with it.
+holds it, so that an article's title and short paragraphs stay with it. Unless the page marks that
+element as an article, every content region beside it is kept too.
 """
 
 from collections import Counter
@@ -55,8 +56,9 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     smoothed = smooth(ratios, smoothing)
     # Smoothing lifts the clutter beside an article too, so a line needs some ratio of its own.
     strength = np.minimum(smoothed, 2 * ratios)
-    dense = strength >= content_threshold(strength[plain > 0])
-    chosen = _widened(lines, dense * plain, titles & eligible)
+    threshold = content_threshold(strength[plain > 0])
+    dense = strength >= threshold
+    chosen = _widened(lines, dense * plain, ratios >= threshold, titles & eligible)
     # A paragraph or heading may be one link; elsewhere links in a row are a menu.
     links = (2 * plain < size) & [line.block.tag not in HEADINGS | {"p"} for line in lines]
     menus = links & (np.r_[False, links[:-1]] | np.r_[links[1:], False] | (plain == 0))
@@ -97,8 +99,13 @@ def _in_furniture(furniture: list[Element], size: np.ndarray, titles: np.ndarray
     return steps.cumsum()[:-1] > 0
 
 
-def _widened(lines: list[Line], content: np.ndarray, titles: np.ndarray) -> np.ndarray:
-    """The lines of the element with the most `content`, of its like siblings, and its title."""
+def _widened(
+    lines: list[Line], content: np.ndarray, solid: np.ndarray, titles: np.ndarray
+) -> np.ndarray:
+    """The lines of the element with the most `content`, of all siblings with some, and its title.
+
+    Regions that are siblings but for wrappers need a `solid` line, one dense without smoothing.
+    """
     held = Counter()
     for at in np.flatnonzero(content):
         held[lines[at].block.article or lines[at].block.container] += content[at]
@@ -115,16 +122,36 @@ def _widened(lines: list[Line], content: np.ndarray, titles: np.ndarray) -> np.n
     if best.tag == "body":
         first, last = np.flatnonzero(content)[[0, -1]]
         chosen[first : last + 1] = True
-    else:
-        kind = (best.parent, best.tag, best.names)
-        alike = [other for other in held if (other.parent, other.tag, other.names) == kind]
-        in_sections = best.tag == "section" or (best.tag == "div" and best.names)
-        for element in alike if in_sections else [best]:
-            chosen[element.first_line : element.end_line] = True
-    if best.tag == "article":
+    elif best.tag == "article":
         # Articles inside an article are its comments.
-        chosen &= [line.block.article is best for line in lines]
-    if not (chosen & titles).any():
+        chosen[:] = [line.block.article is best for line in lines]
+    else:
+        content_before = np.r_[0, content.cumsum()]
+        around = _around(best, content_before)
+        for element in held:
+            span = slice(element.first_line, element.end_line)
+            wrapped = _around(element, content_before) is around and solid[span].any()
+            if element.parent is best.parent or wrapped:
+                chosen[span] = True
+        if around:
+            # Paragraphs and headings may stand among the regions, in no container of their own.
+            loose = np.array([line.block.container is around.container for line in lines])
+            loose[: around.first_line] = loose[around.end_line :] = False
+            first, last = np.flatnonzero(chosen | (loose & (content > 0)))[[0, -1]]
+            chosen[first : last + 1] |= (loose | titles)[first : last + 1]
+    if not (chosen & titles)[: best.end_line].any():
         before = slice(max(chosen.argmax() - _TITLE_REACH, 0), chosen.argmax())
         chosen[before] = titles[before]
     return chosen
+
+
+def _around(element: Element, content_before: np.ndarray) -> Element | None:
+    """The element's parent, not counting wrappers that hold no other content."""
+
+    def content_in(holder: Element) -> int:
+        return content_before[holder.end_line] - content_before[holder.first_line]
+
+    parent = element.parent
+    while parent and content_in(parent) == content_in(element):
+        parent = parent.parent
+    return parent

@@ -39,6 +39,39 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        "<div>{title}<p>{first}<p>Yes.</div><div><p>{second}<p>End.</div>",
+        "{title}<div class=lead><p>{first}<p>Yes.</div><div class=body><p>{second}<p>End.</div>",
+        "<div>{title}<p>{first}<p>Yes.</div>{advert}<section><p>{second}<p>End.</section>",
+        "<div><div>{title}<p>{first}<p>Yes.</div></div><div><div><p>{second}<p>End.</div></div>",
+        "<div>{title}<p>{first}</div><h2><b><i>Yes.</i></b></h2><div><p>{second}<p>End.</div>",
+    ],
+    ids=["unclassed", "differently classed", "interrupted", "wrapped", "heading between"],
+)
+def test_an_article_split_over_siblings_is_kept_whole(parts):
+    advert = f"<div class=ad>{REMARK}</div><div>{MENU}</div>"
+    clutter = f"{advert}<div><b>Sale</b> <i>now</i></div>"
+    article = parts.format(title="<h1>A title</h1>", first=FIRST, second=SECOND, advert=advert)
+    assert main_text(f"{clutter}{article}{clutter}") == TEXT
+
+
+def test_a_paragraph_beside_the_strongest_region_is_kept():
+    page = f"{MENU}<div><p>{FIRST}</p><div>{f'<p>{SECOND}' * 3}</div></div>{MENU}"
+    assert main_text(page) == "\n\n".join([FIRST, SECOND, SECOND, SECOND])
+
+
+def test_a_sibling_of_one_short_sentence_is_kept():
+    page = f"<div><p>{FIRST}<p>{SECOND}</div><div class=last><p>And that was all.</p></div>"
+    assert main_text(page) == "\n\n".join([FIRST, SECOND, "And that was all."])
+
+
+def test_the_heading_of_a_later_part_does_not_displace_the_title():
+    page = f"<h1>A title</h1><div>{f'<p>{FIRST}' * 6}</div><div><h1>Part two</h1><p>{SECOND}</div>"
+    assert main_text(page) == "\n\n".join(["A title", *[FIRST] * 6, "Part two", SECOND])
+
+
 def test_ratios_alone_find_the_text_of_a_flat_page():
     clutter = "<p><b><i>Top</i></b> <img></p>" * 5
     assert main_text(f"{clutter}<p>{FIRST}<p>{SECOND}{clutter}") == f"{FIRST}\n\n{SECOND}"
