@@ -8,6 +8,7 @@ import pytest
 
 from chaintill.operators import wallets
 from chaintill.session import overridden
+from chaintill.storage import Scratch
 from tests.builders import (
     ANN,
     BO,
@@ -57,6 +58,23 @@ def test_hops_equal_a_breadth_first_search(spark, owners):
     assert values(found) == sorted((address, *best) for address, best in reached.items())
 
 
+def test_no_hop_sends_links_or_wallets_to_be_broadcast(spark, owners, monkeypatch):
+    plans, keep = [], Scratch.keep
+
+    def noting_plan(scratch, rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", noting_plan)
+    links = [(wallet(1), wallet(5)), (wallet(5), wallet(6))]
+    found = wallets.funding_hops(as_transfers(spark, links), owners)
+
+    assert values(found, "hops") == [0, 0, 0, 1, 2]
+    assert sum("Join" in plan for plan in plans) == 3
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_clusters_equal_merged_sets(spark, owners):
     links = random_links(chain_length=400)
     spent = {wallet(500): 5, wallet(501): 2**70, wallet(800): 1, wallet(1): 9}
