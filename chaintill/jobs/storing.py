@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from chaintill import storage
 from chaintill.functions import times
 from chaintill.jobs.quarantine import set_aside
-from chaintill.operators.deliveries import assign_ids, first_deliveries
+from chaintill.operators.deliveries import assign_ids, first_deliveries, pack_keys, unpack_keys
 from chaintill.operators.joins import absent_from
 from chaintill.operators.logs import as_candidates, is_accepted
 from chaintill.operators.ordered import Ordering
 from chaintill.schemas import CHAIN_ORDER, LOG_KEY, PURCHASE_VALUES, RAW_LOG_VALUES
 from chaintill.session import run_together
 from chaintill.sources.keys import StoredKeys
-from chaintill.sources.tables import AppendTable
+from chaintill.sources.tables import HEX_CODEC, AppendTable
 from chaintill.sources.warehouse import CHAIN_TABLES, ChainTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ class LogBatch:
     All tables then see the same logs, even if an executor is lost and a node would now answer
     differently. Of a key's deliveries, the one that is lowest by the columns `priority` wins, and
     only then the earliest. `waiting` counts the logs without a block time, and `last_block` is
-    that of the storable logs.
+    that of the storable logs. `chain_order` is for rows with packed keys.
     """
 
     candidates: DataFrame
@@ -72,7 +72,7 @@ class LogBatch:
     @contextmanager
     def staged(cls, judged: DataFrame, priority: Sequence[Column] = ()) -> Iterator["LogBatch"]:
         started = time.monotonic()
-        with storage.Scratch(judged.sparkSession, "logs") as scratch:
+        with storage.Scratch(judged.sparkSession, "logs", HEX_CODEC) as scratch:
             candidates, sizes = scratch.keep_measured(
                 as_candidates(judged),
                 accepted=F.count_if(is_accepted()),
@@ -81,7 +81,8 @@ class LogBatch:
                 waiting=F.count_if(F.col("reason") == "missing_block"),
                 last_block=F.max(F.when(F.col("storable"), F.col("block_number"))),
             )
-            order = Ordering.fit(candidates.where("storable"), [], CHAIN_ORDER, sizes["storable"])
+            storable = pack_keys(candidates.where("storable"))
+            order = Ordering.fit(storable, [], CHAIN_ORDER, sizes["storable"])
             yield cls(candidates, priority, order, time.monotonic() - started, **sizes)
 
     def seen(self) -> PassSummary:
@@ -132,9 +133,9 @@ class LogBatch:
 
     def _new_rows(self, stored: StoredKeys, highest_id: int) -> DataFrame:
         logs, count = self._fit_for(stored.table)
-        firsts = first_deliveries(logs, _VALUES[stored.table.name], self.priority)
-        new = absent_from(firsts, stored.among(logs.select(*LOG_KEY), count), LOG_KEY)
-        numbered = assign_ids(new, self.chain_order, after=highest_id)
+        firsts = first_deliveries(pack_keys(logs), _VALUES[stored.table.name], self.priority)
+        new = absent_from(firsts, pack_keys(stored.among(logs.select(*LOG_KEY), count)), LOG_KEY)
+        numbered = unpack_keys(assign_ids(new, self.chain_order, after=highest_id))
         return numbered.withColumn("indexed_at", times.now()).select(*stored.table.schema.names)
 
     def _append(self, stored: StoredKeys, highest_id: int) -> int:

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from chaintill import storage
 from chaintill.functions.numeric import floor_div
+from chaintill.operators.deliveries import pack_keys, unpack_keys
 from chaintill.operators.joins import MAX_BROADCAST_ROWS
 from chaintill.schemas import LOG_KEY
-from chaintill.sources.tables import empty_table
+from chaintill.sources.tables import HEX_CODEC, empty_table
 from chaintill.sources.warehouse import ChainTable
 
 # Below this size, shuffling a table's keys costs less than avoiding it.
@@ -34,6 +35,9 @@ _BEFORE_ALL_IDS = -(2**63)
 _SMALL_PAGES = {"parquet.page.row.count.limit": KEYS_PER_PAGE, "parquet.enable.dictionary": False}
 # A filter of more hashes than this would spare few pages. Spark passes Parquet ten in one list.
 _MOST_FILTERED, _HASHES_PER_LIST = 1000, 10
+# A Bloom filter of 64-bit words with this many keys each lets some 3 % of other keys pass. Beyond
+# the most words, which take some 30 MB as a broadcast, it lets more of them pass.
+_KEYS_PER_WORD, _BITS_PER_KEY, _MOST_WORDS = 8, 4, 1_000_000
 
 
 class StoredKeys:
@@ -81,6 +85,17 @@ def _key_hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64(*LOG_KEY), 64 - _HASH_BITS).alias("key_hash")
 
 
+def _likely_among(stored: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The `stored` rows that pass a Bloom filter of `count` keys: all of those, and few others."""
+    words = min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    word = F.shiftright("key_hash", 6 * _BITS_PER_KEY) % words
+    places = [f"shiftright(key_hash, {6 * nth}) & 63" for nth in range(_BITS_PER_KEY)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({place}))" for place in places))
+    bloom = keys.select(_key_hash()).groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return stored.join(F.broadcast(bloom), passes, "left_semi")
+
+
 class IndexedKeys(StoredKeys):
     """The keys of a table, kept in `folder` as runs that are sorted and parted by a hash.
 
@@ -107,8 +122,11 @@ class IndexedKeys(StoredKeys):
         return self._runs[-1].through if self._runs else 0
 
     def among(self, keys: DataFrame, count: int) -> DataFrame:
-        if count > MAX_BROADCAST_ROWS or not self._runs:
-            return self._read([self._path(run) for run in self._runs]).select(*LOG_KEY)
+        if not self._runs:
+            return self._read([]).select(*LOG_KEY)
+        if count > MAX_BROADCAST_ROWS:
+            stored = self._read([self._path(run) for run in self._runs])
+            return _likely_among(stored, keys, count).select(*LOG_KEY)
         hashes = keys.select(_key_hash()).toArrow()[0].unique().to_pylist()
         named = [
             f"{self._path(run)}/part={part}"
@@ -161,9 +179,9 @@ class IndexedKeys(StoredKeys):
     def _write(self, run: _Run, keys: DataFrame) -> None:
         draft = storage.NewFolder(self.spark, f"{self.folder}/_{uuid.uuid4().hex}")
         part = floor_div(F.col("key_hash"), run.hashes_per_part).cast("int")
-        parted = keys.select(_key_hash(), *LOG_KEY).withColumn("part", part)
-        dealt = parted.repartitionById(run.parts, "part")
-        in_order = dealt.sortWithinPartitions("part", "key_hash")
-        in_order.write.options(**_SMALL_PAGES).parquet(draft.path, "append", "part")
+        parted = keys.select(_key_hash(), *LOG_KEY).select(*LOG_KEY, part.alias("part"))
+        dealt = unpack_keys(pack_keys(parted).repartitionById(run.parts, "part"))
+        in_order = dealt.select(_key_hash(), "*").sortWithinPartitions("part", "key_hash")
+        in_order.write.options(**_SMALL_PAGES).parquet(draft.path, "append", "part", HEX_CODEC)
         draft.move_to(self._path(run))
         self._own[run] = draft

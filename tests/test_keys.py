@@ -5,13 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from chaintill.operators.deliveries import pack_keys, unpack_keys
 from chaintill.schemas import LOG_KEY
 from chaintill.session import overridden
 from chaintill.sources import keys
 from chaintill.sources.keys import IndexedKeys
+from chaintill.sources.replay import Replay
 from chaintill.sources.tables import empty_table
 from chaintill.sources.warehouse import ChainTable
-from tests.builders import values
+from tests.builders import listed, tx, values
 
 
 def numbered(spark: SparkSession, first: int, last: int) -> DataFrame:
@@ -67,3 +69,38 @@ def test_keys_stay_taken_through_merges_restarts_and_broken_appends(spark, folde
     for count in (44, 10**9):
         assert values(restarted.among(asked, count), *LOG_KEY) == values(table.read(), *LOG_KEY)
     assert len(list(Path(folder, "keys").iterdir())) == 3
+
+
+def test_a_large_batch_is_joined_with_few_keys_beside_its_own(spark, folder, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 100)
+    table = ChainTable(spark, folder, "purchases")
+    append(table, numbered(spark, 1, 20_000))
+    stored = IndexedKeys(table, f"{folder}/keys")
+    stored.begin()
+
+    taken = set(values(stored.among(numbered(spark, -499, 500).select(*LOG_KEY), 1000)))
+
+    assert taken >= set(values(numbered(spark, 1, 500), *LOG_KEY))
+    assert len(taken) < 1500
+
+
+def test_keys_take_fewer_bytes_on_disk_than_they_have_digits(spark, folder):
+    rows, table = numbered(spark, 1, 20_000), ChainTable(spark, folder, "purchases")
+    append(table, rows)
+    IndexedKeys(table, f"{folder}/keys").begin()
+    replayed = Replay(rows, "id")._scratch.path
+
+    for written in (table.path, f"{folder}/keys", replayed):
+        size = sum(file.stat().st_size for file in Path(written).rglob("*.parquet"))
+        assert 32 * 20_000 < size < 50 * 20_000
+
+
+def test_packing_halves_a_stored_hash_and_keeps_any_other_text_apart(spark):
+    # Made-up damage to a hash: its case, prefix, length and digits.
+    damaged = [tx(1).upper(), tx(1)[2:], "0xabc", "0x0abc", "0x41", "A", "0xé", "0x", "", None]
+    hashes = [tx(1), *damaged]
+    packed = pack_keys(spark.createDataFrame(zip(hashes), "transaction_hash string"))
+
+    assert listed(unpack_keys(packed)) == hashes
+    assert packed.distinct().count() == len(hashes)
+    assert len(listed(packed)[0]) == 33
