@@ -34,8 +34,18 @@ from chaintill.streaming.sinks import POLL_SECONDS, writer
 
 log = logging.getLogger(__name__)
 
-# A long catch-up is stored after this many ranges, so that a failure repeats only those.
+# A long catch-up is stored in passes, so that a failure repeats only one. The first has this many
+# ranges. Storing a pass takes seconds however few logs it holds, so later ones aim at a number of
+# logs. They widen step by step, since a quiet stretch says little about the next.
 RANGES_PER_PASS = 10_000
+LOGS_PER_PASS = 2_000_000
+_MOST_WIDENING = 8
+
+
+def _next_pass_ranges(ranges: int, logs: int) -> int:
+    """The ranges of the pass that follows one which found `logs` in `ranges`."""
+    fitting = ranges * LOGS_PER_PASS // max(logs, 1)
+    return max(min(fitting, ranges * _MOST_WIDENING), RANGES_PER_PASS)
 
 
 def _read_once(contracts: DataFrame) -> DataFrame:
@@ -91,6 +101,8 @@ class NodeFollower:
 
     Logs whose block header the node lacks wait in the quarantine, and later blocks go ahead. Every
     poll asks for those headers again. Once their logs are stored, they go to `late_headers`.
+
+    A catch-up is stored in passes that widen where logs are sparse, or else of `ranges_per_pass`.
     """
 
     def __init__(
@@ -99,13 +111,13 @@ class NodeFollower:
         contracts: DataFrame,
         warehouse: Warehouse,
         range_blocks: int = RANGE_BLOCKS,
-        ranges_per_pass: int = RANGES_PER_PASS,
+        ranges_per_pass: int | None = None,
     ):
         self.node = node
         self.contracts = _read_once(contracts)
         self.warehouse = warehouse
         self.range_blocks = range_blocks
-        self.pass_blocks = range_blocks * ranges_per_pass
+        self.ranges_per_pass = ranges_per_pass
         self.progress = ProgressLog(warehouse)
         self.next_block = warehouse.resume_block()
         self.late_headers = AppendTable(
@@ -135,18 +147,19 @@ class NodeFollower:
 
     def poll(self) -> None:
         """Index up to the node's head. The ranges of a pass are fetched in parallel."""
-        is_behind = True
+        is_behind, ranges = True, self.ranges_per_pass or RANGES_PER_PASS
         while is_behind:
             with self.progress.turn(self.next_block) as turn:
                 turn.chain_head = head = self.node.head()
                 if head is None or head < self.next_block:
                     self._store([], turn)
                     return
-                last_block = min(head, self.next_block + self.pass_blocks - 1)
+                last_block = min(head, self.next_block + ranges * self.range_blocks - 1)
                 self.warehouse.note_unfinished(self.next_block)
                 self._store([self._fetch_until(last_block)], turn)
                 turn.current_block, self.next_block = last_block, last_block + 1
                 is_behind = last_block < head
+                ranges = self.ranges_per_pass or _next_pass_ranges(ranges, turn.summary.logs_seen)
         # Only now is it certain that no earlier, broken pass has left a hole further on.
         self.warehouse.note_unfinished(None)
 

@@ -14,7 +14,7 @@ from chaintill.sources.replay import Replay, play
 from chaintill.sources.tables import read_table, stream_table
 from chaintill.sources.published import PublishedTable, read_published
 from chaintill.sources.warehouse import Warehouse
-from chaintill.streaming import boards
+from chaintill.streaming import boards, indexer
 from chaintill.streaming.confirmations import ConfirmedCalls
 from chaintill.streaming.dedupe import UniqueLogs
 from chaintill.streaming.indexer import LogFollower, NodeFollower
@@ -118,6 +118,24 @@ def test_following_a_node_outlasts_an_outage(spark, contracts, folder):
     assert NodeFollower(Node(chain), contracts, warehouse).next_block == 301
 
 
+def test_a_catch_up_over_a_sparse_chain_takes_few_passes(spark, contracts, folder):
+    logs = [log(1, 5), log(2, 40_000), log(1, 80_000), log(3, 80_000)]
+    chain, warehouse = FakeNode(logs, blocks(5, 40_000, 80_000)), Warehouse(spark, folder)
+    follower = NodeFollower(Node(chain), contracts, warehouse, range_blocks=1)
+
+    follower.poll()
+
+    assert values(follower.progress.read(), "current_block") == [9_999, 80_000]
+    for stored in warehouse.committed().values():
+        assert values(stored, "id", "block_number") == [(1, 5), (2, 40_000), (3, 80_000)]
+
+
+def test_passes_narrow_again_where_logs_are_dense():
+    wide = 100 * indexer.RANGES_PER_PASS
+    assert indexer._next_pass_ranges(wide, 4 * indexer.LOGS_PER_PASS) == wide // 4
+    assert indexer._next_pass_ranges(wide, 10**12) == indexer.RANGES_PER_PASS
+
+
 def test_a_late_header_yields_its_purchase_once_and_holds_up_nothing(spark, contracts, folder):
     logs = [*[log(block, block) for block in (4, 5, 6, 7)], log(9, 9, data="made-up damage")]
     chain, warehouse = FakeNode(logs, blocks(7, 9)), Warehouse(spark, folder)
