@@ -24,6 +24,8 @@ CONNECTIONS = 64
 MAX_FILTER_ADDRESSES = 1000
 # The error code that EIP-1474 gives to a request which asks for too much.
 _LIMIT_EXCEEDED = -32005
+# Sparse ranges are gathered up to this many logs, so that their headers share round trips.
+_LOGS_AT_ONCE = 1000
 
 FETCHED_BLOCKS = pa.schema({"block_number": pa.int64(), "block_epoch": pa.int64()})
 FETCHED_LOGS = pa.schema(
@@ -67,6 +69,12 @@ def _number(quantity: str | None) -> int | None:
     return None if quantity is None else int(quantity, 16)
 
 
+def _wait(seconds: float) -> None:
+    """Even a sleep of no time gives up the processor, which adds up over millions of batches."""
+    if seconds:
+        time.sleep(seconds)
+
+
 def _halves(ranges: Sequence[BlockRange]) -> list[Sequence[BlockRange]]:
     """The same blocks in two parts; none if there is only one block."""
     if len(ranges) > 1:
@@ -105,7 +113,7 @@ class Node:
         found = {}
         for pause in (0, self.first_pause_seconds):
             if missing := [block for block in blocks if block not in found]:
-                time.sleep(pause)
+                _wait(pause)
                 headers = self.call("eth_getBlockByNumber", [[hex(n), False] for n in missing])
                 found |= {n: _number(got["timestamp"]) for n, got in zip(missing, headers) if got}
         return found
@@ -125,12 +133,19 @@ class Node:
         """
         addresses = batched(wanted.get("address", ()), MAX_FILTER_ADDRESSES)
         filters = [wanted | {"address": list(some)} for some in addresses] or [wanted]
+        gathered = []
         for batch in batches:
-            ranges = zip(batch["from_block"].to_pylist(), batch["to_block"].to_pylist())
+            ranges = zip(*[batch[end].to_numpy().tolist() for end in ("from_block", "to_block")])
             for some, narrowed in product(batched(ranges, self.batch_size), filters):
-                yield from self._fetch_ranges(some, narrowed)
-
-    def _fetch_ranges(self, ranges: Sequence[BlockRange], wanted: dict) -> Iterator[pa.RecordBatch]:
+                for logs in self._fetch_ranges(some, narrowed):
+                    gathered += logs
+                    if len(gathered) >= _LOGS_AT_ONCE:
+                        yield self._with_block_times(gathered)
+                        gathered = []
+        if gathered:
+            yield self._with_block_times(gathered)
+
+    def _fetch_ranges(self, ranges: Sequence[BlockRange], wanted: dict) -> Iterator[list[dict]]:
         """Ranges with more logs than the node will send at once are fetched in halves."""
         filters = [[wanted | {"fromBlock": hex(low), "toBlock": hex(high)}] for low, high in ranges]
         try:
@@ -141,14 +156,13 @@ class Node:
             for half in halves:
                 yield from self._fetch_ranges(half, wanted)
         else:
-            if logs:
-                yield self._with_block_times(logs)
+            yield logs
 
     def _call_batch(self, method: str, arguments: Sequence[list]) -> list:
         results, problem = {}, {"message": "no response"}
         for attempt in range(self.attempts):
             if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                _wait(self.first_pause_seconds * 2 ** (attempt - 1))
             unanswered = [
                 {"jsonrpc": "2.0", "id": number, "method": method, "params": params}
                 for number, params in enumerate(arguments)

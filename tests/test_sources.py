@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -105,6 +106,35 @@ def test_a_range_with_too_many_logs_is_halved_down_to_one_block(spark):
         fetched(most_logs=1)
 
 
+def test_the_headers_of_scattered_logs_share_round_trips():
+    scattered = range(0, 1_000_000, 10_000)
+    transport, methods = FakeNode([log(1, block) for block in scattered], blocks(*scattered)), []
+
+    def recorded(requests: list[dict]) -> list[dict]:
+        methods.append(requests[0]["method"])
+        return transport(requests)
+
+    starts = range(0, 1_000_000, 100)
+    ranges = pa.record_batch({"from_block": starts, "to_block": [start + 99 for start in starts]})
+    fetched = Node(recorded).fetch_logs(iter([ranges]), {"topics": log(1)["topics"][:1]})
+
+    epochs = pa.Table.from_batches(fetched)["block_epoch"].to_pylist()
+    assert epochs == [START_EPOCH + block for block in scattered]
+    assert methods.count("eth_getBlockByNumber") == 2
+
+
+def test_a_task_hands_logs_on_before_it_has_fetched_them_all():
+    numbers = range(2500)
+    transport = FakeNode([log(number, number // 100) for number in numbers], blocks(*range(25)))
+    ranges = pa.record_batch({"from_block": range(25), "to_block": range(25)})
+    node = Node(transport, batch_size=1)
+
+    fetched = list(node.fetch_logs(iter([ranges]), {"topics": log(1)["topics"][:1]}))
+
+    assert list(map(len, fetched)) == [1000, 1000, 500]
+    assert pa.Table.from_batches(fetched)["transaction_hash"].to_pylist() == list(map(tx, numbers))
+
+
 def test_only_as_many_tasks_talk_to_a_node_as_it_has_connections(spark):
     transport = FakeNode([log(1, block) for block in range(0, 2000, 50)], blocks(2000))
     fetched = scan_node(spark, Node(transport, connections=1))
