@@ -149,19 +149,23 @@ class NodeFollower:
         """Index up to the node's head. The ranges of a pass are fetched in parallel."""
         is_behind, ranges = True, self.ranges_per_pass or RANGES_PER_PASS
         while is_behind:
-            with self.progress.turn(self.next_block) as turn:
-                turn.chain_head = head = self.node.head()
-                if head is None or head < self.next_block:
-                    self._store([], turn)
-                    return
-                last_block = min(head, self.next_block + ranges * self.range_blocks - 1)
-                self.warehouse.note_unfinished(self.next_block)
-                self._store([self._fetch_until(last_block)], turn)
-                turn.current_block, self.next_block = last_block, last_block + 1
-                is_behind = last_block < head
-                ranges = self.ranges_per_pass or _next_pass_ranges(ranges, turn.summary.logs_seen)
-        # Only now is it certain that no earlier, broken pass has left a hole further on.
-        self.warehouse.note_unfinished(None)
+            try:
+                with self.progress.turn(self.next_block) as turn:
+                    turn.chain_head = head = self.node.head()
+                    if head is None or head < self.next_block:
+                        self._store([], turn)
+                        return
+                    last_block = min(head, self.next_block + ranges * self.range_blocks - 1)
+                    self.warehouse.note_unfinished(self.next_block)
+                    self._store([self._fetch_until(last_block)], turn)
+                    turn.current_block, is_behind = last_block, last_block < head
+                # Only at the head is it certain that no broken pass has left a hole further on.
+                if not is_behind:
+                    self.warehouse.note_unfinished(None)
+            finally:
+                # The position moves last, so that a stop on seeing it cuts off none of its writes.
+                self.next_block = turn.current_block + 1
+            ranges = self.ranges_per_pass or _next_pass_ranges(ranges, turn.summary.logs_seen)
 
     def _fetch_until(self, last_block: int) -> DataFrame:
         fetched = scan_node(

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chaintill import storage
 from chaintill.operators import polls, reports
 from chaintill.session import overridden
 from chaintill.sources.node import Node, NodeError
@@ -118,6 +119,20 @@ def test_following_a_node_outlasts_an_outage(spark, contracts, folder):
     assert NodeFollower(Node(chain), contracts, warehouse).next_block == 301
 
 
+def test_the_position_moves_only_once_its_pass_is_on_record(spark, contracts, folder, monkeypatch):
+    chain, write_text, positions = FakeNode([log(1, 5)], blocks(5)), storage.write_text, set()
+    follower = NodeFollower(Node(chain), contracts, Warehouse(spark, folder))
+
+    def watched(*arguments) -> None:
+        write_text(*arguments)
+        positions.add(follower.next_block)
+
+    monkeypatch.setattr(storage, "write_text", watched)
+    follower.poll()
+
+    assert (positions, follower.next_block) == ({0}, 6)
+
+
 def test_a_catch_up_over_a_sparse_chain_takes_few_passes(spark, contracts, folder):
     logs = [log(1, 5), log(2, 40_000), log(1, 80_000), log(3, 80_000)]
     chain, warehouse = FakeNode(logs, blocks(5, 40_000, 80_000)), Warehouse(spark, folder)
